@@ -94,3 +94,8 @@ def score(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
         lambda total, trait: total + F.coalesce(F.try_element_at(card, trait), F.lit(0.0)),
     )
     return rows.withColumn("likelihood", 1 / (1 + F.exp(-log_odds)))
+
+
+def _band(amount: Column, per_doubling: int) -> Column:
+    """The band of an amount on a logarithmic scale; null unless it is positive."""
+    return F.floor(F.log2(amount) * per_doubling).cast("string")

@@ -112,3 +112,7 @@ def approx_adoption_lead_time(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_frequent_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The dominant values of each field, such as placeholders that distort matching."""
     return profiles.dominant_values(Tables(spark, input_dir).cells)
+
+
+def _tracked(tables: Tables) -> DataFrame:
+    return tracked_workbooks(tables.workbooks, tables.seasons)
