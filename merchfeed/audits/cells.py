@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchfeed import vocabulary as v
-from merchfeed.functions.cells import CELL, ROW, WORKBOOK, choice_name, in_field, row_tag, value_of
+from merchfeed.functions.cells import CELL, CHOICE_NAME, ROW, WORKBOOK, in_field, row_tag, value_of
 from merchfeed.functions.text import trimmed
 from merchfeed.functions.times import timestamp
 from merchfeed.operators.joins import join_flag, join_lookup, union_all
@@ -101,7 +101,7 @@ def shared_names(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     last_modified = F.max("last_modified").alias("last_modified")
     return (
         join_lookup(choices, workbooks.select(WORKBOOK), WORKBOOK, "semi")
-        .groupBy(choice_name().alias("name"), *ROW)
+        .groupBy(F.expr(CHOICE_NAME).alias("name"), *ROW)
         .agg(F.max("modified_date").alias("last_modified"))
         .groupBy("name", WORKBOOK)
         .agg(F.count("*").alias("rows"), last_modified)

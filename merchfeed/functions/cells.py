@@ -9,25 +9,28 @@ WORKBOOK = "magtemplates_id"
 ROW = (WORKBOOK, "row_id")
 CELL = (*ROW, "fields_id")
 
+# What the receiving system calls a planning choice: its workbook's id, then its value if it has one.
+CHOICE_NAME = f"concat_ws('', string({WORKBOOK}), fieldvalue)"
+
 
 def in_field(*fields: int) -> Column:
     """Whether a cell belongs to one of the fields."""
-    return F.col("fields_id").isin(*fields)
+    return F.expr(_field_test(fields))
 
 
 def filled(*fields: int) -> Column:
     """Whether a cell belongs to one of the fields and has a value."""
-    return in_field(*fields) & F.col("fieldvalue").isNotNull()
+    return F.expr(f"{_field_test(fields)} AND fieldvalue IS NOT NULL")
 
 
 def value_of(*fields: int) -> Column:
     """A cell's value if it belongs to one of the fields, else null."""
-    return F.when(in_field(*fields), F.col("fieldvalue"))
+    return F.expr(f"if({_field_test(fields)}, fieldvalue, null)")
 
 
-def is_record(kind: RecordType) -> Column:
-    """Whether a staged record has the name of `kind`; null for a record without a name."""
-    return F.col("sf_fieldname") == kind.name
+def is_record(*kinds: RecordType) -> Column:
+    """Whether a staged record has the name of one of `kinds`; null for a record without a name."""
+    return F.col("sf_fieldname").isin(*(kind.name for kind in kinds))
 
 
 def row_tag(exact: bool = False) -> Column:
@@ -36,9 +39,8 @@ def row_tag(exact: bool = False) -> Column:
     The established export writes them side by side, so rows (1, 23) and (12, 3) share a tag.
     An exact tag separates them and belongs to one row only.
     """
-    return F.concat_ws("/" if exact else "", *(F.col(name).cast("string") for name in ROW))
+    return F.expr(f"concat({WORKBOOK}, '/', row_id)" if exact else f"concat({WORKBOOK}, row_id)")
 
 
-def choice_name() -> Column:
-    """What the receiving system calls a planning choice: its workbook's id, then its value."""
-    return F.concat_ws("", F.col(WORKBOOK).cast("string"), "fieldvalue")
+def _field_test(fields: tuple[int, ...]) -> str:
+    return f"fields_id IN ({', '.join(map(str, fields))})"

@@ -10,7 +10,7 @@ SECONDS_PER_DAY = 86_400
 
 def timestamp(moment: datetime | None) -> Column:
     """A zoneless timestamp literal."""
-    return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'" if moment else "CAST(null AS TIMESTAMP_NTZ)")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

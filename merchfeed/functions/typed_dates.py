@@ -1,7 +1,7 @@
 """Recognise and read the ways in which planners type dates.
 
 Reading goes through patterns and a plain cast, so neither the session's time zone nor its parser
-policy can change a result, and a value that is no real date gives null instead of an error.
+policy can change a result, and no value can make a task fail.
 """
 
 from pyspark.sql import Column
@@ -12,9 +12,9 @@ from merchfeed.functions.text import empty_as_null
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 # The two notations, `05-APR-24` and `04/05/2024`, and the length of each when written in full.
-DASHED_DATE = r"\A *([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2}) *\z"
+DASHED_DATE = r"\A *[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2} *\z"
 DASHED_LENGTH = 9
-SLASHED_DATE = r"\A *([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) *\z"
+SLASHED_DATE = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
 SLASHED_LENGTH = 10
 
 
@@ -25,11 +25,10 @@ def looks_dashed(text: Column) -> Column:
 
 
 def read_dashed(text: Column) -> Column:
-    """The date of a day-month-year text, with the year in 2000 to 2099."""
-    day, month_name, year = (F.regexp_extract(text, DASHED_DATE, group) for group in (1, 2, 3))
-    month = F.find_in_set(F.upper(month_name), F.lit(",".join(MONTHS)))
-    iso = F.concat_ws("-", F.concat(F.lit("20"), year), month.cast("string"), day)
-    return F.when(text.rlike(DASHED_DATE), iso.try_cast("date"))
+    """A day-month-year text as `2024-04-05`, with the year in 2000 to 2099."""
+    day, month_name, year = _parts(text, "-")
+    month = F.find_in_set(F.upper(month_name), F.lit(",".join(MONTHS))).cast("string")
+    return F.when(text.rlike(DASHED_DATE), _iso(F.concat(F.lit("20"), year), month, day))
 
 
 def looks_slashed(text: Column) -> Column:
@@ -44,6 +43,21 @@ def without_time_of_day(text: Column) -> Column:
 
 
 def read_slashed(text: Column) -> Column:
-    """The date of a month/day/year text with a four-digit year."""
-    iso = F.regexp_replace(text, SLASHED_DATE, "$3-$1-$2")
-    return F.when(text.rlike(SLASHED_DATE), iso.try_cast("date"))
+    """A month/day/year text with a four-digit year as `2024-04-05`."""
+    month, day, year = _parts(text, "/")
+    return F.when(text.rlike(SLASHED_DATE), _iso(year, month, day))
+
+
+def is_real_date(iso: Column) -> Column:
+    """Whether the Gregorian calendar has this day."""
+    return iso.try_cast("date").isNotNull()
+
+
+def _parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
+    bare = F.trim(text)
+    middle = F.substring_index(F.substring_index(bare, separator, 2), separator, -1)
+    return F.substring_index(bare, separator, 1), middle, F.substring_index(bare, separator, -1)
+
+
+def _iso(year: Column, month: Column, day: Column) -> Column:
+    return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))

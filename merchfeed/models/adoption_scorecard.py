@@ -6,8 +6,8 @@ log odds. Rows with the same traits are folded before fitting, so the optimiser'
 grow with the data.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +76,8 @@ def fit_scorecard(rows: DataFrame) -> DataFrame:
         folded = folded.unionByName(blanks.withColumn("traits", F.array().cast("array<string>")))
         indicators = F.transform(F.lit(traits), lambda t: F.array_contains("traits", t).cast("int"))
         examples = materialize(folded).withColumn("features", array_to_vector(indicators))
-        model = LogisticRegression(
-            weightCol="count", regParam=REGULARIZATION, standardization=False
+        model = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=REGULARIZATION
         ).fit(examples)
         weights = {BASELINE: model.intercept, **dict(zip(traits, model.coefficients.tolist()))}
     stable = [(trait, round(weight, WEIGHT_DECIMALS)) for trait, weight in weights.items()]

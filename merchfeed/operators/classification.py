@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW, WORKBOOK
 from merchfeed.operators.joins import join_flag, join_lookup
+from merchfeed.operators.records import FLAG, RUN_TIME
 from merchfeed.operators.seasons import SEASON_NAME, initial_season_names
-from merchfeed.operators.staging import RUN_TIME
 from merchfeed.vocabulary import ADDED, NEW
 
 ROW_IN_RUN = (*ROW, RUN_TIME)
@@ -49,7 +49,7 @@ def classify(
         .when(new_choice, "new_choice")
         .otherwise("known")
     )
-    flags = rows.select(*ROW_IN_RUN, flag.alias("new_add_delete"), reason.alias("reason"))
+    flags = rows.select(*ROW_IN_RUN, flag.alias(FLAG), reason.alias("reason"))
     return join_lookup(choices, flags, ROW_IN_RUN)
 
 

@@ -1,4 +1,4 @@
-"""Counted rows: a column `copies` says how many identical rows a row stands for.
+"""Counted rows: a column `copies` says how many identical rows, one or more, a row stands for.
 
 The sources repeat rows, and the exports keep what that multiplies out to. Joining the repeats
 themselves would build every pair of them. Counted rows multiply two numbers instead, and are
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.times import quotient
+from merchfeed.functions.cells import WORKBOOK
 from merchfeed.operators.joins import join_lookup
 from merchfeed.operators.sizing import task_count
 
@@ -19,6 +19,8 @@ COPIES = "copies"
 COPIES_PER_PIECE = 64
 # Copies are generated in blocks of this size, to bound the arrays that they come from.
 COPIES_PER_BLOCK = 4096
+# The ordinary rows of one partition go to this many tasks, which evens out unequal partitions.
+TASKS_PER_PARTITION = 8
 
 
 def count_copies(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -33,7 +35,7 @@ def sum_copies(counted: DataFrame, *columns: Column | str) -> DataFrame:
 
 def once_each(rows: DataFrame) -> DataFrame:
     """Let every row stand for itself alone."""
-    return rows.withColumn(COPIES, F.lit(1).cast("bigint"))
+    return rows.withColumn(COPIES, F.expr("1L"))
 
 
 def join_counted(
@@ -45,35 +47,32 @@ def join_counted(
 ) -> DataFrame:
     """`join_lookup` for counted rows on both sides. A missing match counts as one row of nulls."""
     matched = join_lookup(counted, lookup.withColumnRenamed(COPIES, "_matches"), on, how, like)
-    product = F.col(COPIES) * F.coalesce("_matches", F.lit(1))
+    product = F.expr(f"{COPIES} * coalesce(_matches, 1)")
     return matched.withColumn(COPIES, product).drop("_matches")
 
 
 def repeat(counted: DataFrame) -> DataFrame:
     """Write out the copies where the rows are. For counts bounded by a code list."""
-    copies = F.col(COPIES)
-    block_starts = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(COPIES_PER_BLOCK))
-    block_size = F.least(copies - F.col("_start"), F.lit(COPIES_PER_BLOCK)).cast("int")
-    return (
-        counted.withColumn("_start", F.explode(F.when(copies > 0, block_starts)))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_size)))
-        .drop(COPIES, "_start", "_copy")
-    )
+    block_starts = F.expr(f"explode(sequence(0L, {COPIES} - 1, {COPIES_PER_BLOCK}))")
+    block = F.expr(f"explode(array_repeat(0, int(least({COPIES} - _start, {COPIES_PER_BLOCK}))))")
+    repeated = counted.withColumn("_start", block_starts).withColumn("_copy", block)
+    return repeated.drop(COPIES, "_start", "_copy")
 
 
-def expand(counted: DataFrame) -> DataFrame:
+def expand(counted: DataFrame, together: str = WORKBOOK) -> DataFrame:
     """Write out the copies, dealing those of a heavily repeated row out to many tasks.
 
-    Rows with few copies stay with their neighbours, which keeps the shuffle sequential and the
-    written files well compressed.
+    Other rows stay with the neighbours that share the column `together`. So each task sends a few
+    large blocks instead of many small ones, and the written files compress well.
     """
     tasks = task_count(counted)
-    copies, piece = F.col(COPIES), F.col("_piece")
-    pieces = F.least(quotient(copies - 1, COPIES_PER_PIECE) + 1, F.lit(tasks)).cast("int")
-    share = quotient(copies, pieces) + (piece < copies % pieces).cast("int")
+    pieces = f"int(least(({COPIES} - 1) div {COPIES_PER_PIECE} + 1, {tasks}))"
+    share = F.expr(f"{COPIES} div {pieces} + int(_piece < {COPIES} % {pieces})")
+    neighbourhood = f"pmod(hash({together}), {TASKS_PER_PARTITION})"
+    task = F.expr(f"spark_partition_id() * {TASKS_PER_PARTITION} + {neighbourhood} + _piece")
     dealt = (
-        counted.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .withColumns({COPIES: share, "_task": F.spark_partition_id() + piece})
+        counted.withColumn("_piece", F.expr(f"explode(sequence(0, {pieces} - 1))"))
+        .withColumns({COPIES: share, "_task": task})
         .repartitionById(tasks, "_task")
     )
     return repeat(dealt.drop("_piece", "_task"))

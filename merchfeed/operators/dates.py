@@ -22,21 +22,22 @@ def rewrite_dates(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """
     date_names = field_map.where(F.col("text_date") == "Y").select("sf_fieldname")
     typed = join_flag(records, date_names, "_date_field")
-    raw, dashed, slashed = F.col("raw_value"), F.col("_dashed"), F.col("_slashed")
-    date_text, date = typed_dates.without_time_of_day(raw), F.col("_date")
-    parsed = (
+    raw, dashed, slashed, day, iso = map(F.col, ("raw_value", "_dashed", "_slashed", "_day", "_iso"))
+    read = F.when(dashed, typed_dates.read_dashed(raw)).otherwise(typed_dates.read_slashed(day))
+    outcome = (
+        F.when(typed_dates.is_real_date(iso), CONVERTED)
+        .when(slashed & day.isNull(), NULLED)
+        .when(dashed | slashed, REJECTED)
+        .otherwise(UNTOUCHED)
+    )
+    value = F.when(F.col("outcome") == CONVERTED, iso).when(F.col("outcome") != NULLED, raw)
+    return (
         typed.withColumnRenamed("fieldvalue", "raw_value")
         .withColumn("_dashed", typed_dates.looks_dashed(raw))
         .withColumn("_slashed", F.col("_date_field") & ~dashed & typed_dates.looks_slashed(raw))
-        .withColumn(
-            "_date",
-            F.when(dashed, typed_dates.read_dashed(raw)).when(
-                slashed, typed_dates.read_slashed(date_text)
-            ),
-        )
+        .withColumn("_day", F.when(slashed, typed_dates.without_time_of_day(raw)))
+        .withColumn("_iso", read)
+        .withColumn("outcome", outcome)
+        .withColumn("fieldvalue", value)
+        .selectExpr(*records.columns, "raw_value", "outcome")
     )
-    lost = slashed & date_text.isNull()
-    outcome = F.when(date.isNotNull(), CONVERTED).when(lost, NULLED).when(dashed | slashed, REJECTED)
-    value = F.when(date.isNotNull(), date.cast("string")).when(lost, None).otherwise(raw)
-    rewritten = parsed.withColumns({"fieldvalue": value, "outcome": outcome.otherwise(UNTOUCHED)})
-    return rewritten.select(*records.columns, "raw_value", "outcome")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW, is_record
 from merchfeed.functions.times import timestamp
-from merchfeed.operators.staging import RUN_TIME
+from merchfeed.operators.records import FLAG, RUN_TIME
+from merchfeed.sources.schemas import STAGING
 from merchfeed.vocabulary import ADDED, CHANGE_FLAG, CHOICE, DELETED, NAME, NEW, RecordType
 
 FIELD = (*ROW, "sf_fieldname")
@@ -32,7 +33,7 @@ def recordsets(records: DataFrame) -> DataFrame:
     entry = F.struct(F.isnull("sort_order"), "sort_order", "sf_fieldname", "fieldvalue")
     payloads = winners.groupBy(*ROW).agg(
         value_named(NAME).alias("name"),
-        value_named(CHANGE_FLAG).alias("new_add_delete"),
+        value_named(CHANGE_FLAG).alias(FLAG),
         F.sort_array(F.collect_list(entry)).alias("fields"),
     )
     return payloads.withColumns(
@@ -41,12 +42,16 @@ def recordsets(records: DataFrame) -> DataFrame:
 
 
 def control_totals(staging: DataFrame) -> DataFrame:
-    """Figures for each segment by which sender and receiver can tell that nothing was lost."""
+    """Figures for each segment by which sender and receiver can tell that nothing was lost.
+
+    The `checksum` covers every column of every record, in any order.
+    """
     rows = staging.groupBy("segment_count", "row_id").agg(
         F.count("*").alias("records"),
         F.count_if(F.isnull("fieldvalue")).alias("null_values"),
         F.sum(F.coalesce(F.length("fieldvalue"), F.lit(0))).alias("value_chars"),
         F.max("modified_date").alias("last_modified"),
+        F.sum(F.hash(*STAGING.names).cast("decimal(10, 0)")).alias("checksum"),
     )
     return rows.groupBy("segment_count").agg(
         F.sum("records").alias("records"),
@@ -54,6 +59,7 @@ def control_totals(staging: DataFrame) -> DataFrame:
         F.sum("null_values").alias("null_values"),
         F.sum("value_chars").alias("value_chars"),
         F.max("last_modified").alias("last_modified"),
+        F.sum("checksum").alias("checksum"),
     )
 
 
@@ -85,7 +91,7 @@ def run_summary(runs: DataFrame, staging: DataFrame | None) -> DataFrame:
     summary = runs.select("runtime", "watermark", "records")
     if staging is None:
         return summary.withColumns(dict.fromkeys(flags, F.lit(0).cast("bigint")))
-    flag = F.col("new_add_delete")
+    flag = F.col(FLAG)
     counts = (
         staging.where(is_record(CHOICE))
         .groupBy(F.col(RUN_TIME).alias("runtime"))

@@ -1,23 +1,36 @@
 """The records that accompany each planning choice.
 
-Every function takes counted choice records and returns new counted records, which keep the
-choice's workbook row and dates.
+Every function takes counted choice records with their context, and returns new counted records
+that keep the choice's workbook row and dates.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchfeed import vocabulary as v
-from merchfeed.functions.cells import ROW, WORKBOOK, choice_name, in_field
+from merchfeed.functions.cells import CHOICE_NAME, ROW, WORKBOOK, in_field, is_record
 from merchfeed.functions.text import trimmed
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each
 from merchfeed.operators.fiber import choice_fiber_texts
+from merchfeed.operators.joins import union_all
+from merchfeed.operators.records import CONTENT, FLAG, RECORD, VANISHED, content
 from merchfeed.operators.seasons import SEASON_NAME
-from merchfeed.operators.staging import CONTENT, RECORD, content
 from merchfeed.sources.tables import section
 
+# The values of the records that follow from a choice record alone. Rows count from 1, as on screen.
+NAMES = {v.NAME: CHOICE_NAME}
+FLAGS = {v.CHANGE_FLAG: FLAG}
+CONTEXT = {
+    v.GROUP_NAME: "mag_name",
+    v.SEASON_SHORTNAME: "season_shortname",
+    v.SEASON_YEAR: "season_year",
+    v.SEASON_NAME: "season_name",
+    v.WORKBOOK_NUMBER: f"string({WORKBOOK})",
+    v.ROW_NUMBER: "string(row_id + 1)",
+}
+
 # The column of the reporting view that each record takes its value from.
 STYLE_DESCRIPTIONS = {
     v.MASTER_STYLE_DESCRIPTION: "masterstyle_desc",
@@ -38,27 +51,26 @@ SIZE_RUNS = {
 
 def name_records(choices: DataFrame) -> DataFrame:
     """The Name by which the receiving system identifies a choice in a workbook."""
-    return _computed(choices, {v.NAME: choice_name()})
+    return _computed(choices, NAMES)
 
 
 def flag_records(choices: DataFrame) -> DataFrame:
     """The change flag of each flagged choice as a record; its value is null for a known choice."""
-    return _computed(choices, {v.CHANGE_FLAG: F.col("new_add_delete")})
+    return _computed(choices, FLAGS)
 
 
 def context_records(choices: DataFrame) -> DataFrame:
-    """Group, season, workbook and row of each choice. Rows are numbered from 1, as on screen."""
-    return _computed(
-        choices,
-        {
-            v.GROUP_NAME: F.col("mag_name"),
-            v.SEASON_SHORTNAME: F.col("season_shortname"),
-            v.SEASON_YEAR: F.col("season_year"),
-            v.SEASON_NAME: F.col("season_name"),
-            v.WORKBOOK_NUMBER: F.col(WORKBOOK).cast("string"),
-            v.ROW_NUMBER: (F.col("row_id") + 1).cast("string"),
-        },
-    )
+    """Group, season, workbook and row of each choice."""
+    return _computed(choices, CONTEXT)
+
+
+def own_records(choices: DataFrame) -> DataFrame:
+    """Flagged choices, with their flag, Name and context records made in a single pass.
+
+    A delete notice gets no Name.
+    """
+    made = _computed(choices, NAMES | FLAGS | CONTEXT).where(~(F.col(VANISHED) & is_record(v.NAME)))
+    return union_all(choices.selectExpr(*RECORD, COPIES, FLAG), made)
 
 
 def brand_records(choices: DataFrame, codes: DataFrame) -> DataFrame:
@@ -71,7 +83,7 @@ def fiber_records(choices: DataFrame, articles: DataFrame, master: DataFrame) ->
     """The fiber content of each choice. Identical choice records share one."""
     texts = choice_fiber_texts(articles, master)
     texts = once_each(texts.withColumns(content(v.FIBER_CONTENT, F.col("fiber_text"))))
-    distinct = once_each(choices.select(*RECORD).distinct())
+    distinct = once_each(choices.selectExpr(*RECORD).distinct())
     return _looked_up(distinct, texts, ["planning_choice"])
 
 
@@ -98,32 +110,28 @@ def size_run_records(choices: DataFrame, reporting: DataFrame, cells: DataFrame)
     runs = _looked_up(choices, once_each(_unpivot(reporting, ROW, SIZE_RUNS).distinct()), ROW)
     profiles = count_copies(cells.where(in_field(v.SIZE_PROFILE_FIELD)), *ROW, "modified_date")
     dated = join_counted(runs.drop("modified_date"), profiles, ROW, like=choices)
-    return dated.select(*RECORD, COPIES)
+    return dated.selectExpr(*RECORD, COPIES)
 
 
-def _contents(values: Mapping[v.RecordType, Column]) -> Column:
-    """A generator with one row of record content for each entry."""
-    entries = (
-        F.struct(*(column.alias(name) for name, column in content(kind, value).items()))
-        for kind, value in values.items()
-    )
-    return F.inline(F.array(*entries))
+def _contents(values: Mapping[v.RecordType, str]) -> str:
+    """A SQL generator with one row of record content for each entry."""
+    rows = ", ".join(f"'{kind.name}', {value}, {kind.sort_order}" for kind, value in values.items())
+    return f"stack({len(values)}, {rows}) AS ({', '.join(CONTENT)})"
 
 
-def _computed(choices: DataFrame, values: Mapping[v.RecordType, Column]) -> DataFrame:
+def _computed(choices: DataFrame, values: Mapping[v.RecordType, str]) -> DataFrame:
     inherited = [name for name in RECORD if name not in CONTENT]
-    return choices.select(*inherited, COPIES, _contents(values))
+    return choices.selectExpr(*inherited, COPIES, _contents(values))
 
 
 def _unpivot(
     reporting: DataFrame, keys: Sequence[str], columns: Mapping[v.RecordType, str]
 ) -> DataFrame:
-    values = _contents({kind: F.col(name) for kind, name in columns.items()})
-    return reporting.select(*keys, values).where(F.col("fieldvalue").isNotNull())
+    return reporting.selectExpr(*keys, _contents(columns)).where(F.isnotnull("fieldvalue"))
 
 
 def _looked_up(choices: DataFrame, contents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the content of each choice record by that of its matches in counted `contents`."""
     bare = choices.withColumnRenamed("fieldvalue", "planning_choice").drop(*CONTENT)
     matched = join_counted(bare, contents.select(*keys, *CONTENT, COPIES), keys)
-    return matched.select(*RECORD, COPIES)
+    return matched.selectExpr(*RECORD, COPIES)

@@ -15,6 +15,11 @@ from merchfeed.vocabulary import (
     LANGUAGE_CHARACTERISTIC,
 )
 
+SPECIFICATION_COLUMNS = (
+    *("src", "matnr", "upddat", "recnroot", "recn", "recntvh"),
+    *("recnmst", "textcat", "header", "objek", "atinn", "atwrt"),
+)
+
 
 def choice_articles(articles: DataFrame) -> DataFrame:
     """The `article` that stands for each planning choice: the greatest of its `candidates`."""
@@ -41,7 +46,7 @@ def fiber_texts(master: DataFrame) -> DataFrame:
         F.col("recnmst").alias("node"),
         F.substring("header", 1, FIBER_FIELD_LENGTH).alias("fiber_text"),
     )
-    texts = _least_text(texts, "node").join(instances.distinct(), "node", "semi")
+    texts = _least_text(join_lookup(texts, instances, "node", "semi"), "node")
     for source, parent in (("estva", "recntvh"), ("estvh", "recnroot")):
         children = section(master, source).select(F.col("recn").alias("node"), parent)
         texts = _least_text(join_lookup(children, texts, "node"), parent)
@@ -63,6 +68,7 @@ def specifications_of(master: DataFrame, articles: DataFrame) -> DataFrame:
     """A `working_set` of the master records: those that `fiber_texts` needs for `articles`."""
     if is_small(master):
         return master
+    master = master.select(*SPECIFICATION_COLUMNS)
     links = working_set(section(master, "estmj"), F.col("matnr"), articles.select("matnr"))
     headers = working_set(section(master, "estvh"), F.col("recnroot"), links.select("recnroot"))
     instances = working_set(section(master, "estva"), F.col("recntvh"), headers.select("recn"))

@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.operators.sizing import is_small, shuffle_partitions
+from merchfeed.operators.sizing import is_small, materialize_if_large, shuffle_partitions
 from merchfeed.sources.workspace import materialize
 
 KEY_BUCKETS = 16_384
@@ -41,6 +41,8 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if how in ("semi", "anti"):
+        lookup = lookup.select(*keys).distinct()
     hot = hot_buckets(rows if like is None else like, keys)
     if not hot:
         return rows.join(lookup, keys, how)
@@ -62,18 +64,24 @@ def join_flag(
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def working_set(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Store the rows of a large table whose `key` is in the single column of `wanted`.
+def narrowed(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table whose `key` is in the single column of `wanted`.
 
-    A nightly run needs a sliver of each table but looks at it many times. Cutting that sliver
-    out once spares the later steps their scans and shuffles. A small table is returned whole,
-    so callers must not rely on other rows being absent.
+    A small table is returned whole, so callers must not rely on other rows being absent.
     """
     if is_small(table):
         return table
-    keys = materialize(wanted.toDF("_key").distinct())
-    keyed = table.withColumn("_key", key)
-    return materialize(join_lookup(keyed, keys, "_key", "semi").drop("_key"))
+    keys = materialize_if_large(wanted.toDF("_key").distinct())
+    return join_lookup(table.withColumn("_key", key), keys, "_key", "semi").drop("_key")
+
+
+def working_set(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """A `narrowed` table, stored.
+
+    A nightly run needs a sliver of each table but looks at it many times. Cutting that sliver
+    out once spares the later steps their scans and shuffles.
+    """
+    return table if is_small(table) else materialize(narrowed(table, key, wanted))
 
 
 def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

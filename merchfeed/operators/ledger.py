@@ -9,10 +9,9 @@ from merchfeed.functions.cells import WORKBOOK, filled
 from merchfeed.functions.times import timestamp
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each
 from merchfeed.operators.joins import join_flag, join_lookup, union_all
+from merchfeed.operators.records import DATES, FLAG, RUN_TIME, VANISHED, content, placeholders
 from merchfeed.operators.seasons import SEASON_NAME, initial_season_names, tracked_workbooks
-from merchfeed.operators.staging import DATES, RECORD, RUN_TIME, content
-from merchfeed.sources.schemas import STAGING
-from merchfeed.vocabulary import CHOICE, CHOICE_FIELD, DELETE_PLACEHOLDERS, DELETED
+from merchfeed.vocabulary import CHOICE, CHOICE_FIELD, DELETED
 
 PAIR = (WORKBOOK, "planning_choice")
 ENTRY = (*PAIR, "date_created")
@@ -42,17 +41,14 @@ def initial_entries(choices: DataFrame, seasons: DataFrame) -> DataFrame:
 
 def notice_records(gone: DataFrame, run_time: datetime) -> DataFrame:
     """A choice record flagged `D` for each gone entry, with placeholders for the vanished row."""
-    notices = gone.withColumns(
-        {
-            **{
-                name: F.lit(value).cast(STAGING[name].dataType)
-                for name, value in DELETE_PLACEHOLDERS.items()
-            },
-            **content(CHOICE, F.col("planning_choice")),
-            **dict.fromkeys((*DATES, RUN_TIME), timestamp(run_time)),
-        }
-    )
-    return once_each(notices.select(*RECORD, F.lit(DELETED).alias("new_add_delete")))
+    columns = {
+        **placeholders(),
+        **content(CHOICE, F.col("planning_choice")),
+        **dict.fromkeys((*DATES, RUN_TIME), timestamp(run_time)),
+        FLAG: F.lit(DELETED),
+        VANISHED: F.lit(True),
+    }
+    return once_each(gone.select(*PAIR).withColumns(columns).drop("planning_choice"))
 
 
 def prune(ledger: DataFrame, gone: DataFrame) -> DataFrame:

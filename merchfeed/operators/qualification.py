@@ -44,7 +44,8 @@ def row_facts(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
         F.count(color).alias("color_cells"),
         (has_both & has_several).alias("contested"),
     )
-    return join_lookup(facts, workbooks, WORKBOOK, like=cells)
+    placement = workbooks.select(WORKBOOK, "mode", "seasons_id", "brand_id", *SEASON_NAME)
+    return join_lookup(facts, placement, WORKBOOK, like=cells)
 
 
 def rows_with_generic(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -108,6 +109,12 @@ def with_color_name(rows: DataFrame, reporting: DataFrame, seasons: DataFrame) -
     return join_flag(rows, color_named_rows(reporting, seasons), "color_named", like=reporting)
 
 
+def ignoring_repeats(rows: DataFrame) -> DataFrame:
+    """Let rows `with_approved_color` qualify at most once for each load."""
+    once = {"generic_cells": F.lit(1), "color_matches": F.col("color_approved").cast("int")}
+    return rows.withColumns(once)
+
+
 def delta_copies() -> Column:
     """How often a row qualifies for the delta load. Needs `with_approved_color`."""
     qualifies = (F.col("mode") == DELTA) & F.col("stamped")

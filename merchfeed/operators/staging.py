@@ -1,9 +1,4 @@
-"""Turn the cells of qualified rows into export records.
-
-A record is one value of one workbook row under its export name, together with the workbook's
-description. Records are counted rows, and carry the `run_time` of the run that sends them, so
-that one pass can stage several runs side by side.
-"""
+"""Turn the cells of qualified rows into records, and decide which of them are sent."""
 
 from datetime import datetime
 
@@ -12,49 +7,23 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW, WORKBOOK, filled, in_field, is_record
 from merchfeed.functions.times import timestamp
-from merchfeed.operators.counted import COPIES, once_each
+from merchfeed.operators.counted import COPIES
 from merchfeed.operators.joins import join_lookup, union_all
+from merchfeed.operators.records import (
+    DATES,
+    FLAG,
+    RUN_TIME,
+    as_records,
+    content,
+    with_choice_context,
+)
 from merchfeed.operators.seasons import workbook_context
 from merchfeed.operators.sizing import materialize_if_large
-from merchfeed.vocabulary import (
-    ADDED,
-    AWAITS_DELIVERY,
-    CHOICE,
-    CHOICE_FIELD,
-    DELETED,
-    NAME,
-    RecordType,
-)
+from merchfeed.vocabulary import ADDED, CHOICE, CHOICE_FIELD, NAME
 
-RUN_TIME = "run_time"
-ROW_CONTEXT = (
-    *ROW,
-    "mag_id",
-    "mag_name",
-    "magtemplates_name",
-    "brand_id",
-    "brand_name",
-    "seasons_id",
-    "season_year",
-    "season_name",
-    "season_shortname",
-)
-CONTENT = ("sf_fieldname", "fieldvalue", "sort_order")
-DATES = ("create_date", "modified_date")
-RECORD = (*ROW_CONTEXT, *CONTENT, *DATES, RUN_TIME)
 TAG_IN_RUN = ("tag", RUN_TIME)
 
 
-def content(kind: RecordType, value: Column) -> dict[str, Column]:
-    """The columns that make a row a record of `kind`, for `withColumns`."""
-    return dict(zip(CONTENT, (F.lit(kind.name), value, F.lit(kind.sort_order))))
-
-
-def sent_at(rows: DataFrame, run_time: datetime) -> DataFrame:
-    """Assign rows to the run at `run_time`."""
-    return rows.withColumn(RUN_TIME, timestamp(run_time))
-
-
 def changed_cells(cells: DataFrame, after: datetime, until: datetime | None = None) -> DataFrame:
     """The cells modified strictly after a watermark and, if a bound is given, not after that."""
     changed = cells.where(F.col("modified_date") > timestamp(after))
@@ -74,26 +43,22 @@ def stage_cells(
     fields are staged on top of that. Both are expressions on `rows`.
     """
     wanted = rows.select(
-        *ROW_CONTEXT, F.lit(all_fields).alias("in_full"), F.lit(style_fields).alias("as_style")
-    ).where((F.col("in_full") > 0) | (F.col("as_style") > 0))
+        *ROW, F.lit(all_fields).alias("in_full"), F.lit(style_fields).alias("as_style")
+    ).where("in_full > 0 OR as_style > 0")
     named = join_lookup(cells, field_map, "fields_id")
     staged = join_lookup(named, materialize_if_large(wanted), ROW, like=cells)
-    on_top = F.when(F.col("style_level") == "Y", F.col("as_style")).otherwise(0)
-    copies = (F.col("in_full") + on_top).cast("bigint")
-    return staged.select(*RECORD, copies.alias(COPIES)).where(F.col(COPIES) > 0)
+    return as_records(staged, "in_full + if(style_level = 'Y', as_style, 0)").where(f"{COPIES} > 0")
 
 
 def stage_choice_cells(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Every planning choice cell of `workbooks` as a choice record, adopted or not."""
-    described = join_lookup(cells.where(in_field(CHOICE_FIELD)), workbooks, WORKBOOK)
-    return once_each(described.withColumns(content(CHOICE, F.col("fieldvalue"))).select(*RECORD))
+    return with_choice_context(_as_choices(cells.where(in_field(CHOICE_FIELD))), workbooks)
 
 
 def lacking_choice(records: DataFrame, tag: Column) -> DataFrame:
     """The records whose row tag has no planning choice with a value in the same run."""
-    tagged = records.withColumn("tag", tag)
-    chosen = tagged.where(is_record(CHOICE) & F.col("fieldvalue").isNotNull())
-    return join_lookup(tagged, chosen.select(*TAG_IN_RUN).distinct(), TAG_IN_RUN, "anti")
+    chosen = records.where(is_record(CHOICE) & F.isnotnull("fieldvalue"))
+    return _by_tag(records, _tags(chosen, tag), tag, "anti")
 
 
 def backfill_choices(delta: DataFrame, cells: DataFrame, tag: Column) -> DataFrame:
@@ -102,15 +67,32 @@ def backfill_choices(delta: DataFrame, cells: DataFrame, tag: Column) -> DataFra
     The receiving system cannot place a change without its choice. A row gets one record for each
     of its choices and each pair of dates among its staged records.
     """
-    dated = lacking_choice(delta, tag).select(*ROW_CONTEXT, *DATES, RUN_TIME).distinct()
+    dated = lacking_choice(delta, tag).select(*ROW, *DATES, RUN_TIME).distinct()
     choices = cells.where(filled(CHOICE_FIELD)).select(*ROW, "fieldvalue").distinct()
-    found = join_lookup(dated, choices, ROW, like=delta)
-    return once_each(found.withColumns(content(CHOICE, F.col("fieldvalue"))).select(*RECORD))
+    return _as_choices(join_lookup(dated, choices, ROW, like=delta))
+
+
+def gives_name() -> Column:
+    """Whether a record lets the receiving system identify its row.
+
+    Every choice record yields a Name, even without a value, and a field may be mapped to Name.
+    """
+    return is_record(CHOICE, NAME) & (is_record(CHOICE) | F.isnotnull("fieldvalue"))
+
+
+def named(records: DataFrame, names: DataFrame, tag: Column) -> DataFrame:
+    """The records that share a row tag with one of `names`. No others can be delivered."""
+    return _by_tag(records, _tags(names, tag), tag, "semi")
+
+
+def unnamed(records: DataFrame, tag: Column) -> DataFrame:
+    """The records whose row tag has no record that `gives_name`."""
+    return _by_tag(records, _tags(records.where(gives_name()), tag), tag, "anti")
 
 
 def added_tags(choices: DataFrame, tag: Column) -> DataFrame:
     """The row tags, by run, of the flagged choice records that add a choice to their workbook."""
-    return choices.where(_adds_choice()).select(tag.alias("tag"), RUN_TIME).distinct()
+    return _tags(choices.where((F.col(FLAG) == ADDED) & F.isnotnull("fieldvalue")), tag).distinct()
 
 
 def restage(
@@ -120,56 +102,39 @@ def restage(
 
     Planners often fill a row long before they adopt it, so its changes alone would be incomplete.
     """
-    tagged = cells.where(F.col("fieldvalue").isNotNull()).withColumn("tag", tag)
-    wanted = materialize_if_large(join_lookup(tagged, materialize_if_large(added), "tag"))
-    named = join_lookup(wanted, field_map.where(~is_record(CHOICE)), "fields_id")
-    described = join_lookup(named, workbook_context(workbooks), WORKBOOK, like=wanted)
-    return once_each(described.select(*RECORD))
+    tagged = cells.where(F.isnotnull("fieldvalue")).withColumn("tag", tag)
+    wanted = join_lookup(tagged, materialize_if_large(added), "tag")
+    workbook_ids = workbook_context(workbooks).select(WORKBOOK)
+    known = join_lookup(wanted, workbook_ids, WORKBOOK, "semi", like=cells)
+    fields = field_map.where(~is_record(CHOICE))
+    return as_records(join_lookup(known, fields, "fields_id", like=cells))
 
 
-def is_restaged() -> Column:
-    """Whether a record of an added row gives way to `restage`: all named ones but choice and Name."""
-    return ~is_record(CHOICE) & ~is_record(NAME)
+def superseded(records: DataFrame, added: DataFrame, tag: Column) -> DataFrame:
+    """The records that give way to `restage`."""
+    return _by_tag(records.where(_is_restaged()), added, tag, "semi")
 
 
-def named_tags(choices: DataFrame, records: DataFrame, tag: Column) -> DataFrame:
-    """The row tags, by run, that the receiving system can identify, and whether each is `added`.
+def deliverable(records: DataFrame, names: DataFrame, added: DataFrame, tag: Column) -> DataFrame:
+    """The `named` records that are not `superseded`, found with a single join on the records."""
+    marks = union_all(_tags(names, tag), added.withColumn("added", F.lit(True)))
+    verdicts = marks.groupBy(*TAG_IN_RUN).agg(F.bool_or("added").alias("added"))
+    judged = _by_tag(records, verdicts, tag, "inner")
+    return judged.where(~(F.col("added") & _is_restaged()).eqNullSafe(True)).drop("added")
 
-    Every choice record yields a Name; a field mapped to Name among `records` does as well.
-    """
-    names = records.where(is_record(NAME) & F.col("fieldvalue").isNotNull())
-    names = names.withColumn("new_add_delete", F.lit(None).cast("string"))
-    return (
-        union_all(choices, names)
-        .groupBy(tag.alias("tag"), RUN_TIME)
-        .agg(F.bool_or(_adds_choice()).alias("added"))
-    )
 
+def _is_restaged() -> Column:
+    """All records of an added row are dropped but its choice, its Name and those without a name."""
+    return ~is_record(CHOICE, NAME)
 
-def deliverable(records: DataFrame, named: DataFrame, tag: Column) -> DataFrame:
-    """The records under `named_tags`, less those of added rows that `restage` supersedes."""
-    judged = join_lookup(records.withColumn("tag", tag), named, TAG_IN_RUN)
-    superseded = F.col("added") & is_restaged()
-    return judged.where(~superseded.eqNullSafe(True)).select(*records.columns)
 
-
-def unnamed(records: DataFrame, tag: Column) -> DataFrame:
-    """The records that cannot be delivered because their row tag has no Name."""
-    named = named_tags(records.where(is_record(CHOICE)), records, tag).select(*TAG_IN_RUN)
-    return join_lookup(records.withColumn("tag", tag), named, TAG_IN_RUN, "anti")
+def _as_choices(cells: DataFrame) -> DataFrame:
+    return as_records(cells.withColumns(content(CHOICE, F.col("fieldvalue"))))
 
 
-def with_delivery_columns(records: DataFrame) -> DataFrame:
-    """Add the staging columns that follow from the others. A delete notice has no status."""
-    flag = F.col("new_add_delete") if "new_add_delete" in records.columns else F.lit(None)
-    return records.withColumns(
-        {
-            "segment_count": F.col(WORKBOOK),
-            "status": F.when(~flag.eqNullSafe(DELETED), AWAITS_DELIVERY),
-            "new_add_delete": flag.cast("string"),
-        }
-    )
+def _tags(records: DataFrame, tag: Column) -> DataFrame:
+    return records.select(tag.alias("tag"), RUN_TIME)
 
 
-def _adds_choice() -> Column:
-    return F.col("new_add_delete").eqNullSafe(ADDED) & F.col("fieldvalue").isNotNull()
+def _by_tag(records: DataFrame, tags: DataFrame, tag: Column, how: str) -> DataFrame:
+    return join_lookup(records.withColumn("tag", tag), tags, TAG_IN_RUN, how).drop("tag")

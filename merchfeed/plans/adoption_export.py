@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW
 from merchfeed.operators.counted import expand
-from merchfeed.operators.dates import REJECTED, UNREADABLE
+from merchfeed.operators.dates import UNREADABLE
+from merchfeed.operators.records import (
+    CONTENT,
+    FLAG,
+    RECORD,
+    RUN_TIME,
+    staging_rows,
+    with_delivery_columns,
+)
 from merchfeed.operators.seasons import mark_loaded
-from merchfeed.operators.staging import RECORD, RUN_TIME, with_delivery_columns
 from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.loads import Loads, changes_since_last_run
 from merchfeed.plans.rules import ESTABLISHED, Rules
@@ -29,10 +36,12 @@ from merchfeed.session import concurrently
 from merchfeed.sources.schemas import INPUT_SCHEMAS, STAGING
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables
-from merchfeed.sources.workspace import materialize, workspace
+from merchfeed.sources.workspace import workspace
 from merchfeed.vocabulary import ADOPTION_JOB
 
 INPUTS = tuple(name for name in INPUT_SCHEMAS if name != "article_chars")
+# What was typed, for a staged value that looks like a date but could not be read as one.
+UNREAD_DATE = "unread_date"
 
 
 class UnreadableDateError(ValueError):
@@ -81,38 +90,35 @@ def write_results(plan: AdoptionPlan, state: State, extend: bool = False) -> dic
 
     With `extend`, staging, notices and rejects are added to instead of replaced.
     """
-    spark, rules = state.spark, plan.source.rules
+    spark, loads = state.spark, plan.loads
     write = state.append if extend else state.replace
     with workspace(spark):
-        records = materialize(plan.records)
-        staged, rejects, *_ = concurrently(
+        records = plan.records
+        staged, *_ = concurrently(
             spark,
-            lambda: write(STAGING_TABLE, _staging_rows(records, rules)),
-            lambda: write(REJECT_TABLE, _rejects(records)),
+            lambda: write(STAGING_TABLE, _staging_table(records, loads)),
             lambda: write(NOTICE_TABLE, with_delivery_columns(plan.notices).select(*STAGING.names)),
             lambda: state.replace(LEDGER_TABLE, plan.next_ledger),
-            lambda: state.replace(SEASON_TABLE, mark_loaded(plan.source.tables.seasons)),
+            lambda: state.replace(SEASON_TABLE, mark_loaded(loads.tables.seasons)),
         )
-    if rules.strict_dates and (example := rejects.where(F.col("outcome") == REJECTED).first()):
+    rejects = staged.where(F.isnotnull(UNREAD_DATE))
+    if loads.rules.strict_dates and (example := rejects.where(F.isnotnull("fieldvalue")).first()):
         raise UnreadableDateError(f"not a date: {example}")
-    _, counts = concurrently(
+    archived = staged.drop(FLAG, UNREAD_DATE).withColumnRenamed(RUN_TIME, "backup_date")
+    counts, *_ = concurrently(
         spark,
-        lambda: state.append(ARCHIVE_TABLE, _archive_rows(staged)),
         staged.groupBy(RUN_TIME).count().collect,
+        lambda: state.append(ARCHIVE_TABLE, archived),
+        lambda: write(REJECT_TABLE, rejects.select(*ROW, *CONTENT, UNREAD_DATE, RUN_TIME)),
     )
     return dict(counts)
 
 
-def _staging_rows(records: DataFrame, rules: Rules) -> DataFrame:
-    sent = records.drop("raw_value", "outcome")
-    rows = sent.select(*RECORD, "new_add_delete").distinct() if rules.unique_records else expand(sent)
-    return with_delivery_columns(rows).select(*STAGING.names, RUN_TIME)
-
-
-def _rejects(records: DataFrame) -> DataFrame:
-    unreadable = records.where(F.col("outcome").isin(*UNREADABLE))
-    return unreadable.select(*ROW, "sf_fieldname", "raw_value", "outcome", RUN_TIME).distinct()
-
-
-def _archive_rows(staged: DataFrame) -> DataFrame:
-    return staged.drop("new_add_delete").withColumnRenamed(RUN_TIME, "backup_date")
+def _staging_table(records: DataFrame, loads: Loads) -> DataFrame:
+    unread = F.when(F.col("outcome").isin(*UNREADABLE), F.col("raw_value"))
+    if loads.rules.unique_records:
+        sent = records.groupBy(*RECORD, FLAG).agg(F.min(unread).alias(UNREAD_DATE))
+    else:
+        sent = expand(records.withColumn(UNREAD_DATE, unread).drop("raw_value", "outcome"))
+    rows = staging_rows(sent, loads.tables.workbooks, like=loads.working_tables.cells)
+    return rows.selectExpr(*STAGING.names, RUN_TIME, UNREAD_DATE)

@@ -1,60 +1,42 @@
 """What an adoption export sends and how it changes the ledger, apart from where that is stored."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import WORKBOOK, filled, is_record
+from merchfeed.functions.cells import is_record
 from merchfeed.functions.text import trimmed
 from merchfeed.operators import enrichment, ledger, staging
 from merchfeed.operators.classification import classify
 from merchfeed.operators.counted import expand
 from merchfeed.operators.dates import rewrite_dates
 from merchfeed.operators.fiber import specifications_of
-from merchfeed.operators.joins import join_lookup, union_all, working_set
-from merchfeed.operators.seasons import INITIAL, tracked_workbooks
-from merchfeed.operators.sizing import is_small, materialize_if_large
+from merchfeed.operators.joins import narrowed, union_all, working_set
+from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.plans.loads import Loads
+from merchfeed.session import concurrently
 from merchfeed.sources.workspace import materialize
-from merchfeed.vocabulary import CHOICE, GENERIC_FIELD
+from merchfeed.vocabulary import CHOICE
 
 
 @dataclass(frozen=True)
 class AdoptionPlan:
-    """The results of one pass of the adoption export over the loads of the whole `source`.
+    """The results of one pass of the adoption export over its `loads`, worked out on first use.
 
-    Each is worked out on first use. `several_runs` says that the changed cells belong to more
-    than one run time, so that later runs must see the ledger entries of earlier ones.
+    `several_runs` says that the changed cells belong to more than one run time, so that later
+    runs must see the ledger entries of earlier ones.
     """
 
-    source: Loads
+    loads: Loads
     several_runs: bool = False
 
-    @cached_property
-    def loads(self) -> Loads:
-        """The same loads, from only the rows that changed or await their initial load."""
-        tables, tag = self.source.tables, self.source.rules.tag
-        if is_small(tables.cells):
-            return self.source
-        initial = tracked_workbooks(tables.workbooks, tables.seasons, INITIAL).select(WORKBOOK)
-        generics = tables.cells.where(filled(GENERIC_FIELD))
-        awaiting = join_lookup(generics, materialize_if_large(initial), WORKBOOK, "semi")
-        tags = union_all(self.source.changed, awaiting).select(tag.alias("tag"))
-        tags = materialize(tags.distinct())
-        narrowed = tables.replacing(
-            mat_cells=working_set(tables.cells, tag, tags),
-            mat_reporting=working_set(tables.reporting, tag, tags),
-        )
-        return replace(self.source, tables=narrowed)
-
     @cached_property
     def live(self) -> DataFrame:
         """The choices that the tracked workbooks hold now."""
-        tables = self.source.tables
+        tables = self.loads.tables
         live = ledger.live_choices(tables.cells, tables.workbooks, tables.seasons)
-        return materialize_if_large(live) if self.source.rules.clean_ledger else live
+        return materialize_if_large(live) if self.loads.rules.clean_ledger else live
 
     @cached_property
     def watched_entries(self) -> DataFrame:
@@ -62,8 +44,8 @@ class AdoptionPlan:
 
         The established rules first extend it by the initial load, and by nothing else.
         """
-        tables = self.source.tables
-        if self.source.rules.clean_ledger:
+        tables = self.loads.tables
+        if self.loads.rules.clean_ledger:
             return tables.ledger
         entered = expand(ledger.initial_entries(self.loads.choices, tables.seasons))
         return union_all(tables.ledger, entered)
@@ -75,88 +57,80 @@ class AdoptionPlan:
 
     @cached_property
     def notices(self) -> DataFrame:
-        """The counted delete notices, whether or not the rules deliver them."""
-        return ledger.notice_records(self.gone, self.source.run_time)
+        """The delete notices, whether or not the rules deliver them."""
+        return ledger.notice_records(self.gone, self.loads.run_time)
 
     @cached_property
     def ledger_actions(self) -> DataFrame:
         """What keeping a clean ledger does with each choice."""
-        given = self.source.tables.ledger
-        actions = ledger.merge_actions(given, self.loads.choices, self.live)
+        actions = ledger.merge_actions(self.loads.tables.ledger, self.loads.choices, self.live)
         return materialize(actions) if self.several_runs else actions
 
     @cached_property
     def next_ledger(self) -> DataFrame:
         """The ledger that the next run starts from."""
-        if self.source.rules.clean_ledger:
+        if self.loads.rules.clean_ledger:
             return ledger.entries_with_action(self.ledger_actions, ledger.KEPT, ledger.INSERTED)
         return ledger.prune(self.watched_entries, self.gone)
 
     @cached_property
     def flagged_choices(self) -> DataFrame:
-        """The staged choice records with their change flags."""
-        tables, entered = self.source.tables, None
+        """The staged choice records with their change flag and its reason."""
+        tables, entered = self.loads.tables, None
         if self.several_runs:
             entered = ledger.entries_with_action(self.ledger_actions, ledger.INSERTED)
-        flagged = classify(self.loads.choices, tables.seasons, tables.ledger, entered)
-        return materialize(flagged.drop("reason"))
-
-    @cached_property
-    def named_tags(self) -> DataFrame:
-        """The row tags that have a Name, and so can be delivered."""
-        tag = self.source.rules.tag
-        return materialize_if_large(staging.named_tags(self.flagged_choices, self.loads.records, tag))
+        return classify(self.loads.choices, tables.seasons, tables.ledger, entered)
 
     @cached_property
     def records(self) -> DataFrame:
         """The counted records to send, with the `raw_value` and `outcome` of their dates."""
-        rules, choices = self.source.rules, self.flagged_choices
-        if not rules.deliver_deletes:
-            # A notice has no Name, so it only gets through under the tag of some real row.
-            smuggled = staging.deliverable(self.notices, self.named_tags, rules.tag)
-            choices = union_all(choices, materialize(smuggled))
-        everything = union_all(
-            choices,
-            enrichment.name_records(self.flagged_choices),
-            self._cell_records(),
-            self._style_records(),
-            self._row_records(choices),
+        loads, rules = self.loads, self.loads.rules
+        tables, names = loads.working_tables, loads.names
+        flagged, style_records, named_notices = concurrently(
+            tables.spark,
+            lambda: materialize(self.flagged_choices.drop("reason")),
+            lambda: materialize(self._style_records()),
+            self._named_notices,
         )
-        rewritten = rewrite_dates(everything, self.source.tables.field_map)
-        return union_all(rewritten, self.notices) if rules.deliver_deletes else rewritten
-
-    def _cell_records(self) -> DataFrame:
-        """The staged cells besides the choices, with those of added rows loaded afresh."""
-        tables, tag = self.loads.tables, self.source.rules.tag
-        staged = self.loads.records.where(~is_record(CHOICE).eqNullSafe(True))
-        added = staging.added_tags(self.flagged_choices, tag)
-        return union_all(
-            staging.deliverable(staged, self.named_tags, tag),
-            staging.restage(added, tables.cells, tables.workbooks, tables.field_map, tag),
+
+        added = staging.added_tags(flagged, rules.tag)
+        cell_records = loads.records.where(~is_record(CHOICE).eqNullSafe(True))
+        at_risk, spared = [cell_records], []
+        (spared if rules.keep_enrichment else at_risk).append(style_records)
+        choices = union_all(flagged, *named_notices)
+        gathered = union_all(
+            staging.deliverable(union_all(*at_risk), names, added, rules.tag),
+            *spared,
+            staging.restage(added, tables.cells, tables.workbooks, tables.field_map, rules.tag),
+            enrichment.own_records(choices),
+            enrichment.brand_records(choices, tables.codes),
+            enrichment.lookup_records(choices, tables.reporting),
+            enrichment.size_run_records(choices, tables.reporting, tables.cells),
         )
+        rewritten = rewrite_dates(gathered, tables.field_map)
+        if rules.deliver_deletes:
+            return union_all(rewritten, self.notices.select(*gathered.columns))
+        return rewritten
 
     def _style_records(self) -> DataFrame:
         """Fiber content and style descriptions, which are found by the choice's value."""
-        tables, rules, choices = self.source.tables, self.source.rules, self.flagged_choices
-        if not rules.keep_enrichment:
-            added = staging.added_tags(choices, rules.tag)
-            tagged = choices.withColumn("tag", rules.tag)
-            choices = materialize_if_large(join_lookup(tagged, added, staging.TAG_IN_RUN, "anti"))
+        tables, choices = self.loads.tables, self.loads.choices
         values = choices.select("fieldvalue")
-        articles = working_set(tables.articles, trimmed("zz_choiceid"), values)
-        reporting = working_set(tables.reporting, trimmed("planning_choice"), values)
+        articles = tables.articles.select("matnr", "zz_choiceid")
+        articles = working_set(articles, trimmed("zz_choiceid"), values)
+        reporting = narrowed(tables.reporting, trimmed("planning_choice"), values)
         return union_all(
             enrichment.fiber_records(choices, articles, specifications_of(tables.master, articles)),
             enrichment.description_records(choices, reporting),
         )
 
-    def _row_records(self, choices: DataFrame) -> DataFrame:
-        """What is sent with every choice about its workbook row, changed or not."""
-        tables = self.loads.tables
-        return union_all(
-            enrichment.flag_records(choices),
-            enrichment.context_records(choices),
-            enrichment.brand_records(choices, tables.codes),
-            enrichment.lookup_records(choices, tables.reporting),
-            enrichment.size_run_records(choices, tables.reporting, tables.cells),
-        )
+    def _named_notices(self) -> list[DataFrame]:
+        """The notices that are treated like any other choice record.
+
+        A notice has no Name, so unless the rules deliver them all, one only gets through if its
+        placeholder row happens to have the tag of a real row.
+        """
+        notices, rules = self.notices, self.loads.rules
+        if rules.deliver_deletes:
+            return []
+        return [materialize(staging.named(notices, self.loads.names, rules.tag))]

@@ -58,7 +58,8 @@ class ArticlePlan:
         """The export: every combination of each article's master data, as often as it occurs."""
         combined = facets.with_combinations(self.articles, self.facets)
         counted = combined.withColumn(COPIES, F.col(COPIES) * facets.selection_copies())
-        return expand(_with_export_columns(counted).select(*ARTICLE_EXPORT.names, COPIES))
+        rows = _with_export_columns(counted).selectExpr(*ARTICLE_EXPORT.names, COPIES)
+        return expand(rows, together="article")
 
     def one_row_each(self) -> DataFrame:
         """For each `matnr`, the least value that each column has in its `rows`."""

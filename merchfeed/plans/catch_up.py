@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchfeed.functions.times import SECONDS_PER_DAY, quotient, seconds_between, timestamp
+from merchfeed.operators.records import RUN_TIME, sent_at
 from merchfeed.operators.run_log import read_watermark
-from merchfeed.operators.staging import RUN_TIME, changed_cells, sent_at
+from merchfeed.operators.staging import changed_cells
 from merchfeed.plans.adoption_export import INPUTS, freeze_reporting, write_results
 from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.loads import Loads

@@ -7,16 +7,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import is_record
+from merchfeed.functions.cells import ROW, WORKBOOK, filled, is_record
 from merchfeed.operators import qualification, staging
-from merchfeed.operators.joins import union_all
+from merchfeed.operators.counted import sum_copies
+from merchfeed.operators.joins import join_lookup, union_all, working_set
+from merchfeed.operators.records import CHOICE_CONTEXT, RECORD, sent_at, with_choice_context
 from merchfeed.operators.run_log import read_watermark
 from merchfeed.operators.seasons import DELTA, INITIAL, tracked_seasons, tracked_workbooks
-from merchfeed.operators.sizing import materialize_if_large
+from merchfeed.operators.sizing import is_small, materialize_if_large
 from merchfeed.plans.rules import ESTABLISHED, Rules
+from merchfeed.session import concurrently
 from merchfeed.sources.tables import Tables
 from merchfeed.sources.workspace import materialize
-from merchfeed.vocabulary import ADOPTION_JOB, CHOICE
+from merchfeed.vocabulary import ADOPTION_JOB, CHOICE, GENERIC_FIELD
 
 
 def candidate_rows(tables: Tables, *modes: str) -> DataFrame:
@@ -45,18 +48,7 @@ def changes_since_last_run(tables: Tables, run_time: datetime, bounded: bool = F
     """The cells modified after the adoption watermark, assigned to the run at `run_time`."""
     watermark = read_watermark(tables.run_log, ADOPTION_JOB)
     changed = staging.changed_cells(tables.cells, watermark, run_time if bounded else None)
-    return staging.sent_at(changed, run_time)
-
-
-def first_load(tables: Tables, rows: DataFrame, run_time: datetime) -> DataFrame:
-    """The initial and the generics load of `judged_rows`, in one pass over the cells."""
-    return staging.stage_cells(
-        staging.sent_at(tables.cells, run_time),
-        rows,
-        tables.field_map,
-        all_fields=qualification.initial_copies(),
-        style_fields=qualification.generic_copies(),
-    )
+    return sent_at(changed, run_time)
 
 
 @dataclass(frozen=True)
@@ -69,31 +61,60 @@ class Loads:
     rules: Rules = ESTABLISHED
 
     @classmethod
-    def since_last_run(cls, tables: Tables, run_time: datetime, rules: Rules = ESTABLISHED):
-        """The loads of a run that starts from the logged watermark."""
-        changed = changes_since_last_run(tables, run_time, rules.bounded_window)
-        return cls(tables, changed, run_time, rules)
+    def since_last_run(cls, tables: Tables, run_time: datetime) -> "Loads":
+        """The loads of an established run that starts from the logged watermark."""
+        return cls(tables, changes_since_last_run(tables, run_time), run_time)
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """The judged rows of delta and initial seasons, which all loads share."""
-        return materialize(judged_rows(self.tables, DELTA, INITIAL).drop("style", "color"))
+    def working_tables(self) -> Tables:
+        """The input with a `working_set` of the rows that changed or await their initial load."""
+        tables, tag = self.tables, self.rules.tag
+        if is_small(tables.cells):
+            return tables
+        initial = tracked_workbooks(tables.workbooks, tables.seasons, INITIAL).select(WORKBOOK)
+        generics = tables.cells.where(filled(GENERIC_FIELD))
+        awaiting = join_lookup(generics, materialize_if_large(initial), WORKBOOK, "semi")
+        tags = materialize(union_all(self.changed, awaiting).select(tag.alias("tag")).distinct())
+        cells, reporting = concurrently(
+            tables.spark,
+            lambda: working_set(tables.cells, tag, tags),
+            lambda: working_set(tables.reporting, tag, tags),
+        )
+        return tables.replacing(mat_cells=cells, mat_reporting=reporting)
 
     @cached_property
-    def delta(self) -> DataFrame:
-        """The changed cells of adopted rows in delta seasons."""
-        copies = qualification.delta_copies()
-        staged = staging.stage_cells(self.changed, self.rows, self.tables.field_map, copies)
-        return materialize_if_large(staged)
+    def rows(self) -> DataFrame:
+        """The rows that qualify for any load, and how often for each."""
+        rows = judged_rows(self.working_tables, DELTA, INITIAL)
+        if self.rules.unique_records:
+            rows = qualification.ignoring_repeats(rows)
+        counts = rows.select(
+            *ROW,
+            qualification.delta_copies().alias("delta"),
+            qualification.initial_copies().alias("initial"),
+            qualification.generic_copies().alias("generic"),
+        )
+        return materialize(counts.where("delta > 0 OR initial > 0 OR generic > 0"))
 
     @cached_property
     def records(self) -> DataFrame:
-        """The four loads together."""
-        backfill = staging.backfill_choices(self.delta, self.tables.cells, self.rules.tag)
-        first = first_load(self.tables, self.rows, self.run_time)
-        return union_all(self.delta, materialize_if_large(union_all(backfill, first)))
+        """The four loads together. The initial and the generics load share a pass over the cells."""
+        cells, fields = self.working_tables.cells, self.tables.field_map
+        delta = staging.stage_cells(self.changed, self.rows, fields, F.col("delta"))
+        delta = materialize_if_large(delta)
+        backfill = staging.backfill_choices(delta, cells, self.rules.tag)
+        first = staging.stage_cells(
+            sent_at(cells, self.run_time), self.rows, fields, F.col("initial"), F.col("generic")
+        )
+        return union_all(delta, materialize_if_large(union_all(backfill, first)))
+
+    @cached_property
+    def names(self) -> DataFrame:
+        """The records that give their row a Name, with identical ones folded."""
+        naming = with_choice_context(self.records.where(staging.gives_name()), self.tables.workbooks)
+        return materialize(sum_copies(naming, *RECORD, *CHOICE_CONTEXT))
 
     @cached_property
     def choices(self) -> DataFrame:
         """The planning choice records, which most later steps start from."""
-        return materialize(self.records.where(is_record(CHOICE)))
+        return self.names.where(is_record(CHOICE))

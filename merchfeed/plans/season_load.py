@@ -9,6 +9,8 @@ from merchfeed.functions.cells import is_record
 from merchfeed.operators.counted import COPIES, expand, once_each, repeat
 from merchfeed.operators.joins import join_lookup
 from merchfeed.operators.ledger import initial_entries
+from merchfeed.operators.qualification import generic_copies, initial_copies
+from merchfeed.operators.records import RUN_TIME, sent_at, staging_rows
 from merchfeed.operators.seasons import (
     INITIAL,
     SEASON_NAME,
@@ -16,9 +18,9 @@ from merchfeed.operators.seasons import (
     mark_loaded,
     season_mode,
 )
-from merchfeed.operators.staging import RUN_TIME, with_delivery_columns
+from merchfeed.operators.staging import stage_cells
 from merchfeed.plans import runs
-from merchfeed.plans.loads import first_load, judged_rows
+from merchfeed.plans.loads import judged_rows
 from merchfeed.sources.schemas import STAGING
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables
@@ -26,6 +28,7 @@ from merchfeed.sources.workspace import workspace
 from merchfeed.vocabulary import CHOICE
 
 JOB = "season_load"
+LOAD_TABLE = "season_load"
 REPORT_TABLE = "season_load_report"
 INPUTS = (
     "mat_cells",
@@ -43,8 +46,9 @@ def run_season_load(
 ) -> State:
     """Stage the initial seasons in full, enter their choices and switch them to delta mode.
 
-    `season_load_report` says what was done for each season. The watermark stays where it is, and
-    a season that was loaded is not loaded again.
+    The records go to `season_load`, so an undelivered nightly `staging` is left alone, as is the
+    watermark. `season_load_report` says what was done for each season. A season that was loaded
+    is not loaded again.
     """
     given, state = Tables(spark, input_dir), State(spark, state_dir)
     if runs.is_finished(state, JOB, run_time):
@@ -52,9 +56,10 @@ def run_season_load(
     given.check(*INPUTS)
     tables = runs.with_stored_state(given, state)
     with workspace(spark):
-        records = expand(first_load(tables, judged_rows(tables, INITIAL), run_time))
-        rows = with_delivery_columns(records).select(*STAGING.names, RUN_TIME)
-        staged = state.replace(runs.STAGING_TABLE, rows)
+        cells, rows = sent_at(tables.cells, run_time), judged_rows(tables, INITIAL)
+        records = stage_cells(cells, rows, tables.field_map, initial_copies(), generic_copies())
+        loaded = staging_rows(expand(records), tables.workbooks, like=cells)
+        staged = state.replace(LOAD_TABLE, loaded.select(*STAGING.names, RUN_TIME))
     entries = repeat(initial_entries(once_each(staged.where(is_record(CHOICE))), tables.seasons))
     runs.append_to_ledger(tables, state, entries)
     state.replace(REPORT_TABLE, _report(tables.seasons, staged))

@@ -116,4 +116,4 @@ def article_master_and_price(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _all_copies(combined: DataFrame, *columns: Column | str) -> DataFrame:
-    return expand(combined.select("matnr", *columns, COPIES))
+    return expand(combined.select("matnr", *columns, COPIES), together="matnr")

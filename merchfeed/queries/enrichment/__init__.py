@@ -8,9 +8,9 @@ from merchfeed.operators import enrichment, fiber
 from merchfeed.operators.counted import COPIES, expand, repeat
 from merchfeed.operators.dates import UNREADABLE, rewrite_dates
 from merchfeed.operators.joins import join_lookup
+from merchfeed.operators.records import CONTENT, DATES, sent_at
 from merchfeed.operators.seasons import tracked_workbooks
-from merchfeed.operators.sizing import materialize_if_large
-from merchfeed.operators.staging import CONTENT, DATES, sent_at, stage_choice_cells
+from merchfeed.operators.staging import stage_choice_cells
 from merchfeed.plans.runs import REJECT_TABLE
 from merchfeed.queries import RUN_TIME, published
 from merchfeed.sources.tables import Tables
@@ -83,4 +83,4 @@ def normalize_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _choices(tables: Tables) -> DataFrame:
     workbooks = tracked_workbooks(tables.workbooks, tables.seasons)
-    return materialize_if_large(stage_choice_cells(sent_at(tables.cells, RUN_TIME), workbooks))
+    return stage_choice_cells(sent_at(tables.cells, RUN_TIME), workbooks)

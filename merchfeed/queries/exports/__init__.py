@@ -10,8 +10,8 @@ from merchfeed.operators import delivery
 from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.enrichment import flag_records
 from merchfeed.operators.joins import union_all
+from merchfeed.operators.records import CONTENT, DATES
 from merchfeed.operators.run_log import runs_added_to
-from merchfeed.operators.staging import CONTENT, DATES
 from merchfeed.plans import runs
 from merchfeed.plans.adoption_export import (
     freeze_reporting,
@@ -134,7 +134,8 @@ def staging_extract_files(
     spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Write a run's staging table as CSV, and return the control totals of what reads back."""
-    return hand_over(adoption_staging_run(spark, input_dir, run_time), new_folder(spark, "extract"))
+    staging = adoption_staging_run(spark, input_dir, run_time)
+    return hand_over(staging, new_folder(spark, "extract")).drop("checksum")
 
 
 def _run_twice(spark: SparkSession, input_dir: str, run_times: tuple[datetime, datetime]) -> State:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from merchfeed.audits.ledger import reconcile
 from merchfeed.operators import ledger
 from merchfeed.operators.counted import expand
-from merchfeed.operators.staging import with_delivery_columns
+from merchfeed.operators.records import with_delivery_columns
 from merchfeed.plans import maintenance
 from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.loads import Loads

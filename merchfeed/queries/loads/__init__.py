@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW, row_tag
+from merchfeed.functions.cells import ROW, WORKBOOK, row_tag
 from merchfeed.operators import qualification, staging
-from merchfeed.operators.classification import classify
 from merchfeed.operators.counted import COPIES, expand, sum_copies
 from merchfeed.operators.joins import join_lookup
-from merchfeed.operators.seasons import DELTA, INITIAL
+from merchfeed.operators.records import DATES, FLAG, sent_at, staging_rows
+from merchfeed.operators.seasons import DELTA, INITIAL, workbook_context
 from merchfeed.plans import loads
+from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.runs import STAGING_TABLE
 from merchfeed.queries import RUN_TIME, published
 from merchfeed.sources.schemas import STAGING
 from merchfeed.sources.tables import Tables
 from merchfeed.sources.workspace import materialize, workspace
 
-LOAD_COLUMNS = [name for name in STAGING.names if name != "new_add_delete"]
+LOAD_COLUMNS = [name for name in STAGING.names if name != FLAG]
 
 
 def stage_delta(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cells of adopted rows in delta seasons that changed since the last run, as records."""
-    return _as_load(expand(_delta(Tables(spark, input_dir))))
+    tables = Tables(spark, input_dir)
+    return _as_load(expand(_delta(tables)), tables)
 
 
 def rows_without_choice(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,64 +35,68 @@ def rows_without_choice(spark: SparkSession, input_dir: str) -> DataFrame:
 def backfill_choice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Planning choice records for changed rows whose choice itself did not change."""
     tables = Tables(spark, input_dir)
-    return _as_load(staging.backfill_choices(materialize(_delta(tables)), tables.cells, row_tag()))
+    delta = materialize(_delta(tables))
+    return _as_load(staging.backfill_choices(delta, tables.cells, row_tag()), tables)
 
 
 def stage_initial(spark: SparkSession, input_dir: str) -> DataFrame:
     """All cells of adopted rows in seasons that await their first load, as records."""
     tables = Tables(spark, input_dir)
     rows = loads.with_reporting_test(loads.candidate_rows(tables, INITIAL), tables)
-    cells, copies = staging.sent_at(tables.cells, RUN_TIME), qualification.initial_copies()
-    return _as_load(expand(staging.stage_cells(cells, rows, tables.field_map, all_fields=copies)))
+    cells, copies = sent_at(tables.cells, RUN_TIME), qualification.initial_copies()
+    records = staging.stage_cells(cells, rows, tables.field_map, all_fields=copies)
+    return _as_load(expand(records), tables)
 
 
 def stage_generics(spark: SparkSession, input_dir: str) -> DataFrame:
     """The style-level cells of initial rows with a generic number but no approved colour."""
     tables = Tables(spark, input_dir)
     rows = loads.with_master_test(loads.candidate_rows(tables, INITIAL), tables)
-    cells, copies = staging.sent_at(tables.cells, RUN_TIME), qualification.generic_copies()
+    cells, copies = sent_at(tables.cells, RUN_TIME), qualification.generic_copies()
     style_level = tables.field_map.where(F.col("style_level") == "Y")
-    return _as_load(expand(staging.stage_cells(cells, rows, style_level, style_fields=copies)))
+    records = staging.stage_cells(cells, rows, style_level, style_fields=copies)
+    return _as_load(expand(records), tables)
 
 
 def stage_union(spark: SparkSession, input_dir: str) -> DataFrame:
     """The base staging table: the delta, backfill, initial and generics loads together."""
+    tables = Tables(spark, input_dir)
     with workspace(spark) as outside:
-        records = loads.Loads.since_last_run(Tables(spark, input_dir), RUN_TIME).records
-        return published(STAGING_TABLE, _as_load(expand(records)), outside)
+        records = expand(_plan(tables).loads.records)
+        return published(STAGING_TABLE, _as_load(records, tables), outside)
 
 
 def classify_choices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each staged planning choice, stored with its flag (new, added or none) and the reason."""
     with workspace(spark) as outside:
-        flagged = _flagged_choices(Tables(spark, input_dir))
+        flagged = _plan(Tables(spark, input_dir)).flagged_choices
         stored = published("staged_choices", expand(flagged), outside)
-    return stored.select(*ROW, "fieldvalue", *staging.DATES, "new_add_delete", "reason")
+    return stored.select(*ROW, "fieldvalue", *DATES, FLAG, "reason")
 
 
 def drop_stale_fields_of_added(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many loaded records of each row give way because the row is reloaded as added."""
-    tables = Tables(spark, input_dir)
-    loaded = loads.Loads.since_last_run(tables, RUN_TIME)
-    added = staging.added_tags(classify(loaded.choices, tables.seasons, tables.ledger), row_tag())
-    records = loaded.records.where(staging.is_restaged()).withColumn("tag", row_tag())
-    stale = join_lookup(records, added, staging.TAG_IN_RUN, "semi")
+    plan = _plan(Tables(spark, input_dir))
+    added = staging.added_tags(plan.flagged_choices, row_tag())
+    stale = staging.superseded(plan.loads.records, added, row_tag())
     return sum_copies(stale, *ROW).withColumnRenamed(COPIES, "dropped")
 
 
 def restage_added_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every filled field of the rows flagged as added, whatever its modification date."""
-    tables = Tables(spark, input_dir)
-    added = staging.added_tags(_flagged_choices(tables), row_tag())
+    plan = _plan(Tables(spark, input_dir))
+    tables, added = plan.loads.working_tables, staging.added_tags(plan.flagged_choices, row_tag())
     records = staging.restage(added, tables.cells, tables.workbooks, tables.field_map, row_tag())
-    return _as_load(records)
+    return _as_load(records, tables)
 
 
 def rows_without_name(spark: SparkSession, input_dir: str) -> DataFrame:
     """The staged rows that are dropped because no planning choice gives them a Name."""
-    records = loads.Loads.since_last_run(Tables(spark, input_dir), RUN_TIME).records
-    dropped = sum_copies(staging.unnamed(records, row_tag()), *ROW, "seasons_id")
-    return dropped.withColumnRenamed(COPIES, "dropped")
+    tables = Tables(spark, input_dir)
+    records = _plan(tables).loads.records
+    dropped = sum_copies(staging.unnamed(records, row_tag()), *ROW)
+    placed = join_lookup(dropped, workbook_context(tables.workbooks), WORKBOOK, like=records)
+    return placed.select(*ROW, "seasons_id", F.col(COPIES).alias("dropped"))
 
 
 def _delta(tables: Tables) -> DataFrame:
@@ -99,10 +105,9 @@ def _delta(tables: Tables) -> DataFrame:
     return staging.stage_cells(changed, rows, tables.field_map, qualification.delta_copies())
 
 
-def _flagged_choices(tables: Tables) -> DataFrame:
-    choices = loads.Loads.since_last_run(tables, RUN_TIME).choices
-    return classify(choices, tables.seasons, tables.ledger)
+def _plan(tables: Tables) -> AdoptionPlan:
+    return AdoptionPlan(loads.Loads.since_last_run(tables, RUN_TIME))
 
 
-def _as_load(records: DataFrame) -> DataFrame:
-    return staging.with_delivery_columns(records).select(*LOAD_COLUMNS)
+def _as_load(records: DataFrame, tables: Tables) -> DataFrame:
+    return staging_rows(records, tables.workbooks, like=tables.cells).select(*LOAD_COLUMNS)

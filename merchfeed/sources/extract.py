@@ -29,7 +29,11 @@ def write_extract(staging: DataFrame, folder: str) -> None:
 
 
 def read_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Read extract files back. A wrong header or a malformed line is an error."""
+    """Read extract files back.
+
+    A wrong header, a line with too few or too many fields, and a value of the wrong type in a
+    column that is used are all errors.
+    """
     strict = {
         "mode": "FAILFAST",
         "enforceSchema": False,

@@ -12,8 +12,9 @@ from merchfeed.functions.cells import ROW, WORKBOOK, filled, row_tag
 from merchfeed.functions.times import timestamp
 from merchfeed.operators import ledger
 from merchfeed.operators.joins import join_flag, join_lookup, working_set
+from merchfeed.operators.records import CONTENT, DATES, sent_at
 from merchfeed.operators.seasons import DELTA, tracked_workbooks
-from merchfeed.operators.staging import CONTENT, DATES, changed_cells, sent_at
+from merchfeed.operators.staging import changed_cells
 from merchfeed.plans.adoption_export import write_results
 from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.loads import Loads, candidate_rows, with_master_test
