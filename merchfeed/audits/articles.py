@@ -1,13 +1,25 @@
-"""Gaps in the master data of listed articles."""
+"""Gaps in the master data of listed articles, and changes that the export does not notice."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from merchfeed.functions.times import timestamp
 from merchfeed.operators.attributes import coded_values, value_texts
+from merchfeed.operators.facets import EXPORTED_ATTRIBUTES
 from merchfeed.operators.joins import join_flag, join_lookup
-from merchfeed.operators.listings import english_texts, is_sellable, listed_articles
+from merchfeed.operators.listings import (
+    characteristic,
+    described_article,
+    english_texts,
+    is_listing,
+    is_sellable,
+    is_size,
+    listed_articles,
+)
 from merchfeed.sources.tables import section
-from merchfeed.vocabulary import CODED_ATTRIBUTES
+from merchfeed.vocabulary import CODED_ATTRIBUTES, MARKETPLACE, STYLE_LIFECYCLE
 
 NO_CATEGORY = "NONE"
 
@@ -28,14 +40,53 @@ def blockers(articles: DataFrame, characteristics: DataFrame, master: DataFrame)
     return checked.select("matnr", "zz_style", reason.alias("reason")).where(F.isnotnull("reason"))
 
 
+def withdrawals(articles: DataFrame, characteristics: DataFrame, after: datetime) -> DataFrame:
+    """The unlisted articles whose marketplace characteristic changed after the watermark.
+
+    The export only selects listed articles, so it never says that one was taken off.
+    """
+    states = (
+        characteristic(characteristics, MARKETPLACE)
+        .groupBy("matnr")
+        .agg(F.count_if(is_listing()), F.max("last_update_ts"))
+        .toDF("matnr", "listings", "changed_at")
+    )
+    withdrawn = states.where((F.col("listings") == 0) & (F.col("changed_at") > timestamp(after)))
+    return withdrawn.join(articles, "matnr", "semi").drop("listings")
+
+
+def missed_changes(articles: DataFrame, characteristics: DataFrame, after: datetime) -> DataFrame:
+    """The listed, sellable articles that the export passes over although they changed.
+
+    It watches only the article and its listing, not the size, lifecycle and attributes it sends.
+    """
+    time, watermark = F.col("last_update_ts"), timestamp(after)
+    is_sent = F.col("atinn").isin(STYLE_LIFECYCLE, *EXPORTED_ATTRIBUTES) | is_size()
+    is_change = is_sent & (time > watermark)
+    changes = (
+        characteristics.where(is_listing() | is_change)
+        .groupBy(described_article().alias("matnr"))
+        .agg(
+            F.bool_or(is_listing()).alias("listed"),
+            F.count_if(is_listing() & (time > watermark)).alias("new_listings"),
+            F.count_if(is_change).alias("changed_values"),
+            F.max(time).alias("changed_at"),
+        )
+        .where("listed AND new_listings = 0 AND changed_values > 0")
+    )
+    unchanged = articles.where(is_sellable() & (time.isNull() | (time <= watermark)))
+    return changes.join(unchanged, "matnr", "semi").select("matnr", "changed_values", "changed_at")
+
+
 def coverage(articles: DataFrame, characteristics: DataFrame, codes: DataFrame) -> DataFrame:
     """For each category and attribute: how many listed articles have a code, and a text for it."""
     texts = value_texts(codes).where(F.isnotnull("attribute_value"))
-    coded = join_flag(coded_values(characteristics), texts.select("attribute_name", "counter"), "ok")
+    readable = texts.select("attribute_name", "counter")
+    coded = join_flag(coded_values(characteristics), readable, "has_text")
     # One column for each attribute: null without a code, else whether any code has a text.
     states = coded.groupBy("matnr").agg(
         *(
-            F.bool_or(F.when(F.col("attribute_name") == name, F.col("ok"))).alias(name)
+            F.bool_or(F.when(F.col("attribute_name") == name, F.col("has_text"))).alias(name)
             for name in CODED_ATTRIBUTES
         )
     )

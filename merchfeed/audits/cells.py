@@ -10,7 +10,9 @@ from merchfeed.functions.cells import CELL, CHOICE_NAME, ROW, WORKBOOK, in_field
 from merchfeed.functions.text import trimmed
 from merchfeed.functions.times import timestamp
 from merchfeed.operators.joins import join_flag, join_lookup, union_all
+from merchfeed.operators.seasons import workbook_context
 from merchfeed.operators.sizing import materialize_if_large
+from merchfeed.sources.workspace import materialize
 
 KEY_FIELDS = (v.STYLE_FIELD, v.COLOR_FIELD, v.CHOICE_FIELD, v.GENERIC_FIELD)
 WIDE_COLUMNS = {
@@ -28,14 +30,21 @@ WIDE_COLUMNS = {
 def with_fault(
     cells: DataFrame, workbooks: DataFrame, seasons: DataFrame, now: datetime
 ) -> DataFrame:
-    """Add the first `reason` for which an export would lose or misread a cell; null if none."""
+    """Add the first `reason` for which an export would lose or misread a cell; null if none.
+
+    Only the faulty workbooks are looked up. They are few, which can spare the cells a shuffle.
+    """
     season_ids = seasons.select(F.col("id").alias("seasons_id"))
-    placed = join_flag(workbooks, season_ids, "in_season").select("id", "in_season")
-    checked = join_lookup(cells, placed.withColumnRenamed("id", WORKBOOK), WORKBOOK, "left")
+    placed = join_flag(workbook_context(workbooks), season_ids, "in_season")
+    used = cells.select(WORKBOOK).distinct().join(placed, WORKBOOK, "left")
+    in_season = F.col("in_season")
+    fault = F.when(in_season.isNull(), "unknown_workbook").when(~in_season, "unknown_season")
+    faulty = materialize(used.select(WORKBOOK, fault.alias("workbook_fault")).dropna())
+
+    checked = join_lookup(cells, faulty, WORKBOOK, "left")
     created, modified, value = F.col("create_date"), F.col("modified_date"), F.col("fieldvalue")
     reason = (
-        F.when(F.isnull("in_season"), "unknown_workbook")
-        .when(~F.col("in_season"), "unknown_season")
+        F.when(F.isnotnull("workbook_fault"), F.col("workbook_fault"))
         .when(created.isNull() | modified.isNull(), "missing_date")
         .when(modified < created, "modified_before_created")
         .when(modified > timestamp(now), "future_date")

@@ -29,9 +29,9 @@ def reconcile(ledger: DataFrame, live: DataFrame) -> DataFrame:
         .otherwise("both")
     )
     overpruned = (state == "both") & F.col("workbook_hit") & F.col("choice_hit")
-    return marked.where(F.isnotnull("planning_choice")).select(
-        *PAIR, "ledger_entries", "choice_cells", state.alias("state"), overpruned.alias("overpruned")
-    )
+    verdicts = (state.alias("state"), overpruned.alias("overpruned"))
+    named = marked.where(F.isnotnull("planning_choice"))
+    return named.select(*PAIR, "ledger_entries", "choice_cells", *verdicts)
 
 
 def rebuild(cells: DataFrame, workbooks: DataFrame, run_log: DataFrame) -> DataFrame:

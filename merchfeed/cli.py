@@ -58,6 +58,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     extract = commands.add_parser("extract", help="Write the staging table as verified CSV files.")
     extract.add_argument("--state", required=True, help="folder of the stored tables")
     extract.add_argument("--output", required=True, help="new folder for the files")
+
+    unused = commands.add_parser("list-unused", help="List the folders that no table still uses.")
+    unused.add_argument("--state", required=True, help="folder of the stored tables")
     return parser.parse_args(arguments)
 
 
@@ -71,6 +74,8 @@ def zoneless_time(text: str) -> datetime:
 
 def run(spark: SparkSession, options: Namespace) -> str:
     """Carry out a command and say what came of it."""
+    if options.command == "list-unused":
+        return "\n".join(State(spark, options.state).unused_paths())
     if options.command == "extract":
         totals = hand_over(State(spark, options.state).read(STAGING_TABLE), options.output)
         return f"wrote {totals.count()} segments to {options.output}"

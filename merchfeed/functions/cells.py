@@ -9,7 +9,7 @@ WORKBOOK = "magtemplates_id"
 ROW = (WORKBOOK, "row_id")
 CELL = (*ROW, "fields_id")
 
-# What the receiving system calls a planning choice: its workbook's id, then its value if it has one.
+# What the receiving system calls a planning choice: its workbook's id, then its value, if any.
 CHOICE_NAME = f"concat_ws('', string({WORKBOOK}), fieldvalue)"
 
 

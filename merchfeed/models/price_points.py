@@ -80,7 +80,7 @@ def suggest_price_points(priced: DataFrame) -> DataFrame:
 
 
 def _with_band(priced: DataFrame) -> DataFrame:
-    """Add the price `band` within the article's `kind`, and the `family` that may not vote on it."""
+    """Add the price `band` within an article's `kind`, and the `family` without a vote on it."""
     family = F.coalesce(F.concat(F.lit("style "), "zz_style"), F.concat(F.lit("single "), "matnr"))
     levelled = priced.select(
         "matnr",
@@ -92,6 +92,7 @@ def _with_band(priced: DataFrame) -> DataFrame:
         F.coalesce("matkl", "prdha", F.lit("")).alias("kind"),
         F.floor(F.log("ticket_price") * LOG_UNITS).alias("level"),
     )
-    means = levelled.groupBy("kind").agg(F.try_divide(F.sum("level"), F.count("level")).alias("mean"))
+    mean = F.try_divide(F.sum("level"), F.count("level"))
+    means = levelled.groupBy("kind").agg(mean.alias("mean"))
     band = F.floor((F.col("level") - F.col("mean")) / BAND_WIDTH)
     return join_lookup(levelled, materialize_if_large(means), "kind").withColumn("band", band)

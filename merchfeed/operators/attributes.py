@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each, sum_copies
 from merchfeed.operators.listings import characteristic
 from merchfeed.sources.tables import section
-from merchfeed.vocabulary import CODED_ATTRIBUTES, COUNTER_DIGITS
+from merchfeed.vocabulary import CODED_ATTRIBUTES, COUNTER_DIGITS, TEXT_LANGUAGE
 
 DECODED = ("matnr", "attribute_name", "attribute_value")
 
 
+def in_english(codes: DataFrame) -> DataFrame:
+    """The code lists without the value texts of other languages."""
+    return codes.where((F.col("src") != "cawnt") | (F.col("spras") == TEXT_LANGUAGE))
+
+
 def value_texts(codes: DataFrame) -> DataFrame:
     """The `attribute_value` of each `attribute_name` and `counter`, in all languages, counted."""
     names = count_copies(section(codes, "cabn"), "atinn", "atnam")
@@ -50,7 +55,8 @@ def side_by_side(decoded: DataFrame) -> DataFrame:
         column: F.when(F.col("attribute_name") == name, F.col("attribute_value"))
         for name, column in CODED_ATTRIBUTES.items()
     }
-    ambiguous = sum(F.when(F.min(value) != F.max(value), 1).otherwise(0) for value in values.values())
+    disagree = (F.min(value) != F.max(value) for value in values.values())
+    ambiguous = sum(F.when(differs, 1).otherwise(0) for differs in disagree)
     return decoded.groupBy("matnr").agg(
         *(F.min(value).alias(column) for column, value in values.items()),
         ambiguous.cast("bigint").alias("ambiguous"),

@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with workspace(spark) as outside:
         edges, merges = _simplified(edges), []
         for seed in count():
-            merges.append(materialize(_merge_targets(edges, seed)))
-            relabelled = _follow(_follow(edges, "left", merges[-1]), "right", merges[-1], like=edges)
+            targets = materialize(_merge_targets(edges, seed))
+            merges.append(targets)
+            relabelled = _follow(_follow(edges, "left", targets), "right", targets, like=edges)
             edges = _simplified(relabelled)
             if edges.isEmpty():
                 break

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import WORKBOOK
-from merchfeed.operators.joins import join_lookup
+from merchfeed.operators.joins import join_many
 from merchfeed.operators.sizing import task_count
 
 COPIES = "copies"
@@ -44,9 +44,11 @@ def join_counted(
     on: str | Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    lookup_like: DataFrame | None = None,
 ) -> DataFrame:
-    """`join_lookup` for counted rows on both sides. A missing match counts as one row of nulls."""
-    matched = join_lookup(counted, lookup.withColumnRenamed(COPIES, "_matches"), on, how, like)
+    """`join_many` for counted rows on both sides. A missing match counts as one row of nulls."""
+    matches = lookup.withColumnRenamed(COPIES, "_matches")
+    matched = join_many(counted, matches, on, how, like, lookup_like)
     product = F.expr(f"{COPIES} * coalesce(_matches, 1)")
     return matched.withColumn(COPIES, product).drop("_matches")
 

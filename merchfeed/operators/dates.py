@@ -22,7 +22,8 @@ def rewrite_dates(records: DataFrame, field_map: DataFrame) -> DataFrame:
     """
     date_names = field_map.where(F.col("text_date") == "Y").select("sf_fieldname")
     typed = join_flag(records, date_names, "_date_field")
-    raw, dashed, slashed, day, iso = map(F.col, ("raw_value", "_dashed", "_slashed", "_day", "_iso"))
+    raw = F.col("raw_value")
+    dashed, slashed, day, iso = map(F.col, ("_dashed", "_slashed", "_day", "_iso"))
     read = F.when(dashed, typed_dates.read_dashed(raw)).otherwise(typed_dates.read_slashed(day))
     outcome = (
         F.when(typed_dates.is_real_date(iso), CONVERTED)

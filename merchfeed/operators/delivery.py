@@ -87,7 +87,12 @@ def compare_loads(archive: DataFrame, first: datetime, second: datetime) -> Data
 
 def run_summary(runs: DataFrame, staging: DataFrame | None) -> DataFrame:
     """For each logged run: its window, its records, and its choice records by change flag."""
-    flags = {"new_choices": NEW, "added_choices": ADDED, "known_choices": None, "deletions": DELETED}
+    flags = {
+        "new_choices": NEW,
+        "added_choices": ADDED,
+        "known_choices": None,
+        "deleted_choices": DELETED,
+    }
     summary = runs.select("runtime", "watermark", "records")
     if staging is None:
         return summary.withColumns(dict.fromkeys(flags, F.lit(0).cast("bigint")))

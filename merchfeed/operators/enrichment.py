@@ -94,12 +94,12 @@ def description_records(choices: DataFrame, reporting: DataFrame) -> DataFrame:
         trimmed("planning_choice"), "flex_year", "flex_season", *STYLE_DESCRIPTIONS.values()
     ).toDF(*keys, *STYLE_DESCRIPTIONS.values())
     descriptions = count_copies(_unpivot(described, keys, STYLE_DESCRIPTIONS), *keys, *CONTENT)
-    return _looked_up(choices, descriptions, keys)
+    return _looked_up(choices, descriptions, keys, source=described)
 
 
 def lookup_records(choices: DataFrame, reporting: DataFrame) -> DataFrame:
     """The distinct sharing status, category and colour name reported for each choice's row."""
-    return _looked_up(choices, once_each(_unpivot(reporting, ROW, ROW_LOOKUPS).distinct()), ROW)
+    return _reported_for_row(choices, reporting, ROW_LOOKUPS)
 
 
 def size_run_records(choices: DataFrame, reporting: DataFrame, cells: DataFrame) -> DataFrame:
@@ -107,9 +107,10 @@ def size_run_records(choices: DataFrame, reporting: DataFrame, cells: DataFrame)
 
     A size run is as recent as the profile it was worked out from, so it takes that cell's date.
     """
-    runs = _looked_up(choices, once_each(_unpivot(reporting, ROW, SIZE_RUNS).distinct()), ROW)
-    profiles = count_copies(cells.where(in_field(v.SIZE_PROFILE_FIELD)), *ROW, "modified_date")
-    dated = join_counted(runs.drop("modified_date"), profiles, ROW, like=choices)
+    runs = _reported_for_row(choices, reporting, SIZE_RUNS).drop("modified_date")
+    profiles = cells.where(in_field(v.SIZE_PROFILE_FIELD))
+    dates = count_copies(profiles, *ROW, "modified_date")
+    dated = join_counted(runs, dates, ROW, like=choices, lookup_like=profiles)
     return dated.selectExpr(*RECORD, COPIES)
 
 
@@ -130,8 +131,17 @@ def _unpivot(
     return reporting.selectExpr(*keys, _contents(columns)).where(F.isnotnull("fieldvalue"))
 
 
-def _looked_up(choices: DataFrame, contents: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _reported_for_row(
+    choices: DataFrame, reporting: DataFrame, columns: Mapping[v.RecordType, str]
+) -> DataFrame:
+    values = once_each(_unpivot(reporting, ROW, columns).distinct())
+    return _looked_up(choices, values, ROW, source=reporting)
+
+
+def _looked_up(
+    choices: DataFrame, contents: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """Replace the content of each choice record by that of its matches in counted `contents`."""
     bare = choices.withColumnRenamed("fieldvalue", "planning_choice").drop(*CONTENT)
-    matched = join_counted(bare, contents.select(*keys, *CONTENT, COPIES), keys)
+    matched = join_counted(bare, contents.select(*keys, *CONTENT, COPIES), keys, lookup_like=source)
     return matched.selectExpr(*RECORD, COPIES)

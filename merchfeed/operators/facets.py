@@ -17,16 +17,9 @@ from pyspark.sql import functions as F
 from merchfeed.functions.text import joined, trimmed
 from merchfeed.operators import attributes
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each, sum_copies
-from merchfeed.operators.listings import active_prices, characteristic, english_texts
+from merchfeed.operators.listings import active_prices, characteristic, english_texts, is_size
 from merchfeed.sources.tables import section
-from merchfeed.vocabulary import (
-    CODED_ATTRIBUTES,
-    LISTED,
-    MARKETPLACE,
-    SIZE,
-    SIZE_CLASS_TYPE,
-    STYLE_LIFECYCLE,
-)
+from merchfeed.vocabulary import CODED_ATTRIBUTES, LISTED, MARKETPLACE, STYLE_LIFECYCLE
 
 # Export columns and the master data columns that they come from.
 HIERARCHY_COLUMNS = {
@@ -56,10 +49,12 @@ class Facet:
     """Distinct counted `rows`, found by the article column `key`.
 
     An article without a match is dropped if the facet is `required`, and gets nulls otherwise.
+    Unless a code list bounds the rows of a key, `source` is the table in which to find hot keys.
     """
 
     key: str
     rows: DataFrame
+    source: DataFrame | None = None
     required: bool = False
 
     def combinations(self) -> DataFrame:
@@ -156,12 +151,8 @@ def dimension_facets(codes: DataFrame) -> list[Facet]:
 
 
 def size_facet(characteristics: DataFrame, codes: DataFrame) -> Facet:
-    """The size label, null for an unlisted size. Sizes go by the unpadded article number."""
-    sizes = (
-        characteristic(characteristics, SIZE)
-        .where(F.col("klart") == SIZE_CLASS_TYPE)
-        .select(F.col("objek_trim").alias("matnr"), F.col("atwrt").alias("zz_size"))
-    )
+    """The size label, null for an unlisted size."""
+    sizes = characteristics.where(is_size()).selectExpr("objek_trim AS matnr", "atwrt AS zz_size")
     label = joined("zz_size1", "zz_size2").alias("size_us")
     labels = count_copies(section(codes, "size"), "zz_size", label)
     labelled = join_counted(once_each(sizes), labels, "zz_size", "left")
@@ -189,7 +180,7 @@ def merchandising_facets(master: DataFrame, codes: DataFrame) -> list[Facet]:
     checked = join_counted(once_each(records), listed, "code", "left")
     columns = (F.col(source).alias(name) for name, source in MERCHANDISING_COLUMNS.items())
     return [
-        Facet("matnr", sum_copies(checked, "matnr", *columns)),
+        Facet("matnr", sum_copies(checked, "matnr", *columns), source=records),
         _facet(active_prices(master), "matnr", ticket_price="ticket_price"),
     ]
 
@@ -259,9 +250,9 @@ def _is_attribute(name: str) -> Column:
 
 def _facet(rows: DataFrame, key: str, **columns: Column | str) -> Facet:
     named = rows.select(key, *columns.values()).toDF(key, *columns)
-    return Facet(key, count_copies(named, *named.columns))
+    return Facet(key, count_copies(named, *named.columns), source=named)
 
 
 def _join(combined: DataFrame, facet: Facet, rows: DataFrame, articles: DataFrame) -> DataFrame:
     how = "inner" if facet.required else "left"
-    return join_counted(combined, rows, facet.key, how, like=articles)
+    return join_counted(combined, rows, facet.key, how, like=articles, lookup_like=facet.source)

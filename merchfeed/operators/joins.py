@@ -55,6 +55,32 @@ def join_lookup(
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_many(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    lookup_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left `join_lookup` in which a key may be hot in the lookup as well.
+
+    `lookup_like` is a table with the lookup's keys that is cheap to scan; without one, the lookup
+    is trusted to have few rows for each key. For keys that are hot in it the two sides change
+    places, so that it is the lookup's rows that are shared among tasks.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = {} if lookup_like is None or is_small(lookup) else hot_buckets(lookup_like, keys)
+    if not hot:
+        return join_lookup(rows, lookup, keys, how, like)
+    rows, lookup = materialize(rows), materialize(lookup)
+    is_hot = _bucket(keys).isin(*hot)
+    crowd = lookup.where(is_hot)
+    crowded = join_lookup(crowd, materialize(rows.where(is_hot)), keys)
+    others = join_lookup(rows, materialize(crowd.select(*keys).distinct()), keys, "anti")
+    return join_lookup(others, lookup.where(~is_hot), keys, how, like=rows).unionByName(crowded)
+
+
 def join_flag(
     rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None
 ) -> DataFrame:

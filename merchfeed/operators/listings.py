@@ -14,6 +14,8 @@ from merchfeed.vocabulary import (
     LISTED,
     MARKETPLACE,
     PRICE_SALES_ORGANISATION,
+    SIZE,
+    SIZE_CLASS_TYPE,
     TEXT_LANGUAGE,
 )
 
@@ -23,9 +25,24 @@ def characteristic(characteristics: DataFrame, *names: str) -> DataFrame:
     return characteristics.where(F.col("atinn").isin(*names)).withColumnRenamed("objek", "matnr")
 
 
+def is_listing() -> Column:
+    """Whether a characteristic row puts its article on the marketplace."""
+    return (F.col("atinn") == MARKETPLACE) & (F.col("atwrt") == LISTED)
+
+
+def is_size() -> Column:
+    """Whether a characteristic row gives its article's size."""
+    return (F.col("atinn") == SIZE) & (F.col("klart") == SIZE_CLASS_TYPE)
+
+
+def described_article() -> Column:
+    """The article number of a characteristic row. Only sizes go by the unpadded one."""
+    return F.when(F.col("atinn") == SIZE, F.col("objek_trim")).otherwise(F.col("objek"))
+
+
 def listings(characteristics: DataFrame) -> DataFrame:
-    """The characteristic rows that put an article on the marketplace, with their time."""
-    listed = characteristic(characteristics, MARKETPLACE).where(F.col("atwrt") == LISTED)
+    """The article and the time of every listing."""
+    listed = characteristic(characteristics, MARKETPLACE).where(is_listing())
     return listed.select("matnr", F.col("last_update_ts").alias("characteristic_ts"))
 
 

@@ -67,7 +67,7 @@ def with_approved_color(rows: DataFrame, cells: DataFrame, stylecolors: DataFram
     for its season, and `color_approved`, whether there are any.
     """
     rows = materialize_if_large(rows)
-    master = approvals(stylecolors)
+    master = materialize_if_large(approvals(stylecolors))
     contested = F.col("contested")
     settled = _contested_matches(rows.where(contested), cells, master)
     found = join_lookup(rows, master.withColumnRenamed(COPIES, "listed"), STYLE_COLOR, "left")
@@ -90,7 +90,7 @@ def _contested_matches(rows: DataFrame, cells: DataFrame, master: DataFrame) ->
     typed = materialize_if_large(count_copies(typed, *ROW, *SEASON_NAME, "fields_id", "fieldvalue"))
     styles = typed.where(in_field(STYLE_FIELD)).withColumnRenamed("fieldvalue", "style")
     colors = typed.where(in_field(COLOR_FIELD)).withColumnRenamed("fieldvalue", "color")
-    offered = join_counted(styles, master, ("style", *SEASON_NAME))
+    offered = join_counted(styles, master, ("style", *SEASON_NAME), lookup_like=master)
     taken = join_counted(offered, colors.select(*ROW, "color", COPIES), (*ROW, "color"))
     return taken.groupBy(*ROW).agg(
         F.sum(COPIES).alias("contested_matches"), F.count("*").alias("contested_pairs")
@@ -149,7 +149,8 @@ def style_color_pairs(cells: DataFrame, workbooks: DataFrame, stylecolors: DataF
     def values(field: int, name: str) -> DataFrame:
         return count_copies(cells.where(filled(field)), *ROW, F.col("fieldvalue").alias(name))
 
-    pairs = join_counted(values(STYLE_FIELD, "style"), values(COLOR_FIELD, "color"), ROW, like=cells)
+    styles, colors = values(STYLE_FIELD, "style"), values(COLOR_FIELD, "color")
+    pairs = join_counted(styles, colors, ROW, like=cells, lookup_like=cells)
     pairs = join_lookup(pairs, workbooks.select(WORKBOOK, *SEASON_NAME), WORKBOOK, like=cells)
     master = approvals(stylecolors).withColumnRenamed(COPIES, "matches")
     found = join_lookup(materialize_if_large(pairs), master, STYLE_COLOR, "left")

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.text import without_leading_zeros
 from merchfeed.operators import facets
+from merchfeed.operators.attributes import in_english
 from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.joins import working_set
-from merchfeed.operators.listings import is_sellable, selected_articles
+from merchfeed.operators.listings import described_article, is_sellable, selected_articles
 from merchfeed.operators.run_log import read_watermark
 from merchfeed.operators.sizing import materialize_if_large
+from merchfeed.plans.rules import ESTABLISHED, Rules
 from merchfeed.plans.runs import ARTICLE_TABLE, RUN_LOG_TABLE, PendingRun, is_finished
 from merchfeed.sources.schemas import ARTICLE_EXPORT
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables
 from merchfeed.sources.workspace import workspace
-from merchfeed.vocabulary import ARTICLE_JOB, SIZE
+from merchfeed.vocabulary import ARTICLE_JOB
 
 INPUTS = ("run_log", "articles", "article_chars", "master_records", "code_lists")
 
@@ -47,11 +49,11 @@ class ArticlePlan:
         sellable = tables.articles.where(is_sellable())
         articles = materialize_if_large(selected_articles(sellable, characteristics, watermark))
         if watermark:
-            owner = F.when(F.col("atinn") == SIZE, F.col("objek_trim")).otherwise(F.col("objek"))
-            characteristics = working_set(characteristics, owner, articles.select("matnr"))
+            numbers = articles.select("matnr")
+            characteristics = working_set(characteristics, described_article(), numbers)
             described = master.where(F.col("src").isin("mamt", "makt", "artmas", "price"))
-            numbers = articles.select(F.explode(F.array("matnr", "zz_style")))
-            master = working_set(described.drop("header"), F.col("matnr"), numbers)
+            with_styles = articles.select(F.explode(F.array("matnr", "zz_style")))
+            master = working_set(described, F.col("matnr"), with_styles)
         return cls(articles, facets.export_facets(characteristics, master, tables.codes))
 
     def rows(self) -> DataFrame:
@@ -61,6 +63,11 @@ class ArticlePlan:
         rows = _with_export_columns(counted).selectExpr(*ARTICLE_EXPORT.names, COPIES)
         return expand(rows, together="article")
 
+    def unique_rows(self) -> DataFrame:
+        """Each different combination of an article once."""
+        combined = facets.with_combinations(self.articles, self.facets)
+        return _with_export_columns(combined).selectExpr(*ARTICLE_EXPORT.names)
+
     def one_row_each(self) -> DataFrame:
         """For each `matnr`, the least value that each column has in its `rows`."""
         least = facets.with_least_values(self.articles, self.facets)
@@ -78,7 +85,11 @@ class ArticlePlan:
 
 
 def run_article_export(
-    spark: SparkSession, input_dir: str, state_dir: str, run_time: datetime
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str,
+    run_time: datetime,
+    rules: Rules = ESTABLISHED,
 ) -> State:
     """Replace `marketplace_articles` by the articles changed since the last run, and log the run.
 
@@ -88,17 +99,23 @@ def run_article_export(
     state = State(spark, state_dir)
     if is_finished(state, ARTICLE_JOB, run_time):
         return state
-    return prepare_article_export(Tables(spark, input_dir), state, run_time).finish()
+    return prepare_article_export(Tables(spark, input_dir), state, run_time, rules).finish()
 
 
-def prepare_article_export(tables: Tables, state: State, run_time: datetime) -> PendingRun:
+def prepare_article_export(
+    tables: Tables, state: State, run_time: datetime, rules: Rules = ESTABLISHED
+) -> PendingRun:
     """Write the target table, but neither log nor publish it, so that it can be inspected."""
     tables.check(*INPUTS)
     if RUN_LOG_TABLE in state:
         tables = tables.replacing(run_log=state.read(RUN_LOG_TABLE))
     watermark = read_watermark(tables.run_log, ARTICLE_JOB)
+    if rules.english_attributes:
+        tables = tables.replacing(code_lists=in_english(tables.codes))
     with workspace(tables.spark):
-        written = state.replace(ARTICLE_TABLE, ArticlePlan.changed_after(tables, watermark).rows())
+        plan = ArticlePlan.changed_after(tables, watermark)
+        rows = plan.unique_rows() if rules.unique_records else plan.rows()
+        written = state.replace(ARTICLE_TABLE, rows)
     return PendingRun(ARTICLE_JOB, tables, state, {run_time: written.count()})
 
 

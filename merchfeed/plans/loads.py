@@ -98,7 +98,7 @@ class Loads:
 
     @cached_property
     def records(self) -> DataFrame:
-        """The four loads together. The initial and the generics load share a pass over the cells."""
+        """The four loads together. Initial and generics load share a pass over the cells."""
         cells, fields = self.working_tables.cells, self.tables.field_map
         delta = staging.stage_cells(self.changed, self.rows, fields, F.col("delta"))
         delta = materialize_if_large(delta)
@@ -111,8 +111,9 @@ class Loads:
     @cached_property
     def names(self) -> DataFrame:
         """The records that give their row a Name, with identical ones folded."""
-        naming = with_choice_context(self.records.where(staging.gives_name()), self.tables.workbooks)
-        return materialize(sum_copies(naming, *RECORD, *CHOICE_CONTEXT))
+        naming = self.records.where(staging.gives_name())
+        described = with_choice_context(naming, self.tables.workbooks)
+        return materialize(sum_copies(described, *RECORD, *CHOICE_CONTEXT))
 
     @cached_property
     def choices(self) -> DataFrame:

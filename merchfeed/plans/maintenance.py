@@ -23,16 +23,19 @@ ACTION_TABLE = "ledger_actions"
 READINESS_TABLE = "choice_readiness"
 
 
-def run_cell_validation(spark: SparkSession, input_dir: str, state_dir: str, now: datetime) -> State:
+def run_cell_validation(
+    spark: SparkSession, input_dir: str, state_dir: str, now: datetime
+) -> State:
     """Split the cells into `accepted_cells` and, with a reason, `quarantined_cells`."""
     tables, state = Tables(spark, input_dir), State(spark, state_dir)
     tables.check("mat_cells", "workbooks", "seasons")
-    checked = with_fault(tables.cells, tables.workbooks, tables.seasons, now)
-    concurrently(
-        spark,
-        lambda: state.replace(ACCEPTED_TABLE, checked.where(F.isnull("reason")).drop("reason")),
-        lambda: state.replace(QUARANTINE_TABLE, checked.where(F.isnotnull("reason"))),
-    )
+    with workspace(spark):
+        checked = with_fault(tables.cells, tables.workbooks, tables.seasons, now)
+        concurrently(
+            spark,
+            lambda: state.replace(ACCEPTED_TABLE, checked.where(F.isnull("reason")).drop("reason")),
+            lambda: state.replace(QUARANTINE_TABLE, checked.where(F.isnotnull("reason"))),
+        )
     state.publish()
     return state
 

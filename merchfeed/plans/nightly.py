@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +11,8 @@ from merchfeed.plans.rules import ESTABLISHED, Rules
 from merchfeed.sources.state import State
 from merchfeed.vocabulary import ADOPTION_JOB, ARTICLE_JOB
 
-JOBS = (ADOPTION_JOB, ARTICLE_JOB)
+RUNNERS = {ADOPTION_JOB: run_adoption_export, ARTICLE_JOB: run_article_export}
+JOBS = tuple(RUNNERS)
 
 
 def run_nightly(
@@ -28,16 +28,12 @@ def run_nightly(
     Each job checks its inputs, and logs and publishes on its own. One that fails changes nothing
     and does not hold up the other; the failures are raised together at the end.
     """
-    runners = {
-        ADOPTION_JOB: partial(run_adoption_export, rules=rules),
-        ARTICLE_JOB: run_article_export,
-    }
-    if unknown := set(jobs) - runners.keys():
+    if unknown := set(jobs) - RUNNERS.keys():
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
     failures = {}
     for job in jobs:
         try:
-            runners[job](spark, input_dir, state_dir, run_time)
+            RUNNERS[job](spark, input_dir, state_dir, run_time, rules)
         except Exception as failure:
             failures[job] = failure
     if failures:

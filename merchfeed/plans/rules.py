@@ -1,4 +1,4 @@
-"""The behaviours of the adoption export that a team can choose between."""
+"""The behaviours of the exports that a team can choose between."""
 
 from dataclasses import dataclass
 
@@ -9,14 +9,15 @@ from merchfeed.functions.cells import row_tag
 
 @dataclass(frozen=True)
 class Rules:
-    """Each switch repairs one quirk of the established export; all are off by default.
+    """Each switch repairs one quirk of the established exports; all are off by default.
 
     exact_rows: identify a workbook row by both ids, not by the two written side by side.
     bounded_window: leave cells modified after the run time to the next run.
     keep_enrichment: keep the fiber content and style descriptions of added rows.
     deliver_deletes: send delete notices, which are otherwise dropped for having no Name.
-    unique_records: send identical records once.
+    unique_records: send identical records, and identical article rows, once.
     clean_ledger: enter every staged choice once and remove exactly those that vanished.
+    english_attributes: decode article attributes in English only, not in every language.
     strict_dates: fail on a date that cannot be read, instead of reporting it.
     """
 
@@ -26,6 +27,7 @@ class Rules:
     deliver_deletes: bool = False
     unique_records: bool = False
     clean_ledger: bool = False
+    english_attributes: bool = False
     strict_dates: bool = False
 
     @property
@@ -42,4 +44,5 @@ CORRECTED = Rules(
     deliver_deletes=True,
     unique_records=True,
     clean_ledger=True,
+    english_attributes=True,
 )

@@ -12,6 +12,7 @@ from merchfeed.operators.listings import changed_listings, is_sellable
 from merchfeed.operators.run_log import read_watermark, runs_added_to
 from merchfeed.plans.article_export import ArticlePlan, prepare_article_export, run_article_export
 from merchfeed.plans.catalog import run_catalog_upsert
+from merchfeed.plans.rules import CORRECTED
 from merchfeed.plans.runs import ARTICLE_TABLE, CATALOG_TABLE, RUN_LOG_TABLE
 from merchfeed.queries import EARLIER_RUN_TIME, RUN_TIME, new_state_dir, reopened
 from merchfeed.sources.state import State
@@ -27,6 +28,14 @@ def marketplace_article_export(
     return reopened(state).read(ARTICLE_TABLE)
 
 
+def marketplace_article_export_corrected(
+    spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The same under the corrected rules: English attribute texts, and no repeated rows."""
+    state = run_article_export(spark, input_dir, new_state_dir(spark), run_time, CORRECTED)
+    return reopened(state).read(ARTICLE_TABLE)
+
+
 def article_export_restart(
     spark: SparkSession,
     input_dir: str,

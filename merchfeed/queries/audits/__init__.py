@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from merchfeed.audits import adoption, articles, cells, links, profiles, styles
 from merchfeed.operators import qualification
+from merchfeed.operators.run_log import read_watermark
 from merchfeed.operators.seasons import tracked_seasons, tracked_workbooks
 from merchfeed.plans.loads import candidate_rows, with_master_test
 from merchfeed.plans.maintenance import QUARANTINE_TABLE, run_cell_validation
 from merchfeed.queries import RUN_TIME, new_state_dir
 from merchfeed.sources.tables import Tables
+from merchfeed.vocabulary import ARTICLE_JOB
 
 
 def validate_cells(spark: SparkSession, input_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -81,6 +83,20 @@ def article_export_blockers(spark: SparkSession, input_dir: str) -> DataFrame:
     return articles.blockers(tables.articles, tables.characteristics, tables.master)
 
 
+def marketplace_withdrawals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The articles marked as unlisted since the last run, which the export never reports."""
+    tables = Tables(spark, input_dir)
+    watermark = read_watermark(tables.run_log, ARTICLE_JOB)
+    return articles.withdrawals(tables.articles, tables.characteristics, watermark)
+
+
+def missed_article_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The listed articles whose size, lifecycle or attributes changed without being sent."""
+    tables = Tables(spark, input_dir)
+    watermark = read_watermark(tables.run_log, ARTICLE_JOB)
+    return articles.missed_changes(tables.articles, tables.characteristics, watermark)
+
+
 def attribute_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How completely the listed articles of each category carry each attribute."""
     tables = Tables(spark, input_dir)

@@ -7,9 +7,11 @@ WITH placed AS (
 ),
 tested AS (
     SELECT category, attribute_name,
-           EXISTS (FROM article_chars WHERE objek = p.matnr AND atinn = n.attribute_name) AS has_code,
+           EXISTS (FROM article_chars WHERE objek = p.matnr
+                   AND atinn = n.attribute_name) AS has_code,
            EXISTS (FROM ${decode_attributes} d WHERE d.matnr = p.matnr
-                   AND d.attribute_name = n.attribute_name AND attribute_value IS NOT NULL) AS has_text
+                   AND d.attribute_name = n.attribute_name
+                   AND attribute_value IS NOT NULL) AS has_text
     FROM placed p, ${coded_attributes} n
 )
 SELECT category, attribute_name, count(*) AS listed, count(*) FILTER (has_code) AS coded,

@@ -7,7 +7,8 @@ tested (link, key, found) AS (
     SELECT 'cell_field', fields_id::VARCHAR, fields_id IN (SELECT fields_id FROM field_map)
     FROM mat_cells
     UNION ALL
-    SELECT 'ledger_workbook', magtemplates_id::VARCHAR, magtemplates_id IN (SELECT id FROM workbooks)
+    SELECT 'ledger_workbook', magtemplates_id::VARCHAR,
+           magtemplates_id IN (SELECT id FROM workbooks)
     FROM adoption_ledger
     UNION ALL
     SELECT 'workbook_season', seasons_id::VARCHAR, seasons_id IN (SELECT id FROM seasons)

@@ -75,8 +75,9 @@ def size_runs(spark: SparkSession, input_dir: str) -> DataFrame:
 def normalize_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every exported value with its date rewritten. Unreadable ones also go to a reject table."""
     tables = Tables(spark, input_dir)
-    values = rewrite_dates(join_lookup(tables.cells, tables.field_map, "fields_id"), tables.field_map)
-    values = values.select(*ROW, "sf_fieldname", "raw_value", "fieldvalue", "outcome")
+    named = join_lookup(tables.cells, tables.field_map, "fields_id")
+    rewritten = rewrite_dates(named, tables.field_map)
+    values = rewritten.select(*ROW, "sf_fieldname", "raw_value", "fieldvalue", "outcome")
     published(REJECT_TABLE, values.where(F.col("outcome").isin(*UNREADABLE)))
     return values
 

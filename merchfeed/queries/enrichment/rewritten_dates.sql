@@ -3,7 +3,8 @@ WITH ruled AS (
     SELECT *, fieldvalue AS raw_value,
            CASE WHEN length(fieldvalue) <= 9 AND len(string_split(fieldvalue, '-')) = 3 THEN 1
                 WHEN contains(left(fieldvalue, 4), '/') AND sf_fieldname IN (
-                    SELECT sf_fieldname FROM field_map WHERE text_date = 'Y') THEN 2 END AS notation,
+                    SELECT sf_fieldname FROM field_map WHERE text_date = 'Y') THEN 2
+           END AS notation,
            CASE WHEN length(fieldvalue) <= 10 THEN fieldvalue
                 WHEN contains(fieldvalue, ',') THEN nullif(split_part(fieldvalue, ',', 1), '')
            END AS date_text

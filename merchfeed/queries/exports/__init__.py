@@ -76,10 +76,10 @@ def adoption_run_restart(
         "archived": runs.ARCHIVE_TABLE,
         "ledger_entries": runs.LEDGER_TABLE,
     }
-    rows = union_all(
-        *(state.read(table).select(WORKBOOK, F.lit(1).alias(name)) for name, table in counted.items())
+    rows = (
+        state.read(table).select(WORKBOOK, F.lit(1).alias(name)) for name, table in counted.items()
     )
-    return rows.groupBy(WORKBOOK).agg(*(F.count(name).alias(name) for name in counted))
+    return union_all(*rows).groupBy(WORKBOOK).agg(*(F.count(name).alias(name) for name in counted))
 
 
 def adoption_catch_up(spark: SparkSession, input_dir: str, until: datetime = RUN_TIME) -> DataFrame:
@@ -91,7 +91,9 @@ def adoption_catch_up(spark: SparkSession, input_dir: str, until: datetime = RUN
     return delivery.run_summary(nights, staged)
 
 
-def nightly_exports(spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def nightly_exports(
+    spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Run both exports and return what each of them logged."""
     state = reopened(run_nightly(spark, input_dir, new_state_dir(spark), run_time))
     added = runs_added_to(Tables(spark, input_dir).run_log, state.read(runs.RUN_LOG_TABLE))

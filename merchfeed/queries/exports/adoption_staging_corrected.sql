@@ -1,5 +1,6 @@
 WITH delta AS (
-    SELECT *, [magtemplates_id, row_id] AS tag FROM ${stage_delta} WHERE modified_date <= ${run_time}
+    SELECT *, [magtemplates_id, row_id] AS tag FROM ${stage_delta}
+    WHERE modified_date <= ${run_time}
 ),
 base AS (
     SELECT * EXCLUDE (tag) FROM delta

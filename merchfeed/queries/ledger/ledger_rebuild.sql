@@ -3,7 +3,8 @@ WITH used AS (
 ),
 ready AS (
     SELECT magtemplates_id, choice.fieldvalue AS planning_choice,
-           min(greatest(choice.modified_date, generic.modified_date, stamp.modified_date)) AS ready_at
+           min(greatest(choice.modified_date, generic.modified_date, stamp.modified_date))
+           AS ready_at
     FROM used choice
     JOIN used generic USING (magtemplates_id, row_id)
     JOIN used stamp USING (magtemplates_id, row_id)

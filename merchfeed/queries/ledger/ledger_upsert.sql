@@ -10,6 +10,7 @@ WITH considered AS (
 live AS (SELECT DISTINCT magtemplates_id, fieldvalue AS planning_choice, true AS is_live
          FROM ${tracked_choices})
 SELECT magtemplates_id, planning_choice, coalesce(entered, ${run_time}) AS date_created,
-       CASE WHEN entered IS NULL THEN 'inserted' WHEN is_live THEN 'kept' ELSE 'deleted' END AS action
+       CASE WHEN entered IS NULL THEN 'inserted' WHEN is_live THEN 'kept'
+            ELSE 'deleted' END AS action
 FROM considered LEFT JOIN live USING (magtemplates_id, planning_choice)
 WHERE is_live OR entered IS NOT NULL

@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from merchfeed.operators.sizing import task_count
 from merchfeed.plans.runs import STAGING_TABLE
 from merchfeed.queries import RUN_TIME, new_state_dir
 from merchfeed.sources.state import State
@@ -64,7 +65,12 @@ def _replayed(
     feeds: tuple[str, ...] = ("mat_cells",),
 ) -> State:
     """The state of a job after a replay whose batches are dated a minute apart."""
-    minutes = count()
-    target = Target(new_state_dir(spark), clock=lambda: RUN_TIME + timedelta(minutes=next(minutes)))
-    replay(Tables(spark, input_dir), feeds, partial(start, target=target))
+    tables = Tables(spark, input_dir)
+    times = (RUN_TIME + timedelta(minutes=minute) for minute in count())
+    target = Target(
+        new_state_dir(spark),
+        clock=partial(next, times),
+        partitions=max(task_count(tables.read(feed)) for feed in feeds),
+    )
+    replay(tables, feeds, partial(start, target=target))
     return State(spark, target.state_dir)

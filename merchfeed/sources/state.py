@@ -69,11 +69,25 @@ class State:
         """Make everything written so far visible to readers, all at once."""
         version = self.version + 1
         listing = json.dumps({"version": version, "marks": self.marks, "tables": self._tables})
+        path = f"{self.folder}/published/{version:010}.json"
         try:
-            files.write_text_once(self.spark, f"{self.folder}/published/{version:010}.json", listing)
+            files.write_text_once(self.spark, path, listing)
         except FileExistsError as taken:
             raise ConcurrentRunError(f"{self.folder} already has a version {version}") from taken
         self.version = version
 
+    def unused_paths(self) -> list[str]:
+        """The parts that were replaced, or left behind by failed runs, up to this version.
+
+        They can be deleted once no reader holds an older version. Parts of a run that may still
+        be under way are not listed.
+        """
+        return [
+            f"{self.folder}/{table}/{part}"
+            for table in sorted(self._tables)
+            for part in sorted(files.names_in(self.spark, f"{self.folder}/{table}"))
+            if part not in self._parts(table) and int(part.split("-")[0]) <= self.version
+        ]
+
     def _parts(self, table: str) -> list[str]:
         return self._tables[table]["parts"] if table in self else []

@@ -96,8 +96,8 @@ def start_choice_flags(cells: DataFrame, input_dir: str, target: Target) -> Stre
         workbooks = tracked_workbooks(tables.workbooks, tables.seasons, DELTA).select(WORKBOOK)
         workbooks = join_flag(workbooks, tables.ledger.select(WORKBOOK), "known")
         flag = F.when(F.col("known"), ADDED).otherwise(NEW).alias("new_add_delete")
-        flagged = join_lookup(typed, workbooks, WORKBOOK).select(*ledger.PAIR, flag, "first_modified")
-        announced = materialize(_absent_from(tables.ledger, flagged))
+        unknown = _absent_from(tables.ledger, join_lookup(typed, workbooks, WORKBOOK))
+        announced = materialize(unknown.select(*ledger.PAIR, flag, "first_modified"))
         ANNOUNCED_CHOICES.upsert(announced, state)
 
         entries = announced.select(*ledger.PAIR, timestamp(target.clock()).alias("date_created"))

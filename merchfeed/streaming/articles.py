@@ -18,7 +18,8 @@ BOTH = "both"
 
 def _latest_changes(changes: DataFrame) -> DataFrame:
     cause = F.when(F.min("cause") == F.max("cause"), F.min("cause")).otherwise(BOTH)
-    return changes.groupBy("matnr").agg(cause.alias("cause"), F.max("changed_at").alias("changed_at"))
+    latest = F.max("changed_at")
+    return changes.groupBy("matnr").agg(cause.alias("cause"), latest.alias("changed_at"))
 
 
 CHANGED_ARTICLES = RunningTable("changed_articles", _latest_changes)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from merchfeed.operators.run_log import read_watermark
+from merchfeed.session import changed_settings
 from merchfeed.sources.schemas import INPUT_SCHEMAS
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables, with_empty_as_null
@@ -42,12 +43,14 @@ class Target:
     """Where a streaming job keeps its tables and checkpoint, and when it runs.
 
     Without an `interval` such as "5 minutes", the job works off what has arrived and stops.
-    `clock` gives the time that a batch is dated by.
+    `clock` gives the time that a batch is dated by. `partitions` overrides the session's number of
+    shuffle partitions, which a job with keyed state keeps for good from its first start.
     """
 
     state_dir: str
     interval: str | None = None
     clock: Callable[[], datetime] = datetime.now
+    partitions: int | None = None
 
     def start(
         self,
@@ -74,18 +77,22 @@ class Target:
             state.marks[last_batch] = number
             state.publish()
 
-        settings = stream.sparkSession.conf
-        for name, value in STATE_STORE_SETTINGS.items():
-            if settings.get(name, None) is None:
-                settings.set(name, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.state_dir}/checkpoints/{job}")
             .trigger(**trigger)
             .foreachBatch(apply_once)
-            .start()
         )
+        # A query keeps the settings that it starts with.
+        with changed_settings(stream.sparkSession, self._settings(stream.sparkSession)):
+            return writer.start()
+
+    def _settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = {k: v for k, v in STATE_STORE_SETTINGS.items() if not spark.conf.get(k, None)}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        return settings
 
 
 def starting_watermark(tables: Tables, state: State, job: str) -> datetime:

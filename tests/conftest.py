@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from merchfeed.session import build_session
-from tests.support import settings, write_tables
+from merchfeed.session import build_session, changed_settings
+from tests.support import write_tables
 from tests.tangled import tangled_tables
 
 
@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def nothing_is_small(spark):
     """Treat every table as too large to broadcast, as on a cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

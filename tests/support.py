@@ -1,7 +1,6 @@
 """Helpers for writing input tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -53,19 +52,3 @@ def assert_matches_definition(result: DataFrame, name: str, input_dir: str) -> C
     rows = bag(result)
     assert rows == bag(expected.fetchall())
     return rows
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -25,7 +25,7 @@ TIMES = [
 ]
 # Made-up text that is hard on CSV files, date parsing and ordering.
 TEXTS = [
-    *(None, "", " ", "plain", "Plain ", "é", "～", "\U0001f9f5"),
+    *(None, "", " ", "plain", "Plain ", "é", "\uff5e", "\U0001f9f5"),
     *('a "quoted", \\ word', "two\nlines\r\n", "\ttab", "S-M-L", "--", "5-apr-24", "31-FEB-24"),
     *("4/5/2024", " 4/5/2024", "4/5/24", "2/30/2024", "4/5/2024, 1:02:03 PM", "4/5/2024 13:02"),
 ]
@@ -102,14 +102,13 @@ def _planning_tables(random: Random) -> dict[str, list[dict]]:
         **dict.fromkeys((41, 42, 130), ([0, 1, 2], TEXTS)),
         **dict.fromkeys((50, 52, 95, 185, 186, 200), (rare, TEXTS)),
     }
+    dates = {"create_date": TIMES[:4], "modified_date": TIMES}
     cells = [
         {"magtemplates_id": workbook, "row_id": row, "fields_id": field, **cell}
         for workbook in workbook_ids
         for row in ROW_IDS
         for field, (saves, values) in fields.items()
-        for cell in _draw(
-            random, random.choice(saves), fieldvalue=values, create_date=TIMES[:4], modified_date=TIMES
-        )
+        for cell in _draw(random, random.choice(saves), fieldvalue=values, **dates)
     ]
     workbooks = []
     for workbook, season in WORKBOOK_SEASONS.items():
@@ -208,15 +207,16 @@ def _article_tables(random: Random) -> dict[str, list[dict]]:
     instances = [f"{number:020}" for number in range(6)]
     attribute_ids = [str(number) for number in range(len(CODED_ATTRIBUTES))]
     counters = ["0001", "0002", "1234"]
+    typed_counters = ["1", "0002", "12345", "9", "", None]
+    attribute_names = [("cabn", *pair) for pair in zip(attribute_ids, CODED_ATTRIBUTES)]
+    prices = {"vkorg": ["1108", "1200"], "status": ["A", "A", "I"], "kbetr": AMOUNTS}
     return {
         "articles": [{"matnr": number, **article} for number, article in zip(numbers, articles)],
         "article_chars": [
             *characteristics(60, atinn="MARKETPLACE", atwrt=["0001"] * 4 + ["0002", None]),
             *characteristics(30, atinn="STYLE_LIFECYCLE", atwrt=words),
             *characteristics(50, atinn="SIZE", atwrt=CODES),
-            *characteristics(
-                160, atinn=[*CODED_ATTRIBUTES, "CARE_CH"], atzhl=["1", "0002", "12345", "9", "", None]
-            ),
+            *characteristics(160, atinn=[*CODED_ATTRIBUTES, "CARE_CH"], atzhl=typed_counters),
         ],
         "master_records": [
             *records("mamt", 8, "maktm", matnr=styles, spras=["E", "E", "E", "D"]),
@@ -224,9 +224,7 @@ def _article_tables(random: Random) -> dict[str, list[dict]]:
             *records("artmas", 35, "zz_collect", "zz_cmname", matnr=owners, zz_ptrnfmly=CODES),
             *records("artmas", 5, "zz_plcycle", "zz_fabfam", "zz_colfam", matnr=owners),
             *records("artmas", 5, "zz_planorg1", "zz_prmpoffic", matnr=owners),
-            *records(
-                "price", 90, matnr=owners, vkorg=["1108", "1200"], status=["A", "A", "I"], kbetr=AMOUNTS
-            ),
+            *records("price", 90, matnr=owners, **prices),
             *records("estmj", 70, matnr=[*owners, None], recnroot=roots, upddat=TIMES[:3]),
             *records("estvh", 9, recn=headers, recnroot=roots),
             *records("estva", 12, recn=instances, recntvh=headers),
@@ -247,7 +245,7 @@ def _article_tables(random: Random) -> dict[str, list[dict]]:
         ],
         "code_lists": [
             *records("brands", 5, id=[1, 2, 999999, None], name=["North", "4/5/2024", None]),
-            *_named("src atinn atnam", [("cabn", *p) for p in zip(attribute_ids, CODED_ATTRIBUTES)]),
+            *_named("src atinn atnam", attribute_names),
             *records("cabn", 1, atinn=attribute_ids, atnam=list(CODED_ATTRIBUTES)),
             *_named("src atinn atzhl", [("cawn", a, c) for a in attribute_ids for c in counters]),
             *records("cawn", 1, atinn=attribute_ids, atzhl=counters),

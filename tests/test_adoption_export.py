@@ -27,7 +27,7 @@ DAY = timedelta(days=1)
 def quirks_dir(tmp_path_factory):
     cells = [
         *adopted_row(1, 23, "known"),
-        *adopted_row(12, 3, None, note="shares its tag with (1, 23)"),
+        *adopted_row(12, 3, None, note="tagged like (1, 23)"),
         *adopted_row(1, 1, "added"),
         *adopted_row(1, 2, "b", note="from the future", changed=RUN + DAY),
         *adopted_row(2, 0, "c", note="S-M-L"),
@@ -36,9 +36,8 @@ def quirks_dir(tmp_path_factory):
     ]
     ledger = [entry(1, "known"), entry(1, "a"), entry(1, "b"), entry(2, "b"), entry(2, "c")]
     tables = planning_tables(cells, initial=(4,), adoption_ledger=ledger)
-    tables["mat_reporting"].append(
-        {"planning_choice": "added ", "flex_year": "2024", "flex_season": "FALL", "generic_desc": "Tee"}
-    )
+    season = {"flex_year": "2024", "flex_season": "FALL"}
+    tables["mat_reporting"].append({"planning_choice": "added ", "generic_desc": "Tee", **season})
     return write_tables(tmp_path_factory.mktemp("quirks"), **tables)
 
 
@@ -81,7 +80,7 @@ def test_an_added_row_is_sent_in_full_with_its_dates_rewritten(established):
 
 
 def test_a_nameless_row_only_slips_through_under_a_shared_tag(established, corrected):
-    assert "shares its tag with (1, 23)" in sent(established, "Note__c") - sent(corrected, "Note__c")
+    assert "tagged like (1, 23)" in sent(established, "Note__c") - sent(corrected, "Note__c")
 
 
 def test_only_the_corrected_window_is_bounded(established, corrected):
@@ -117,8 +116,10 @@ def test_unreadable_dates_are_reported(established):
 
 
 def test_strict_dates_fail_the_run(spark, quirks_dir, state_dir):
+    strict = replace(ESTABLISHED, strict_dates=True)
+
     with pytest.raises(UnreadableDateError, match="S-M-L"):
-        run_adoption_export(spark, quirks_dir, state_dir, RUN, replace(ESTABLISHED, strict_dates=True))
+        run_adoption_export(spark, quirks_dir, state_dir, RUN, strict)
     assert State(spark, state_dir).version == 0
 
 

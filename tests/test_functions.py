@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions import text, times
 from merchfeed.operators.dates import rewrite_dates
-from merchfeed.session import small_table
-from tests.support import bag, settings
+from merchfeed.session import changed_settings, small_table
+from tests.support import bag
 
 # Field name, what was typed, what is sent, outcome.
 TYPED_DATES = [
@@ -28,8 +28,8 @@ TYPED_DATES = [
     ("Date", "1/2/20", "1/2/20", "rejected"),
     ("Date", "1/2/0000", "1/2/0000", "rejected"),
     ("Date", "13/1/2024", "13/1/2024", "rejected"),
-    ("Date", "٤/5/2024", "٤/5/2024", "rejected"),
-    ("Date", "4/5/2024 ", "4/5/2024 ", "rejected"),
+    ("Date", "\u0664/5/2024", "\u0664/5/2024", "rejected"),
+    ("Date", "4/5/2024\u00a0", "4/5/2024\u00a0", "rejected"),
     ("Date", "N/A", "N/A", "rejected"),
     ("Date", "10/12/2019 10:00", None, "nulled"),
     ("Date", ",1/2/2024 10:00", None, "nulled"),
@@ -44,19 +44,20 @@ def evaluate(spark, expression, values):
 
 
 def test_typed_dates_are_rewritten_whatever_the_parser_settings(spark):
-    typed = small_table(spark, "sf_fieldname string, fieldvalue string", [c[:2] for c in TYPED_DATES])
+    values = [case[:2] for case in TYPED_DATES]
+    typed = small_table(spark, "sf_fieldname string, fieldvalue string", values)
     fields = [("Date", "Y"), ("Date", "N"), ("Date", "Y"), ("Note", "N"), (None, "Y")]
     field_map = small_table(spark, "sf_fieldname string, text_date string", fields)
     columns = ("sf_fieldname", "raw_value", "fieldvalue", "outcome")
     lenient = {"spark.sql.ansi.enabled": "false", "spark.sql.legacy.timeParserPolicy": "LEGACY"}
 
     assert bag(rewrite_dates(typed, field_map), *columns) == bag(TYPED_DATES)
-    with settings(spark, lenient):
+    with changed_settings(spark, lenient):
         assert bag(rewrite_dates(typed, field_map), *columns) == bag(TYPED_DATES)
 
 
 def test_only_spaces_are_padding(spark):
-    assert evaluate(spark, text.trimmed, [" a ", "  ", "\ta "]) == ["a", None, "\ta "]
+    assert evaluate(spark, text.trimmed, [" a ", "  ", "\ta\u00a0"]) == ["a", None, "\ta\u00a0"]
 
 
 def test_a_number_of_only_zeros_is_null(spark):
@@ -71,7 +72,7 @@ def test_joining_skips_nulls(spark):
 
 
 def test_typed_numbers(spark):
-    typed = ["$1,250.50", " 7 ", "NaN", "1e9", "tbd", None]
+    typed = ["$1,250.50", " 7\u00a0", "NaN", "1e9", "tbd", None]
     assert evaluate(spark, text.typed_number, typed) == [1250.5, 7.0, None, None, None, None]
 
 

@@ -20,14 +20,15 @@ def scores(spark, medium_dir):
 
 def test_stamped_rows_outscore_unstamped_ones_in_unseen_seasons(scores):
     rows = scores.collect()
-    stamped, others = ([r.likelihood for r in rows if r.stamped == state] for state in (True, False))
+    stamped = [row.likelihood for row in rows if row.stamped]
+    others = [row.likelihood for row in rows if not row.stamped]
     wins = sum((a > b) + (a == b) / 2 for a in stamped for b in others)
 
     assert len(rows) >= 500 and all(0 <= row.likelihood <= 1 for row in rows)
     assert wins / (len(stamped) * len(others)) >= 0.65
 
 
-def test_scores_depend_on_neither_their_own_stamps_nor_row_order(spark, scores, medium_dir, input_of):
+def test_scores_ignore_their_own_stamps_and_row_order(spark, scores, medium_dir, input_of):
     def rows(query: str) -> list[dict]:
         return [row for (row,) in sql(medium_dir, f"SELECT t FROM ({query}) t").fetchall()]
 
@@ -41,12 +42,14 @@ def test_scores_depend_on_neither_their_own_stamps_nor_row_order(spark, scores,
         mat_cells=unstamped, workbooks=rows("FROM workbooks"), seasons=rows("FROM seasons")
     )
 
-    assert bag(adoption_likelihood(spark, folder)) == bag(scores.withColumn("stamped", F.lit(False)))
+    expected = scores.withColumn("stamped", F.lit(False))
+    assert bag(adoption_likelihood(spark, folder)) == bag(expected)
 
 
 @pytest.mark.parametrize("history", [[], adopted_row(1, 0, "A")], ids=["none", "one outcome"])
 def test_unreadable_rows_are_scored_with_little_to_learn_from(spark, input_of, history):
-    planned = [cell(2, 0, 21, "tbd"), cell(2, 0, 21, "0"), cell(2, 0, 22, "-3"), cell(2, 1, 77, None)]
+    typed = [(0, 21, "tbd"), (0, 21, "0"), (0, 22, "-3"), (1, 77, None)]
+    planned = [cell(2, *values) for values in typed]
     folder = input_of(**planning_tables(history + planned, initial=(2,)))
     rows = adoption_likelihood(spark, folder).collect()
 

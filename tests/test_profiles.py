@@ -24,7 +24,9 @@ def test_field_profile(spark, medium_dir):
 
 def test_field_profile_with_very_many_values_and_with_none(spark):
     cells = spark.range(2_000_000).selectExpr(
-        "1L AS magtemplates_id", "id % 2 AS fields_id", "if(id % 2 = 0, string(id), null) fieldvalue"
+        "1L AS magtemplates_id",
+        "id % 2 AS fields_id",
+        "if(id % 2 = 0, string(id), null) AS fieldvalue",
     )
     workbooks = spark.range(1, 2).selectExpr("id", "id AS seasons_id")
     full, empty = sorted(field_profile(cells, workbooks).collect())

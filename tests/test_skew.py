@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from merchfeed.operators.counted import COPIES_PER_BLOCK, expand, repeat
-from merchfeed.operators.joins import hot_buckets, join_lookup
+from merchfeed.operators.joins import hot_buckets, join_lookup, join_many
 from merchfeed.queries import audits, qualification
-from merchfeed.session import small_table
-from tests.support import bag, settings
+from merchfeed.session import changed_settings, small_table
+from tests.support import bag
 from tests.workbooks import OLD, adopted_row, cell, planning_tables
 
 ROWS = 6000
@@ -45,11 +45,22 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, how):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_hot_key_is_shared_among_tasks(spark, skewed, lookup):
-    with settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
+    with changed_settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
         assert largest_share(skewed.join(lookup, "key", "left")) > 0.5
         assert largest_share(join_lookup(skewed, lookup, "key", "left")) < 0.2
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_in_the_lookup_is_shared_among_tasks(spark, skewed, lookup, how):
+    with changed_settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
+        plain = lookup.join(skewed, "key", how)
+        shared = join_many(lookup, skewed, "key", how, lookup_like=skewed)
+
+        assert bag(shared) == bag(plain)
+        assert largest_share(shared) < 0.3 < largest_share(plain)
+
+
 def test_only_hot_keys_are_salted(skewed, lookup):
     assert len(hot_buckets(skewed, ["key"])) == 2
     assert hot_buckets(lookup, ["key"]) == {}
@@ -57,7 +68,7 @@ def test_only_hot_keys_are_salted(skewed, lookup):
 
 def test_a_lookup_is_only_broadcast_below_the_threshold(spark, skewed, lookup):
     assert "Broadcast" in plan_of(join_lookup(skewed, lookup, "key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert "Broadcast" not in plan_of(join_lookup(skewed, lookup, "key"))
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from merchfeed.operators.listings import active_prices
 from merchfeed.operators.staging import changed_cells
 from merchfeed.plans import handover
-from merchfeed.session import small_table
+from merchfeed.session import changed_settings, small_table
 from merchfeed.sources.extract import read_extract, write_extract
 from merchfeed.sources.schemas import STAGING, SchemaError
 from merchfeed.sources.state import ConcurrentRunError, State
 from merchfeed.sources.tables import Tables, table_path
 from merchfeed.sources.workspace import materialize, shared_folder, workspace
-from tests.support import bag, settings
+from tests.support import bag
 from tests.workbooks import WATERMARK, cell
 
 
@@ -90,6 +90,18 @@ def test_the_second_of_two_overlapping_runs_fails(spark, state_dir):
     assert State(spark, state_dir).read("a").count() == 1
 
 
+def test_replaced_and_abandoned_parts_are_unused_but_those_under_way_are_not(spark, state_dir):
+    abandoned, state = State(spark, state_dir), State(spark, state_dir)
+    abandoned.replace("a", spark.range(1))
+    state.replace("a", spark.range(1))
+    replaced = state.paths("a")
+    state.replace("a", spark.range(1))
+    state.publish()
+    State(spark, state_dir).replace("a", spark.range(1))
+
+    assert state.unused_paths() == sorted(abandoned.paths("a") + replaced)
+
+
 def test_a_workspace_removes_its_own_tables_only(spark):
     def stored(rows) -> bool:
         return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
@@ -114,7 +126,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def awkward_staging(spark):
     # Made-up values, strung together from the characters that CSV readers trip over.
     random = Random(5)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "﻿", "\U0001f9f5"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "\ufeff", "\U0001f9f5"]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(3000)]
     moment = datetime(2024, 3, 10, 2, 30, 1, 250)
     rows = [
@@ -134,7 +146,7 @@ def test_extract_files_read_back_exactly(spark, awkward_staging, tmp_path):
 
 
 def test_extract_files_are_sorted_and_hold_whole_rows(spark, awkward_staging, tmp_path):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_extract(awkward_staging, str(tmp_path / "extract"))
     files = [
         read_extract(spark, str(path)).select("segment_count", "row_id", "sort_order").collect()

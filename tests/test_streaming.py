@@ -16,6 +16,10 @@ from tests.workbooks import OLD, RECENT, RUN, adopted_row, cell, entry, planning
 MINUTE = timedelta(minutes=1)
 
 
+def ledger_choices(state: State) -> list[str]:
+    return sorted(row.planning_choice for row in state.read("adoption_ledger").collect())
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Add a file to the feed of a table, and return the feed."""
@@ -119,7 +123,7 @@ def test_announced_choices_enter_the_ledger_once_and_keep_their_flag(deliver, ru
     assert bag(adoption.ANNOUNCED_CHOICES.read(state)) == bag(
         [(2, "A", "N", RECENT), (2, "B", "N", RECENT)]
     )
-    assert bag(state.read("adoption_ledger"), "planning_choice") == bag([("given",), ("A",), ("B",)])
+    assert ledger_choices(state) == ["A", "B", "given"]
 
 
 def test_the_continuous_export_carries_the_ledger_from_batch_to_batch(deliver, run, input_of):
@@ -134,7 +138,7 @@ def test_the_continuous_export_carries_the_ledger_from_batch_to_batch(deliver, r
     assert bag(choices, "run_time", "fieldvalue", "new_add_delete") == bag(
         [(RUN, "A", "N"), (RUN, "initial", "N"), (RUN, "gone", "D"), (RUN + MINUTE, "B", "A")]
     )
-    assert bag(state.read("adoption_ledger"), "planning_choice") == bag([("A",), ("B",), ("initial",)])
+    assert ledger_choices(state) == ["A", "B", "initial"]
     assert bag(state.read("archive"), "backup_date") == bag(staging, "run_time")
     assert bag(state.read("run_log").where("id > 2"), "runtime", "records") == bag(
         staging.groupBy("run_time").count()

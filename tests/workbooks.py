@@ -9,8 +9,8 @@ RUN = datetime(2024, 7, 1)
 
 DELTA_SEASON, INITIAL_SEASON = 1, 2
 SEASONS = {
-    DELTA_SEASON: {"year": "2024", "name": "FALL", "shortname": "FA24", "initial_data_loaded": "Y"},
-    INITIAL_SEASON: {"year": "2025", "name": "FALL", "shortname": "FA25", "initial_data_loaded": "N"},
+    DELTA_SEASON: {"year": "2024", "name": "FALL", "shortname": "FA24"},
+    INITIAL_SEASON: {"year": "2025", "name": "FALL", "shortname": "FA25"},
 }
 
 
@@ -51,7 +51,10 @@ def planning_tables(cells: list[dict], initial: tuple[int, ...] = (), **others)
             }
             for workbook, season in seasons.items()
         ],
-        "seasons": [{"id": key, "track_delta": "Y", **season} for key, season in SEASONS.items()],
+        "seasons": [
+            {"id": season, "track_delta": "Y", "initial_data_loaded": loaded, **SEASONS[season]}
+            for season, loaded in ((DELTA_SEASON, "Y"), (INITIAL_SEASON, "N"))
+        ],
         "field_map": [
             {"fields_id": field, "sf_fieldname": name, "text_date": "Y" if field == 184 else "N"}
             for field, name in names.items()
