@@ -38,7 +38,9 @@ def rewrite_dates(records: DataFrame, field_map: DataFrame) -> DataFrame:
         .withColumn("_slashed", F.col("_date_field") & ~dashed & typed_dates.looks_slashed(raw))
         .withColumn("_day", F.when(slashed, typed_dates.without_time_of_day(raw)))
         .withColumn("_iso", read)
-        .withColumn("outcome", outcome)
+        # Coming from a generator, the outcome is worked out once even if a filter asks for it.
+        # Pushed down, that filter would repeat the parsing in code too large to be compiled.
+        .withColumn("outcome", F.explode(F.array(outcome)))
         .withColumn("fieldvalue", value)
         .selectExpr(*records.columns, "raw_value", "outcome")
     )

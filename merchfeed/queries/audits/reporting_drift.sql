@@ -1,6 +1,7 @@
 WITH typed AS (
     SELECT magtemplates_id, row_id, count(*) AS n,
-           list_distinct(list(nullif(trim(fieldvalue, ' '), '')) FILTER (fields_id = 3)) AS choices
+           list_distinct(list(if(fields_id = 3, nullif(trim(fieldvalue, ' '), ''), NULL)))
+           AS choices
     FROM mat_cells GROUP BY ALL
 ),
 reported AS (

@@ -15,7 +15,8 @@ DAY = timedelta(days=1)
 
 
 def price(number: str, amount: int) -> dict:
-    return {"src": "price", "matnr": number, "vkorg": "1108", "status": "A", "kbetr": Decimal(amount)}
+    active = {"src": "price", "vkorg": "1108", "status": "A"}
+    return {**active, "matnr": number, "kbetr": Decimal(amount)}
 
 
 def listed(**changes) -> dict[str, list[dict]]:
