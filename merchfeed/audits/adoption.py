@@ -48,8 +48,8 @@ def stamped_choices(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     """The distinct choices of stamped rows in each season of `workbooks`."""
     choices = cells.where(filled(CHOICE_FIELD))
     stamped = cells.where(filled(*STAMP_FIELDS)).select(*ROW).distinct()
-    adopted = join_lookup(choices, stamped, ROW, "semi")
-    placed = join_lookup(adopted, workbooks.select(WORKBOOK, "seasons_id"), WORKBOOK, like=choices)
+    adopted = join_lookup(choices, stamped, ROW, "semi", like=cells)
+    placed = join_lookup(adopted, workbooks.select(WORKBOOK, "seasons_id"), WORKBOOK, like=cells)
     return placed.select("seasons_id", F.col("fieldvalue").alias("planning_choice")).distinct()
 
 

@@ -53,7 +53,7 @@ def rebuild(cells: DataFrame, workbooks: DataFrame, run_log: DataFrame) -> DataF
     )
     choices = dated.where(filled(CHOICE_FIELD)).withColumnRenamed("fieldvalue", "planning_choice")
     ready_at = F.min(F.greatest(saved, "generic_at", "stamp_at")).alias("ready_at")
-    pairs = join_lookup(choices, rows, ROW).groupBy(*PAIR).agg(ready_at)
-    tracked = join_lookup(pairs, workbooks.select(WORKBOOK), WORKBOOK, "semi", like=choices)
+    pairs = join_lookup(choices, rows, ROW, like=cells).groupBy(*PAIR).agg(ready_at)
+    tracked = join_lookup(pairs, workbooks.select(WORKBOOK), WORKBOOK, "semi", like=cells)
     placed = with_run_window(tracked, "ready_at", run_log, ADOPTION_JOB)
     return placed.select(*PAIR, "ready_at", F.col("window_end").alias("date_created"))

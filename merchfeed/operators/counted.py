@@ -15,22 +15,18 @@ from merchfeed.operators.joins import join_many
 from merchfeed.operators.sizing import task_count
 
 COPIES = "copies"
-# A row with more copies than this is shared among tasks.
-COPIES_PER_PIECE = 64
-# Copies are generated in blocks of this size, to bound the arrays that they come from.
-COPIES_PER_BLOCK = 4096
 # The ordinary rows of one partition go to this many tasks, which evens out unequal partitions.
 TASKS_PER_PARTITION = 8
 
 
 def count_copies(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Fold the rows that are equal in `columns` into one counted row."""
-    return rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
+    return rows.groupBy(*columns).agg(F.expr(f"count(*) AS {COPIES}"))
 
 
 def sum_copies(counted: DataFrame, *columns: Column | str) -> DataFrame:
     """Fold the counted rows that are equal in `columns` into one."""
-    return counted.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES))
+    return counted.groupBy(*columns).agg(F.expr(f"sum({COPIES}) AS {COPIES}"))
 
 
 def once_each(rows: DataFrame) -> DataFrame:
@@ -54,27 +50,29 @@ def join_counted(
 
 
 def repeat(counted: DataFrame) -> DataFrame:
-    """Write out the copies where the rows are. For counts bounded by a code list."""
-    block_starts = F.expr(f"explode(sequence(0L, {COPIES} - 1, {COPIES_PER_BLOCK}))")
-    block = F.expr(f"explode(array_repeat(0, int(least({COPIES} - _start, {COPIES_PER_BLOCK}))))")
-    repeated = counted.withColumn("_start", block_starts).withColumn("_copy", block)
-    return repeated.drop(COPIES, "_start", "_copy")
+    """Write out the copies where the rows are. For modest counts, such as those of a code list."""
+    copies = F.expr(f"explode(array_repeat(0, int({COPIES})))")
+    return counted.withColumn("_copy", copies).drop(COPIES, "_copy")
 
 
 def expand(counted: DataFrame, together: str = WORKBOOK) -> DataFrame:
-    """Write out the copies, dealing those of a heavily repeated row out to many tasks.
+    """Write out any number of copies, dealing those of a heavily repeated row out to many tasks.
+
+    Spark holds all the rows that one row explodes into in memory. So n copies become √n pieces
+    before the shuffle, and each piece √n rows after it.
 
     Other rows stay with the neighbours that share the column `together`. So each task sends a few
     large blocks instead of many small ones, and the written files compress well.
     """
-    tasks = task_count(counted)
-    pieces = f"int(least(({COPIES} - 1) div {COPIES_PER_PIECE} + 1, {tasks}))"
-    share = F.expr(f"{COPIES} div {pieces} + int(_piece < {COPIES} % {pieces})")
+    tasks, root = task_count(counted), f"int(sqrt({COPIES}))"
+    same_for_each_task = F.expr(f"if({root} < {tasks}, {root}, {root} - {root} % {tasks})")
+    share = F.expr(f"{COPIES} div _pieces + int(_piece < {COPIES} % _pieces)")
     neighbourhood = f"pmod(hash({together}), {TASKS_PER_PARTITION})"
     task = F.expr(f"spark_partition_id() * {TASKS_PER_PARTITION} + {neighbourhood} + _piece")
     dealt = (
-        counted.withColumn("_piece", F.expr(f"explode(sequence(0, {pieces} - 1))"))
+        counted.withColumn("_pieces", same_for_each_task)
+        .withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
         .withColumns({COPIES: share, "_task": task})
-        .repartitionById(tasks, "_task")
+        .drop("_pieces", "_piece")
     )
-    return repeat(dealt.drop("_piece", "_task"))
+    return repeat(dealt.repartitionById(tasks, "_task").drop("_task"))

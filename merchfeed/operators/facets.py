@@ -8,8 +8,6 @@ each facet alone, without ever building them.
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,42 +81,34 @@ class AttributeFacet(Facet):
 
     def combinations(self) -> DataFrame:
         # The lists hold distinct value texts, so the code lists bound them, not the data.
-        option = F.struct("attribute_value", COPIES)
-        combined = self.rows.groupBy(self.key).agg(
-            self._decoded_attributes(),
-            self._copies(CODED_ATTRIBUTES.keys() - EXPORTED_ATTRIBUTES.keys()),
-            *(
-                F.collect_list(F.when(_is_attribute(name), option)).alias(column)
-                for name, column in EXPORTED_ATTRIBUTES.items()
-            ),
+        options = _per_attribute(f"collect_list(struct(attribute_value, {COPIES}))")
+        unexported = CODED_ATTRIBUTES.keys() - EXPORTED_ATTRIBUTES.keys()
+        combined = self._summarised(
+            unexported, *(f"{options[name]} AS {col}" for name, col in EXPORTED_ATTRIBUTES.items())
         )
         columns = EXPORTED_ATTRIBUTES.values()
         for column in columns:
             combined = combined.withColumn(column, F.explode_outer(column))
-        copies = product(F.coalesce(F.col(column)[COPIES], F.lit(1)) for column in columns)
-        values = {column: F.col(column)["attribute_value"] for column in columns}
-        return combined.withColumns({COPIES: F.col(COPIES) * copies, **values})
+        copies = " * ".join([COPIES, *(f"coalesce({column}.{COPIES}, 1)" for column in columns)])
+        values = {column: F.col(f"{column}.attribute_value") for column in columns}
+        return combined.withColumns({COPIES: F.expr(copies), **values})
 
     def least(self) -> DataFrame:
         least = attributes.side_by_side(self.rows)
         return once_each(least.select(self.key, *EXPORTED_ATTRIBUTES.values()))
 
     def totals(self) -> DataFrame:
-        options = (F.count_if(_is_attribute(name)) for name in EXPORTED_ATTRIBUTES)
-        variants = product(F.greatest(count, F.lit(1)) for count in options)
-        return self.rows.groupBy(self.key).agg(
-            self._decoded_attributes(), self._copies(CODED_ATTRIBUTES), variants.alias("variants")
-        )
-
-    @staticmethod
-    def _decoded_attributes() -> Column:
-        present = (F.max(_is_attribute(name).cast("int")) for name in CODED_ATTRIBUTES)
-        return sum(present).alias("decoded_attributes")
+        counts = _per_attribute("count(*)")
+        variants = " * ".join(f"greatest({counts[name]}, 1)" for name in EXPORTED_ATTRIBUTES)
+        return self._summarised(CODED_ATTRIBUTES, f"{variants} AS variants")
 
-    @staticmethod
-    def _copies(names: Iterable[str]) -> Column:
-        totals = (F.sum(F.when(_is_attribute(name), F.col(COPIES))) for name in names)
-        return product(F.coalesce(total, F.lit(1)) for total in totals).alias(COPIES)
+    def _summarised(self, multiplied: Iterable[str], *aggregates: str) -> DataFrame:
+        """One row for each article, counted by the product of the `multiplied` attributes' rows."""
+        counts, copies = _per_attribute("count(*)"), _per_attribute(f"sum({COPIES})")
+        present = " + ".join(f"least({count}, 1)" for count in counts.values())
+        product = " * ".join(f"coalesce({copies[name]}, 1)" for name in multiplied)
+        columns = (f"{present} AS decoded_attributes", f"{product} AS {COPIES}", *aggregates)
+        return self.rows.groupBy(self.key).agg(*map(F.expr, columns))
 
 
 def style_text_facets(master: DataFrame) -> list[Facet]:
@@ -234,18 +224,15 @@ def selection_copies() -> Column:
 
     Each selection sends the article once and also decodes each of its attributes anew.
     """
-    selections, decoded = F.col("selections"), F.col("decoded_attributes")
-    again = (F.when(decoded > n, selections).otherwise(1) for n in range(len(CODED_ATTRIBUTES)))
-    return selections * product(again)
-
-
-def product(factors: Iterable[Column]) -> Column:
-    """The exact product of integer columns."""
-    return reduce(mul, factors)
+    again = (f"if(decoded_attributes > {n}, selections, 1)" for n in range(len(CODED_ATTRIBUTES)))
+    return F.expr(" * ".join(["selections", *again]))
 
 
-def _is_attribute(name: str) -> Column:
-    return F.col("attribute_name") == name
+def _per_attribute(aggregate: str) -> dict[str, str]:
+    """A SQL aggregate, restricted to each coded attribute in turn."""
+    return {
+        name: f"{aggregate} FILTER (WHERE attribute_name = '{name}')" for name in CODED_ATTRIBUTES
+    }
 
 
 def _facet(rows: DataFrame, key: str, **columns: Column | str) -> Facet:

@@ -9,7 +9,7 @@ from merchfeed.functions.cells import WORKBOOK, filled
 from merchfeed.functions.times import timestamp
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each
 from merchfeed.operators.joins import join_flag, join_lookup, union_all
-from merchfeed.operators.records import DATES, FLAG, RUN_TIME, VANISHED, content, placeholders
+from merchfeed.operators.records import DATES, FLAG, PLACEHOLDERS, RUN_TIME, VANISHED, content
 from merchfeed.operators.seasons import SEASON_NAME, initial_season_names, tracked_workbooks
 from merchfeed.vocabulary import CHOICE, CHOICE_FIELD, DELETED
 
@@ -26,7 +26,7 @@ def live_choices(cells: DataFrame, workbooks: DataFrame, seasons: DataFrame) ->
     typed = cells.where(filled(CHOICE_FIELD))
     pairs = count_copies(typed, WORKBOOK, F.col("fieldvalue").alias("planning_choice"))
     tracked = tracked_workbooks(workbooks, seasons).select(WORKBOOK)
-    return join_lookup(pairs, tracked, WORKBOOK, "semi", like=typed)
+    return join_lookup(pairs, tracked, WORKBOOK, "semi", like=cells)
 
 
 def gone_entries(ledger: DataFrame, live: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def initial_entries(choices: DataFrame, seasons: DataFrame) -> DataFrame:
 def notice_records(gone: DataFrame, run_time: datetime) -> DataFrame:
     """A choice record flagged `D` for each gone entry, with placeholders for the vanished row."""
     columns = {
-        **placeholders(),
+        **{name: F.expr(placeholder) for name, placeholder in PLACEHOLDERS.items()},
         **content(CHOICE, F.col("planning_choice")),
         **dict.fromkeys((*DATES, RUN_TIME), timestamp(run_time)),
         FLAG: F.lit(DELETED),

@@ -68,15 +68,15 @@ def with_approved_color(rows: DataFrame, cells: DataFrame, stylecolors: DataFram
     """
     rows = materialize_if_large(rows)
     master = materialize_if_large(approvals(stylecolors))
-    contested = F.col("contested")
-    settled = _contested_matches(rows.where(contested), cells, master)
+    settled = _contested_matches(rows.where("contested"), cells, master)
     found = join_lookup(rows, master.withColumnRenamed(COPIES, "listed"), STYLE_COLOR, "left")
     found = join_lookup(found, materialize_if_large(settled), ROW, "left", like=rows)
-    plain_matches = F.col("style_cells") * F.col("color_cells") * F.col("listed")
-    matches = F.when(contested, F.col("contested_matches")).otherwise(plain_matches)
-    evidence = F.when(contested, F.col("contested_pairs")).otherwise(F.col("listed"))
+    matches = "if(contested, contested_matches, style_cells * color_cells * listed)"
     return found.withColumns(
-        {"color_matches": F.coalesce(matches, F.lit(0)), "color_approved": evidence.isNotNull()}
+        {
+            "color_matches": F.expr(f"coalesce({matches}, 0)"),
+            "color_approved": F.expr("if(contested, contested_pairs, listed) IS NOT NULL"),
+        }
     ).drop("listed", "contested_matches", "contested_pairs")
 
 
@@ -86,7 +86,7 @@ def _contested_matches(rows: DataFrame, cells: DataFrame, master: DataFrame) ->
     Each style fetches the colours approved for it, and those that the row has are kept.
     """
     wanted = materialize_if_large(rows.select(*ROW, *SEASON_NAME))
-    typed = join_lookup(cells.where(filled(STYLE_FIELD, COLOR_FIELD)), wanted, ROW)
+    typed = join_lookup(cells.where(filled(STYLE_FIELD, COLOR_FIELD)), wanted, ROW, like=cells)
     typed = materialize_if_large(count_copies(typed, *ROW, *SEASON_NAME, "fields_id", "fieldvalue"))
     styles = typed.where(in_field(STYLE_FIELD)).withColumnRenamed("fieldvalue", "style")
     colors = typed.where(in_field(COLOR_FIELD)).withColumnRenamed("fieldvalue", "color")
@@ -117,20 +117,17 @@ def ignoring_repeats(rows: DataFrame) -> DataFrame:
 
 def delta_copies() -> Column:
     """How often a row qualifies for the delta load. Needs `with_approved_color`."""
-    qualifies = (F.col("mode") == DELTA) & F.col("stamped")
-    return F.when(qualifies, F.col("generic_cells") * F.col("color_matches")).otherwise(0)
+    return F.expr(f"if(mode = '{DELTA}' AND stamped, generic_cells * color_matches, 0)")
 
 
 def initial_copies() -> Column:
     """How often a row qualifies for the initial load. Needs `with_color_name`."""
-    qualifies = (F.col("mode") == INITIAL) & F.col("stamped") & F.col("color_named")
-    return F.when(qualifies, F.col("generic_cells")).otherwise(0)
+    return F.expr(f"if(mode = '{INITIAL}' AND stamped AND color_named, generic_cells, 0)")
 
 
 def generic_copies() -> Column:
     """How often a row is loaded as a style without a colour. Needs `with_approved_color`."""
-    qualifies = (F.col("mode") == INITIAL) & ~F.col("color_approved")
-    return F.when(qualifies, F.col("generic_cells")).otherwise(0)
+    return F.expr(f"if(mode = '{INITIAL}' AND NOT color_approved, generic_cells, 0)")
 
 
 def channel_stamps(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -140,7 +137,7 @@ def channel_stamps(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
         *(F.bool_or(in_field(field)).alias(name) for name, field in CHANNEL_STAMP_FIELDS.items()),
         F.max("modified_date").alias("last_stamped"),
     )
-    return join_lookup(rows, workbooks.select(WORKBOOK), WORKBOOK, "semi", like=stamps)
+    return join_lookup(rows, workbooks.select(WORKBOOK), WORKBOOK, "semi", like=cells)
 
 
 def style_color_pairs(cells: DataFrame, workbooks: DataFrame, stylecolors: DataFrame) -> DataFrame:

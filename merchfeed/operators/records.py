@@ -28,6 +28,11 @@ DATES = ("create_date", "modified_date")
 RECORD = (*ROW, *CONTENT, *DATES, RUN_TIME, VANISHED)
 # The workbook columns that choice records carry for the steps that start from them.
 CHOICE_CONTEXT = ("mag_name", "brand_id", "season_year", "season_name", "season_shortname")
+# The staging columns of a vanished row, as typed SQL literals.
+PLACEHOLDERS = {
+    name: f"CAST('{value}' AS {STAGING[name].dataType.simpleString()})"
+    for name, value in DELETE_PLACEHOLDERS.items()
+}
 
 
 def content(kind: RecordType, value: Column) -> dict[str, Column]:
@@ -52,27 +57,23 @@ def with_choice_context(records: DataFrame, workbooks: DataFrame) -> DataFrame:
     return join_lookup(records, context, WORKBOOK)
 
 
-def placeholders() -> dict[str, Column]:
-    """The staging columns of a row that has vanished."""
-    return {
-        name: F.lit(value).cast(STAGING[name].dataType.simpleString())
-        for name, value in DELETE_PLACEHOLDERS.items()
-    }
-
-
 def staging_rows(records: DataFrame, workbooks: DataFrame, like: DataFrame) -> DataFrame:
     """Complete records to rows of the staging table. `like` are the cells that they came from."""
     described = join_lookup(records, workbook_context(workbooks), WORKBOOK, "left", like)
-    vanished = F.col(VANISHED)
     context = {
-        name: F.when(vanished, placeholder).otherwise(F.col(name))
-        for name, placeholder in placeholders().items()
+        name: F.expr(f"if({VANISHED}, {placeholder}, {name})")
+        for name, placeholder in PLACEHOLDERS.items()
     }
     return with_delivery_columns(described.withColumns(context))
 
 
 def with_delivery_columns(records: DataFrame) -> DataFrame:
     """Add the staging columns that follow from the others. A delete notice has no status."""
-    flag = F.col(FLAG) if FLAG in records.columns else F.lit(None).cast("string")
-    status = F.when(~flag.eqNullSafe(DELETED), AWAITS_DELIVERY)
-    return records.withColumns({"segment_count": F.col(WORKBOOK), "status": status, FLAG: flag})
+    flag = FLAG if FLAG in records.columns else "string(null)"
+    return records.withColumns(
+        {
+            "segment_count": F.col(WORKBOOK),
+            "status": F.expr(f"if({flag} = '{DELETED}', null, '{AWAITS_DELIVERY}')"),
+            FLAG: F.expr(flag),
+        }
+    )

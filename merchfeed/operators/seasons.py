@@ -18,9 +18,12 @@ SEASON_NAME = ("season_year", "season_name")
 
 def season_mode() -> Column:
     """The mode that a season's two flags stand for. They are compared exactly: `y` is not `Y`."""
-    loaded = F.col("initial_data_loaded")
-    if_tracked = F.when(loaded == "N", INITIAL).when(loaded == "Y", DELTA).otherwise(TRACKED)
-    return F.when(F.col("track_delta") == "Y", if_tracked).otherwise(UNTRACKED)
+    return F.expr(
+        f"""CASE WHEN track_delta IS DISTINCT FROM 'Y' THEN '{UNTRACKED}'
+                 WHEN initial_data_loaded = 'N' THEN '{INITIAL}'
+                 WHEN initial_data_loaded = 'Y' THEN '{DELTA}'
+                 ELSE '{TRACKED}' END"""
+    )
 
 
 def tracked_seasons(seasons: DataFrame, *modes: str) -> DataFrame:

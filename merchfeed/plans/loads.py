@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW, WORKBOOK, filled, is_record
+from merchfeed.functions.cells import ROW, WORKBOOK, in_field, is_record
 from merchfeed.operators import qualification, staging
 from merchfeed.operators.counted import sum_copies
 from merchfeed.operators.joins import join_lookup, union_all, working_set
@@ -72,7 +72,7 @@ class Loads:
         if is_small(tables.cells):
             return tables
         initial = tracked_workbooks(tables.workbooks, tables.seasons, INITIAL).select(WORKBOOK)
-        generics = tables.cells.where(filled(GENERIC_FIELD))
+        generics = tables.cells.where(in_field(GENERIC_FIELD))
         awaiting = join_lookup(generics, materialize_if_large(initial), WORKBOOK, "semi")
         tags = materialize(union_all(self.changed, awaiting).select(tag.alias("tag")).distinct())
         cells, reporting = concurrently(

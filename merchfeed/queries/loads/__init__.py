@@ -110,4 +110,4 @@ def _plan(tables: Tables) -> AdoptionPlan:
 
 
 def _as_load(records: DataFrame, tables: Tables) -> DataFrame:
-    return staging_rows(records, tables.workbooks, like=tables.cells).select(*LOAD_COLUMNS)
+    return staging_rows(records, tables.workbooks, like=tables.cells).selectExpr(*LOAD_COLUMNS)

@@ -21,7 +21,7 @@ from merchfeed.streaming.replay import replay
 def stream_adoption_staging(spark: SparkSession, input_dir: str) -> DataFrame:
     """Everything that the continuous adoption export staged, with each batch's `run_time`."""
     start = partial(adoption.start_adoption_export, input_dir=input_dir)
-    return _replayed(spark, input_dir, start).read(STAGING_TABLE)
+    return _replayed(spark, input_dir, start, deliveries=2).read(STAGING_TABLE)
 
 
 def stream_stage_delta(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,6 +63,7 @@ def _replayed(
     input_dir: str,
     start: Callable[..., StreamingQuery],
     feeds: tuple[str, ...] = ("mat_cells",),
+    deliveries: int = 3,
 ) -> State:
     """The state of a job after a replay whose batches are dated a minute apart."""
     tables = Tables(spark, input_dir)
@@ -72,5 +73,5 @@ def _replayed(
         clock=partial(next, times),
         partitions=max(task_count(tables.read(feed)) for feed in feeds),
     )
-    replay(tables, feeds, partial(start, target=target))
+    replay(tables, feeds, partial(start, target=target), deliveries)
     return State(spark, target.state_dir)

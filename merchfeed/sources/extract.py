@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from merchfeed.sources.schemas import STAGING
 
 # RFC 4180 quoting. Spark would otherwise trim padding, treat backslashes as escapes, guess at the
-# line separator and drop microseconds.
+# line separator and drop NUL characters and microseconds.
 CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

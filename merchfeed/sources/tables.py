@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from merchfeed.session import concurrently
 from merchfeed.sources.schemas import INPUT_SCHEMAS, TEXT, require_columns
@@ -37,7 +36,7 @@ def with_empty_as_null(rows: DataFrame, table: str) -> DataFrame:
 
 def section(stacked: DataFrame, source: str) -> DataFrame:
     """The rows of one source in a table that stacks several (master records, code lists)."""
-    return stacked.where(F.col("src") == source)
+    return stacked.where(f"src = '{source}'")
 
 
 def _table(name: str) -> property:

@@ -10,14 +10,9 @@ from merchfeed.sources.tables import Tables
 from merchfeed.sources.workspace import working_folder, workspace
 from merchfeed.streaming.batches import read_feed
 
-DELIVERIES = 3
-
 
 def replay(
-    tables: Tables,
-    names: Sequence[str],
-    start: Callable[..., StreamingQuery],
-    deliveries: int = DELIVERIES,
+    tables: Tables, names: Sequence[str], start: Callable[..., StreamingQuery], deliveries: int
 ) -> None:
     """Feed every row of the named tables, unchanged, to a job that stops when it has caught up.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from merchfeed.operators.counted import COPIES_PER_BLOCK, expand, repeat
+from merchfeed.operators.counted import expand, repeat
 from merchfeed.operators.joins import hot_buckets, join_lookup, join_many
 from merchfeed.queries import audits, qualification
 from merchfeed.session import changed_settings, small_table
@@ -73,7 +73,7 @@ def test_a_lookup_is_only_broadcast_below_the_threshold(spark, skewed, lookup):
 
 
 def test_every_copy_is_written_out(spark):
-    counts = [1, 2, 64, 65, 1000, COPIES_PER_BLOCK, COPIES_PER_BLOCK + 1, 100_003]
+    counts = [1, 2, 3, 4, 5, 64, 65, 1000, 4095, 4096, 4097, 100_003]
     counted = small_table(spark, "id bigint, copies bigint", [(n, n) for n in counts])
 
     for rows in (repeat(counted), expand(counted, together="id")):

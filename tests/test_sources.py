@@ -126,7 +126,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def awkward_staging(spark):
     # Made-up values, strung together from the characters that CSV readers trip over.
     random = Random(5)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "\ufeff", "\U0001f9f5"]
+    pieces = [*"\",\\\n\r \t#'a\0\x1a\x85\u2028\ufeff\uffff\U0001f9f5", "\r\n"]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(3000)]
     moment = datetime(2024, 3, 10, 2, 30, 1, 250)
     rows = [
