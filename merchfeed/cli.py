@@ -1,9 +1,11 @@
 """Run a batch job from the command line."""
 
+import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -20,78 +22,101 @@ from merchfeed.sources.state import State
 
 RULES = {"established": ESTABLISHED, "corrected": CORRECTED}
 
-# Jobs that take a session, the input folder, the state folder and, if timed, a run time.
-TIMED_JOBS = {
-    "catch-up": run_catch_up,
-    "load-seasons": run_season_load,
-    "update-catalog": run_catalog_upsert,
-    "validate-cells": maintenance.run_cell_validation,
-    "clean-ledger": maintenance.run_ledger_upsert,
-}
-UNTIMED_JOBS = {
-    "prune-ledger": maintenance.run_ledger_pruning,
-    "rebuild-ledger": maintenance.run_ledger_rebuild,
-}
 
+class Command(NamedTuple):
+    """A job, and the options whose values it takes after the session."""
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
-    """The command and its options."""
-    parser = ArgumentParser(prog="merchfeed", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, job in {"nightly": run_nightly, **TIMED_JOBS, **UNTIMED_JOBS}.items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
-        command.add_argument("--input", required=True, help="folder of the input tables")
-        command.add_argument("--state", required=True, help="folder of the stored tables")
-        if name not in UNTIMED_JOBS:
-            command.add_argument(
-                "--run-time",
-                type=zoneless_time,
-                default=datetime.now().replace(microsecond=0),
-                help="on the clock of the source systems, like 2024-07-01T00:00 (default: now)",
-            )
-
-    nightly = commands.choices["nightly"]
-    nightly.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS)
-    nightly.add_argument("--rules", choices=RULES, default="established")
-    nightly.add_argument("--strict-dates", action="store_true", help="fail on an unreadable date")
-
-    extract = commands.add_parser("extract", help="Write the staging table as verified CSV files.")
-    extract.add_argument("--state", required=True, help="folder of the stored tables")
-    extract.add_argument("--output", required=True, help="new folder for the files")
-
-    unused = commands.add_parser("list-unused", help="List the folders that no table still uses.")
-    unused.add_argument("--state", required=True, help="folder of the stored tables")
-    return parser.parse_args(arguments)
+    job: Callable[..., State | str]
+    options: tuple[str, ...]
+    summary: str
 
 
 def zoneless_time(text: str) -> datetime:
-    """An ISO time. The source systems know no time zones, so one with an offset is refused."""
+    """An ISO time, or `now`. The source systems know no time zones, so an offset is refused."""
+    if text == "now":
+        return datetime.now().replace(microsecond=0)
     moment = datetime.fromisoformat(text)
     if moment.tzinfo:
         raise ValueError(f"{text} has a time zone")
     return moment
 
 
+def _nightly(
+    spark: SparkSession,
+    input_dir: str,
+    state_dir: str,
+    run_time: datetime,
+    jobs: Sequence[str],
+    rules: str,
+    strict_dates: bool,
+) -> State:
+    chosen = replace(RULES[rules], strict_dates=strict_dates)
+    return run_nightly(spark, input_dir, state_dir, run_time, jobs, chosen)
+
+
+def _extract(spark: SparkSession, state_dir: str, output_dir: str) -> str:
+    totals = hand_over(State(spark, state_dir).read(STAGING_TABLE), output_dir)
+    return f"wrote {totals.count()} segments to {output_dir}"
+
+
+def _list_unused(spark: SparkSession, state_dir: str) -> str:
+    return "\n".join(State(spark, state_dir).unused_paths())
+
+
+OPTIONS = {
+    "input": {"required": True, "help": "folder of the input tables"},
+    "state": {"required": True, "help": "folder of the stored tables"},
+    "output": {"required": True, "help": "new folder for the files"},
+    "run_time": {
+        "type": zoneless_time,
+        "default": "now",
+        "help": "time up to which the input is complete, like 2024-07-01T00:00 (default: now)",
+    },
+    "jobs": {"nargs": "+", "choices": JOBS, "default": JOBS, "help": "default: both"},
+    "rules": {"choices": RULES, "default": "established", "help": "default: established"},
+    "strict_dates": {"action": "store_true", "help": "fail on a date that cannot be read"},
+}
+FOLDERS = ("input", "state")
+TIMED = (*FOLDERS, "run_time")
+COMMANDS = {
+    "nightly": Command(_nightly, (*TIMED, "jobs", "rules", "strict_dates"), "run the exports"),
+    "catch-up": Command(run_catch_up, TIMED, "replay the nights that the adoption export missed"),
+    "load-seasons": Command(run_season_load, TIMED, "load newly tracked seasons in full"),
+    "extract": Command(_extract, ("state", "output"), "write staging as verified CSV files"),
+    "update-catalog": Command(run_catalog_upsert, TIMED, "merge changed articles into the catalog"),
+    "validate-cells": Command(maintenance.run_cell_validation, TIMED, "quarantine faulty cells"),
+    "clean-ledger": Command(maintenance.run_ledger_upsert, TIMED, "make the ledger exact"),
+    "prune-ledger": Command(maintenance.run_ledger_pruning, FOLDERS, "drop vanished choices"),
+    "rebuild-ledger": Command(maintenance.run_ledger_rebuild, FOLDERS, "recreate a lost ledger"),
+    "list-unused": Command(_list_unused, ("state",), "list folders that no table still uses"),
+}
+
+
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
+    """The command and its options."""
+    parser = ArgumentParser(prog="merchfeed", description=__doc__)
+    choices = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for name, command in COMMANDS.items():
+        choice = choices.add_parser(name, help=command.summary)
+        for option in command.options:
+            choice.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+    return parser.parse_args(arguments)
+
+
 def run(spark: SparkSession, options: Namespace) -> str:
     """Carry out a command and say what came of it."""
-    if options.command == "list-unused":
-        return "\n".join(State(spark, options.state).unused_paths())
-    if options.command == "extract":
-        totals = hand_over(State(spark, options.state).read(STAGING_TABLE), options.output)
-        return f"wrote {totals.count()} segments to {options.output}"
-    folders = (options.input, options.state)
-    if options.command == "nightly":
-        rules = replace(RULES[options.rules], strict_dates=options.strict_dates)
-        state = run_nightly(spark, *folders, options.run_time, options.jobs, rules)
-    elif options.command in TIMED_JOBS:
-        state = TIMED_JOBS[options.command](spark, *folders, options.run_time)
-    else:
-        state = UNTIMED_JOBS[options.command](spark, *folders)
-    return f"{state.folder} is at version {state.version}"
+    command = COMMANDS[options.command]
+    result = command.job(spark, *(getattr(options, name) for name in command.options))
+    if isinstance(result, State):
+        return f"{result.folder} is at version {result.version}"
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """The `merchfeed` command."""
     options = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("merchfeed").setLevel(logging.INFO)
     with build_session(f"merchfeed {options.command}") as spark:
-        print(run(spark, options))
+        outcome = run(spark, options)
+    print(outcome)

@@ -4,9 +4,10 @@ One workbook, one placeholder choice such as `TBD`, or one cell saved over and o
 third of a table. A plain shuffle join would hand all of that to a single task.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from math import ceil
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from merchfeed.operators.sizing import is_small, materialize_if_large, shuffle_partitions
 from merchfeed.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+# Keys are counted by hash bucket, which bounds both the counting and what is collected of it.
 KEY_BUCKETS = 16_384
-# A bucket is hot if it would overfill a partition and is this many times the average bucket.
-HOT_FACTOR = 32
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def join_lookup(
     hot = hot_buckets(rows if like is None else like, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    salts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.coalesce(F.try_element_at(salts_by_bucket, _bucket(keys)), F.lit(1))
+    logger.info("salting %d hot buckets of %s up to %d ways", len(hot), keys, max(hot.values()))
+    salts = _salts(hot, keys)
     # Salting by input partition also splits identical rows, and unlike a random salt it gives
     # each row the same salt when a lost task runs again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
@@ -74,7 +76,7 @@ def join_many(
     if not hot:
         return join_lookup(rows, lookup, keys, how, like)
     rows, lookup = materialize(rows), materialize(lookup)
-    is_hot = _bucket(keys).isin(*hot)
+    is_hot = _in_buckets(hot, keys)
     crowd = lookup.where(is_hot)
     crowded = join_lookup(crowd, materialize(rows.where(is_hot)), keys)
     others = join_lookup(rows, materialize(crowd.select(*keys).distinct()), keys, "anti")
@@ -113,14 +115,27 @@ def working_set(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash buckets of `keys` that are too full for one task, with the tasks each needs.
 
-    At most `KEY_BUCKETS` counts are collected, however many rows and keys there are.
+    A task's share is that of an even partition, but at least two average buckets. So evenly spread
+    keys are never salted, and all salts together replicate a lookup a few times at most. Adaptive
+    execution splits what skew remains below that.
     """
-    counts = dict(rows.groupBy(_bucket(keys)).count().collect())
-    total = sum(counts.values())
-    fair_share = total / shuffle_partitions(rows)
-    limit = max(fair_share, HOT_FACTOR * total / KEY_BUCKETS)
-    return {bucket: ceil(count / fair_share) for bucket, count in counts.items() if count > limit}
+    counts = dict(rows.groupBy(F.expr(_bucket(keys))).count().collect())
+    share = sum(counts.values()) / min(shuffle_partitions(rows), KEY_BUCKETS // 2)
+    return {bucket: 2 ** ceil(log2(n / share)) for bucket, n in counts.items() if n > share}
+
+
+def _bucket(keys: Sequence[str]) -> str:
+    return f"int(pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS}))"
+
+
+def _in_buckets(buckets: Iterable[int], keys: Sequence[str]) -> Column:
+    return F.expr(f"{_bucket(keys)} IN ({', '.join(map(str, buckets))})")
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+def _salts(hot: dict[int, int], keys: Sequence[str]) -> Column:
+    """How many salts a row's key has. They are powers of two, so there are few cases to test."""
+    cases = (
+        F.when(_in_buckets((bucket for bucket in hot if hot[bucket] == salts), keys), salts)
+        for salts in sorted(set(hot.values()))
+    )
+    return F.coalesce(*cases, F.lit(1))

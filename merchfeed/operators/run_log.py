@@ -1,5 +1,6 @@
 """The run log, which doubles as each job's watermark."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from merchfeed.session import small_table
 
+logger = logging.getLogger(__name__)
+
 
 class MissingWatermarkError(LookupError):
     """The run log has no row for a job, so there is no telling what has changed."""
@@ -21,6 +24,7 @@ def read_watermark(run_log: DataFrame, job: str) -> datetime:
     last = run_log.where(F.col("job") == job).orderBy(F.desc("id")).first()
     if last is None:
         raise MissingWatermarkError(f"the run log has no row for job {job!r}")
+    logger.info("the watermark of job %s is %s", job, last.runtime)
     return last.runtime
 
 

@@ -1,5 +1,6 @@
 """What all jobs share: the stored tables, and the last step that makes a run count."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,6 +12,8 @@ from merchfeed.operators.seasons import with_stored_load_flags
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 # The tables of a state folder.
 STAGING_TABLE = "staging"
 ARCHIVE_TABLE = "archive"
@@ -59,6 +62,7 @@ class PendingRun:
         """Write the run log with this run in it, which moves the watermark once published."""
         self.state.replace(RUN_LOG_TABLE, with_runs(self.tables.run_log, self.job, self.records))
         self.state.marks[self.job] = max(self.records).isoformat()
+        logger.info("job %s wrote %d records", self.job, sum(self.records.values()))
 
     def finish(self) -> State:
         """Log the run and publish all of its tables at once."""

@@ -8,6 +8,7 @@ see the previous version, so nothing is ever half written, doubled or lost.
 """
 
 import json
+import logging
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from merchfeed.sources import files
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentRunError(RuntimeError):
     """Another job published to the same state folder first; run again to start from its result."""
@@ -57,6 +60,7 @@ class State:
         """
         part = f"{self.version + 1}-{uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{table}/{part}")
+        logger.info("wrote %s/%s/%s", self.folder, table, part)
         parts = [*self._parts(table)[:from_part], part]
         self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
         return self.read(table, from_part=-1)
@@ -75,6 +79,7 @@ class State:
         except FileExistsError as taken:
             raise ConcurrentRunError(f"{self.folder} already has a version {version}") from taken
         self.version = version
+        logger.info("published version %d of %s", version, self.folder)
 
     def unused_paths(self) -> list[str]:
         """The parts that were replaced, or left behind by failed runs, up to this version.
