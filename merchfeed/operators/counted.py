@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import WORKBOOK
 from merchfeed.operators.joins import join_many
 from merchfeed.operators.sizing import task_count
 
 COPIES = "copies"
 # The ordinary rows of one partition go to this many tasks, which evens out unequal partitions.
-TASKS_PER_PARTITION = 8
+# It is prime, so that different partitions start at different tasks.
+TASKS_PER_PARTITION = 7
 
 
 def count_copies(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -55,7 +55,7 @@ def repeat(counted: DataFrame) -> DataFrame:
     return counted.withColumn("_copy", copies).drop(COPIES, "_copy")
 
 
-def expand(counted: DataFrame, together: str = WORKBOOK) -> DataFrame:
+def expand(counted: DataFrame, together: str = "row_id") -> DataFrame:
     """Write out any number of copies, dealing those of a heavily repeated row out to many tasks.
 
     Spark holds all the rows that one row explodes into in memory. So n copies become √n pieces

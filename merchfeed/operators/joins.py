@@ -19,6 +19,8 @@ logger = logging.getLogger(__name__)
 
 # Keys are counted by hash bucket, which bounds both the counting and what is collected of it.
 KEY_BUCKETS = 16_384
+# A salt covers a fraction of a partition, so it does no harm if a few hash to the same one.
+SALTS_PER_PARTITION = 4
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -113,14 +115,15 @@ def working_set(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 
 def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash buckets of `keys` that are too full for one task, with the tasks each needs.
+    """The hash buckets of `keys` that hold more than one salt's share, with the salts each needs.
 
-    A task's share is that of an even partition, but at least two average buckets. So evenly spread
-    keys are never salted, and all salts together replicate a lookup a few times at most. Adaptive
-    execution splits what skew remains below that.
+    That share is at least two average buckets. So evenly spread keys are never salted, and all
+    salts together replicate a lookup a few times at most. Adaptive execution splits what skew
+    remains below that.
     """
     counts = dict(rows.groupBy(F.expr(_bucket(keys))).count().collect())
-    share = sum(counts.values()) / min(shuffle_partitions(rows), KEY_BUCKETS // 2)
+    shares = min(SALTS_PER_PARTITION * shuffle_partitions(rows), KEY_BUCKETS // 2)
+    share = sum(counts.values()) / shares
     return {bucket: 2 ** ceil(log2(n / share)) for bucket, n in counts.items() if n > share}
 
 

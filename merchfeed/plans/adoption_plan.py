@@ -47,8 +47,8 @@ class AdoptionPlan:
         tables = self.loads.tables
         if self.loads.rules.clean_ledger:
             return tables.ledger
-        entered = expand(ledger.initial_entries(self.loads.choices, tables.seasons))
-        return union_all(tables.ledger, entered)
+        entered = ledger.initial_entries(self.loads.choices, tables.seasons)
+        return union_all(tables.ledger, expand(entered, together="planning_choice"))
 
     @cached_property
     def gone(self) -> DataFrame:

@@ -24,7 +24,7 @@ def ledger_add_initial(
     """The entries that a run adds to the ledger for the choices of an initial load."""
     tables = Tables(spark, input_dir)
     choices = Loads.since_last_run(tables, run_time).choices
-    return expand(ledger.initial_entries(choices, tables.seasons))
+    return expand(ledger.initial_entries(choices, tables.seasons), together="planning_choice")
 
 
 def delete_notices(spark: SparkSession, input_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from merchfeed.operators.counted import expand, repeat
+from merchfeed.operators.counted import expand, once_each, repeat
 from merchfeed.operators.joins import hot_buckets, join_lookup, join_many
 from merchfeed.queries import audits, qualification
 from merchfeed.session import changed_settings, small_table
@@ -85,6 +85,10 @@ def test_the_copies_of_one_row_are_shared_among_tasks(spark):
     assert largest_share(expand(counted, together="id")) == 1 / 8
 
 
+def test_expanding_does_not_gather_a_hot_key_in_one_task(skewed):
+    assert largest_share(expand(once_each(skewed), together="key")) < 0.2
+
+
 def test_repeated_cells_are_counted_without_pairing_them(spark, input_of):
     folder = input_of(**planning_tables(adopted_row(1, 0, "A") * 20_000))
     assert bag(qualification.qualified_rows(spark, folder)) == bag([(1, 0, "delta", 20_000**3)])
