@@ -1,12 +1,14 @@
-"""Suggest an article's price point from those of similarly priced articles of other styles.
+"""Suggest an article's price point from its price and from what other styles have been given.
 
-A price point says how dear an article is for its kind, so prices are banded relative to the mean
-of their class. Articles in the same band then vote, in several peer groups from narrow to wide.
-Votes are plain counts, so those of an article's own style can be subtracted exactly: every
-suggestion is a held-out prediction, with no folds and no refitting.
+A price point says how dear an article is for its kind. The model is additive on the logarithm of
+the price: each price point has a usual level, each kind of article shifts all levels up or down,
+and an article gets the price point whose shifted level is nearest to its own.
+
+Levels and shifts come from plain sums, so the share of an article's own style can be subtracted
+exactly. Every suggestion is thus a held-out prediction, with no folds and no refitting.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchfeed.functions.times import quotient
@@ -17,21 +19,13 @@ from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.sources.workspace import materialize
 from merchfeed.vocabulary import PRICE_POINT
 
-# Articles that agree in these columns are peers. The last group holds everyone.
-PEER_GROUPS = (
-    ("band", "zz_subclass1"),
-    ("band", "kind"),
-    ("band", "zz_subrand1"),
-    ("band",),
-    (),
-)
-# Prices are compared as whole thousandths of their logarithm; a band is about 10 percent wide.
-LOG_UNITS = 1000
-BAND_WIDTH = 100
-# A peer group with this many votes has half the say of a very large one.
-HALF_WEIGHT_VOTES = 40
-# Shares are whole millionths, so that their sums do not depend on the order of adding.
-SHARE_UNITS = 1_000_000
+# An article's kind is the first of these that it has.
+KIND_COLUMNS = ("matkl", "prdha", "zz_subclass1", "zz_subrand1")
+# Articles of one style are a family; an article without a style is a family of its own.
+FAMILY_COLUMNS = ("zz_style", "matnr")
+ALL_KINDS = "all"
+# Levels are whole thousandths, so that their sums do not depend on the order of adding.
+LEVEL_UNITS = 1000
 
 
 def priced_articles(
@@ -51,48 +45,61 @@ def priced_articles(
 
 def suggest_price_points(priced: DataFrame) -> DataFrame:
     """Add `predicted` to `priced_articles`; null only if no other style has a known value."""
-    banded = materialize(_with_band(materialize_if_large(priced)))
-    groups = F.array(
-        *(F.to_json(F.struct(F.lit(n), *columns)) for n, columns in enumerate(PEER_GROUPS))
+    levelled = materialize(
+        priced.select(
+            "matnr",
+            "ticket_price",
+            "known",
+            _first_of(FAMILY_COLUMNS).alias("family"),
+            _first_of(KIND_COLUMNS).alias("kind"),
+            F.floor(F.log1p(F.greatest("ticket_price", F.lit(0))) * LEVEL_UNITS).alias("level"),
+        )
     )
-    members = banded.select("matnr", "family", "known", F.explode(groups).alias("peers"))
-
-    ballots = members.where(F.isnotnull("known")).withColumnRenamed("known", "candidate")
-    own = ballots.groupBy("peers", "candidate", "family").agg(F.count("*").alias("own"))
-    own = materialize_if_large(own)
-    everyone = own.groupBy("peers", "candidate").agg(F.sum("own").alias("all"))
-
-    # Candidates are value texts from the code lists, which bounds the join and the window.
-    tallies = join_lookup(members, everyone, "peers")
-    tallies = join_lookup(tallies, own, ["peers", "candidate", "family"], "left", like=ballots)
-    votes = F.col("all") - F.coalesce("own", F.lit(0))
-    turnout = F.sum(votes).over(Window.partitionBy("matnr", "peers"))
-    winners = (
-        tallies.where(votes > 0)
-        .repartition("matnr")
-        .withColumn("share", quotient(votes * SHARE_UNITS, turnout + HALF_WEIGHT_VOTES))
-        .groupBy("matnr", "candidate")
-        .agg(F.sum("share").alias("score"))
-        .groupBy("matnr")
-        .agg(F.max(F.struct("score", "candidate"))["candidate"].alias("predicted"))
+    modelled = join_lookup(levelled, _held_out_models(levelled), ("family", "kind"), "left")
+
+    def with_distance(option: Column) -> Column:
+        distance = F.abs(F.col("level") - F.col("shift") - option["usual"])
+        return F.struct(distance, option["known"].alias("known"))
+
+    nearest = F.array_min(F.transform("options", with_distance))["known"]
+    return modelled.select("matnr", "ticket_price", "known", nearest.alias("predicted"))
+
+
+def _held_out_models(levelled: DataFrame) -> DataFrame:
+    """For each family and kind, what all other families say: the `options` and the `shift`."""
+    scoped = levelled.withColumn("scope", F.explode(F.array("kind", F.lit(ALL_KINDS))))
+    own = materialize_if_large(
+        scoped.where(F.isnotnull("known"))
+        .groupBy("scope", "known", "family")
+        .agg(F.count("*").alias("own_count"), F.sum("level").alias("own_sum"))
     )
-    return banded.select("matnr", "ticket_price", "known").join(winners, "matnr", "left")
-
-
-def _with_band(priced: DataFrame) -> DataFrame:
-    """Add the price `band` within an article's `kind`, and the `family` without a vote on it."""
-    family = F.coalesce(F.concat(F.lit("style "), "zz_style"), F.concat(F.lit("single "), "matnr"))
-    levelled = priced.select(
-        "matnr",
-        "ticket_price",
-        "known",
-        "zz_subclass1",
-        "zz_subrand1",
-        family.alias("family"),
-        F.coalesce("matkl", "prdha", F.lit("")).alias("kind"),
-        F.floor(F.log("ticket_price") * LOG_UNITS).alias("level"),
+    everyone = own.groupBy("scope", "known").agg(
+        F.sum("own_count").alias("all_count"), F.sum("own_sum").alias("all_sum")
     )
-    mean = F.try_divide(F.sum("level"), F.count("level"))
-    means = levelled.groupBy("kind").agg(mean.alias("mean"))
-    band = F.floor((F.col("level") - F.col("mean")) / BAND_WIDTH)
-    return join_lookup(levelled, materialize_if_large(means), "kind").withColumn("band", band)
+
+    # Price points are value texts from the code lists, which bounds this join and the list below.
+    asked = scoped.select("family", "kind", "scope").distinct()
+    totals = join_lookup(asked, everyone, "scope", like=scoped)
+    totals = join_lookup(totals, own, ("scope", "known", "family"), "left", like=own).fillna(0)
+    count, total = F.col("all_count") - F.col("own_count"), F.col("all_sum") - F.col("own_sum")
+    overall = F.col("scope") == ALL_KINDS
+    points = (
+        totals.where(count > 0)
+        .groupBy("family", "kind", "known")
+        .agg(
+            F.max(F.when(overall, quotient(total, count))).alias("usual"),
+            F.sum(F.when(overall, 0).otherwise(count)).alias("peers"),
+            F.sum(F.when(overall, 0).otherwise(total)).alias("peer_levels"),
+        )
+    )
+    # One imagined peer without any shift keeps a kind with few peers near the usual levels.
+    excess = F.sum(F.col("peer_levels") - F.col("peers") * F.col("usual"))
+    return points.groupBy("family", "kind").agg(
+        quotient(excess, F.sum("peers") + 1).alias("shift"),
+        F.collect_list(F.struct("usual", "known")).alias("options"),
+    )
+
+
+def _first_of(columns: tuple[str, ...]) -> Column:
+    """The first of the columns that has a value, with its name so that codes cannot coincide."""
+    return F.coalesce(*(F.concat(F.lit(f"{name} "), name) for name in columns), F.lit("none"))
