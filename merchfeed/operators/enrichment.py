@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchfeed import vocabulary as v
-from merchfeed.functions.cells import CHOICE_NAME, ROW, WORKBOOK, in_field, is_record
+from merchfeed.functions.cells import CHOICE_NAME, ROW, WORKBOOK, in_field
 from merchfeed.functions.text import trimmed
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each
 from merchfeed.operators.fiber import choice_fiber_texts
-from merchfeed.operators.joins import union_all
+from merchfeed.operators.joins import join_lookup
 from merchfeed.operators.records import CONTENT, FLAG, RECORD, VANISHED, content
 from merchfeed.operators.seasons import SEASON_NAME
+from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.sources.tables import section
 
 # The values of the records that follow from a choice record alone. Rows count from 1, as on screen.
@@ -51,40 +52,31 @@ SIZE_RUNS = {
 
 def name_records(choices: DataFrame) -> DataFrame:
     """The Name by which the receiving system identifies a choice in a workbook."""
-    return _computed(choices, NAMES)
+    return _computed(choices, _contents(NAMES))
 
 
 def flag_records(choices: DataFrame) -> DataFrame:
     """The change flag of each flagged choice as a record; its value is null for a known choice."""
-    return _computed(choices, FLAGS)
+    return _computed(choices, _contents(FLAGS))
 
 
-def context_records(choices: DataFrame) -> DataFrame:
-    """Group, season, workbook and row of each choice."""
-    return _computed(choices, CONTEXT)
+def context_records(choices: DataFrame, codes: DataFrame) -> DataFrame:
+    """Group, season, workbook, row and, if it is listed, brand of each choice."""
+    return _computed(_with_brands(choices, codes), _contents(CONTEXT), "brands")
 
 
-def own_records(choices: DataFrame) -> DataFrame:
-    """Flagged choices, with their flag, Name and context records made in a single pass.
-
-    A delete notice gets no Name.
-    """
-    made = _computed(choices, NAMES | FLAGS | CONTEXT).where(~(F.col(VANISHED) & is_record(v.NAME)))
-    return union_all(choices.selectExpr(*RECORD, COPIES, FLAG), made)
-
-
-def brand_records(choices: DataFrame, codes: DataFrame) -> DataFrame:
-    """The listed name of each choice's brand. An unlisted brand gives no record."""
-    brands = count_copies(section(codes, "brands"), F.col("id").alias("brand_id"), "name")
-    return _looked_up(choices, brands.withColumns(content(v.BRAND, F.col("name"))), ["brand_id"])
+def own_records(choices: DataFrame, codes: DataFrame) -> DataFrame:
+    """Name, flag and context records of flagged choices in one pass. A notice gets no Name."""
+    name = f"if({VANISHED}, array(), {_contents(NAMES)})"
+    return _computed(_with_brands(choices, codes), name, _contents(FLAGS | CONTEXT), "brands")
 
 
 def fiber_records(choices: DataFrame, articles: DataFrame, master: DataFrame) -> DataFrame:
     """The fiber content of each choice. Identical choice records share one."""
     texts = choice_fiber_texts(articles, master)
     texts = once_each(texts.withColumns(content(v.FIBER_CONTENT, F.col("fiber_text"))))
-    distinct = once_each(choices.selectExpr(*RECORD).distinct())
-    return _looked_up(distinct, texts, ["planning_choice"])
+    distinct = materialize_if_large(choices.selectExpr(*RECORD).distinct())
+    return _looked_up(once_each(distinct), texts, ["planning_choice"])
 
 
 def description_records(choices: DataFrame, reporting: DataFrame) -> DataFrame:
@@ -114,21 +106,34 @@ def size_run_records(choices: DataFrame, reporting: DataFrame, cells: DataFrame)
     return dated.selectExpr(*RECORD, COPIES)
 
 
+def _content(kind: v.RecordType, value: str) -> str:
+    parts = zip((f"'{kind.name}'", value, kind.sort_order), CONTENT)
+    return f"struct({', '.join(f'{part} AS {column}' for part, column in parts)})"
+
+
 def _contents(values: Mapping[v.RecordType, str]) -> str:
-    """A SQL generator with one row of record content for each entry."""
-    rows = ", ".join(f"'{kind.name}', {value}, {kind.sort_order}" for kind, value in values.items())
-    return f"stack({len(values)}, {rows}) AS ({', '.join(CONTENT)})"
+    """A SQL array with the content of one record for each entry."""
+    return f"array({', '.join(_content(kind, value) for kind, value in values.items())})"
+
+
+def _with_brands(choices: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add `brands`: the content of one record for each entry that the code list has for the id."""
+    entries = F.expr(f"collect_list({_content(v.BRAND, 'name')}) AS brands")
+    listed = section(codes, "brands").groupBy(F.col("id").alias("brand_id")).agg(entries)
+    found = join_lookup(choices, listed, "brand_id", "left")
+    return found.withColumn("brands", F.expr("coalesce(brands, array())"))
 
 
-def _computed(choices: DataFrame, values: Mapping[v.RecordType, str]) -> DataFrame:
+def _computed(choices: DataFrame, *contents: str) -> DataFrame:
     inherited = [name for name in RECORD if name not in CONTENT]
-    return choices.selectExpr(*inherited, COPIES, _contents(values))
+    return choices.selectExpr(*inherited, COPIES, f"inline(concat({', '.join(contents)}))")
 
 
 def _unpivot(
     reporting: DataFrame, keys: Sequence[str], columns: Mapping[v.RecordType, str]
 ) -> DataFrame:
-    return reporting.selectExpr(*keys, _contents(columns)).where(F.isnotnull("fieldvalue"))
+    contents = reporting.selectExpr(*keys, f"inline({_contents(columns)})")
+    return contents.where(F.isnotnull("fieldvalue"))
 
 
 def _reported_for_row(

@@ -15,10 +15,9 @@ from merchfeed.vocabulary import (
     LANGUAGE_CHARACTERISTIC,
 )
 
-SPECIFICATION_COLUMNS = (
-    *("src", "matnr", "upddat", "recnroot", "recn", "recntvh"),
-    *("recnmst", "textcat", "header", "objek", "atinn", "atwrt"),
-)
+# The columns of the specification records that link them up, and those that describe a text.
+LINK_COLUMNS = ("matnr", "upddat", "recnroot", "recn", "recntvh", "recnmst", "objek")
+TEXT_COLUMNS = ("textcat", "header", "atinn", "atwrt")
 
 
 def choice_articles(articles: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def specifications_of(master: DataFrame, articles: DataFrame) -> DataFrame:
     """A `working_set` of the master records: those that `fiber_texts` needs for `articles`."""
     if is_small(master):
         return master
-    master = master.select(*SPECIFICATION_COLUMNS)
+    master = master.select("src", *LINK_COLUMNS, *TEXT_COLUMNS)
     links = working_set(section(master, "estmj"), F.col("matnr"), articles.select("matnr"))
     headers = working_set(section(master, "estvh"), F.col("recnroot"), links.select("recnroot"))
     instances = working_set(section(master, "estva"), F.col("recntvh"), headers.select("recn"))

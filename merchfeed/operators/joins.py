@@ -6,7 +6,7 @@ third of a table. A plain shuffle join would hand all of that to a single task.
 
 import logging
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -121,12 +121,18 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     salts together replicate a lookup a few times at most. Adaptive execution splits what skew
     remains below that.
     """
-    counts = dict(rows.groupBy(F.expr(_bucket(keys))).count().collect())
+    counts = _bucket_counts(rows, tuple(keys))
     shares = min(SALTS_PER_PARTITION * shuffle_partitions(rows), KEY_BUCKETS // 2)
     share = sum(counts.values()) / shares
     return {bucket: 2 ** ceil(log2(n / share)) for bucket, n in counts.items() if n > share}
 
 
+@lru_cache(maxsize=16)
+def _bucket_counts(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, int]:
+    """Remembered for each DataFrame object, since a job asks about the same table several times."""
+    return dict(rows.groupBy(F.expr(_bucket(keys))).count().collect())
+
+
 def _bucket(keys: Sequence[str]) -> str:
     return f"int(pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS}))"
 

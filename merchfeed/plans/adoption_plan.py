@@ -9,10 +9,11 @@ from merchfeed.functions.cells import is_record
 from merchfeed.functions.text import trimmed
 from merchfeed.operators import enrichment, ledger, staging
 from merchfeed.operators.classification import classify
-from merchfeed.operators.counted import expand
+from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.dates import rewrite_dates
 from merchfeed.operators.fiber import specifications_of
 from merchfeed.operators.joins import narrowed, union_all, working_set
+from merchfeed.operators.records import FLAG, RECORD
 from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.plans.loads import Loads
 from merchfeed.session import concurrently
@@ -85,37 +86,40 @@ class AdoptionPlan:
     def records(self) -> DataFrame:
         """The counted records to send, with the `raw_value` and `outcome` of their dates."""
         loads, rules = self.loads, self.loads.rules
-        tables, names = loads.working_tables, loads.names
-        flagged, style_records, named_notices = concurrently(
+        # The three steps below all start from the choices, so those are stored first.
+        tables, staged_choices = loads.working_tables, loads.choices
+        flagged, style_records, notices = concurrently(
             tables.spark,
             lambda: materialize(self.flagged_choices.drop("reason")),
-            lambda: materialize(self._style_records()),
-            self._named_notices,
+            lambda: materialize(self._style_records(staged_choices)),
+            self._sent_notices,
         )
 
-        added = staging.added_tags(flagged, rules.tag)
-        cell_records = loads.records.where(~is_record(CHOICE).eqNullSafe(True))
-        at_risk, spared = [cell_records], []
-        (spared if rules.keep_enrichment else at_risk).append(style_records)
-        choices = union_all(flagged, *named_notices)
+        choices = flagged if rules.deliver_deletes else union_all(flagged, notices)
         gathered = union_all(
-            staging.deliverable(union_all(*at_risk), names, added, rules.tag),
-            *spared,
-            staging.restage(added, tables.cells, tables.workbooks, tables.field_map, rules.tag),
-            enrichment.own_records(choices),
-            enrichment.brand_records(choices, tables.codes),
+            _bare(choices),
+            self._row_content(staging.added_tags(flagged, rules.tag), style_records),
+            enrichment.own_records(choices, tables.codes),
             enrichment.lookup_records(choices, tables.reporting),
             enrichment.size_run_records(choices, tables.reporting, tables.cells),
         )
         rewritten = rewrite_dates(gathered, tables.field_map)
-        if rules.deliver_deletes:
-            return union_all(rewritten, self.notices.select(*gathered.columns))
-        return rewritten
-
-    def _style_records(self) -> DataFrame:
+        return union_all(rewritten, _bare(notices)) if rules.deliver_deletes else rewritten
+
+    def _row_content(self, added: DataFrame, style_records: DataFrame) -> DataFrame:
+        """The other cells and the style records of named rows, with `added` rows loaded afresh."""
+        loads, tables, tag = self.loads, self.loads.working_tables, self.loads.rules.tag
+        staged = loads.records.where(~is_record(CHOICE).eqNullSafe(True))
+        fresh = staging.restage(added, tables.cells, tables.workbooks, tables.field_map, tag)
+        if loads.rules.keep_enrichment:
+            fresh = union_all(fresh, style_records)
+        else:
+            staged = union_all(staged, style_records)
+        return union_all(staging.deliverable(staged, loads.names, added, tag), fresh)
+
+    def _style_records(self, choices: DataFrame) -> DataFrame:
         """Fiber content and style descriptions, which are found by the choice's value."""
-        tables, choices = self.loads.tables, self.loads.choices
-        values = choices.select("fieldvalue")
+        tables, values = self.loads.tables, choices.select("fieldvalue")
         articles = tables.articles.select("matnr", "zz_choiceid")
         articles = working_set(articles, trimmed("zz_choiceid"), values)
         reporting = narrowed(tables.reporting, trimmed("planning_choice"), values)
@@ -124,13 +128,17 @@ class AdoptionPlan:
             enrichment.description_records(choices, reporting),
         )
 
-    def _named_notices(self) -> list[DataFrame]:
-        """The notices that are treated like any other choice record.
+    def _sent_notices(self) -> DataFrame:
+        """The delete notices that are sent.
 
-        A notice has no Name, so unless the rules deliver them all, one only gets through if its
-        placeholder row happens to have the tag of a real row.
+        A notice has no Name. So unless the rules deliver them all, one only gets through if its
+        placeholder row happens to have the tag of a real row, and is then treated like any choice.
         """
-        notices, rules = self.notices, self.loads.rules
-        if rules.deliver_deletes:
-            return []
-        return [materialize(staging.named(notices, self.loads.names, rules.tag))]
+        if self.loads.rules.deliver_deletes:
+            return self.notices
+        return materialize(staging.named(self.notices, self.loads.names, self.loads.rules.tag))
+
+
+def _bare(choices: DataFrame) -> DataFrame:
+    """Flagged choice records without the context that they carried for enrichment."""
+    return choices.selectExpr(*RECORD, COPIES, FLAG)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW
 from merchfeed.operators import enrichment, fiber
-from merchfeed.operators.counted import COPIES, expand, repeat
+from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.dates import UNREADABLE, rewrite_dates
 from merchfeed.operators.joins import join_lookup
-from merchfeed.operators.records import CONTENT, DATES, sent_at
+from merchfeed.operators.records import CHOICE_CONTEXT, CONTENT, DATES, sent_at
 from merchfeed.operators.seasons import tracked_workbooks
+from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.operators.staging import stage_choice_cells
 from merchfeed.plans.runs import REJECT_TABLE
 from merchfeed.queries import RUN_TIME, published
@@ -54,9 +55,7 @@ def stage_unique_name(spark: SparkSession, input_dir: str) -> DataFrame:
 def derived_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The records that describe each choice's group, season, brand, workbook and row."""
     tables = Tables(spark, input_dir)
-    choices = _choices(tables)
-    brands = repeat(enrichment.brand_records(choices, tables.codes)).select(*RECORD_COLUMNS)
-    return enrichment.context_records(choices).select(*RECORD_COLUMNS).union(brands)
+    return enrichment.context_records(_choices(tables), tables.codes).select(*RECORD_COLUMNS)
 
 
 def reporting_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,7 +67,8 @@ def reporting_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
 def size_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size runs of each choice in four channels, dated by its row's size profile."""
     tables = Tables(spark, input_dir)
-    records = enrichment.size_run_records(_choices(tables), tables.reporting, tables.cells)
+    choices = materialize_if_large(_choices(tables).drop(*CHOICE_CONTEXT))
+    records = enrichment.size_run_records(choices, tables.reporting, tables.cells)
     return expand(records.select(*RECORD_COLUMNS, COPIES))
 
 
