@@ -42,5 +42,10 @@ def row_tag(exact: bool = False) -> Column:
     return F.expr(f"concat({WORKBOOK}, '/', row_id)" if exact else f"concat({WORKBOOK}, row_id)")
 
 
+def row_hash() -> Column:
+    """A workbook row's two ids as one number, for filters that may let a few others through."""
+    return F.xxhash64(*ROW)
+
+
 def _field_test(fields: tuple[int, ...]) -> str:
     return f"fields_id IN ({', '.join(map(str, fields))})"

@@ -23,6 +23,7 @@ from merchfeed.vocabulary import (
     STYLE_FIELD,
 )
 
+QUALIFYING_FIELDS = (STYLE_FIELD, COLOR_FIELD, GENERIC_FIELD, *STAMP_FIELDS)
 STYLE_COLOR = ("style", "color", *SEASON_NAME)
 
 
@@ -50,7 +51,7 @@ def row_facts(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 def rows_with_generic(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     """The `row_facts` of rows with a generic number, without which no rule accepts a row."""
-    relevant = cells.where(filled(STYLE_FIELD, COLOR_FIELD, GENERIC_FIELD, *STAMP_FIELDS))
+    relevant = cells.where(filled(*QUALIFYING_FIELDS))
     return row_facts(relevant, workbooks).where(F.col("generic_cells") > 0).drop("has_choice")
 
 

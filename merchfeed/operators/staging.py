@@ -1,11 +1,14 @@
-"""Turn the cells of qualified rows into records, and decide which of them are sent."""
+"""Turn the cells of qualified rows into records, and decide which of them are sent.
+
+Several steps recognise a workbook row by its `row_tag`; `exact` says which kind of tag.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW, WORKBOOK, filled, in_field, is_record
+from merchfeed.functions.cells import ROW, WORKBOOK, filled, in_field, is_record, row_tag
 from merchfeed.functions.times import timestamp
 from merchfeed.operators.counted import COPIES
 from merchfeed.operators.joins import join_lookup, union_all
@@ -45,8 +48,8 @@ def stage_cells(
     wanted = rows.select(
         *ROW, F.lit(all_fields).alias("in_full"), F.lit(style_fields).alias("as_style")
     ).where("in_full > 0 OR as_style > 0")
-    named = join_lookup(cells, field_map, "fields_id")
-    staged = join_lookup(named, materialize_if_large(wanted), ROW, like=cells)
+    mapped = join_lookup(cells, field_map, "fields_id")
+    staged = join_lookup(mapped, materialize_if_large(wanted), ROW, like=cells)
     return as_records(staged, "in_full + if(style_level = 'Y', as_style, 0)").where(f"{COPIES} > 0")
 
 
@@ -55,19 +58,19 @@ def stage_choice_cells(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     return with_choice_context(_as_choices(cells.where(in_field(CHOICE_FIELD))), workbooks)
 
 
-def lacking_choice(records: DataFrame, tag: Column) -> DataFrame:
+def lacking_choice(records: DataFrame, exact: bool = False) -> DataFrame:
     """The records whose row tag has no planning choice with a value in the same run."""
     chosen = records.where(is_record(CHOICE) & F.isnotnull("fieldvalue"))
-    return _by_tag(records, _tags(chosen, tag), tag, "anti")
+    return _by_tag(records, _tags(chosen, exact), exact, "anti")
 
 
-def backfill_choices(delta: DataFrame, cells: DataFrame, tag: Column) -> DataFrame:
+def backfill_choices(delta: DataFrame, cells: DataFrame, exact: bool = False) -> DataFrame:
     """Choice records for changed rows whose choice itself did not change.
 
     The receiving system cannot place a change without its choice. A row gets one record for each
     of its choices and each pair of dates among its staged records.
     """
-    dated = lacking_choice(delta, tag).select(*ROW, *DATES, RUN_TIME).distinct()
+    dated = lacking_choice(delta, exact).select(*ROW, *DATES, RUN_TIME).distinct()
     choices = cells.where(filled(CHOICE_FIELD)).select(*ROW, "fieldvalue").distinct()
     return _as_choices(join_lookup(dated, choices, ROW, like=delta))
 
@@ -80,46 +83,69 @@ def gives_name() -> Column:
     return is_record(CHOICE, NAME) & (is_record(CHOICE) | F.isnotnull("fieldvalue"))
 
 
-def named(records: DataFrame, names: DataFrame, tag: Column) -> DataFrame:
+def named(records: DataFrame, names: DataFrame, exact: bool = False) -> DataFrame:
     """The records that share a row tag with one of `names`. No others can be delivered."""
-    return _by_tag(records, _tags(names, tag), tag, "semi")
+    return _by_tag(records, _tags(names, exact), exact, "semi")
 
 
-def unnamed(records: DataFrame, tag: Column) -> DataFrame:
+def unnamed(records: DataFrame, exact: bool = False) -> DataFrame:
     """The records whose row tag has no record that `gives_name`."""
-    return _by_tag(records, _tags(records.where(gives_name()), tag), tag, "anti")
+    return _by_tag(records, _tags(records.where(gives_name()), exact), exact, "anti")
+
+
+def added_rows(choices: DataFrame) -> DataFrame:
+    """The rows, by run, of the flagged choice records that add a choice to their workbook."""
+    return choices.where((F.col(FLAG) == ADDED) & F.isnotnull("fieldvalue")).select(*ROW, RUN_TIME)
+
 
+def tag_sharers(rows: DataFrame, workbook_ids: DataFrame, exact: bool = False) -> DataFrame:
+    """The distinct `rows`, and copies for all ids in the given workbooks that have their tag.
 
-def added_tags(choices: DataFrame, tag: Column) -> DataFrame:
-    """The row tags, by run, of the flagged choice records that add a choice to their workbook."""
-    return _tags(choices.where((F.col(FLAG) == ADDED) & F.isnotnull("fieldvalue")), tag).distinct()
+    A tag is cut at each place that gives two ids again. So a large table can be searched by its
+    ids, which is several times cheaper than writing out a tag for each of its rows.
+    """
+    if exact:
+        return rows.distinct()
+    tags = rows.withColumn("tag", row_tag()).drop(*ROW).distinct()
+    halves = ("try_cast(left(tag, cut) AS BIGINT)", "try_cast(substr(tag, cut + 1) AS BIGINT)")
+    ids = (
+        tags.withColumn("cut", F.expr("explode(sequence(1, length(tag) - 1))"))
+        .withColumns(dict(zip(ROW, map(F.expr, halves))))
+        .where(row_tag() == F.col("tag"))
+        .select(*rows.columns)
+    )
+    return join_lookup(ids, workbook_ids, WORKBOOK, "semi")
 
 
 def restage(
-    added: DataFrame, cells: DataFrame, workbooks: DataFrame, field_map: DataFrame, tag: Column
+    added: DataFrame,
+    cells: DataFrame,
+    workbooks: DataFrame,
+    field_map: DataFrame,
+    exact: bool = False,
 ) -> DataFrame:
-    """Every filled field but the choice of the rows with `added_tags`, however old.
+    """Every filled field but the choice, however old, under the tags of the `added_rows`.
 
     Planners often fill a row long before they adopt it, so its changes alone would be incomplete.
     """
-    tagged = cells.where(F.isnotnull("fieldvalue")).withColumn("tag", tag)
-    wanted = join_lookup(tagged, materialize_if_large(added), "tag")
-    workbook_ids = workbook_context(workbooks).select(WORKBOOK)
-    known = join_lookup(wanted, workbook_ids, WORKBOOK, "semi", like=cells)
+    rows = materialize_if_large(tag_sharers(added, workbook_context(workbooks), exact))
     fields = field_map.where(~is_record(CHOICE))
-    return as_records(join_lookup(known, fields, "fields_id", like=cells))
+    mapped = join_lookup(cells.where(F.isnotnull("fieldvalue")), fields, "fields_id", like=cells)
+    return as_records(join_lookup(mapped, rows, ROW, like=cells))
 
 
-def superseded(records: DataFrame, added: DataFrame, tag: Column) -> DataFrame:
+def superseded(records: DataFrame, added: DataFrame, exact: bool = False) -> DataFrame:
     """The records that give way to `restage`."""
-    return _by_tag(records.where(_is_restaged()), added, tag, "semi")
+    return _by_tag(records.where(_is_restaged()), _tags(added, exact), exact, "semi")
 
 
-def deliverable(records: DataFrame, names: DataFrame, added: DataFrame, tag: Column) -> DataFrame:
+def deliverable(
+    records: DataFrame, names: DataFrame, added: DataFrame, exact: bool = False
+) -> DataFrame:
     """The `named` records that are not `superseded`, found with a single join on the records."""
-    marks = union_all(_tags(names, tag), added.withColumn("added", F.lit(True)))
+    marks = union_all(_tags(names, exact), _tags(added, exact).withColumn("added", F.lit(True)))
     verdicts = marks.groupBy(*TAG_IN_RUN).agg(F.bool_or("added").alias("added"))
-    judged = _by_tag(records, verdicts, tag, "inner")
+    judged = _by_tag(records, verdicts, exact, "inner")
     return judged.where(~(F.col("added") & _is_restaged()).eqNullSafe(True)).drop("added")
 
 
@@ -132,9 +158,9 @@ def _as_choices(cells: DataFrame) -> DataFrame:
     return as_records(cells.withColumns(content(CHOICE, F.col("fieldvalue"))))
 
 
-def _tags(records: DataFrame, tag: Column) -> DataFrame:
-    return records.select(tag.alias("tag"), RUN_TIME)
+def _tags(records: DataFrame, exact: bool) -> DataFrame:
+    return records.select(row_tag(exact).alias("tag"), RUN_TIME)
 
 
-def _by_tag(records: DataFrame, tags: DataFrame, tag: Column, how: str) -> DataFrame:
-    return join_lookup(records.withColumn("tag", tag), tags, TAG_IN_RUN, how).drop("tag")
+def _by_tag(records: DataFrame, tags: DataFrame, exact: bool, how: str) -> DataFrame:
+    return join_lookup(records.withColumn("tag", row_tag(exact)), tags, TAG_IN_RUN, how).drop("tag")

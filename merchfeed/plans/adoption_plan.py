@@ -98,7 +98,7 @@ class AdoptionPlan:
         choices = flagged if rules.deliver_deletes else union_all(flagged, notices)
         gathered = union_all(
             _bare(choices),
-            self._row_content(staging.added_tags(flagged, rules.tag), style_records),
+            self._row_content(staging.added_rows(flagged), style_records),
             enrichment.own_records(choices, tables.codes),
             enrichment.lookup_records(choices, tables.reporting),
             enrichment.size_run_records(choices, tables.reporting, tables.cells),
@@ -108,23 +108,26 @@ class AdoptionPlan:
 
     def _row_content(self, added: DataFrame, style_records: DataFrame) -> DataFrame:
         """The other cells and the style records of named rows, with `added` rows loaded afresh."""
-        loads, tables, tag = self.loads, self.loads.working_tables, self.loads.rules.tag
+        loads, tables, exact = self.loads, self.loads.working_tables, self.loads.rules.exact_rows
         staged = loads.records.where(~is_record(CHOICE).eqNullSafe(True))
-        fresh = staging.restage(added, tables.cells, tables.workbooks, tables.field_map, tag)
+        fresh = staging.restage(added, tables.cells, tables.workbooks, tables.field_map, exact)
         if loads.rules.keep_enrichment:
             fresh = union_all(fresh, style_records)
         else:
             staged = union_all(staged, style_records)
-        return union_all(staging.deliverable(staged, loads.names, added, tag), fresh)
+        return union_all(staging.deliverable(staged, loads.names, added, exact), fresh)
 
     def _style_records(self, choices: DataFrame) -> DataFrame:
         """Fiber content and style descriptions, which are found by the choice's value."""
         tables, values = self.loads.tables, choices.select("fieldvalue")
         articles = tables.articles.select("matnr", "zz_choiceid")
-        articles = working_set(articles, trimmed("zz_choiceid"), values)
-        reporting = narrowed(tables.reporting, trimmed("planning_choice"), values)
+        master, reporting = tables.master, tables.reporting
+        if self.loads.is_sparse:
+            articles = working_set(articles, trimmed("zz_choiceid"), values)
+            master = specifications_of(master, articles)
+            reporting = narrowed(reporting, trimmed("planning_choice"), values)
         return union_all(
-            enrichment.fiber_records(choices, articles, specifications_of(tables.master, articles)),
+            enrichment.fiber_records(choices, articles, master),
             enrichment.description_records(choices, reporting),
         )
 
@@ -134,9 +137,10 @@ class AdoptionPlan:
         A notice has no Name. So unless the rules deliver them all, one only gets through if its
         placeholder row happens to have the tag of a real row, and is then treated like any choice.
         """
-        if self.loads.rules.deliver_deletes:
+        rules = self.loads.rules
+        if rules.deliver_deletes:
             return self.notices
-        return materialize(staging.named(self.notices, self.loads.names, self.loads.rules.tag))
+        return materialize(staging.named(self.notices, self.loads.names, rules.exact_rows))
 
 
 def _bare(choices: DataFrame) -> DataFrame:

@@ -7,13 +7,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW, WORKBOOK, in_field, is_record
+from merchfeed.functions.cells import ROW, WORKBOOK, in_field, is_record, row_hash
 from merchfeed.operators import qualification, staging
 from merchfeed.operators.counted import sum_copies
 from merchfeed.operators.joins import join_lookup, union_all, working_set
 from merchfeed.operators.records import CHOICE_CONTEXT, RECORD, sent_at, with_choice_context
 from merchfeed.operators.run_log import read_watermark
-from merchfeed.operators.seasons import DELTA, INITIAL, tracked_seasons, tracked_workbooks
+from merchfeed.operators.seasons import (
+    DELTA,
+    INITIAL,
+    tracked_seasons,
+    tracked_workbooks,
+    workbook_context,
+)
 from merchfeed.operators.sizing import is_small, materialize_if_large
 from merchfeed.plans.rules import ESTABLISHED, Rules
 from merchfeed.session import concurrently
@@ -66,19 +72,37 @@ class Loads:
         return cls(tables, changes_since_last_run(tables, run_time), run_time)
 
     @cached_property
-    def working_tables(self) -> Tables:
-        """The input with a `working_set` of the rows that changed or await their initial load."""
-        tables, tag = self.tables, self.rules.tag
-        if is_small(tables.cells):
-            return tables
+    def in_play(self) -> DataFrame:
+        """The ids of the rows that changed or await their initial load, with repeats."""
+        tables = self.tables
         initial = tracked_workbooks(tables.workbooks, tables.seasons, INITIAL).select(WORKBOOK)
         generics = tables.cells.where(in_field(GENERIC_FIELD))
         awaiting = join_lookup(generics, materialize_if_large(initial), WORKBOOK, "semi")
-        tags = materialize(union_all(self.changed, awaiting).select(tag.alias("tag")).distinct())
+        return union_all(self.changed, awaiting).select(*ROW)
+
+    @cached_property
+    def is_sparse(self) -> bool:
+        """Whether so few rows of a large input are in play that working sets pay for themselves.
+
+        That holds on an ordinary night, but not for a big initial load or after a long outage.
+        """
+        cells, field_map = self.tables.cells, self.tables.field_map
+        return not is_small(cells) and self.in_play.count() * field_map.count() < cells.count()
+
+    @cached_property
+    def working_tables(self) -> Tables:
+        """The input, if `is_sparse` with a `working_set` of the rows in play."""
+        tables = self.tables
+        if not self.is_sparse:
+            return tables
+        # A delete notice can share a tag too, and its workbook may be known only to the ledger.
+        known = union_all(workbook_context(tables.workbooks), tables.ledger).select(WORKBOOK)
+        rows = staging.tag_sharers(self.in_play, known, self.rules.exact_rows)
+        keys = materialize(rows.select(row_hash().alias("key")))
         cells, reporting = concurrently(
             tables.spark,
-            lambda: working_set(tables.cells, tag, tags),
-            lambda: working_set(tables.reporting, tag, tags),
+            lambda: working_set(tables.cells, row_hash(), keys),
+            lambda: working_set(tables.reporting, row_hash(), keys),
         )
         return tables.replacing(mat_cells=cells, mat_reporting=reporting)
 
@@ -102,7 +126,7 @@ class Loads:
         cells, fields = self.working_tables.cells, self.tables.field_map
         delta = staging.stage_cells(self.changed, self.rows, fields, F.col("delta"))
         delta = materialize_if_large(delta)
-        backfill = staging.backfill_choices(delta, cells, self.rules.tag)
+        backfill = staging.backfill_choices(delta, cells, self.rules.exact_rows)
         first = staging.stage_cells(
             sent_at(cells, self.run_time), self.rows, fields, F.col("initial"), F.col("generic")
         )

@@ -2,10 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-
-from merchfeed.functions.cells import row_tag
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -30,11 +26,6 @@ class Rules:
     english_attributes: bool = False
     strict_dates: bool = False
 
-    @property
-    def tag(self) -> Column:
-        """What the export recognises a workbook row by."""
-        return row_tag(self.exact_rows)
-
 
 ESTABLISHED = Rules()
 CORRECTED = Rules(

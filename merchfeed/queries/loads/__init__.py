@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW, WORKBOOK, row_tag
+from merchfeed.functions.cells import ROW, WORKBOOK
 from merchfeed.operators import qualification, staging
 from merchfeed.operators.counted import COPIES, expand, sum_copies
 from merchfeed.operators.joins import join_lookup
@@ -29,14 +29,14 @@ def stage_delta(spark: SparkSession, input_dir: str) -> DataFrame:
 def rows_without_choice(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of the delta load that came without a planning choice and need a backfill."""
     delta = materialize(_delta(Tables(spark, input_dir)))
-    return staging.lacking_choice(delta, row_tag()).select(*ROW).distinct()
+    return staging.lacking_choice(delta).select(*ROW).distinct()
 
 
 def backfill_choice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Planning choice records for changed rows whose choice itself did not change."""
     tables = Tables(spark, input_dir)
     delta = materialize(_delta(tables))
-    return _as_load(staging.backfill_choices(delta, tables.cells, row_tag()), tables)
+    return _as_load(staging.backfill_choices(delta, tables.cells), tables)
 
 
 def stage_initial(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -77,16 +77,16 @@ def classify_choices(spark: SparkSession, input_dir: str) -> DataFrame:
 def drop_stale_fields_of_added(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many loaded records of each row give way because the row is reloaded as added."""
     plan = _plan(Tables(spark, input_dir))
-    added = staging.added_tags(plan.flagged_choices, row_tag())
-    stale = staging.superseded(plan.loads.records, added, row_tag())
+    added = staging.added_rows(plan.flagged_choices)
+    stale = staging.superseded(plan.loads.records, added)
     return sum_copies(stale, *ROW).withColumnRenamed(COPIES, "dropped")
 
 
 def restage_added_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every filled field of the rows flagged as added, whatever its modification date."""
     plan = _plan(Tables(spark, input_dir))
-    tables, added = plan.loads.working_tables, staging.added_tags(plan.flagged_choices, row_tag())
-    records = staging.restage(added, tables.cells, tables.workbooks, tables.field_map, row_tag())
+    tables, added = plan.loads.working_tables, staging.added_rows(plan.flagged_choices)
+    records = staging.restage(added, tables.cells, tables.workbooks, tables.field_map)
     return _as_load(records, tables)
 
 
@@ -94,7 +94,7 @@ def rows_without_name(spark: SparkSession, input_dir: str) -> DataFrame:
     """The staged rows that are dropped because no planning choice gives them a Name."""
     tables = Tables(spark, input_dir)
     records = _plan(tables).loads.records
-    dropped = sum_copies(staging.unnamed(records, row_tag()), *ROW)
+    dropped = sum_copies(staging.unnamed(records), *ROW)
     placed = join_lookup(dropped, workbook_context(tables.workbooks), WORKBOOK, like=records)
     return placed.select(*ROW, "seasons_id", F.col(COPIES).alias("dropped"))
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from merchfeed.functions.cells import ROW, WORKBOOK, filled, row_tag
+from merchfeed.functions.cells import ROW, WORKBOOK, filled, row_hash
 from merchfeed.functions.times import timestamp
 from merchfeed.operators import ledger
 from merchfeed.operators.joins import join_flag, join_lookup, working_set
+from merchfeed.operators.qualification import QUALIFYING_FIELDS
 from merchfeed.operators.records import CONTENT, DATES, sent_at
 from merchfeed.operators.seasons import DELTA, tracked_workbooks
 from merchfeed.operators.staging import changed_cells
@@ -63,12 +64,8 @@ def start_delta_staging(cells: DataFrame, input_dir: str, target: Target) -> Str
     def apply(batch: DataFrame, state: State) -> None:
         tables = Tables(batch.sparkSession, input_dir)
         changed = materialize(_changes(batch, tables, state))
-        tag = row_tag(exact=True)
-        tables = tables.replacing(mat_cells=working_set(tables.cells, tag, changed.select(tag)))
-        stamped = candidate_rows(tables, DELTA).where("stamped")
-        adopted = with_master_test(stamped, tables).where("color_approved").select(*ROW)
         named = join_lookup(changed, tables.field_map, "fields_id")
-        records = join_lookup(named, adopted, ROW, "semi", like=changed)
+        records = join_lookup(named, _adopted_rows(changed, tables), ROW, "semi", like=changed)
         records = records.select(*ROW, *CONTENT, *DATES).distinct()
         if DELTA_TABLE in state:
             # Stored files that end before the batch's oldest change are skipped unread.
@@ -112,5 +109,14 @@ def _changes(batch: DataFrame, tables: Tables, state: State) -> DataFrame:
     return changed_cells(batch, starting_watermark(tables, state, ADOPTION_JOB))
 
 
+def _adopted_rows(changed: DataFrame, tables: Tables) -> DataFrame:
+    """The ids of adopted rows in delta seasons, among them all that have changed cells."""
+    evidence = tables.cells.where(filled(*QUALIFYING_FIELDS))
+    touched = working_set(evidence.drop(*DATES), row_hash(), changed.select(row_hash()))
+    tables = tables.replacing(mat_cells=touched)
+    stamped = candidate_rows(tables, DELTA).where("stamped")
+    return with_master_test(stamped, tables).where("color_approved").select(*ROW)
+
+
 def _absent_from(entries: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(entries.select(*ledger.PAIR).distinct(), list(ledger.PAIR), "anti")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from merchfeed.plans.loads import Loads
 from merchfeed.queries import (
     articles,
     audits,
@@ -15,8 +16,10 @@ from merchfeed.queries import (
     qualification,
     streams,
 )
+from merchfeed.sources.tables import Tables
 from tests.support import assert_matches_definition
-from tests.workbooks import planning_tables
+from tests.tangled import tangled_tables
+from tests.workbooks import RUN, cell, planning_tables
 
 PACKAGES = (qualification, loads, enrichment, ledger, articles, audits, exports, streams)
 DEFINED = {
@@ -56,10 +59,21 @@ def test_on_realistic_tables(spark, sample_dir, name):
         "style_identity_groups",
     ],
 )
-def test_with_salted_joins_and_working_sets(spark, tangled_dir, name):
+def test_with_salted_joins(spark, tangled_dir, name):
     assert assert_matches_definition(DEFINED[name](spark, tangled_dir), name, tangled_dir)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_an_export_from_working_sets(spark, input_of):
+    tables = tangled_tables(seed=3)
+    tables["mat_cells"] += [cell(1, 1000 + row, 41, "untouched") for row in range(40_000)]
+    folder = input_of(**tables)
+
+    assert Loads.since_last_run(Tables(spark, folder), RUN).is_sparse
+    result = exports.adoption_staging_run(spark, folder)
+    assert assert_matches_definition(result, "adoption_staging_run", folder)
+
+
 @pytest.mark.parametrize(
     "name",
     [

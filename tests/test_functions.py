@@ -1,4 +1,4 @@
-"""Text, time and date expressions."""
+"""Text, tag, time and date expressions."""
 
 from datetime import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions import text, times
 from merchfeed.operators.dates import rewrite_dates
+from merchfeed.operators.staging import tag_sharers
 from merchfeed.session import changed_settings, small_table
 from tests.support import bag
 
@@ -56,6 +57,16 @@ def test_typed_dates_are_rewritten_whatever_the_parser_settings(spark):
         assert bag(rewrite_dates(typed, field_map), *columns) == bag(TYPED_DATES)
 
 
+def test_a_tag_is_cut_into_all_the_ids_that_spell_it(spark):
+    largest = 2**63 - 1
+    given = [(1, 203), (-1, 23), (4, -5), (0, 12), (largest, largest)]
+    rows = small_table(spark, "magtemplates_id bigint, row_id bigint", given * 2)
+    ids = [(workbook,) for workbook in (1, 12, 120, -1, -12, 4, 0, largest)]
+    sharers = tag_sharers(rows, small_table(spark, "magtemplates_id bigint", ids))
+
+    assert bag(sharers) == bag([*given, (120, 3), (-12, 3)])
+
+
 def test_only_spaces_are_padding(spark):
     assert evaluate(spark, text.trimmed, [" a ", "  ", "\ta\u00a0"]) == ["a", None, "\ta\u00a0"]
 
