@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,7 @@ STATE_STORE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def read_feed(
@@ -84,8 +86,8 @@ class Target:
             .trigger(**trigger)
             .foreachBatch(apply_once)
         )
-        # A query keeps the settings that it starts with.
-        with changed_settings(stream.sparkSession, self._settings(stream.sparkSession)):
+        # A query keeps the settings that it starts with, so jobs must start one at a time.
+        with _starting, changed_settings(stream.sparkSession, self._settings(stream.sparkSession)):
             return writer.start()
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:

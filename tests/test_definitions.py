@@ -1,6 +1,7 @@
 """Every query against its SQL definition."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -32,13 +33,26 @@ DEFINED = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_tangled_tables(spark, tangled_dir, name):
-    result = DEFINED[name](spark, tangled_dir)
+@pytest.fixture(scope="module")
+def tangled_checks(request, spark, tangled_dir):
+    """The selected checks, run side by side: on tables this small, one keeps only one core busy."""
+
+    def check(name: str) -> None:
+        result = DEFINED[name](spark, tangled_dir)
+
+        assert assert_matches_definition(result, name, tangled_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
-    assert assert_matches_definition(result, name, tangled_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    tests = (item for item in request.session.items if "tangled_checks" in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_tangled_tables(tangled_checks, name):
+    tangled_checks[name].result()
 
 
 @pytest.mark.parametrize(

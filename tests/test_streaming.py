@@ -26,7 +26,9 @@ def deliver(spark, tmp_path):
     numbers = count()
 
     def add(rows: list[dict], table: str = "mat_cells"):
-        write_file(tmp_path / table / f"{next(numbers)}.parquet", table, rows)
+        hidden = tmp_path / table / ".arriving"
+        write_file(hidden, table, rows)
+        hidden.rename(hidden.with_name(f"{next(numbers)}.parquet"))
         return read_feed(spark, str(tmp_path / table), table)
 
     return add
@@ -92,6 +94,19 @@ def test_either_feed_may_come_first_even_across_a_crash(deliver, run, crash, inp
     )
 
 
+def test_a_job_with_an_interval_keeps_running(spark, deliver, state_dir):
+    job = cells.start_cell_upsert(deliver([cell(1, 0, 3, "A")]), Target(state_dir, "1 second"))
+    try:
+        job.processAllAvailable()
+        deliver([cell(1, 0, 3, "B", RECENT)])
+        job.processAllAvailable()
+    finally:
+        job.stop()
+
+    current = cells.CURRENT_CELLS.read(State(spark, state_dir))
+    assert bag(current, "fieldvalue", "versions") == bag([("B", 2)])
+
+
 def test_a_late_cell_bridges_two_sessions(deliver, run):
     def edits(*minutes: float):
         return deliver([cell(1, 0, 3, "A", OLD + minute * MINUTE) for minute in minutes])
