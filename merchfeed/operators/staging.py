@@ -99,7 +99,7 @@ def added_rows(choices: DataFrame) -> DataFrame:
 
 
 def tag_sharers(rows: DataFrame, workbook_ids: DataFrame, exact: bool = False) -> DataFrame:
-    """The distinct `rows`, and copies for all ids in the given workbooks that have their tag.
+    """Every pair of ids in the given workbooks that has the tag of one of `rows`, once each.
 
     A tag is cut at each place that gives two ids again. So a large table can be searched by its
     ids, which is several times cheaper than writing out a tag for each of its rows.
