@@ -12,7 +12,12 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.operators.sizing import is_small, materialize_if_large, shuffle_partitions
+from merchfeed.operators.sizing import (
+    fits_broadcast,
+    is_small,
+    materialize_if_large,
+    shuffle_partitions,
+)
 from merchfeed.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -35,16 +40,22 @@ def join_lookup(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to a `lookup` that is no larger than its sources.
+    """Join `rows`, whose keys may be hot, to a `lookup` that has few rows for each key.
 
-    A lookup that passes the size check is broadcast. Otherwise the rows of hot keys are salted
+    A lookup that is known to be small is broadcast. Otherwise the rows of hot keys are salted
     over as many tasks as their share calls for, and only their lookup rows are replicated.
     `how` is inner, left, semi or anti. Hot keys are found by one pass over the key columns of
     `rows`, or of `like`, a table with the same keys that is cheaper to scan.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if is_small(lookup):
+        # Joins of small tables can be of any size. Adaptive execution measures the lookup, but
+        # meanwhile shuffles `rows`; where that would be costly, storing the lookup measures it.
+        if is_small(rows):
+            return rows.join(lookup, keys, how)
+        return join_lookup(rows, materialize(lookup), keys, how, like)
     if how in ("semi", "anti"):
         lookup = lookup.select(*keys).distinct()
     hot = hot_buckets(rows if like is None else like, keys)
@@ -52,9 +63,7 @@ def join_lookup(
         return rows.join(lookup, keys, how)
     logger.info("salting %d hot buckets of %s up to %d ways", len(hot), keys, max(hot.values()))
     salts = _salts(hot, keys)
-    # Salting by input partition also splits identical rows, and unlike a random salt it gives
-    # each row the same salt when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", F.pmod(_spread(rows), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
@@ -133,6 +142,15 @@ def _bucket_counts(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, int]:
     return dict(rows.groupBy(F.expr(_bucket(keys))).count().collect())
 
 
+def _spread(rows: DataFrame) -> Column:
+    """A number that tells the rows of one key apart, and is the same when a lost task runs again.
+
+    The content splits a key that lies in one partition, and the partition splits identical rows.
+    """
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
 def _bucket(keys: Sequence[str]) -> str:
     return f"int(pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS}))"
 

@@ -24,6 +24,14 @@ def is_small(rows: DataFrame) -> bool:
     return largest_input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are known to be small: their tables are, and no step multiplies them."""
+    plan = rows._jdf.queryExecution().analyzed()
+    steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    multiplying = (steps.INNER_LIKE_JOIN, steps.OUTER_JOIN, steps.GENERATE)
+    return not any(plan.containsPattern(step()) for step in multiplying) and is_small(rows)
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store a result that is needed more than once, unless computing it again is cheaper."""
     return rows if is_small(rows) else materialize(rows)
