@@ -16,6 +16,8 @@ from merchfeed.llm.pii_lexicon import TITLES
 _WORD = r"\p{LC}\p{M}\p{Nd}"
 _START, _END = f"(?<![{_WORD}])", f"(?![{_WORD}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
+_CARD = r"\d{16}|(?:\d{4}[ -]){3}\d{4}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _IBAN_COUNTRY = "AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IT|LT|LU|LV|NL|NO|PL|PT|RO|SE|SK|TR"
@@ -30,13 +32,14 @@ PATTERNS = {
         rf"(?:[{_WORD}][{_WORD}._%+'-]{{0,63}}+|(?<!\p{{Lo}})\p{{Lo}}[\p{{Lo}}\p{{M}}\d._-]{{0,63}}+)"
         rf"@(?:[{_WORD}\p{{Lo}}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}"
     ),
-    "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv4": rf"(?=\d)(?<!\d\.){_IPV4}",
     "ipv6": rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})",
-    "card": r"(?=\d)(?<!\d\.)(?:\d{16}|(?:\d{4}[ -]){3}\d{4}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
+    "card": rf"(?=\d)(?<!\d\.)(?:{_CARD})",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?=[+(\d])(?:(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+[1-9](?:[ .-]?\(?\d\)?){7,13}[ .-]?\d)"
+        # International numbers vary in length, so one must not run on into the next mention.
+        rf"|\+[1-9](?:\)?(?:[.-]| (?!{_IPV4}|{_CARD}))?\(?\d){{8,14}})"
     ),
     "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBAN_COUNTRY})\d\d(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?",
     "secret": (

@@ -44,7 +44,7 @@ def scrambled(kind: Column, value: Column, seed: Column, attempt: int) -> Column
         head, core, tail = (
             F.regexp_extract(value, f"^({start})(.+?)({end})$", part) for part in (1, 2, 3)
         )
-        longer = F.concat(F.repeat(F.left(core, F.lit(2)), extra), core)
+        longer = F.concat(F.repeat(F.regexp_extract(core, r"[\p{L}\d]{1,2}", 0), extra), core)
         return F.concat(head, _redrawn(longer, seed, classes), tail)
 
     return (
