@@ -106,8 +106,9 @@ class Tokenizer:
         return map_chunks(whole_text(text), self._codec.encode, "array<int>")
 
     def decode(self, ids: Column, packed: bool = False) -> Column:
-        """The bytes that ids stand for; null if the ids are null or one is not in the vocabulary."""
-        return map_chunks(ids, self._codec.decode_packed if packed else self._codec.decode, "binary")
+        """The bytes that ids stand for; null if they are null or one is not in the vocabulary."""
+        decode = self._codec.decode_packed if packed else self._codec.decode
+        return map_chunks(ids, decode, "binary")
 
 
 class _Codec:

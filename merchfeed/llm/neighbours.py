@@ -175,15 +175,15 @@ class VectorIndex:
             copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             return copied.groupBy("shard", "block")
 
-        query_id, vec_id = (rows.schema["id"].dataType.simpleString() for rows in (asked, self.rows))
+        query_id, vec_id = (dict(rows.dtypes)["id"] for rows in (asked, self.rows))
         found = (
             tiles(self.rows, "shard", shards, "block", blocks)
             .cogroup(tiles(asked, "block", blocks, "shard", shards))
             .applyInArrow(search, f"query_id {query_id}, vec_id {vec_id}, score double")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(best_first))
+        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
     def _depth(self, k: int, recall: float) -> int:
         """How many of the sample's nearest codes hold the share `recall` of its true neighbours."""

@@ -20,7 +20,9 @@ _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
 _CARD = r"\d{16}|(?:\d{4}[ -]){3}\d{4}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-_IBAN_COUNTRY = "AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IT|LT|LU|LV|NL|NO|PL|PT|RO|SE|SK|TR"
+_IBAN_COUNTRY = (
+    "AT|BE|BG|CH|CY|CZ|DE|DK|EE|ES|FI|FR|GB|GR|HR|HU|IE|IT|LT|LU|LV|NL|NO|PL|PT|RO|SE|SK|TR"
+)
 _SECRET_LABEL = r"""(?i:token|secret|password|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?"""
 _SECRET_PREFIX = "AKIA|gh[pousr]_|[sr]k_(?:live|test)_|sk-|xox[abps]-"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]{1,30}+(?:-?\p{Lu}[\p{Ll}\p{M}]{1,30}+)?"
@@ -29,11 +31,14 @@ _NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{Ll}\p{M}]{1,30}+(?:-?\p{Lu}[\p{Ll}\p{M}]{1,
 # because a mistyped card or account number still points at its owner.
 PATTERNS = {
     "email": (
-        rf"(?:[{_WORD}][{_WORD}._%+'-]{{0,63}}+|(?<!\p{{Lo}})\p{{Lo}}[\p{{Lo}}\p{{M}}\d._-]{{0,63}}+)"
+        rf"(?:[{_WORD}][{_WORD}._%+'-]{{0,63}}+"
+        rf"|(?<!\p{{Lo}})\p{{Lo}}[\p{{Lo}}\p{{M}}\d._-]{{0,63}}+)"
         rf"@(?:[{_WORD}\p{{Lo}}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}"
     ),
     "ipv4": rf"(?=\d)(?<!\d\.){_IPV4}",
-    "ipv6": rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})",
+    "ipv6": (
+        rf"{_HEXTET}:{_HEXTET}(?:(?::{_HEXTET}){{6}}|(?::{_HEXTET}){{0,4}}:(?::{_HEXTET}){{1,5}})"
+    ),
     "card": rf"(?=\d)(?<!\d\.)(?:{_CARD})",
     "national_id": r"\d{3}-\d\d-\d{4}",
     "phone": (

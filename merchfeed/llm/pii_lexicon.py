@@ -10,9 +10,9 @@ GIVEN_NAMES = {
     ).split(),
     ("Latin", "male"): (
         "Ahmed Alejandro Andreas Andrew Anthony Antonio Bob Carlos Charles Christopher Daniel David"
-        " Diego François Giovanni Hans Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus"
-        " Luis Marco Matthew Michael Miguel Mohammed Nicolas Pablo Paul Peter Pierre Rahul Richard"
-        " Robert Stefan Thomas William Wolfgang"
+        " Diego François Giovanni Hans Jacques James Javier John José Joseph Juan Jürgen Kevin"
+        " Klaus Luis Marco Matthew Michael Miguel Mohammed Nicolas Pablo Paul Peter Pierre Rahul"
+        " Richard Robert Stefan Thomas William Wolfgang"
     ).split(),
     ("Cyrillic", "female"): (
         "Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна"
@@ -25,7 +25,9 @@ GIVEN_NAMES = {
 }
 
 # Forms of address, after which a name follows.
-TITLES = "Mr Mrs Ms Mx Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra г-н г-жа".split()
+TITLES = (
+    "Mr Mrs Ms Mx Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra г-н г-жа"
+).split()
 
 # Endings that tell the gender of a name, and that its surrogate therefore keeps.
 GENDERED_ENDINGS = (

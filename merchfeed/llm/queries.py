@@ -1,6 +1,7 @@
 """Each corpus operator applied to the whole of its table in an input folder."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,20 @@ from merchfeed.llm.warc import read_warc, resolve_revisits, write_warc
 from merchfeed.sources.workspace import materialize, new_folder, workspace
 
 
+def definition(name: str) -> str:
+    """The DuckDB SQL that says in the plainest way what the query of this name returns."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every 20th id."""
     embeddings = read_table(spark, sf_dir, "embeddings")
     return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
 
 
-def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = corpus.tokenizer(tokenizer_dir)
     docs = read_table(spark, sf_dir, "documents")
@@ -65,7 +73,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and describe the payload found for each page."""
+    """Archive all pages, read the archives back, and describe the payload found for each page.
+
+    Identical rows are one page.
+    """
     with workspace(spark) as outside:
         path = new_folder(spark, "warc")
         write_warc(read_table(spark, sf_dir, "pages"), path, datetime.now(UTC))
@@ -77,7 +88,7 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
             "record_id",
             "refers_to",
         )
-        records = materialize(records, outside)
+        records = materialize(records.distinct(), outside)
     payload = ("payload_bytes", "payload_digest")
     return resolve_revisits(records, "page_id", *payload).select(
         "page_id",

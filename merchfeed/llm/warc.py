@@ -143,8 +143,8 @@ def _members(row: dict, layout: Layout) -> Iterator[bytes]:
 def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
     """The records of the plain or gzipped archives at `path`, with segments put together.
 
-    The columns are `file`, those of `FIELDS` as text, `http_head`, `payload` and `problem`. A record
-    that cannot be restored has no payload and one of these problems: `missing_segment`,
+    The columns are `file`, those of `FIELDS` as text, `http_head`, `payload` and `problem`. A
+    record that cannot be restored has no payload and one of these problems: `missing_segment`,
     `conflicting_segments`, `wrong_length`, `bad_chunks`, or `too_large` if its segments exceed
     `max_record_bytes`. A cut or corrupt file gives the records before the damage and one row with
     the problem `damaged_file`. Segments that are there twice count once. One task reads a file

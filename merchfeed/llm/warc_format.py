@@ -74,7 +74,7 @@ def segmented(fields: Mapping[str, object], block: bytes, segment_bytes: int) ->
 
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
+    return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
