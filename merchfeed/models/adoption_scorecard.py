@@ -6,8 +6,9 @@ log odds. Rows with the same traits are folded before fitting, so the optimiser'
 grow with the data.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +23,11 @@ AMOUNT_FIELDS = {"price": v.PRICE_FIELD, "cost": v.COST_FIELD, "units": v.UNITS_
 WORD_FIELDS = {"newness": v.NEWNESS_FIELD, "priority": v.PRIORITY_FIELD}
 
 BASELINE = "baseline"
-# The size of the scorecard: rarer traits have no weight of their own.
-SCORECARD_TRAITS = 200
+# All traits are hashed into so many slots, which bounds what the optimiser holds.
+FEATURE_SLOTS = 1 << 18
 REGULARIZATION = 0.0005
 # Sums over tasks differ in their last digits from run to run; the stored weights must not.
-WEIGHT_DECIMALS = 4
+WEIGHT_TYPE = "decimal(9, 4)"
 
 
 def row_traits(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -64,36 +65,34 @@ def row_traits(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
 def fit_scorecard(rows: DataFrame) -> DataFrame:
     """Learn `stamped` from `traits`. Returns the `weight` of each `trait` and of the baseline."""
     spark = rows.sparkSession
-    frequency = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = frequency.orderBy(F.desc("count"), "trait").take(SCORECARD_TRAITS)
-    traits = [row.trait for row in common]
-    weights = {BASELINE: 0.0}
-    if traits:
-        present = F.array_intersect("traits", F.lit(traits)).alias("traits")
-        folded = rows.groupBy(present, F.col("stamped").cast("double").alias("label")).count()
-        # One blank row of each outcome keeps the odds finite if all real rows agree.
-        blanks = small_table(spark, "label double, count bigint", [(0, 1), (1, 1)])
-        folded = folded.unionByName(blanks.withColumn("traits", F.array().cast("array<string>")))
-        indicators = F.transform(F.lit(traits), lambda t: F.array_contains("traits", t).cast("int"))
-        examples = materialize(folded).withColumn("features", array_to_vector(indicators))
-        model = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=REGULARIZATION
-        ).fit(examples)
-        weights = {BASELINE: model.intercept, **dict(zip(traits, model.coefficients.tolist()))}
-    stable = [(trait, round(weight, WEIGHT_DECIMALS)) for trait, weight in weights.items()]
-    return small_table(spark, "trait string, weight double", stable)
+    folded = rows.groupBy("traits", F.col("stamped").cast("double").alias("label")).count()
+    # One blank row of each outcome keeps the odds finite if all real rows agree.
+    blanks = small_table(spark, "label double, count bigint", [(0, 1), (1, 1)])
+    examples = materialize(folded.unionByName(blanks.withColumn("traits", F.array())))
+    model = LogisticRegression(
+        weightCol="count", regParam=REGULARIZATION, standardization=False
+    ).fit(_with_features(examples))
+
+    alone = examples.select(F.explode("traits").alias("trait")).distinct()
+    judged = model.transform(_with_features(alone.withColumn("traits", F.array("trait"))))
+    weights = judged.select("trait", vector_to_array("rawPrediction")[1] - model.intercept)
+    baseline = small_table(spark, "trait string, weight double", [(BASELINE, model.intercept)])
+    return baseline.union(weights).withColumn("weight", F.col("weight").cast(WEIGHT_TYPE))
 
 
 def score(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Add the `likelihood` of adoption to `row_traits`."""
-    weights = dict(scorecard.take(SCORECARD_TRAITS + 1))
-    card = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    log_odds = F.aggregate(
-        "traits",
-        F.lit(weights[BASELINE]),
-        lambda total, trait: total + F.coalesce(F.try_element_at(card, trait), F.lit(0.0)),
-    )
-    return rows.withColumn("likelihood", 1 / (1 + F.exp(-log_odds)))
+    """The `likelihood` of adoption for `row_traits`. A trait that was never seen weighs nothing."""
+    traits = rows.withColumn("trait", F.explode(F.array_append("traits", BASELINE)))
+    likelihood = 1 / (1 + F.exp(-F.sum("weight")))
+    weighed = join_lookup(traits.select(*ROW, "stamped", "trait"), scorecard, "trait")
+    return weighed.groupBy(*ROW, "stamped").agg(likelihood.alias("likelihood"))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Hash each trait into two slots, so that two which share one can still be told apart."""
+    terms = F.concat("traits", F.transform("traits", lambda trait: F.concat(F.lit("#"), trait)))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS)
+    return hasher.transform(rows.withColumn("terms", terms))
 
 
 def _band(amount: Column, per_doubling: int) -> Column:

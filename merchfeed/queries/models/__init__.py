@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW
 from merchfeed.models import adoption_scorecard, price_points
 from merchfeed.operators.seasons import DELTA, INITIAL, tracked_workbooks
 from merchfeed.queries import published
@@ -18,8 +17,7 @@ def adoption_likelihood(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = materialize(adoption_scorecard.row_traits(tables.cells, workbooks))
     fitted = adoption_scorecard.fit_scorecard(rows.where(F.col("mode") == DELTA))
     stored = published("adoption_scorecard", fitted)
-    scored = adoption_scorecard.score(rows.where(F.col("mode") == INITIAL), stored)
-    return scored.select(*ROW, "stamped", "likelihood")
+    return adoption_scorecard.score(rows.where(F.col("mode") == INITIAL), stored)
 
 
 def price_point_imputation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -56,6 +56,18 @@ def test_unreadable_rows_are_scored_with_little_to_learn_from(spark, input_of, h
     assert len(rows) == 2 and all(0 <= row.likelihood <= 1 for row in rows)
 
 
+def test_every_one_of_a_thousand_words_can_decide(spark, input_of):
+    def rows(workbook: int, count: int) -> list[dict]:
+        words = [cell(workbook, row, 90, f"word {row % 1000}") for row in range(count)]
+        return words + [cell(workbook, row, 184, "stamp") for row in range(0, count, 2)]
+
+    folder = input_of(**planning_tables(rows(1, 20_000) + rows(2, 1000), initial=(2,)))
+    scored = adoption_likelihood(spark, folder).collect()
+
+    assert len(scored) == 1000
+    assert all(row.likelihood > 0.55 if row.stamped else row.likelihood < 0.45 for row in scored)
+
+
 def test_most_known_price_points_are_predicted(spark, medium_dir):
     rows = price_point_imputation(spark, medium_dir).collect()
     known = [row for row in rows if row.known]
