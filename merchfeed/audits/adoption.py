@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from merchfeed.functions.cells import ROW, WORKBOOK, filled
 from merchfeed.functions.text import trimmed
 from merchfeed.operators.joins import join_lookup
+from merchfeed.operators.ledger import PAIR
 from merchfeed.operators.listings import active_prices, listings
 from merchfeed.operators.run_windows import WINDOW, run_windows, with_run_window
+from merchfeed.sources.workspace import materialize
 from merchfeed.vocabulary import ADOPTION_JOB, CHOICE_FIELD, STAMP_FIELDS
 
 
@@ -44,6 +46,23 @@ def rule_gaps(rows: DataFrame) -> DataFrame:
     return gaps.select(*ROW, "seasons_id", passes.alias("passes"))
 
 
+def overlooked_choices(
+    adopted: DataFrame, cells: DataFrame, field_map: DataFrame, known: DataFrame
+) -> DataFrame:
+    """The choices of `adopted` rows that are not among the `known` pairs of workbook and choice.
+
+    `last_modified` is the row's last exported edit; only a watermark before it would send the row.
+    """
+    own = join_lookup(cells, adopted.select(*ROW), ROW, "semi")
+    choices = own.where(filled(CHOICE_FIELD)).withColumnRenamed("fieldvalue", "planning_choice")
+    distinct = choices.select(*ROW, "planning_choice").distinct()
+    missed = materialize(join_lookup(distinct, known, PAIR, "anti"))
+    edits = join_lookup(cells, missed.select(*ROW), ROW, "semi")
+    exported = join_lookup(edits, field_map, "fields_id", "semi", like=cells)
+    latest = exported.groupBy(*ROW).agg(F.max("modified_date").alias("last_modified"))
+    return join_lookup(missed, latest, ROW, "left")
+
+
 def stamped_choices(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     """The distinct choices of stamped rows in each season of `workbooks`."""
     choices = cells.where(filled(CHOICE_FIELD))

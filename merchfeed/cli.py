@@ -9,16 +9,16 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from merchfeed.plans import maintenance
+from merchfeed.plans import controls, maintenance
 from merchfeed.plans.catalog import run_catalog_upsert
 from merchfeed.plans.catch_up import run_catch_up
-from merchfeed.plans.handover import hand_over
+from merchfeed.plans.handover import extract_new_runs
 from merchfeed.plans.nightly import JOBS, run_nightly
 from merchfeed.plans.rules import CORRECTED, ESTABLISHED
-from merchfeed.plans.runs import STAGING_TABLE
 from merchfeed.plans.season_load import run_season_load
 from merchfeed.session import build_session
 from merchfeed.sources.state import State
+from merchfeed.sources.tables import Source, in_database
 
 RULES = {"established": ESTABLISHED, "corrected": CORRECTED}
 
@@ -41,22 +41,34 @@ def zoneless_time(text: str) -> datetime:
     return moment
 
 
+def input_source(text: str) -> Source:
+    """A folder, or `catalog:<database>` for the tables and views of that database."""
+    database = text.removeprefix("catalog:")
+    return text if database == text else in_database(database)
+
+
 def _nightly(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     state_dir: str,
     run_time: datetime,
     jobs: Sequence[str],
     rules: str,
     strict_dates: bool,
+    views_in: str | None,
 ) -> State:
     chosen = replace(RULES[rules], strict_dates=strict_dates)
-    return run_nightly(spark, input_dir, state_dir, run_time, jobs, chosen)
+    return run_nightly(spark, source, state_dir, run_time, jobs, chosen, views_in)
+
+
+def _load_seasons(
+    spark: SparkSession, source: Source, state_dir: str, run_time: datetime, rules: str
+) -> State:
+    return run_season_load(spark, source, state_dir, run_time, RULES[rules])
 
 
-def _extract(spark: SparkSession, state_dir: str, output_dir: str) -> str:
-    totals = hand_over(State(spark, state_dir).read(STAGING_TABLE), output_dir)
-    return f"wrote {totals.count()} segments to {output_dir}"
+def _extract(spark: SparkSession, state_dir: str, outbox: str) -> str:
+    return "\n".join(extract_new_runs(spark, state_dir, outbox)) or "there is nothing new"
 
 
 def _list_unused(spark: SparkSession, state_dir: str) -> str:
@@ -64,9 +76,13 @@ def _list_unused(spark: SparkSession, state_dir: str) -> str:
 
 
 OPTIONS = {
-    "input": {"required": True, "help": "folder of the input tables"},
+    "input": {
+        "required": True,
+        "type": input_source,
+        "help": "folder of the input tables, or catalog:<database>",
+    },
     "state": {"required": True, "help": "folder of the stored tables"},
-    "output": {"required": True, "help": "new folder for the files"},
+    "output": {"required": True, "help": "folder that gets a subfolder for each run"},
     "run_time": {
         "type": zoneless_time,
         "default": "now",
@@ -75,14 +91,28 @@ OPTIONS = {
     "jobs": {"nargs": "+", "choices": JOBS, "default": JOBS, "help": "default: both"},
     "rules": {"choices": RULES, "default": "established", "help": "default: established"},
     "strict_dates": {"action": "store_true", "help": "fail on a date that cannot be read"},
+    "views_in": {"help": "database whose views are to show the results"},
+    "database": {"required": True, "help": "database for the views"},
+    "seasons": {"required": True, "nargs": "+", "type": int, "help": "ids of tracked seasons"},
+    "job": {"required": True, "choices": JOBS},
+    "to": {"required": True, "type": zoneless_time, "help": "the new, earlier watermark"},
 }
 FOLDERS = ("input", "state")
 TIMED = (*FOLDERS, "run_time")
 COMMANDS = {
-    "nightly": Command(_nightly, (*TIMED, "jobs", "rules", "strict_dates"), "run the exports"),
+    "nightly": Command(
+        _nightly, (*TIMED, "jobs", "rules", "strict_dates", "views_in"), "run the exports"
+    ),
     "catch-up": Command(run_catch_up, TIMED, "replay the nights that the adoption export missed"),
-    "load-seasons": Command(run_season_load, TIMED, "load newly tracked seasons in full"),
-    "extract": Command(_extract, ("state", "output"), "write staging as verified CSV files"),
+    "load-seasons": Command(_load_seasons, (*TIMED, "rules"), "load newly tracked seasons in full"),
+    "reload-seasons": Command(
+        controls.request_reload, (*FOLDERS, "seasons"), "have the next run send seasons in full"
+    ),
+    "rewind": Command(controls.rewind, (*FOLDERS, "job", "to"), "wind a job's watermark back"),
+    "extract": Command(_extract, ("state", "output"), "write each new run as verified CSV files"),
+    "publish-views": Command(
+        controls.publish_views, ("state", "database"), "show the current tables as catalog views"
+    ),
     "update-catalog": Command(run_catalog_upsert, TIMED, "merge changed articles into the catalog"),
     "validate-cells": Command(maintenance.run_cell_validation, TIMED, "quarantine faulty cells"),
     "clean-ledger": Command(maintenance.run_ledger_upsert, TIMED, "make the ledger exact"),

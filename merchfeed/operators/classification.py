@@ -13,11 +13,15 @@ ROW_IN_RUN = (*ROW, RUN_TIME)
 
 
 def classify(
-    choices: DataFrame, seasons: DataFrame, ledger: DataFrame, entered: DataFrame | None = None
+    choices: DataFrame,
+    cells: DataFrame,
+    seasons: DataFrame,
+    ledger: DataFrame,
+    entered: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `new_add_delete` and its `reason` to choice records. A workbook row has one flag.
+    """Add `new_add_delete` and its `reason` to choice records made from `cells`.
 
-    The first case that applies decides:
+    A workbook row has one flag. The first case that applies decides:
 
     - `N`, initial_season: an initial season goes by the record's season year and name;
     - `N`, new_workbook: the ledger has nothing from its workbook;
@@ -37,7 +41,7 @@ def classify(
         .groupBy(*ROW_IN_RUN, *SEASON_NAME)
         .agg(F.bool_and("known").alias("choices_known"))
     )
-    rows = _with_known(rows, entries, [WORKBOOK], like=choices)
+    rows = _with_known(rows, entries, [WORKBOOK], like=cells)
     initial_names = initial_season_names(seasons).select(*SEASON_NAME)
     rows = join_flag(rows, initial_names, "initial", like=choices)
 
@@ -50,7 +54,7 @@ def classify(
         .otherwise("known")
     )
     flags = rows.select(*ROW_IN_RUN, flag.alias(FLAG), reason.alias("reason"))
-    return join_lookup(choices, flags, ROW_IN_RUN)
+    return join_lookup(choices, flags, ROW_IN_RUN, like=cells)
 
 
 def _with_known(rows: DataFrame, entries: DataFrame, keys: list[str], like: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW, is_record
@@ -85,6 +85,36 @@ def compare_loads(archive: DataFrame, first: datetime, second: datetime) -> Data
     )
 
 
+def value_history(archive: DataFrame) -> DataFrame:
+    """The periods in which each field of each row was sent with one value, and how many times.
+
+    A load's value is that of its latest record, then the greatest. Records are folded to that
+    before anything is sorted, so a field's window has one row for each load at most.
+    """
+    sent = (
+        archive.where(F.isnotnull("status") & F.isnotnull("sf_fieldname"))
+        .groupBy(*FIELD, F.col("backup_date").alias("valid_from"))
+        .agg(F.max(F.struct("modified_date", "fieldvalue"))["fieldvalue"].alias("fieldvalue"))
+    )
+    field = Window.partitionBy(*FIELD)
+    in_order = field.orderBy("valid_from")
+    loads = sent.withColumns(
+        {
+            "earlier": F.row_number().over(in_order) - 1,
+            "all": F.count("*").over(field),
+            "before": F.lag("fieldvalue").over(in_order),
+        }
+    )
+    times = F.coalesce(F.lead("earlier").over(in_order), F.col("all")) - F.col("earlier")
+    return loads.where("earlier = 0 OR before IS DISTINCT FROM fieldvalue").select(
+        *FIELD,
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        "fieldvalue",
+        times.alias("times_sent"),
+    )
+
+
 def run_summary(runs: DataFrame, staging: DataFrame | None) -> DataFrame:
     """For each logged run: its window, its records, and its choice records by change flag."""
     flags = {

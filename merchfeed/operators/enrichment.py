@@ -1,7 +1,7 @@
 """The records that accompany each planning choice.
 
 Every function takes counted choice records with their context, and returns new counted records
-that keep the choice's workbook row and dates.
+that keep the choice's workbook row and dates. `like` is passed on to `join_lookup`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -71,27 +71,33 @@ def own_records(choices: DataFrame, codes: DataFrame) -> DataFrame:
     return _computed(_with_brands(choices, codes), name, _contents(FLAGS | CONTEXT), "brands")
 
 
-def fiber_records(choices: DataFrame, articles: DataFrame, master: DataFrame) -> DataFrame:
+def fiber_records(
+    choices: DataFrame, articles: DataFrame, master: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """The fiber content of each choice. Identical choice records share one."""
     texts = choice_fiber_texts(articles, master)
     texts = once_each(texts.withColumns(content(v.FIBER_CONTENT, F.col("fiber_text"))))
     distinct = materialize_if_large(choices.selectExpr(*RECORD).distinct())
-    return _looked_up(once_each(distinct), texts, ["planning_choice"])
+    return _looked_up(once_each(distinct), texts, ["planning_choice"], like)
 
 
-def description_records(choices: DataFrame, reporting: DataFrame) -> DataFrame:
+def description_records(
+    choices: DataFrame, reporting: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Style descriptions from every reporting row, of any workbook, with that choice and season."""
     keys = ["planning_choice", *SEASON_NAME]
     described = reporting.select(
         trimmed("planning_choice"), "flex_year", "flex_season", *STYLE_DESCRIPTIONS.values()
     ).toDF(*keys, *STYLE_DESCRIPTIONS.values())
     descriptions = count_copies(_unpivot(described, keys, STYLE_DESCRIPTIONS), *keys, *CONTENT)
-    return _looked_up(choices, descriptions, keys, source=described)
+    return _looked_up(choices, descriptions, keys, like, source=described)
 
 
-def lookup_records(choices: DataFrame, reporting: DataFrame) -> DataFrame:
+def lookup_records(
+    choices: DataFrame, reporting: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """The distinct sharing status, category and colour name reported for each choice's row."""
-    return _reported_for_row(choices, reporting, ROW_LOOKUPS)
+    return _reported_for_row(choices, reporting, ROW_LOOKUPS, like)
 
 
 def size_run_records(choices: DataFrame, reporting: DataFrame, cells: DataFrame) -> DataFrame:
@@ -99,10 +105,10 @@ def size_run_records(choices: DataFrame, reporting: DataFrame, cells: DataFrame)
 
     A size run is as recent as the profile it was worked out from, so it takes that cell's date.
     """
-    runs = _reported_for_row(choices, reporting, SIZE_RUNS).drop("modified_date")
+    runs = _reported_for_row(choices, reporting, SIZE_RUNS, like=cells).drop("modified_date")
     profiles = cells.where(in_field(v.SIZE_PROFILE_FIELD))
     dates = count_copies(profiles, *ROW, "modified_date")
-    dated = join_counted(runs, dates, ROW, like=choices, lookup_like=profiles)
+    dated = join_counted(runs, dates, ROW, like=cells, lookup_like=cells)
     return dated.selectExpr(*RECORD, COPIES)
 
 
@@ -137,16 +143,24 @@ def _unpivot(
 
 
 def _reported_for_row(
-    choices: DataFrame, reporting: DataFrame, columns: Mapping[v.RecordType, str]
+    choices: DataFrame,
+    reporting: DataFrame,
+    columns: Mapping[v.RecordType, str],
+    like: DataFrame | None,
 ) -> DataFrame:
     values = once_each(_unpivot(reporting, ROW, columns).distinct())
-    return _looked_up(choices, values, ROW, source=reporting)
+    return _looked_up(choices, values, ROW, like, source=reporting)
 
 
 def _looked_up(
-    choices: DataFrame, contents: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+    choices: DataFrame,
+    contents: DataFrame,
+    keys: Sequence[str],
+    like: DataFrame | None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the content of each choice record by that of its matches in counted `contents`."""
     bare = choices.withColumnRenamed("fieldvalue", "planning_choice").drop(*CONTENT)
-    matched = join_counted(bare, contents.select(*keys, *CONTENT, COPIES), keys, lookup_like=source)
+    contents = contents.select(*keys, *CONTENT, COPIES)
+    matched = join_counted(bare, contents, keys, like=like, lookup_like=source)
     return matched.selectExpr(*RECORD, COPIES)

@@ -16,8 +16,9 @@ from merchfeed.functions.text import joined, trimmed
 from merchfeed.operators import attributes
 from merchfeed.operators.counted import COPIES, count_copies, join_counted, once_each, sum_copies
 from merchfeed.operators.listings import active_prices, characteristic, english_texts, is_size
+from merchfeed.operators.sizing import task_count
 from merchfeed.sources.tables import section
-from merchfeed.vocabulary import CODED_ATTRIBUTES, LISTED, MARKETPLACE, STYLE_LIFECYCLE
+from merchfeed.vocabulary import CODED_ATTRIBUTES, LISTED, MARKETPLACE, SIZE, STYLE_LIFECYCLE
 
 # Export columns and the master data columns that they come from.
 HIERARCHY_COLUMNS = {
@@ -40,6 +41,9 @@ MERCHANDISING_COLUMNS = {
 }
 # The ticket has no export column, but its rows multiply like those of any other attribute.
 EXPORTED_ATTRIBUTES = {name: col for name, col in CODED_ATTRIBUTES.items() if col != "ticket"}
+# The characteristics and the master records that any facet reads.
+CHARACTERISTICS = (MARKETPLACE, STYLE_LIFECYCLE, SIZE, *CODED_ATTRIBUTES)
+MASTER_SOURCES = ("mamt", "makt", "artmas", "price")
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,10 @@ class Facet:
         """Every different set of values of each key, counted."""
         return self.rows
 
+    def unfolded(self, articles: DataFrame) -> DataFrame:
+        """One row for each combination, from articles that are joined to `combinations`."""
+        return articles
+
     def least(self) -> DataFrame:
         """One row for each key, with the least value of every column."""
         values = [name for name in self.rows.columns if name not in (self.key, COPIES)]
@@ -80,18 +88,23 @@ class AttributeFacet(Facet):
     """
 
     def combinations(self) -> DataFrame:
-        # The lists hold distinct value texts, so the code lists bound them, not the data.
+        """One row for each article, with a list for each attribute. The code lists bound those."""
         options = _per_attribute(f"collect_list(struct(attribute_value, {COPIES}))")
         unexported = CODED_ATTRIBUTES.keys() - EXPORTED_ATTRIBUTES.keys()
-        combined = self._summarised(
+        return self._summarised(
             unexported, *(f"{options[name]} AS {col}" for name, col in EXPORTED_ATTRIBUTES.items())
         )
-        columns = EXPORTED_ATTRIBUTES.values()
-        for column in columns:
-            combined = combined.withColumn(column, F.explode_outer(column))
+
+    def unfolded(self, articles: DataFrame) -> DataFrame:
+        """Multiply the lists out, half of them before a shuffle that shares out each article."""
+        columns = list(EXPORTED_ATTRIBUTES.values())
+        for position, column in enumerate(columns):
+            if position == len(columns) // 2:
+                articles = articles.repartition(task_count(articles), self.key, *columns[:position])
+            articles = articles.withColumn(column, F.explode_outer(column))
         copies = " * ".join([COPIES, *(f"coalesce({column}.{COPIES}, 1)" for column in columns)])
         values = {column: F.col(f"{column}.attribute_value") for column in columns}
-        return combined.withColumns({COPIES: F.expr(copies), **values})
+        return articles.withColumns({COPIES: F.expr(copies), **values})
 
     def least(self) -> DataFrame:
         least = attributes.side_by_side(self.rows)
@@ -196,7 +209,7 @@ def with_combinations(articles: DataFrame, facets: Iterable[Facet]) -> DataFrame
     """One counted row for each article and each combination of its facets' values."""
     combined = once_each(articles)
     for facet in facets:
-        combined = _join(combined, facet, facet.combinations(), articles)
+        combined = facet.unfolded(_join(combined, facet, facet.combinations(), articles))
     return combined
 
 

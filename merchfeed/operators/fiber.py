@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from merchfeed.functions.text import trimmed
 from merchfeed.operators.joins import join_lookup, union_all, working_set
-from merchfeed.operators.sizing import is_small
 from merchfeed.sources.tables import section
 from merchfeed.vocabulary import (
     FIBER_FIELD_LENGTH,
@@ -45,15 +44,19 @@ def fiber_texts(master: DataFrame) -> DataFrame:
         F.col("recnmst").alias("node"),
         F.substring("header", 1, FIBER_FIELD_LENGTH).alias("fiber_text"),
     )
-    texts = _least_text(join_lookup(texts, instances, "node", "semi"), "node")
-    for source, parent in (("estva", "recntvh"), ("estvh", "recnroot")):
-        children = section(master, source).select(F.col("recn").alias("node"), parent)
-        texts = _least_text(join_lookup(children, texts, "node"), parent)
-
     links = section(master, "estmj").where(F.col("matnr").isNotNull())
     links = links.select(F.col("recnroot").alias("node"), "matnr", "upddat")
+    levels = {
+        parent: section(master, source).select(F.col("recn").alias("node"), parent)
+        for source, parent in (("estva", "recntvh"), ("estvh", "recnroot"))
+    }
+    nodes = union_all(texts, *levels.values(), links).select("node")
+
+    texts = _least_text(join_lookup(texts, instances, "node", "semi", like=nodes), "node")
+    for parent, children in levels.items():
+        texts = _least_text(join_lookup(children, texts, "node", like=nodes), parent)
     rank = F.struct(F.isnull("upddat"), "upddat", F.isnull("fiber_text"), "fiber_text")
-    candidates = join_lookup(links, texts, "node")
+    candidates = join_lookup(links, texts, "node", like=nodes)
     return candidates.groupBy("matnr").agg(F.min(rank)["fiber_text"].alias("fiber_text"))
 
 
@@ -65,8 +68,6 @@ def choice_fiber_texts(articles: DataFrame, master: DataFrame) -> DataFrame:
 
 def specifications_of(master: DataFrame, articles: DataFrame) -> DataFrame:
     """A `working_set` of the master records: those that `fiber_texts` needs for `articles`."""
-    if is_small(master):
-        return master
     master = master.select("src", *LINK_COLUMNS, *TEXT_COLUMNS)
     links = working_set(section(master, "estmj"), F.col("matnr"), articles.select("matnr"))
     headers = working_set(section(master, "estvh"), F.col("recnroot"), links.select("recnroot"))

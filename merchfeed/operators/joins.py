@@ -12,12 +12,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.operators.sizing import (
-    fits_broadcast,
-    is_small,
-    materialize_if_large,
-    shuffle_partitions,
-)
+from merchfeed.operators.sizing import fits_broadcast, is_small, shuffle_partitions
 from merchfeed.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -45,7 +40,8 @@ def join_lookup(
     A lookup that is known to be small is broadcast. Otherwise the rows of hot keys are salted
     over as many tasks as their share calls for, and only their lookup rows are replicated.
     `how` is inner, left, semi or anti. Hot keys are found by one pass over the key columns of
-    `rows`, or of `like`, a table with the same keys that is cheaper to scan.
+    `rows`, or of `like`: the table that they stem from, with all or the most telling of the keys.
+    Joins that are given the same `like` share that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -58,11 +54,13 @@ def join_lookup(
         return join_lookup(rows, materialize(lookup), keys, how, like)
     if how in ("semi", "anti"):
         lookup = lookup.select(*keys).distinct()
-    hot = hot_buckets(rows if like is None else like, keys)
+    counted = rows if like is None else like
+    telling = [key for key in keys if key in counted.columns]
+    hot = {} if fits_broadcast(rows) else hot_buckets(counted, telling)
     if not hot:
         return rows.join(lookup, keys, how)
     logger.info("salting %d hot buckets of %s up to %d ways", len(hot), keys, max(hot.values()))
-    salts = _salts(hot, keys)
+    salts = _salts(hot, telling)
     salted = rows.withColumn("_salt", F.pmod(_spread(rows), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
@@ -104,13 +102,12 @@ def join_flag(
 
 
 def narrowed(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The rows of a large table whose `key` is in the single column of `wanted`.
+    """The rows of a table whose `key` is in the single column of `wanted`.
 
-    A small table is returned whole, so callers must not rely on other rows being absent.
+    The table is not shuffled as long as the wanted keys are few enough to broadcast.
     """
-    if is_small(table):
-        return table
-    keys = materialize_if_large(wanted.toDF("_key").distinct())
+    keys = wanted.toDF("_key")
+    keys = keys if fits_broadcast(keys) else materialize(keys.distinct())
     return join_lookup(table.withColumn("_key", key), keys, "_key", "semi").drop("_key")
 
 
@@ -120,7 +117,7 @@ def working_set(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     A nightly run needs a sliver of each table but looks at it many times. Cutting that sliver
     out once spares the later steps their scans and shuffles.
     """
-    return table if is_small(table) else materialize(narrowed(table, key, wanted))
+    return materialize(narrowed(table, key, wanted))
 
 
 def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -136,7 +133,7 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {bucket: 2 ** ceil(log2(n / share)) for bucket, n in counts.items() if n > share}
 
 
-@lru_cache(maxsize=16)
+@lru_cache(maxsize=32)
 def _bucket_counts(rows: DataFrame, keys: tuple[str, ...]) -> dict[int, int]:
     """Remembered for each DataFrame object, since a job asks about the same table several times."""
     return dict(rows.groupBy(F.expr(_bucket(keys))).count().collect())

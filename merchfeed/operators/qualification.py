@@ -13,7 +13,8 @@ from merchfeed.functions.cells import ROW, WORKBOOK, filled, in_field, value_of
 from merchfeed.operators.counted import COPIES, count_copies, join_counted
 from merchfeed.operators.joins import join_flag, join_lookup
 from merchfeed.operators.seasons import DELTA, INITIAL, SEASON_NAME
-from merchfeed.operators.sizing import materialize_if_large
+from merchfeed.operators.sizing import fits_broadcast, is_small, materialize_if_large
+from merchfeed.sources.workspace import materialize
 from merchfeed.vocabulary import (
     CHANNEL_STAMP_FIELDS,
     CHOICE_FIELD,
@@ -30,12 +31,16 @@ STYLE_COLOR = ("style", "color", *SEASON_NAME)
 def row_facts(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Fold the cells of `workbooks` into one row of fixed size for each workbook row.
 
-    `style` and `color` are the row's values, unless `contested` says that it has several.
+    `style` and `color` are the row's values, unless `contested` says that it has several. The
+    cells of other workbooks are dropped first if that takes no shuffle of its own.
     """
     style, color = value_of(STYLE_FIELD), value_of(COLOR_FIELD)
     has_both = (F.count(style) > 0) & (F.count(color) > 0)
     has_several = (F.min(style) != F.max(style)) | (F.min(color) != F.max(color))
-    facts = cells.groupBy(*ROW).agg(
+    placement = workbooks.select(WORKBOOK, "mode", "seasons_id", "brand_id", *SEASON_NAME)
+    placement = placement if is_small(cells) else materialize(placement)
+    own = join_lookup(cells, placement, WORKBOOK, "semi") if fits_broadcast(placement) else cells
+    facts = own.groupBy(*ROW).agg(
         F.count(value_of(GENERIC_FIELD)).alias("generic_cells"),
         F.bool_or(filled(*STAMP_FIELDS)).alias("stamped"),
         F.bool_or(filled(CHOICE_FIELD)).alias("has_choice"),
@@ -45,7 +50,6 @@ def row_facts(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
         F.count(color).alias("color_cells"),
         (has_both & has_several).alias("contested"),
     )
-    placement = workbooks.select(WORKBOOK, "mode", "seasons_id", "brand_id", *SEASON_NAME)
     return join_lookup(facts, placement, WORKBOOK, like=cells)
 
 

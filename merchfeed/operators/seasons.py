@@ -44,10 +44,20 @@ def mark_loaded(seasons: DataFrame) -> DataFrame:
     return seasons.withColumn("initial_data_loaded", flag)
 
 
+def mark_for_reload(seasons: DataFrame, chosen: Column) -> DataFrame:
+    """The seasons with the tracked ones among the `chosen` awaiting an initial load."""
+    is_tracked = season_mode() != UNTRACKED
+    flag = F.when(chosen & is_tracked, "N").otherwise(F.col("initial_data_loaded"))
+    return seasons.withColumn("initial_data_loaded", flag)
+
+
 def with_stored_load_flags(seasons: DataFrame, stored: DataFrame) -> DataFrame:
-    """The planners' seasons, with those that an earlier run has loaded marked as loaded."""
-    loaded = stored.where(F.col("initial_data_loaded") == "Y")
-    flags = loaded.select("id", F.col("initial_data_loaded").alias("stored_flag"))
+    """The planners' seasons, marked as loaded or as to be reloaded where the state says so.
+
+    No run leaves a season in initial mode, so a stored one is a request to load it again.
+    """
+    decided = stored.where((F.col("initial_data_loaded") == "Y") | (season_mode() == INITIAL))
+    flags = decided.select("id", F.col("initial_data_loaded").alias("stored_flag"))
     both = join_lookup(seasons, flags, "id", "left")
     merged = F.coalesce("stored_flag", "initial_data_loaded")
     return both.withColumn("initial_data_loaded", merged).drop("stored_flag")

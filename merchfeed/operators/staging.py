@@ -1,6 +1,7 @@
 """Turn the cells of qualified rows into records, and decide which of them are sent.
 
-Several steps recognise a workbook row by its `row_tag`; `exact` says which kind of tag.
+Several steps recognise a workbook row by its `row_tag`; `exact` says which kind of tag, and
+`tags` are those of all cells, in which hot ones need only be looked for once.
 """
 
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from merchfeed.functions.cells import ROW, WORKBOOK, filled, in_field, is_record, row_tag
 from merchfeed.functions.times import timestamp
 from merchfeed.operators.counted import COPIES
-from merchfeed.operators.joins import join_lookup, union_all
+from merchfeed.operators.joins import join_lookup, join_many, union_all
 from merchfeed.operators.records import (
     DATES,
     FLAG,
@@ -58,21 +59,25 @@ def stage_choice_cells(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     return with_choice_context(_as_choices(cells.where(in_field(CHOICE_FIELD))), workbooks)
 
 
-def lacking_choice(records: DataFrame, exact: bool = False) -> DataFrame:
+def lacking_choice(
+    records: DataFrame, exact: bool = False, tags: DataFrame | None = None
+) -> DataFrame:
     """The records whose row tag has no planning choice with a value in the same run."""
     chosen = records.where(is_record(CHOICE) & F.isnotnull("fieldvalue"))
-    return _by_tag(records, _tags(chosen, exact), exact, "anti")
+    return _by_tag(records, _tags(chosen, exact), exact, "anti", tags)
 
 
-def backfill_choices(delta: DataFrame, cells: DataFrame, exact: bool = False) -> DataFrame:
+def backfill_choices(
+    delta: DataFrame, cells: DataFrame, exact: bool = False, tags: DataFrame | None = None
+) -> DataFrame:
     """Choice records for changed rows whose choice itself did not change.
 
     The receiving system cannot place a change without its choice. A row gets one record for each
     of its choices and each pair of dates among its staged records.
     """
-    dated = lacking_choice(delta, exact).select(*ROW, *DATES, RUN_TIME).distinct()
+    dated = lacking_choice(delta, exact, tags).select(*ROW, *DATES, RUN_TIME).distinct()
     choices = cells.where(filled(CHOICE_FIELD)).select(*ROW, "fieldvalue").distinct()
-    return _as_choices(join_lookup(dated, choices, ROW, like=delta))
+    return _as_choices(join_many(dated, choices, ROW, like=cells, lookup_like=cells))
 
 
 def gives_name() -> Column:
@@ -134,24 +139,18 @@ def restage(
     return as_records(join_lookup(mapped, rows, ROW, like=cells))
 
 
-def superseded(records: DataFrame, added: DataFrame, exact: bool = False) -> DataFrame:
-    """The records that give way to `restage`."""
-    return _by_tag(records.where(_is_restaged()), _tags(added, exact), exact, "semi")
-
-
-def deliverable(
-    records: DataFrame, names: DataFrame, added: DataFrame, exact: bool = False
+def with_superseded(
+    records: DataFrame, names: DataFrame, added: DataFrame, exact: bool, tags: DataFrame
 ) -> DataFrame:
-    """The `named` records that are not `superseded`, found with a single join on the records."""
+    """The `named` records, and whether each is `superseded` by `restage`, found in a single join.
+
+    That is so for all records of an added row but its choice, its Name and those without a name.
+    """
     marks = union_all(_tags(names, exact), _tags(added, exact).withColumn("added", F.lit(True)))
     verdicts = marks.groupBy(*TAG_IN_RUN).agg(F.bool_or("added").alias("added"))
-    judged = _by_tag(records, verdicts, exact, "inner")
-    return judged.where(~(F.col("added") & _is_restaged()).eqNullSafe(True)).drop("added")
-
-
-def _is_restaged() -> Column:
-    """All records of an added row are dropped but its choice, its Name and those without a name."""
-    return ~is_record(CHOICE, NAME)
+    superseded = (F.col("added") & ~is_record(CHOICE, NAME)).eqNullSafe(True)
+    judged = _by_tag(records, verdicts, exact, "inner", tags)
+    return judged.withColumn("superseded", superseded).drop("added")
 
 
 def _as_choices(cells: DataFrame) -> DataFrame:
@@ -162,5 +161,8 @@ def _tags(records: DataFrame, exact: bool) -> DataFrame:
     return records.select(row_tag(exact).alias("tag"), RUN_TIME)
 
 
-def _by_tag(records: DataFrame, tags: DataFrame, exact: bool, how: str) -> DataFrame:
-    return join_lookup(records.withColumn("tag", row_tag(exact)), tags, TAG_IN_RUN, how).drop("tag")
+def _by_tag(
+    records: DataFrame, lookup: DataFrame, exact: bool, how: str, tags: DataFrame | None = None
+) -> DataFrame:
+    tagged = records.withColumn("tag", row_tag(exact))
+    return join_lookup(tagged, lookup, TAG_IN_RUN, how, like=tags).drop("tag")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from merchfeed.functions.cells import ROW
 from merchfeed.operators.counted import expand
 from merchfeed.operators.dates import UNREADABLE
+from merchfeed.operators.ledger import INSERTED, entries_with_action
 from merchfeed.operators.records import (
     CONTENT,
     FLAG,
@@ -29,13 +30,14 @@ from merchfeed.plans.runs import (
     SNAPSHOT_TABLE,
     STAGING_TABLE,
     PendingRun,
+    amend_ledger,
     is_finished,
     with_stored_state,
 )
 from merchfeed.session import concurrently
 from merchfeed.sources.schemas import INPUT_SCHEMAS, STAGING
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.sources.workspace import workspace
 from merchfeed.vocabulary import ADOPTION_JOB
 
@@ -50,7 +52,7 @@ class UnreadableDateError(ValueError):
 
 def run_adoption_export(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     state_dir: str,
     run_time: datetime,
     rules: Rules = ESTABLISHED,
@@ -65,7 +67,7 @@ def run_adoption_export(
     state = State(spark, state_dir)
     if is_finished(state, ADOPTION_JOB, run_time):
         return state
-    return prepare_adoption_export(Tables(spark, input_dir), state, run_time, rules).finish()
+    return prepare_adoption_export(Tables(spark, source), state, run_time, rules).finish()
 
 
 def prepare_adoption_export(
@@ -85,33 +87,55 @@ def freeze_reporting(tables: Tables, state: State) -> Tables:
     return tables.replacing(mat_reporting=state.replace(SNAPSHOT_TABLE, tables.reporting))
 
 
-def write_results(plan: AdoptionPlan, state: State, extend: bool = False) -> dict[datetime, int]:
+def write_results(
+    plan: AdoptionPlan, state: State, extend: bool = False, whole_ledger: bool = True
+) -> dict[datetime, int]:
     """Write what a plan yields, and count the staged records of each run time that has any.
 
-    With `extend`, staging, notices and rejects are added to instead of replaced.
+    With `extend`, staging, notices and rejects are added to instead of replaced. If the plan has
+    not seen the `whole_ledger`, only its changes to the ledger are written.
     """
-    spark, loads = state.spark, plan.loads
-    write = state.append if extend else state.replace
+    spark, write = state.spark, state.append if extend else state.replace
+
+    def write_ledger() -> None:
+        if whole_ledger:
+            state.replace(LEDGER_TABLE, plan.next_ledger)
+        else:
+            amend_ledger(state, entries_with_action(plan.ledger_actions, INSERTED), plan.gone)
+
     with workspace(spark):
         records = plan.records
-        staged, *_ = concurrently(
+        counts, *_ = concurrently(
             spark,
-            lambda: write(STAGING_TABLE, _staging_table(records, loads)),
+            lambda: write_records(records, plan.loads, state, STAGING_TABLE, extend),
             lambda: write(NOTICE_TABLE, with_delivery_columns(plan.notices).select(*STAGING.names)),
-            lambda: state.replace(LEDGER_TABLE, plan.next_ledger),
-            lambda: state.replace(SEASON_TABLE, mark_loaded(loads.tables.seasons)),
+            write_ledger,
+            lambda: state.replace(SEASON_TABLE, mark_loaded(plan.loads.tables.seasons)),
         )
+    state.compact_small_parts(NOTICE_TABLE)
+    return counts
+
+
+def write_records(
+    records: DataFrame, loads: Loads, state: State, table: str, extend: bool
+) -> dict[datetime, int]:
+    """Write finished records to `table`, archive them, report their unread dates and count them."""
+    write = state.append if extend else state.replace
+    staged = write(table, _staging_table(records, loads))
     rejects = staged.where(F.isnotnull(UNREAD_DATE))
     if loads.rules.strict_dates and (example := rejects.where(F.isnotnull("fieldvalue")).first()):
         raise UnreadableDateError(f"not a date: {example}")
     archived = staged.drop(FLAG, UNREAD_DATE).withColumnRenamed(RUN_TIME, "backup_date")
     counts, *_ = concurrently(
-        spark,
-        staged.groupBy(RUN_TIME).count().collect,
+        state.spark,
+        lambda: dict(staged.groupBy(RUN_TIME).count().collect()),
         lambda: state.append(ARCHIVE_TABLE, archived),
         lambda: write(REJECT_TABLE, rejects.select(*ROW, *CONTENT, UNREAD_DATE, RUN_TIME)),
     )
-    return dict(counts)
+    for written in (table, ARCHIVE_TABLE, REJECT_TABLE):
+        state.note_runs(written, counts or [loads.run_time])
+        state.compact_small_parts(written)
+    return counts
 
 
 def _staging_table(records: DataFrame, loads: Loads) -> DataFrame:

@@ -11,11 +11,11 @@ from merchfeed.operators import enrichment, ledger, staging
 from merchfeed.operators.classification import classify
 from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.dates import rewrite_dates
-from merchfeed.operators.fiber import specifications_of
-from merchfeed.operators.joins import narrowed, union_all, working_set
+from merchfeed.operators.joins import narrowed, union_all
 from merchfeed.operators.records import FLAG, RECORD
 from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.plans.loads import Loads
+from merchfeed.plans.working_sets import with_articles_of
 from merchfeed.session import concurrently
 from merchfeed.sources.workspace import materialize
 from merchfeed.vocabulary import CHOICE
@@ -77,58 +77,63 @@ class AdoptionPlan:
     @cached_property
     def flagged_choices(self) -> DataFrame:
         """The staged choice records with their change flag and its reason."""
-        tables, entered = self.loads.tables, None
+        tables, entered = self.loads.working_tables, None
         if self.several_runs:
             entered = ledger.entries_with_action(self.ledger_actions, ledger.INSERTED)
-        return classify(self.loads.choices, tables.seasons, tables.ledger, entered)
+        return classify(self.loads.choices, tables.cells, tables.seasons, tables.ledger, entered)
 
     @cached_property
     def records(self) -> DataFrame:
         """The counted records to send, with the `raw_value` and `outcome` of their dates."""
-        loads, rules = self.loads, self.loads.rules
-        # The three steps below all start from the choices, so those are stored first.
-        tables, staged_choices = loads.working_tables, loads.choices
-        flagged, style_records, notices = concurrently(
-            tables.spark,
-            lambda: materialize(self.flagged_choices.drop("reason")),
-            lambda: materialize(self._style_records(staged_choices)),
-            self._sent_notices,
-        )
-
+        tables, rules = self.loads.working_tables, self.loads.rules
+        flagged, style_records, notices = self._from_choices
+        added = staging.added_rows(flagged)
         choices = flagged if rules.deliver_deletes else union_all(flagged, notices)
         gathered = union_all(
             _bare(choices),
-            self._row_content(staging.added_rows(flagged), style_records),
+            self.row_content.where("NOT superseded").drop("superseded"),
+            staging.restage(
+                added, tables.cells, tables.workbooks, tables.field_map, rules.exact_rows
+            ),
+            *([style_records] if rules.keep_enrichment else []),
             enrichment.own_records(choices, tables.codes),
-            enrichment.lookup_records(choices, tables.reporting),
+            enrichment.lookup_records(choices, tables.reporting, like=tables.cells),
             enrichment.size_run_records(choices, tables.reporting, tables.cells),
         )
         rewritten = rewrite_dates(gathered, tables.field_map)
         return union_all(rewritten, _bare(notices)) if rules.deliver_deletes else rewritten
 
-    def _row_content(self, added: DataFrame, style_records: DataFrame) -> DataFrame:
-        """The other cells and the style records of named rows, with `added` rows loaded afresh."""
-        loads, tables, exact = self.loads, self.loads.working_tables, self.loads.rules.exact_rows
+    @cached_property
+    def row_content(self) -> DataFrame:
+        """What was staged for named rows besides choices, and whether it is `superseded`."""
+        loads, (flagged, style_records, _) = self.loads, self._from_choices
         staged = loads.records.where(~is_record(CHOICE).eqNullSafe(True))
-        fresh = staging.restage(added, tables.cells, tables.workbooks, tables.field_map, exact)
-        if loads.rules.keep_enrichment:
-            fresh = union_all(fresh, style_records)
-        else:
+        if not loads.rules.keep_enrichment:
             staged = union_all(staged, style_records)
-        return union_all(staging.deliverable(staged, loads.names, added, exact), fresh)
+        added, exact = staging.added_rows(flagged), loads.rules.exact_rows
+        return staging.with_superseded(staged, loads.names, added, exact, loads.tags)
+
+    @cached_property
+    def _from_choices(self) -> list[DataFrame]:
+        """The flagged choices, their style records and the sent notices, stored side by side."""
+        choices = self.loads.choices
+        return concurrently(
+            choices.sparkSession,
+            lambda: materialize(self.flagged_choices.drop("reason")),
+            lambda: materialize(self._style_records(choices)),
+            self._sent_notices,
+        )
 
     def _style_records(self, choices: DataFrame) -> DataFrame:
         """Fiber content and style descriptions, which are found by the choice's value."""
-        tables, values = self.loads.tables, choices.select("fieldvalue")
-        articles = tables.articles.select("matnr", "zz_choiceid")
-        master, reporting = tables.master, tables.reporting
+        tables, values = self.loads.tables, choices.select("fieldvalue").toDF("planning_choice")
+        reporting = tables.reporting
         if self.loads.is_sparse:
-            articles = working_set(articles, trimmed("zz_choiceid"), values)
-            master = specifications_of(master, articles)
+            tables = with_articles_of(tables, values)
             reporting = narrowed(reporting, trimmed("planning_choice"), values)
         return union_all(
-            enrichment.fiber_records(choices, articles, master),
-            enrichment.description_records(choices, reporting),
+            enrichment.fiber_records(choices, tables.articles, tables.master, like=values),
+            enrichment.description_records(choices, reporting, like=values),
         )
 
     def _sent_notices(self) -> DataFrame:

@@ -13,13 +13,13 @@ from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.joins import working_set
 from merchfeed.operators.listings import described_article, is_sellable, selected_articles
 from merchfeed.operators.run_log import read_watermark
-from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.plans.rules import ESTABLISHED, Rules
 from merchfeed.plans.runs import ARTICLE_TABLE, RUN_LOG_TABLE, PendingRun, is_finished
+from merchfeed.session import concurrently
 from merchfeed.sources.schemas import ARTICLE_EXPORT
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
-from merchfeed.sources.workspace import workspace
+from merchfeed.sources.tables import Source, Tables
+from merchfeed.sources.workspace import materialize, workspace
 from merchfeed.vocabulary import ARTICLE_JOB
 
 INPUTS = ("run_log", "articles", "article_chars", "master_records", "code_lists")
@@ -45,15 +45,16 @@ class ArticlePlan:
     @classmethod
     def changed_after(cls, tables: Tables, watermark: datetime | None) -> "ArticlePlan":
         """The listed articles that changed after the watermark; without one, all of them."""
-        characteristics, master = tables.characteristics, tables.master
         sellable = tables.articles.where(is_sellable())
-        articles = materialize_if_large(selected_articles(sellable, characteristics, watermark))
-        if watermark:
-            numbers = articles.select("matnr")
-            characteristics = working_set(characteristics, described_article(), numbers)
-            described = master.where(F.col("src").isin("mamt", "makt", "artmas", "price"))
-            with_styles = articles.select(F.explode(F.array("matnr", "zz_style")))
-            master = working_set(described, F.col("matnr"), with_styles)
+        articles = materialize(selected_articles(sellable, tables.characteristics, watermark))
+        used = tables.characteristics.where(F.col("atinn").isin(*facets.CHARACTERISTICS))
+        described = tables.master.where(F.col("src").isin(*facets.MASTER_SOURCES))
+        with_styles = articles.select("matnr").union(articles.select("zz_style"))
+        characteristics, master = concurrently(
+            tables.spark,
+            lambda: working_set(used, described_article(), articles.select("matnr")),
+            lambda: working_set(described, F.col("matnr"), with_styles),
+        )
         return cls(articles, facets.export_facets(characteristics, master, tables.codes))
 
     def rows(self) -> DataFrame:
@@ -86,7 +87,7 @@ class ArticlePlan:
 
 def run_article_export(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     state_dir: str,
     run_time: datetime,
     rules: Rules = ESTABLISHED,
@@ -99,7 +100,7 @@ def run_article_export(
     state = State(spark, state_dir)
     if is_finished(state, ARTICLE_JOB, run_time):
         return state
-    return prepare_article_export(Tables(spark, input_dir), state, run_time, rules).finish()
+    return prepare_article_export(Tables(spark, source), state, run_time, rules).finish()
 
 
 def prepare_article_export(

@@ -9,13 +9,13 @@ from merchfeed.operators.run_log import read_watermark
 from merchfeed.plans.article_export import INPUTS, ArticlePlan
 from merchfeed.plans.runs import CATALOG_TABLE
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.sources.workspace import materialize, workspace
 from merchfeed.vocabulary import ARTICLE_JOB
 
 
 def run_catalog_upsert(
-    spark: SparkSession, input_dir: str, state_dir: str, run_time: datetime
+    spark: SparkSession, source: Source, state_dir: str, run_time: datetime
 ) -> State:
     """Merge the articles changed since the catalog's last merge into it, by `matnr`.
 
@@ -23,7 +23,7 @@ def run_catalog_upsert(
     then on it keeps a watermark of its own, so it misses nothing if it runs less often than the
     export.
     """
-    tables, state = Tables(spark, input_dir), State(spark, state_dir)
+    tables, state = Tables(spark, source), State(spark, state_dir)
     tables.check(*INPUTS)
     with workspace(spark):
         if CATALOG_TABLE in state:

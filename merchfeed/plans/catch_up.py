@@ -15,7 +15,7 @@ from merchfeed.plans.loads import Loads
 from merchfeed.plans.rules import CORRECTED
 from merchfeed.plans.runs import PendingRun, with_stored_state
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.vocabulary import ADOPTION_JOB
 
 DAY = timedelta(days=1)
@@ -27,18 +27,18 @@ def missed_nights(watermark: datetime, until: datetime) -> list[datetime]:
     return [until - back * DAY for back in reversed(range(count))]
 
 
-def run_catch_up(spark: SparkSession, input_dir: str, state_dir: str, until: datetime) -> State:
+def run_catch_up(spark: SparkSession, source: Source, state_dir: str, until: datetime) -> State:
     """Bring the export up to `until` as if it had run each night, under the corrected rules.
 
     Archive, ledger, seasons and run log end up exactly as after one run for each night, in order.
-    `staging` holds all of those nights, to be delivered by ascending `run_time`.
+    `staging` holds all of those nights, and the next extract delivers them one by one.
 
     Only the first night can load a season or find a vanished choice. All that a later night takes
     over from the one before is which choices are in the ledger, and that follows from the night
     on which each was first staged. So however long the outage, the sources are worked through
     twice: for the first night, and for all others together. Nothing is published in between.
     """
-    given, state = Tables(spark, input_dir), State(spark, state_dir)
+    given, state = Tables(spark, source), State(spark, state_dir)
     given.check(*INPUTS)
     watermark = read_watermark(with_stored_state(given, state).run_log, ADOPTION_JOB)
     nights = missed_nights(watermark, until)

@@ -1,10 +1,17 @@
 """Hand the staging table over as extract files, and prove that they are whole."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchfeed.functions.times import timestamp
 from merchfeed.operators.delivery import control_totals
+from merchfeed.operators.records import RUN_TIME
+from merchfeed.plans.runs import SEASON_LOAD_TABLE, STAGING_TABLE
+from merchfeed.sources import files
 from merchfeed.sources.extract import read_extract, write_extract
+from merchfeed.sources.state import State
 from merchfeed.sources.workspace import materialize, workspace
 
 
@@ -12,6 +19,39 @@ class ControlTotalError(RuntimeError):
     """The extract files do not read back as the staging table that they were written from."""
 
 
+def extract_new_runs(spark: SparkSession, state_dir: str, outbox: str) -> list[str]:
+    """`hand_over` each run that has records and was not extracted yet, and list the new folders.
+
+    They appear whole, oldest first, and their names sort in that order. How far extracts have got
+    is kept apart from the state's own versions, so this may run beside a streaming export.
+    """
+    state, progress = State(spark, state_dir), State(spark, f"{state_dir}/extracts")
+    tables = (table for table in (SEASON_LOAD_TABLE, STAGING_TABLE) if table in state)
+    waiting = [(time, table) for table in tables for time in _new_runs(state, progress, table)]
+    folders = []
+    for run_time, table in sorted(waiting):
+        folders.append(f"{outbox}/{progress.version + 1:08}-{run_time:%Y%m%dT%H%M%S}-{table}")
+        if not files.exists(spark, folders[-1]):
+            draft = files.OwnFolder(spark, outbox, "_draft")
+            records = state.read_runs(table, run_time, run_time)
+            try:
+                hand_over(records.where(F.col(RUN_TIME) == timestamp(run_time)), draft.path)
+                files.move(spark, draft.path, folders[-1])
+            finally:
+                draft.remove()
+        progress.marks[table] = [state.replaced_in(table), run_time.isoformat()]
+        progress.publish()
+    return folders
+
+
+def _new_runs(state: State, progress: State, table: str) -> list[datetime]:
+    """The run times in a table after the last extracted; all, if it was replaced since."""
+    version, last = progress.marks.get(table, (None, None))
+    after = datetime.fromisoformat(last) if version == state.replaced_in(table) else datetime.min
+    times = state.read_runs(table, after, datetime.max).select(RUN_TIME).distinct().collect()
+    return [time for (time,) in times if time > after]
+
+
 def hand_over(staging: DataFrame, folder: str) -> DataFrame:
     """Write `<folder>/records` as CSV, then `<folder>/control_totals`, which is also returned.
 

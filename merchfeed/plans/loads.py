@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import ROW, WORKBOOK, in_field, is_record, row_hash
+from merchfeed.functions.cells import ROW, WORKBOOK, in_field, is_record, row_hash, row_tag
 from merchfeed.operators import qualification, staging
 from merchfeed.operators.counted import sum_copies
 from merchfeed.operators.joins import join_lookup, union_all, working_set
@@ -106,6 +106,11 @@ class Loads:
         )
         return tables.replacing(mat_cells=cells, mat_reporting=reporting)
 
+    @cached_property
+    def tags(self) -> DataFrame:
+        """The row tag of every cell that records are made from."""
+        return self.working_tables.cells.select(row_tag(self.rules.exact_rows).alias("tag"))
+
     @cached_property
     def rows(self) -> DataFrame:
         """The rows that qualify for any load, and how often for each."""
@@ -126,7 +131,7 @@ class Loads:
         cells, fields = self.working_tables.cells, self.tables.field_map
         delta = staging.stage_cells(self.changed, self.rows, fields, F.col("delta"))
         delta = materialize_if_large(delta)
-        backfill = staging.backfill_choices(delta, cells, self.rules.exact_rows)
+        backfill = staging.backfill_choices(delta, cells, self.rules.exact_rows, self.tags)
         first = staging.stage_cells(
             sent_at(cells, self.run_time), self.rows, fields, F.col("initial"), F.col("generic")
         )

@@ -12,9 +12,8 @@ from merchfeed.operators.seasons import tracked_workbooks
 from merchfeed.operators.sizing import materialize_if_large
 from merchfeed.plans.loads import Loads
 from merchfeed.plans.runs import LEDGER_TABLE, with_stored_state
-from merchfeed.session import concurrently
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.sources.workspace import workspace
 
 ACCEPTED_TABLE = "accepted_cells"
@@ -24,25 +23,25 @@ READINESS_TABLE = "choice_readiness"
 
 
 def run_cell_validation(
-    spark: SparkSession, input_dir: str, state_dir: str, now: datetime
+    spark: SparkSession, source: Source, state_dir: str, now: datetime
 ) -> State:
     """Split the cells into `accepted_cells` and, with a reason, `quarantined_cells`."""
-    tables, state = Tables(spark, input_dir), State(spark, state_dir)
+    tables, state = Tables(spark, source), State(spark, state_dir)
     tables.check("mat_cells", "workbooks", "seasons")
     with workspace(spark):
         checked = with_fault(tables.cells, tables.workbooks, tables.seasons, now)
-        concurrently(
-            spark,
-            lambda: state.replace(ACCEPTED_TABLE, checked.where(F.isnull("reason")).drop("reason")),
-            lambda: state.replace(QUARANTINE_TABLE, checked.where(F.isnotnull("reason"))),
+        state.replace_split(
+            checked,
+            F.when(F.isnull("reason"), ACCEPTED_TABLE).otherwise(QUARANTINE_TABLE),
+            {ACCEPTED_TABLE: tables.cells.columns, QUARANTINE_TABLE: checked.columns},
         )
     state.publish()
     return state
 
 
-def run_ledger_pruning(spark: SparkSession, input_dir: str, state_dir: str) -> State:
+def run_ledger_pruning(spark: SparkSession, source: Source, state_dir: str) -> State:
     """Remove vanished choices from the ledger by the established rule."""
-    tables, state = _open(spark, input_dir, state_dir)
+    tables, state = _open(spark, source, state_dir)
     with workspace(spark):
         live = ledger.live_choices(tables.cells, tables.workbooks, tables.seasons)
         gone = materialize_if_large(ledger.gone_entries(tables.ledger, live))
@@ -52,10 +51,10 @@ def run_ledger_pruning(spark: SparkSession, input_dir: str, state_dir: str) -> S
 
 
 def run_ledger_upsert(
-    spark: SparkSession, input_dir: str, state_dir: str, run_time: datetime
+    spark: SparkSession, source: Source, state_dir: str, run_time: datetime
 ) -> State:
     """Store a clean ledger, and in `ledger_actions` what was kept, inserted and deleted."""
-    tables, state = _open(spark, input_dir, state_dir)
+    tables, state = _open(spark, source, state_dir)
     with workspace(spark):
         choices = Loads.since_last_run(tables, run_time).choices
         live = ledger.live_choices(tables.cells, tables.workbooks, tables.seasons)
@@ -65,13 +64,13 @@ def run_ledger_upsert(
     return state
 
 
-def run_ledger_rebuild(spark: SparkSession, input_dir: str, state_dir: str) -> State:
+def run_ledger_rebuild(spark: SparkSession, source: Source, state_dir: str) -> State:
     """Replace a lost ledger by what the workbooks and the run log imply.
 
     `choice_readiness` lists all adopted choices. Those that no run has seen yet stay out of the
     ledger, so that the next run still announces them.
     """
-    tables, state = _open(spark, input_dir, state_dir)
+    tables, state = _open(spark, source, state_dir)
     workbooks = tracked_workbooks(tables.workbooks, tables.seasons)
     ready = state.replace(READINESS_TABLE, rebuild(tables.cells, workbooks, tables.run_log))
     state.replace(LEDGER_TABLE, ready.where(F.isnotnull("date_created")).select(*ledger.ENTRY))
@@ -79,6 +78,6 @@ def run_ledger_rebuild(spark: SparkSession, input_dir: str, state_dir: str) -> S
     return state
 
 
-def _open(spark: SparkSession, input_dir: str, state_dir: str) -> tuple[Tables, State]:
+def _open(spark: SparkSession, source: Source, state_dir: str) -> tuple[Tables, State]:
     state = State(spark, state_dir)
-    return with_stored_state(Tables(spark, input_dir), state), state
+    return with_stored_state(Tables(spark, source), state), state

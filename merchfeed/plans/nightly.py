@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 from merchfeed.plans.adoption_export import run_adoption_export
 from merchfeed.plans.article_export import run_article_export
+from merchfeed.plans.controls import publish_views
 from merchfeed.plans.rules import ESTABLISHED, Rules
 from merchfeed.sources.state import State
+from merchfeed.sources.tables import Source
 from merchfeed.vocabulary import ADOPTION_JOB, ARTICLE_JOB
 
 RUNNERS = {ADOPTION_JOB: run_adoption_export, ARTICLE_JOB: run_article_export}
@@ -17,25 +19,29 @@ JOBS = tuple(RUNNERS)
 
 def run_nightly(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     state_dir: str,
     run_time: datetime,
     jobs: Sequence[str] = JOBS,
     rules: Rules = ESTABLISHED,
+    views_in: str | None = None,
 ) -> State:
     """Run the named exports, each from its own watermark, and return the published state.
 
     Each job checks its inputs, and logs and publishes on its own. One that fails changes nothing
-    and does not hold up the other; the failures are raised together at the end.
+    and does not hold up the other; the failures are raised together at the end. `views_in` names a
+    database whose views are to show the results.
     """
     if unknown := set(jobs) - RUNNERS.keys():
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
     failures = {}
     for job in jobs:
         try:
-            RUNNERS[job](spark, input_dir, state_dir, run_time, rules)
+            RUNNERS[job](spark, source, state_dir, run_time, rules)
         except Exception as failure:
             failures[job] = failure
+    if views_in:
+        publish_views(spark, state_dir, views_in)
     if failures:
         raise ExceptionGroup(f"failed exports: {', '.join(failures)}", list(failures.values()))
     return State(spark, state_dir)

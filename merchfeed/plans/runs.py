@@ -6,7 +6,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from merchfeed.functions.times import timestamp
+from merchfeed.operators.joins import union_all
 from merchfeed.operators.run_log import with_runs
 from merchfeed.operators.seasons import with_stored_load_flags
 from merchfeed.sources.state import State
@@ -16,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 # The tables of a state folder.
 STAGING_TABLE = "staging"
+SEASON_LOAD_TABLE = "season_load"
 ARCHIVE_TABLE = "archive"
 NOTICE_TABLE = "delete_notices"
 REJECT_TABLE = "date_rejects"
@@ -26,6 +30,11 @@ RUN_LOG_TABLE = "run_log"
 ARTICLE_TABLE = "marketplace_articles"
 CATALOG_TABLE = "marketplace_catalog"
 
+# The entries of a ledger to which removals have been appended.
+STANDING_ENTRIES = """
+    SELECT magtemplates_id, planning_choice, date_created
+    FROM {parts} GROUP BY ALL HAVING count(removed) = 0"""
+
 
 def with_stored_state(tables: Tables, state: State) -> Tables:
     """The input as a run sees it: stored ledger, run log and load flags supersede the given."""
@@ -41,6 +50,19 @@ def append_to_ledger(tables: Tables, state: State, entries: DataFrame) -> None:
     state.append(LEDGER_TABLE, entries if is_stored else tables.ledger.unionByName(entries))
 
 
+def amend_ledger(state: State, entered: DataFrame, removed: DataFrame) -> None:
+    """Enter and remove entries of the stored ledger without rewriting the others."""
+    changes = union_all(entered, removed.withColumn("removed", F.lit(True)))
+    state.append(LEDGER_TABLE, changes, view=STANDING_ENTRIES)
+    state.compact_small_parts(LEDGER_TABLE)
+
+
+def archived_load(state: State, run_time: datetime) -> DataFrame:
+    """The archived records of one run, read without opening those of the others."""
+    parts = state.read_runs(ARCHIVE_TABLE, run_time, run_time)
+    return parts.where(F.col("backup_date") == timestamp(run_time))
+
+
 def is_finished(state: State, job: str, run_time: datetime) -> bool:
     """Whether the job's last published run had this run time, so that a retry has nothing to do."""
     return state.marks.get(job) == run_time.isoformat()

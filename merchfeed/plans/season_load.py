@@ -5,73 +5,70 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchfeed.functions.cells import is_record
-from merchfeed.operators.counted import COPIES, expand, once_each, repeat
+from merchfeed.functions.cells import WORKBOOK, is_record
+from merchfeed.operators.counted import COPIES, expand
 from merchfeed.operators.joins import join_lookup
 from merchfeed.operators.ledger import initial_entries
-from merchfeed.operators.qualification import generic_copies, initial_copies
-from merchfeed.operators.records import RUN_TIME, sent_at, staging_rows
+from merchfeed.operators.records import VANISHED, sent_at
 from merchfeed.operators.seasons import (
-    INITIAL,
     SEASON_NAME,
     initial_season_names,
     mark_loaded,
     season_mode,
+    workbook_context,
 )
-from merchfeed.operators.staging import stage_cells
 from merchfeed.plans import runs
-from merchfeed.plans.loads import judged_rows
-from merchfeed.sources.schemas import STAGING
+from merchfeed.plans.adoption_export import INPUTS, freeze_reporting, write_records
+from merchfeed.plans.adoption_plan import AdoptionPlan
+from merchfeed.plans.loads import Loads
+from merchfeed.plans.rules import ESTABLISHED, Rules
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.sources.workspace import workspace
 from merchfeed.vocabulary import CHOICE
 
 JOB = "season_load"
-LOAD_TABLE = "season_load"
 REPORT_TABLE = "season_load_report"
-INPUTS = (
-    "mat_cells",
-    "workbooks",
-    "seasons",
-    "field_map",
-    "stylecolors",
-    "mat_reporting",
-    "adoption_ledger",
-)
 
 
 def run_season_load(
-    spark: SparkSession, input_dir: str, state_dir: str, run_time: datetime
+    spark: SparkSession,
+    source: Source,
+    state_dir: str,
+    run_time: datetime,
+    rules: Rules = ESTABLISHED,
 ) -> State:
-    """Stage the initial seasons in full, enter their choices and switch them to delta mode.
+    """Send the initial seasons in full, enter their choices and switch them to delta mode.
 
-    The records go to `season_load`, so an undelivered nightly `staging` is left alone, as is the
-    watermark. `season_load_report` says what was done for each season. A season that was loaded
-    is not loaded again.
+    Their records are finished and archived as in a nightly run. They are added to `season_load`,
+    from where the next extract delivers them, so an undelivered `staging` is left alone, as are
+    the watermark and vanished choices. `season_load_report` says how many cells of each season
+    were loaded and how many entries made. A season that was loaded is not loaded again.
     """
-    given, state = Tables(spark, input_dir), State(spark, state_dir)
+    given, state = Tables(spark, source), State(spark, state_dir)
     if runs.is_finished(state, JOB, run_time):
         return state
     given.check(*INPUTS)
-    tables = runs.with_stored_state(given, state)
+    tables = freeze_reporting(runs.with_stored_state(given, state), state)
+    loads = Loads(tables, sent_at(tables.cells.where(F.lit(False)), run_time), run_time, rules)
     with workspace(spark):
-        cells, rows = sent_at(tables.cells, run_time), judged_rows(tables, INITIAL)
-        records = stage_cells(cells, rows, tables.field_map, initial_copies(), generic_copies())
-        loaded = staging_rows(expand(records), tables.workbooks, like=cells)
-        staged = state.replace(LOAD_TABLE, loaded.select(*STAGING.names, RUN_TIME))
-    entries = repeat(initial_entries(once_each(staged.where(is_record(CHOICE))), tables.seasons))
-    runs.append_to_ledger(tables, state, entries)
-    state.replace(REPORT_TABLE, _report(tables.seasons, staged))
+        records = AdoptionPlan(loads).records.where(~F.col(VANISHED))
+        write_records(records, loads, state, runs.SEASON_LOAD_TABLE, extend=True)
+        entries = initial_entries(loads.choices, tables.seasons)
+        runs.append_to_ledger(tables, state, expand(entries, together="planning_choice"))
+        state.replace(REPORT_TABLE, _report(tables, loads.records))
     state.replace(runs.SEASON_TABLE, mark_loaded(tables.seasons))
     state.marks[JOB] = run_time.isoformat()
     state.publish()
     return state
 
 
-def _report(seasons: DataFrame, staged: DataFrame) -> DataFrame:
+def _report(tables: Tables, loaded: DataFrame) -> DataFrame:
+    seasons = tables.seasons
+    staged = join_lookup(loaded, workbook_context(tables.workbooks), WORKBOOK)
     by_name = staged.groupBy("seasons_id", *SEASON_NAME).agg(
-        F.count("*").alias("records"), F.count_if(is_record(CHOICE)).alias("choices")
+        F.sum(COPIES).alias("records"),
+        F.sum(F.when(is_record(CHOICE), F.col(COPIES))).alias("choices"),
     )
     entries = F.col("choices") * F.col(COPIES)
     counts = (

@@ -5,13 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from merchfeed.audits import adoption, articles, cells, links, profiles, styles
+from merchfeed.functions.cells import ROW, WORKBOOK
 from merchfeed.operators import qualification
+from merchfeed.operators.joins import join_lookup
+from merchfeed.operators.ledger import PAIR
 from merchfeed.operators.run_log import read_watermark
-from merchfeed.operators.seasons import tracked_seasons, tracked_workbooks
-from merchfeed.plans.loads import candidate_rows, with_master_test
+from merchfeed.operators.seasons import DELTA, tracked_seasons, tracked_workbooks
+from merchfeed.plans.loads import Loads, candidate_rows, with_master_test
 from merchfeed.plans.maintenance import QUARANTINE_TABLE, run_cell_validation
 from merchfeed.queries import RUN_TIME, new_state_dir
 from merchfeed.sources.tables import Tables
+from merchfeed.sources.workspace import materialize
 from merchfeed.vocabulary import ARTICLE_JOB
 
 
@@ -62,6 +66,21 @@ def qualification_rule_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     return adoption.rule_gaps(qualification.with_color_name(rows, tables.reporting, seasons))
 
 
+def overlooked_adoptions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The adopted choices that the ledger lacks and that the next export will not send either.
+
+    That happens when a colour is approved after the row's last edit.
+    """
+    tables = Tables(spark, input_dir)
+    rows = with_master_test(candidate_rows(tables, DELTA).where("stamped"), tables)
+    staged = Loads.since_last_run(tables, RUN_TIME).choices.select(WORKBOOK, "fieldvalue")
+    known = tables.ledger.select(*PAIR).union(staged)
+    adopted = materialize(rows.where("color_approved").select(*ROW, "seasons_id"))
+    missed = adoption.overlooked_choices(adopted, tables.cells, tables.field_map, known)
+    placed = join_lookup(missed, adopted, ROW, like=tables.cells)
+    return placed.select(*ROW, "planning_choice", "seasons_id", "last_modified")
+
+
 def changes_per_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size of the change window after each logged run, for planning capacity and reruns."""
     tables = Tables(spark, input_dir)

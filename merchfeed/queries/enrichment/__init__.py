@@ -15,6 +15,7 @@ from merchfeed.operators.staging import stage_choice_cells
 from merchfeed.plans.runs import REJECT_TABLE
 from merchfeed.queries import RUN_TIME, published
 from merchfeed.sources.tables import Tables
+from merchfeed.sources.workspace import materialize
 
 RECORD_COLUMNS = (*ROW, *CONTENT, *DATES)
 
@@ -77,7 +78,8 @@ def normalize_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     named = join_lookup(tables.cells, tables.field_map, "fields_id")
     rewritten = rewrite_dates(named, tables.field_map)
-    values = rewritten.select(*ROW, "sf_fieldname", "raw_value", "fieldvalue", "outcome")
+    columns = (*ROW, "sf_fieldname", "raw_value", "fieldvalue", "outcome")
+    values = materialize(rewritten.select(*columns))
     published(REJECT_TABLE, values.where(F.col("outcome").isin(*UNREADABLE)))
     return values
 

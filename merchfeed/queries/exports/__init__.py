@@ -1,18 +1,22 @@
 """Whole runs of the adoption export, alone, in sequence and across a restart."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchfeed.functions.cells import ROW, WORKBOOK
+from merchfeed.functions.times import timestamp
 from merchfeed.operators import delivery
-from merchfeed.operators.counted import COPIES, expand
+from merchfeed.operators.counted import COPIES, count_copies, expand
 from merchfeed.operators.enrichment import flag_records
 from merchfeed.operators.joins import union_all
 from merchfeed.operators.records import CONTENT, DATES
 from merchfeed.operators.run_log import runs_added_to
-from merchfeed.plans import runs
+from merchfeed.plans import controls, runs
 from merchfeed.plans.adoption_export import (
     freeze_reporting,
     prepare_adoption_export,
@@ -22,14 +26,15 @@ from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.catch_up import run_catch_up
 from merchfeed.plans.handover import hand_over
 from merchfeed.plans.loads import Loads
-from merchfeed.plans.nightly import run_nightly
+from merchfeed.plans.nightly import JOBS, run_nightly
 from merchfeed.plans.rules import CORRECTED
 from merchfeed.plans.season_load import REPORT_TABLE, run_season_load
-from merchfeed.queries import EARLIER_RUN_TIME, RUN_TIME, new_state_dir, reopened
+from merchfeed.queries import EARLIER_RUN_TIME, RUN_TIME, new_state_dir, published, reopened
+from merchfeed.sources.files import absolute
 from merchfeed.sources.schemas import STAGING
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
-from merchfeed.sources.workspace import new_folder
+from merchfeed.sources.tables import Tables, in_database, table_path
+from merchfeed.sources.workspace import materialize, new_folder
 
 TWO_RUNS = (EARLIER_RUN_TIME, RUN_TIME)
 
@@ -60,8 +65,66 @@ def archive_run_diff(
     spark: SparkSession, input_dir: str, run_times: tuple[datetime, datetime] = TWO_RUNS
 ) -> DataFrame:
     """What two successive runs sent once, sent again or changed, read from the archive."""
-    archive = _run_twice(spark, input_dir, run_times).read(runs.ARCHIVE_TABLE)
-    return delivery.compare_loads(archive, *run_times)
+    state = _run_twice(spark, input_dir, run_times)
+    loads = union_all(*(runs.archived_load(state, run_time) for run_time in run_times))
+    return delivery.compare_loads(loads, *run_times)
+
+
+def archive_value_history(
+    spark: SparkSession, input_dir: str, until: datetime = RUN_TIME
+) -> DataFrame:
+    """What had been sent for each field from when to when, by the archive of a catch-up."""
+    state = reopened(run_catch_up(spark, input_dir, new_state_dir(spark), until))
+    if runs.ARCHIVE_TABLE in state:
+        archive = state.read(runs.ARCHIVE_TABLE)
+    else:
+        archive = spark.createDataFrame([], STAGING).withColumn("backup_date", timestamp(until))
+    return published("value_history", delivery.value_history(archive))
+
+
+def season_reload(
+    spark: SparkSession,
+    input_dir: str,
+    run_times: tuple[datetime, datetime] = TWO_RUNS,
+    season_name: str = "FALL",
+) -> DataFrame:
+    """The staging table of a second run, after a request to send the seasons of one name again."""
+    state_dir = new_state_dir(spark)
+    run_adoption_export(spark, input_dir, state_dir, run_times[0])
+    controls.request_reload(spark, input_dir, state_dir, F.col("name") == season_name)
+    return _staging(run_adoption_export(spark, input_dir, state_dir, run_times[1]))
+
+
+def watermark_rewind(
+    spark: SparkSession,
+    input_dir: str,
+    run_times: tuple[datetime, datetime] = TWO_RUNS,
+    back_to: datetime = datetime(2024, 5, 1),
+) -> DataFrame:
+    """Run both exports, wind each back, and run them again. One row for each logged step."""
+    state_dir = new_state_dir(spark)
+    run_nightly(spark, input_dir, state_dir, run_times[0])
+    for job in JOBS:
+        controls.rewind(spark, input_dir, state_dir, job, back_to)
+    state = run_nightly(spark, input_dir, state_dir, run_times[1])
+    added = runs_added_to(Tables(spark, input_dir).run_log, state.read(runs.RUN_LOG_TABLE))
+    step = F.row_number().over(Window.partitionBy("job").orderBy("id")).alias("step")
+    watermark = F.col("watermark").alias("previous_watermark")
+    return added.select("job", step, watermark, "runtime", "records")
+
+
+def named_table_exports(
+    spark: SparkSession, input_dir: str, run_times: tuple[datetime, datetime] = TWO_RUNS
+) -> DataFrame:
+    """Run both exports twice from catalog names, and count what each view shows after each run."""
+    state_dir, counts = new_state_dir(spark), []
+    with _trial_database(spark, input_dir) as database:
+        for run_time in run_times:
+            run_nightly(spark, in_database(database), state_dir, run_time, views_in=database)
+            shown = (_counted(spark.table(f"{database}.{view}"), view) for view in controls.VIEWS)
+            dated = union_all(*shown).select(timestamp(run_time).alias("runtime"), "*")
+            counts.append(materialize(dated))
+    return union_all(*counts)
 
 
 def adoption_run_restart(
@@ -140,6 +203,31 @@ def staging_extract_files(
     return hand_over(staging, new_folder(spark, "extract")).drop("checksum")
 
 
+@contextmanager
+def _trial_database(spark: SparkSession, input_dir: str) -> Iterator[str]:
+    """A passing database with external tables on an input folder, and the reporting as a view."""
+    database = f"merchfeed_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{new_folder(spark, 'database')}'")
+    try:
+        for table, name in in_database(database).items():
+            path = table_path(input_dir, table)
+            if table == "mat_reporting":
+                spark.sql(f"CREATE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+            else:
+                spark.catalog.createTable(name, absolute(spark, path), "parquet")
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def _counted(table: DataFrame, name: str) -> DataFrame:
+    return count_copies(table, *table.columns).agg(
+        F.lit(name).alias("table_name"),
+        F.zeroifnull(F.sum(COPIES)).alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+    )
+
+
 def _run_twice(spark: SparkSession, input_dir: str, run_times: tuple[datetime, datetime]) -> State:
     state_dir = new_state_dir(spark)
     for run_time in run_times:

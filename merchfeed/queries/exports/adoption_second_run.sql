@@ -1,10 +1,6 @@
 -- One run again, with the three tables that the first run stored in place of the given ones.
 WITH stored_ledger AS ${ledger_after_run},
-stored_seasons AS (
-    SELECT * REPLACE (if(track_delta = 'Y' AND initial_data_loaded = 'N', 'Y', initial_data_loaded)
-                      AS initial_data_loaded)
-    FROM seasons
-)
+stored_seasons AS ${seasons_after_run}
 SELECT * FROM (
     WITH adoption_ledger AS (FROM stored_ledger),
     seasons AS (FROM stored_seasons),

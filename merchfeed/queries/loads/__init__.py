@@ -12,6 +12,7 @@ from merchfeed.operators.seasons import DELTA, INITIAL, workbook_context
 from merchfeed.plans import loads
 from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.runs import STAGING_TABLE
+from merchfeed.plans.working_sets import evidence_for
 from merchfeed.queries import RUN_TIME, published
 from merchfeed.sources.schemas import STAGING
 from merchfeed.sources.tables import Tables
@@ -22,21 +23,20 @@ LOAD_COLUMNS = [name for name in STAGING.names if name != FLAG]
 
 def stage_delta(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cells of adopted rows in delta seasons that changed since the last run, as records."""
-    tables = Tables(spark, input_dir)
-    return _as_load(expand(_delta(tables)), tables)
+    delta, tables = _delta(Tables(spark, input_dir))
+    return _as_load(expand(delta), tables)
 
 
 def rows_without_choice(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows of the delta load that came without a planning choice and need a backfill."""
-    delta = materialize(_delta(Tables(spark, input_dir)))
-    return staging.lacking_choice(delta).select(*ROW).distinct()
+    delta, _ = _delta(Tables(spark, input_dir))
+    return staging.lacking_choice(materialize(delta)).select(*ROW).distinct()
 
 
 def backfill_choice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Planning choice records for changed rows whose choice itself did not change."""
-    tables = Tables(spark, input_dir)
-    delta = materialize(_delta(tables))
-    return _as_load(staging.backfill_choices(delta, tables.cells), tables)
+    delta, tables = _delta(Tables(spark, input_dir))
+    return _as_load(staging.backfill_choices(materialize(delta), tables.cells), tables)
 
 
 def stage_initial(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,10 +75,8 @@ def classify_choices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def drop_stale_fields_of_added(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many loaded records of each row give way because the row is reloaded as added."""
-    plan = _plan(Tables(spark, input_dir))
-    added = staging.added_rows(plan.flagged_choices)
-    stale = staging.superseded(plan.loads.records, added)
+    """How many cell, fiber and description records each row loses by being reloaded as added."""
+    stale = _plan(Tables(spark, input_dir)).row_content.where("superseded")
     return sum_copies(stale, *ROW).withColumnRenamed(COPIES, "dropped")
 
 
@@ -99,10 +97,13 @@ def rows_without_name(spark: SparkSession, input_dir: str) -> DataFrame:
     return placed.select(*ROW, "seasons_id", F.col(COPIES).alias("dropped"))
 
 
-def _delta(tables: Tables) -> DataFrame:
+def _delta(tables: Tables) -> tuple[DataFrame, Tables]:
+    """The counted delta load, and the tables cut down to its rows."""
     changed = loads.changes_since_last_run(tables, RUN_TIME)
+    tables = evidence_for(tables, changed)
     rows = loads.with_master_test(loads.candidate_rows(tables, DELTA).where("stamped"), tables)
-    return staging.stage_cells(changed, rows, tables.field_map, qualification.delta_copies())
+    records = staging.stage_cells(changed, rows, tables.field_map, qualification.delta_copies())
+    return records, tables
 
 
 def _plan(tables: Tables) -> AdoptionPlan:

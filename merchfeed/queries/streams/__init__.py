@@ -20,42 +20,42 @@ from merchfeed.streaming.replay import replay
 
 def stream_adoption_staging(spark: SparkSession, input_dir: str) -> DataFrame:
     """Everything that the continuous adoption export staged, with each batch's `run_time`."""
-    start = partial(adoption.start_adoption_export, input_dir=input_dir)
+    start = partial(adoption.start_adoption_export, source=input_dir)
     return _replayed(spark, input_dir, start, deliveries=2).read(STAGING_TABLE)
 
 
 def stream_stage_delta(spark: SparkSession, input_dir: str) -> DataFrame:
     """The changed cells of adopted rows, staged once each as they arrive."""
-    start = partial(adoption.start_delta_staging, input_dir=input_dir)
+    start = partial(adoption.start_delta_staging, source=input_dir)
     return _replayed(spark, input_dir, start).read(adoption.DELTA_TABLE)
 
 
 def stream_choice_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """The new and added planning choices, announced as they are typed."""
-    start = partial(adoption.start_choice_flags, input_dir=input_dir)
-    return adoption.ANNOUNCED_CHOICES.read(_replayed(spark, input_dir, start))
+    start = partial(adoption.start_choice_flags, source=input_dir)
+    return _replayed(spark, input_dir, start).read(adoption.ANNOUNCED_CHOICES.name)
 
 
 def stream_cell_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """The current version of every cell."""
-    return cells.CURRENT_CELLS.read(_replayed(spark, input_dir, cells.start_cell_upsert))
+    return _replayed(spark, input_dir, cells.start_cell_upsert).read(cells.CURRENT_CELLS.name)
 
 
 def stream_adoption_state(spark: SparkSession, input_dir: str) -> DataFrame:
     """When each workbook row had gathered all the fields that adoption needs."""
-    return cells.ROW_STATES.read(_replayed(spark, input_dir, cells.start_row_states))
+    return _replayed(spark, input_dir, cells.start_row_states).read(cells.ROW_STATES.name)
 
 
 def stream_edit_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The editing sessions of each workbook, which show when it has settled."""
-    return cells.EDIT_SESSIONS.read(_replayed(spark, input_dir, cells.start_edit_sessions))
+    return _replayed(spark, input_dir, cells.start_edit_sessions).read(cells.EDIT_SESSIONS.name)
 
 
 def stream_changed_articles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The changed marketplace articles, from the feeds of articles and characteristics."""
-    start = partial(articles.start_changed_articles, input_dir=input_dir)
+    start = partial(articles.start_changed_articles, source=input_dir)
     state = _replayed(spark, input_dir, start, feeds=("articles", "article_chars"))
-    return articles.CHANGED_ARTICLES.read(state)
+    return state.read(articles.CHANGED_ARTICLES.name)
 
 
 def _replayed(

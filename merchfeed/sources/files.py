@@ -16,11 +16,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

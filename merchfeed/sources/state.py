@@ -9,16 +9,23 @@ see the previous version, so nothing is ever half written, doubled or lost.
 
 import json
 import logging
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
+from datetime import datetime
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from merchfeed.sources import files
 
 logger = logging.getLogger(__name__)
 
+# Appended parts are merged once so many in a row have stayed below this size.
+SMALL_PARTS, SMALL_PART_BYTES = 16, 1 << 30
+
 
 class ConcurrentRunError(RuntimeError):
     """Another job published to the same state folder first; run again to start from its result."""
@@ -33,9 +40,9 @@ class State:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        latest = files.last_match(spark, f"{folder}/published/*.json")
-        listing = json.loads(files.read_text(spark, latest)) if latest else {}
-        self.version: int = listing.get("version", 0)
+        self.version = self._latest_version()
+        text = files.read_text(spark, self._listing(self.version)) if self.version else "{}"
+        listing = json.loads(text)
         self.marks: dict[str, Any] = listing.get("marks", {})
         self._tables: dict[str, dict] = listing.get("tables", {})
 
@@ -44,38 +51,95 @@ class State:
 
     def paths(self, table: str) -> list[str]:
         """The folders that make up a table, oldest first."""
-        return [f"{self.folder}/{table}/{part}" for part in self._parts(table)]
-
-    def read(self, table: str, from_part: int = 0) -> DataFrame:
-        """A stored table, or only its parts from a position on."""
+        return [self._path(table, part) for part in self._parts(table)]
+
+    def replaced_in(self, table: str) -> int:
+        """The version since which a table has only been added to."""
+        return self._entry(table).get("since", 0)
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a stored table."""
+        rows, view = self._scan(table, self._parts(table)), self._entry(table).get("view")
+        return self.spark.sql(view, parts=rows) if view else rows
+
+    def read_runs(self, table: str, first: datetime, last: datetime) -> DataFrame:
+        """The parts of a table that may hold runs from `first` to `last`; no others are opened."""
+        spans, wanted = self._entry(table).get("runs", {}), (first.isoformat(), last.isoformat())
+        bounds = ((part, spans.get(part, wanted)) for part in self._parts(table))
+        parts = [part for part, (start, end) in bounds if start <= wanted[1] and end >= wanted[0]]
+        return self._scan(table, parts)
+
+    def as_sql(self, table: str) -> str:
+        """A query for what `read` gives now, which needs nothing but Spark."""
+        entry, pattern = self._entry(table), "{" + ",".join(self._parts(table)) + "}"
+        parts = f"parquet.`{self._path(table, pattern)}` WITH (mergeSchema = true)"
+        return (entry.get("view") or "SELECT * FROM {parts}").format(parts=parts)
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write `rows` in place of a table, and return them as read back."""
+        part = self._write(table, rows)
+        schema = rows.schema.jsonValue()
+        self._tables[table] = {"schema": schema, "parts": [part], "since": self.version + 1}
+        return self._scan(table, [part])
+
+    def replace_split(self, rows: DataFrame, table: Column, columns: Mapping[str, list]) -> None:
+        """Replace tables with the given `columns` in one pass; `table` names that of each row."""
+        draft = files.OwnFolder(self.spark, self.folder, "_split")
+        try:
+            rows.withColumn("table", table).write.partitionBy("table").parquet(draft.path)
+            for name, own in columns.items():
+                self.replace(name, rows.where(F.lit(False)).select(*own))
+                if files.exists(self.spark, written := f"{draft.path}/table={name}"):
+                    self._parts(name).append(self._new_part())
+                    files.move(self.spark, written, self.paths(name)[-1])
+        finally:
+            draft.remove()
+
+    def append(self, table: str, rows: DataFrame, view: str | None = None) -> DataFrame:
+        """Add `rows` to a table without touching what it holds, and return them as read back.
+
+        If they supersede stored rows, `view` is the SQL that makes the current rows out of all
+        `{parts}`. It is stored with the table, and holds for every reader until that is replaced.
+        """
         if table not in self:
-            raise LookupError(f"{self.folder} holds no table {table}")
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(table)[from_part:])
-
-    def replace(self, table: str, rows: DataFrame, from_part: int = 0) -> DataFrame:
-        """Write `rows` in place of a table, or of its parts from a position on.
-
-        Returns the rows as read back.
+            self.replace(table, rows)
+        else:
+            self._parts(table).append(self._write(table, rows))
+        if view:
+            self._tables[table] |= {"view": view, "schema": rows.schema.jsonValue()}
+        return self._scan(table, self._parts(table)[-1:])
+
+    def note_runs(self, table: str, run_times: Collection[datetime]) -> None:
+        """Record which runs the newest part of a table holds, for `read_runs`."""
+        span = [min(run_times).isoformat(), max(run_times).isoformat()]
+        self._entry(table).setdefault("runs", {})[self._parts(table)[-1]] = span
+
+    def compact(self, table: str, from_part: int, through_view: bool = False) -> None:
+        """Rewrite the parts from a position on as one."""
+        entry, merged = self._entry(table), self._parts(table)[from_part:]
+        rows = self._scan(table, merged)
+        rows = self.spark.sql(entry["view"], parts=rows) if through_view else rows
+        entry["parts"][from_part:] = [self._write(table, rows)]
+        spans = [entry.get("runs", {}).pop(part, None) for part in merged]
+        if all(spans):
+            self.note_runs(table, [datetime.fromisoformat(end) for span in spans for end in span])
+
+    def compact_small_parts(self, table: str) -> None:
+        """Merge the newest parts if `SMALL_PARTS` of them are small.
+
+        The number of parts then follows the amount of data, not the number of batches.
         """
-        part = f"{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{table}/{part}")
-        logger.info("wrote %s/%s/%s", self.folder, table, part)
-        parts = [*self._parts(table)[:from_part], part]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return self.read(table, from_part=-1)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table without touching what it holds, and return them as read back."""
-        return self.replace(table, rows, from_part=len(self._parts(table)))
+        newest = self.paths(table)[-SMALL_PARTS:]
+        sizes = (files.size_in_bytes(self.spark, path) for path in newest)
+        if len(newest) == SMALL_PARTS and all(size < SMALL_PART_BYTES for size in sizes):
+            self.compact(table, -SMALL_PARTS)
 
     def publish(self) -> None:
         """Make everything written so far visible to readers, all at once."""
         version = self.version + 1
         listing = json.dumps({"version": version, "marks": self.marks, "tables": self._tables})
-        path = f"{self.folder}/published/{version:010}.json"
         try:
-            files.write_text_once(self.spark, path, listing)
+            files.write_text_once(self.spark, self._listing(version), listing)
         except FileExistsError as taken:
             raise ConcurrentRunError(f"{self.folder} already has a version {version}") from taken
         self.version = version
@@ -88,11 +152,46 @@ class State:
         be under way are not listed.
         """
         return [
-            f"{self.folder}/{table}/{part}"
+            self._path(table, part)
             for table in sorted(self._tables)
             for part in sorted(files.names_in(self.spark, f"{self.folder}/{table}"))
             if part not in self._parts(table) and int(part.split("-")[0]) <= self.version
         ]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._listing(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _listing(self, version: int) -> str:
+        return f"{self.folder}/published/{version:010}.json"
+
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise LookupError(f"{self.folder} holds no table {table}")
+        return self._tables[table]
+
     def _parts(self, table: str) -> list[str]:
         return self._tables[table]["parts"] if table in self else []
+
+    def _path(self, table: str, part: str) -> str:
+        return f"{self.folder}/{table}/{part}"
+
+    def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._entry(table)["schema"]))
+        return reader.parquet(*(self._path(table, part) for part in parts))
+
+    def _new_part(self) -> str:
+        return f"{self.version + 1}-{uuid4().hex}"
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        part = self._new_part()
+        rows.write.parquet(self._path(table, part))
+        logger.info("wrote %s", self._path(table, part))
+        return part

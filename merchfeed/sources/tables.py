@@ -1,12 +1,16 @@
-"""The input tables: one Parquet file or folder each, called `<table>.parquet`."""
+"""The input tables, from a folder of Parquet tables or from the catalog."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from merchfeed.session import concurrently
 from merchfeed.sources.schemas import INPUT_SCHEMAS, TEXT, require_columns
 
+# A folder with `<table>.parquet` for each table, or the catalog name of each table or view.
+Source = str | Mapping[str, str]
+
 # Columns that only ever select rows by a fixed code. Empty and null act alike in them, and
 # leaving them as stored lets those filters reach the Parquet scan.
 SELECTOR_COLUMNS = {
@@ -22,6 +26,11 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
+def in_database(database: str) -> Source:
+    """The input tables as a database of the catalog holds them, under their own names."""
+    return {table: f"{database}.{table}" for table in INPUT_SCHEMAS}
+
+
 def with_empty_as_null(rows: DataFrame, table: str) -> DataFrame:
     """Apply the source systems' rule that empty text means null, to a table or a stream."""
     as_stored = SELECTOR_COLUMNS.get(table, ())
@@ -44,7 +53,7 @@ def _table(name: str) -> property:
 
 
 class Tables:
-    """The tables of an input folder, read on first use with their declared schemas.
+    """The tables of a source, read on first use with their declared schemas.
 
     A table's files are listed once, so that all steps of a run see the same ones.
     """
@@ -62,30 +71,36 @@ class Tables:
     master = _table("master_records")
     codes = _table("code_lists")
 
-    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
+    def __init__(self, spark: SparkSession, source: Source, **given: DataFrame):
         """`given` supplies tables by name from elsewhere, with empty text already null."""
         if unknown := given.keys() - INPUT_SCHEMAS.keys():
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
-        self.folder = folder
+        self.source = source
         self._frames = given
 
     def read(self, table: str) -> DataFrame:
         """A table by its stored name."""
         if table not in self._frames:
-            reader = self.spark.read.schema(INPUT_SCHEMAS[table])
-            stored = reader.parquet(table_path(self.folder, table))
+            stored = self._open(table, self.spark.read.schema(INPUT_SCHEMAS[table]))
             self._frames.setdefault(table, with_empty_as_null(stored, table))
         return self._frames[table]
 
     def replacing(self, **given: DataFrame) -> "Tables":
         """The same input with some tables swapped."""
-        return Tables(self.spark, self.folder, **{**self._frames, **given})
+        return Tables(self.spark, self.source, **{**self._frames, **given})
 
     def check(self, *tables: str) -> None:
         """Raise `SchemaError` if one of the stored tables departs from its declared schema."""
         concurrently(self.spark, *(partial(self._check, table) for table in tables))
 
     def _check(self, table: str) -> None:
-        require_columns(table, self.spark.read.parquet(table_path(self.folder, table)).schema)
+        require_columns(table, self._open(table, self.spark.read).schema)
         self.read(table)
+
+    def _open(self, table: str, files: DataFrameReader) -> DataFrame:
+        if isinstance(self.source, str):
+            return files.parquet(table_path(self.source, table))
+        # A session remembers a table's files, which may have changed since its last run.
+        self.spark.catalog.refreshTable(self.source[table])
+        return self.spark.table(self.source[table])

@@ -7,7 +7,8 @@ loss of any executor and tells later joins its true size.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from tempfile import mkdtemp
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,16 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        context.setCheckpointDir(mkdtemp(prefix="merchfeed-"))
-        folder = context.getCheckpointDir()
+        folder = _local_scratch().name
     return f"{folder.rstrip('/')}/merchfeed"
 
 
+@cache
+def _local_scratch() -> TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return TemporaryDirectory(prefix="merchfeed-", ignore_cleanup_errors=True)
+
+
 def working_folder(spark: SparkSession) -> str:
     """The open workspace, or else the shared folder itself."""
     return _open_workspace.get() or shared_folder(spark)

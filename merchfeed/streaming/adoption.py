@@ -4,6 +4,8 @@ The feed says what changed. Everything else about a row is judged on the input t
 when the batch runs, so those must be at least as recent as the feed.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,80 +13,100 @@ from pyspark.sql.streaming import StreamingQuery
 from merchfeed.functions.cells import ROW, WORKBOOK, filled, row_hash
 from merchfeed.functions.times import timestamp
 from merchfeed.operators import ledger
-from merchfeed.operators.joins import join_flag, join_lookup, working_set
-from merchfeed.operators.qualification import QUALIFYING_FIELDS
+from merchfeed.operators.dates import rewrite_dates
+from merchfeed.operators.joins import join_flag, join_lookup, narrowed, working_set
 from merchfeed.operators.records import CONTENT, DATES, sent_at
-from merchfeed.operators.seasons import DELTA, tracked_workbooks
+from merchfeed.operators.seasons import DELTA, INITIAL, tracked_seasons, tracked_workbooks
 from merchfeed.operators.staging import changed_cells
-from merchfeed.plans.adoption_export import write_results
+from merchfeed.plans import runs
+from merchfeed.plans.adoption_export import INPUTS, freeze_reporting, write_results
 from merchfeed.plans.adoption_plan import AdoptionPlan
 from merchfeed.plans.loads import Loads, candidate_rows, with_master_test
 from merchfeed.plans.rules import CORRECTED
-from merchfeed.plans.runs import LEDGER_TABLE, PendingRun, append_to_ledger, with_stored_state
+from merchfeed.plans.working_sets import evidence_for, surroundings_of
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.sources.workspace import materialize
 from merchfeed.streaming.batches import Target, starting_watermark
 from merchfeed.streaming.running_table import RunningTable
 from merchfeed.vocabulary import ADDED, ADOPTION_JOB, CHOICE_FIELD, NEW
 
 DELTA_TABLE = "staged_changes"
+DELTA_COLUMNS = (*ROW, *CONTENT, *DATES)
+NEXT_SWEEP = "adoption_export.next_sweep"
 
-
-def _first_announcements(choices: DataFrame) -> DataFrame:
-    first = F.min(F.struct("first_modified", "new_add_delete"))
-    columns = (first[name].alias(name) for name in ("new_add_delete", "first_modified"))
-    return choices.groupBy(*ledger.PAIR).agg(*columns)
-
-
-ANNOUNCED_CHOICES = RunningTable("announced_choices", _first_announcements)
+ANNOUNCED_CHOICES = RunningTable(
+    "announced_choices",
+    """
+    SELECT magtemplates_id, planning_choice, earliest.new_add_delete, earliest.first_modified
+    FROM (SELECT magtemplates_id, planning_choice,
+                 min(struct(first_modified, new_add_delete)) AS earliest
+          FROM {parts} GROUP BY ALL)""",
+)
 
 
-def start_adoption_export(cells: DataFrame, input_dir: str, target: Target) -> StreamingQuery:
+def start_adoption_export(
+    cells: DataFrame, source: Source, target: Target, sweep_every: timedelta = timedelta(days=1)
+) -> StreamingQuery:
     """Run the corrected adoption export once for each batch of changed cells.
 
     Each batch adds to `staging` and `archive` under a run time of its own, updates ledger and
-    seasons, and logs itself. A season that awaits its initial load gets it with the next batch.
+    seasons, and logs itself. However the feed is cut into batches, every changed cell of an adopted
+    row with a choice is sent if a single run would send it, and a cell that has been sent, be it in
+    an initial load or with an added row, causes nothing when it arrives. What does repeat is the
+    choice and the records made from it, without which a later change could not be placed.
+
+    A batch reads only what bears on its cells, and finds vanished choices only in their workbooks.
+    The first batch, one in every `sweep_every`, and any that finds a season to load sweep all
+    workbooks instead, and refresh `reporting_snapshot`.
     """
 
     def apply(batch: DataFrame, state: State) -> None:
-        tables = with_stored_state(Tables(batch.sparkSession, input_dir), state)
-        run_time = target.clock()
+        given, run_time = Tables(batch.sparkSession, source), target.clock()
+        given.check(*INPUTS)
+        tables = runs.with_stored_state(given, state)
         changed = materialize(sent_at(_changes(batch, tables, state), run_time))
-        plan = AdoptionPlan(Loads(tables, changed, run_time, CORRECTED))
-        records = write_results(plan, state, extend=True)
-        PendingRun(ADOPTION_JOB, tables, state, {run_time: 0, **records}).log()
+        if runs.STAGING_TABLE in state:
+            changed = materialize(_unsent_cells(changed, tables, state.read(runs.STAGING_TABLE)))
+        is_due = run_time.isoformat() >= state.marks.get(NEXT_SWEEP, "")
+        sweeps = is_due or not tracked_seasons(tables.seasons, INITIAL).isEmpty()
+        if sweeps:
+            scope = freeze_reporting(tables, state)
+            state.marks[NEXT_SWEEP] = (run_time + sweep_every).isoformat()
+        else:
+            scope = surroundings_of(tables, changed)
+        plan = AdoptionPlan(Loads(scope, changed, run_time, CORRECTED))
+        records = write_results(plan, state, extend=True, whole_ledger=sweeps)
+        runs.PendingRun(ADOPTION_JOB, tables, state, {run_time: 0, **records}).log()
 
     return target.start("adoption_export", cells, apply)
 
 
-def start_delta_staging(cells: DataFrame, input_dir: str, target: Target) -> StreamingQuery:
+def start_delta_staging(cells: DataFrame, source: Source, target: Target) -> StreamingQuery:
     """Append the changed cells of adopted rows to `staged_changes`, each record only once."""
 
     def apply(batch: DataFrame, state: State) -> None:
-        tables = Tables(batch.sparkSession, input_dir)
+        tables = Tables(batch.sparkSession, source)
         changed = materialize(_changes(batch, tables, state))
         named = join_lookup(changed, tables.field_map, "fields_id")
         records = join_lookup(named, _adopted_rows(changed, tables), ROW, "semi", like=changed)
-        records = records.select(*ROW, *CONTENT, *DATES).distinct()
+        records = records.select(*DELTA_COLUMNS).distinct()
         if DELTA_TABLE in state:
-            # Stored files that end before the batch's oldest change are skipped unread.
-            (oldest,) = changed.agg(F.min("modified_date")).first()
-            staged = state.read(DELTA_TABLE).where(F.col("modified_date") >= timestamp(oldest))
-            records = records.subtract(staged)
+            records = _not_among(state.read(DELTA_TABLE), records, changed)
         state.append(DELTA_TABLE, records)
+        state.compact_small_parts(DELTA_TABLE)
 
     return target.start(DELTA_TABLE, cells, apply)
 
 
-def start_choice_flags(cells: DataFrame, input_dir: str, target: Target) -> StreamingQuery:
+def start_choice_flags(cells: DataFrame, source: Source, target: Target) -> StreamingQuery:
     """Keep `ANNOUNCED_CHOICES`, and enter each of them once into the stored ledger.
 
     Flags go by the given ledger alone, so they do not depend on which choice arrives first.
     """
 
     def apply(batch: DataFrame, state: State) -> None:
-        tables = Tables(batch.sparkSession, input_dir)
+        tables = Tables(batch.sparkSession, source)
         typed = materialize(
             _changes(batch, tables, state)
             .groupBy(WORKBOOK, F.col("fieldvalue").alias("planning_choice"))
@@ -93,14 +115,14 @@ def start_choice_flags(cells: DataFrame, input_dir: str, target: Target) -> Stre
         workbooks = tracked_workbooks(tables.workbooks, tables.seasons, DELTA).select(WORKBOOK)
         workbooks = join_flag(workbooks, tables.ledger.select(WORKBOOK), "known")
         flag = F.when(F.col("known"), ADDED).otherwise(NEW).alias("new_add_delete")
-        unknown = _absent_from(tables.ledger, join_lookup(typed, workbooks, WORKBOOK))
+        unknown = join_lookup(_absent_from(tables.ledger, typed), workbooks, WORKBOOK, like=typed)
         announced = materialize(unknown.select(*ledger.PAIR, flag, "first_modified"))
         ANNOUNCED_CHOICES.upsert(announced, state)
 
         entries = announced.select(*ledger.PAIR, timestamp(target.clock()).alias("date_created"))
-        if LEDGER_TABLE in state:
-            entries = _absent_from(state.read(LEDGER_TABLE), entries)
-        append_to_ledger(tables, state, entries)
+        if runs.LEDGER_TABLE in state:
+            entries = _absent_from(state.read(runs.LEDGER_TABLE), entries)
+        runs.append_to_ledger(tables, state, entries)
 
     return target.start(ANNOUNCED_CHOICES.name, cells.where(filled(CHOICE_FIELD)), apply)
 
@@ -110,13 +132,34 @@ def _changes(batch: DataFrame, tables: Tables, state: State) -> DataFrame:
 
 
 def _adopted_rows(changed: DataFrame, tables: Tables) -> DataFrame:
-    """The ids of adopted rows in delta seasons, among them all that have changed cells."""
-    evidence = tables.cells.where(filled(*QUALIFYING_FIELDS))
-    touched = working_set(evidence.drop(*DATES), row_hash(), changed.select(row_hash()))
-    tables = tables.replacing(mat_cells=touched)
+    """The ids of the adopted rows in delta seasons that have changed cells."""
+    tables = evidence_for(tables, changed)
     stamped = candidate_rows(tables, DELTA).where("stamped")
     return with_master_test(stamped, tables).where("color_approved").select(*ROW)
 
 
+def _unsent_cells(changed: DataFrame, tables: Tables, staging: DataFrame) -> DataFrame:
+    """The changed cells that would make a record which is not in `staging` yet."""
+    mapped = join_lookup(changed.distinct(), tables.field_map, "fields_id")
+    unsent = _not_among(staging, rewrite_dates(mapped, tables.field_map), changed)
+    return unsent.withColumn("fieldvalue", F.col("raw_value")).select(*changed.columns).distinct()
+
+
+def _not_among(history: DataFrame, records: DataFrame, changed: DataFrame) -> DataFrame:
+    """The records of `changed` cells that the history lacks, nulls counting as equal.
+
+    Files that end before the oldest change are skipped, and of the others only what was saved in
+    the same row at the same time is kept, before anything is shuffled.
+    """
+    (oldest,) = changed.agg(F.min("modified_date")).first()
+    recent = history.select(*DELTA_COLUMNS).where(F.col("modified_date") >= timestamp(oldest))
+    save = F.xxhash64(row_hash(), "modified_date")
+    record = F.struct(*DELTA_COLUMNS).alias("record")
+    known = working_set(recent, save, changed.select(save)).select(record)
+    return records.select("*", record).join(known, "record", "anti").drop("record")
+
+
 def _absent_from(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    return pairs.join(entries.select(*ledger.PAIR).distinct(), list(ledger.PAIR), "anti")
+    """The `pairs` without an entry, looking only at the entries of their choices."""
+    related = narrowed(entries, F.col("planning_choice"), pairs.select("planning_choice"))
+    return pairs.join(related.select(*ledger.PAIR).distinct(), list(ledger.PAIR), "anti")

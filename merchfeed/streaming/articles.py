@@ -8,25 +8,24 @@ from merchfeed.functions.times import timestamp
 from merchfeed.operators.joins import union_all
 from merchfeed.operators.listings import listings
 from merchfeed.sources.state import State
-from merchfeed.sources.tables import Tables
+from merchfeed.sources.tables import Source, Tables
 from merchfeed.streaming.batches import Target, starting_watermark
 from merchfeed.streaming.running_table import RunningTable
 from merchfeed.vocabulary import ARTICLE_JOB
 
 BOTH = "both"
 
-
-def _latest_changes(changes: DataFrame) -> DataFrame:
-    cause = F.when(F.min("cause") == F.max("cause"), F.min("cause")).otherwise(BOTH)
-    latest = F.max("changed_at")
-    return changes.groupBy("matnr").agg(cause.alias("cause"), latest.alias("changed_at"))
-
-
-CHANGED_ARTICLES = RunningTable("changed_articles", _latest_changes)
+CHANGED_ARTICLES = RunningTable(
+    "changed_articles",
+    f"""
+    SELECT matnr, if(min(cause) = max(cause), min(cause), '{BOTH}') AS cause,
+           max(changed_at) AS changed_at
+    FROM {{parts}} GROUP BY matnr""",
+)
 
 
 def start_changed_articles(
-    articles: DataFrame, characteristics: DataFrame, input_dir: str, target: Target
+    articles: DataFrame, characteristics: DataFrame, source: Source, target: Target
 ) -> StreamingQuery:
     """Keep `CHANGED_ARTICLES`: the listed articles whose master row or listing changed.
 
@@ -44,7 +43,7 @@ def start_changed_articles(
     )
 
     def apply(batch: DataFrame, state: State) -> None:
-        tables = Tables(batch.sparkSession, input_dir)
+        tables = Tables(batch.sparkSession, source)
         watermark = timestamp(starting_watermark(tables, state, ARTICLE_JOB))
         times = ("last_update_ts", "characteristic_ts")
         article, listing = (F.col(name) > watermark for name in times)

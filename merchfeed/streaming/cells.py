@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from merchfeed import vocabulary as v
-from merchfeed.functions.cells import CELL, ROW, WORKBOOK, filled, in_field
+from merchfeed.functions.cells import ROW, WORKBOOK, filled, in_field
 from merchfeed.functions.times import time_slot
 from merchfeed.sources.state import State
 from merchfeed.streaming.batches import Target
@@ -22,43 +22,41 @@ MILESTONES = {
 }
 SESSION_GAP = timedelta(minutes=30)
 
-
-def _latest_versions(cells: DataFrame) -> DataFrame:
-    winner = F.max(F.struct("modified_date", "fieldvalue", "create_date"))
-    return cells.groupBy(*CELL).agg(
-        *(winner[name].alias(name) for name in ("fieldvalue", "create_date", "modified_date")),
-        F.sum("versions").alias("versions"),
-    )
-
-
-def _earliest_milestones(rows: DataFrame) -> DataFrame:
-    earliest = rows.groupBy(*ROW).agg(*(F.min(name).alias(name) for name in MILESTONES))
-    complete = F.least(*(F.isnotnull(name) for name in MILESTONES))
-    return earliest.withColumn("ready_at", F.when(complete, F.greatest(*MILESTONES)))
-
-
-def _joined_sessions(spans: DataFrame) -> DataFrame:
-    """Join the spans of a workbook that overlap or lie within the session gap of each other."""
-    in_order = Window.partitionBy(WORKBOOK).orderBy("first_edit", "last_edit")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    pause = F.col("first_edit") - F.max("last_edit").over(before)
-    return (
-        spans.withColumn("opens", (pause > F.lit(SESSION_GAP)).eqNullSafe(True))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy(WORKBOOK, "session")
-        .agg(
-            F.min("first_edit").alias("first_edit"),
-            F.max("last_edit").alias("last_edit"),
-            F.sum("edits").alias("edits"),
-            F.sum("choice_edits").alias("choice_edits"),
-        )
-        .drop("session")
+CURRENT_CELLS = RunningTable(
+    "current_cells",
+    """
+    SELECT magtemplates_id, row_id, fields_id,
+           winner.fieldvalue, winner.create_date, winner.modified_date, versions
+    FROM (SELECT magtemplates_id, row_id, fields_id, sum(versions) AS versions,
+                 max(struct(modified_date, fieldvalue, create_date)) AS winner
+          FROM {parts} GROUP BY ALL)""",
+)
+ROW_STATES = RunningTable(
+    "row_states",
+    f"""
+    SELECT *, if({" AND ".join(f"{name} IS NOT NULL" for name in MILESTONES)},
+                 greatest({", ".join(MILESTONES)}), null) AS ready_at
+    FROM (SELECT magtemplates_id, row_id, {", ".join(f"min({m}) AS {m}" for m in MILESTONES)}
+          FROM {{parts}} GROUP BY ALL)""",
+)
+# Spans of a workbook are joined where they overlap or lie within the session gap of each other.
+EDIT_SESSIONS = RunningTable(
+    "edit_sessions",
+    f"""
+    WITH paused AS (
+        SELECT *, first_edit - max(last_edit) OVER (
+            PARTITION BY magtemplates_id ORDER BY first_edit, last_edit
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pause
+        FROM {{parts}}
+    ), numbered AS (
+        SELECT *, count_if(pause > INTERVAL {SESSION_GAP.seconds} SECONDS) OVER (
+            PARTITION BY magtemplates_id ORDER BY first_edit, last_edit) AS session
+        FROM paused
     )
-
-
-CURRENT_CELLS = RunningTable("current_cells", _latest_versions)
-ROW_STATES = RunningTable("row_states", _earliest_milestones)
-EDIT_SESSIONS = RunningTable("edit_sessions", _joined_sessions)
+    SELECT magtemplates_id, min(first_edit) AS first_edit, max(last_edit) AS last_edit,
+           sum(edits) AS edits, sum(choice_edits) AS choice_edits
+    FROM numbered GROUP BY magtemplates_id, session""",
+)
 
 
 def start_cell_upsert(cells: DataFrame, target: Target) -> StreamingQuery:

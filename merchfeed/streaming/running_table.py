@@ -1,6 +1,5 @@
 """A stored table that batches are upserted into without rewriting it each time."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,27 +10,24 @@ from merchfeed.sources.state import State
 
 @dataclass(frozen=True)
 class RunningTable:
-    """`merge` folds rows into one for each key, with the same result however they are grouped.
+    """`fold` is SQL that makes one row for each key out of `{parts}`, however they are grouped.
 
-    That lets a batch be stored beside the table and be folded in when it is read. Older parts are
+    That lets a batch be stored beside the table and be folded in by `State.read`. Older parts are
     rewritten only once the newer ones have outgrown them, so a table has a logarithmic number of
     parts, and each row is rewritten a logarithmic number of times.
     """
 
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    fold: str
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row for each key."""
+        return rows.sparkSession.sql(self.fold, parts=rows)
 
     def upsert(self, rows: DataFrame, state: State) -> None:
         """Fold `rows` into the table."""
         sizes = [size_in_bytes(state.spark, path) for path in state.paths(self.name)]
-        outgrown = [n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])]
+        outgrown = [n for n, size in enumerate(sizes) if 2 * size <= sum(sizes[n + 1 :])]
         if outgrown:
-            rows = state.read(self.name, from_part=outgrown[0]).unionByName(rows)
-            state.replace(self.name, self.merge(rows), from_part=outgrown[0])
-        else:
-            state.append(self.name, self.merge(rows))
-
-    def read(self, state: State) -> DataFrame:
-        """The current rows, one for each key."""
-        stored = state.read(self.name)
-        return self.merge(stored) if len(state.paths(self.name)) > 1 else stored
+            state.compact(self.name, outgrown[0], through_view=True)
+        state.append(self.name, self.merge(rows), view=self.fold)

@@ -1,12 +1,16 @@
 """Helpers for writing input tables and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from merchfeed.queries.definitions import definition
@@ -33,8 +37,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 def sql(input_dir: str, text: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over an input folder."""
     connection = duckdb.connect()
-    for table in INPUT_SCHEMAS:
-        connection.read_parquet(table_path(input_dir, table)).create_view(table)
+    for path in Path(input_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection.execute(text)
 
 
@@ -52,3 +56,44 @@ def assert_matches_definition(result: DataFrame, name: str, input_dir: str) -> C
     rows = bag(result)
     assert rows == bag(expected.fetchall())
     return rows
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def forbidding(*steps: str) -> Iterator[Callable[[DataFrame], None]]:
+    """Fail if a table is written by a plan with one of `steps`. Yields the check, for results."""
+    write = DataFrameWriter.parquet
+
+    def check(rows: DataFrame) -> None:
+        plan = plan_of(rows)
+        assert not [step for step in steps if step in plan]
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        check(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield check
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the session's tasks write to shuffles during `action`."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        marker = uuid4().hex
+        spark.sparkContext.setJobGroup(marker, "marks a place among the stages")
+        spark.range(1, numPartitions=1).collect()
+        context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return tracker.getJobInfo(*tracker.getJobIdsForGroup(marker)).stageIds[0]
+
+    first = next_stage()
+    action()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)

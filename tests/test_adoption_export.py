@@ -12,9 +12,12 @@ from merchfeed.plans.adoption_export import (
     run_adoption_export,
 )
 from merchfeed.plans.catch_up import missed_nights, run_catch_up
+from merchfeed.plans.handover import extract_new_runs
 from merchfeed.plans.nightly import run_nightly
 from merchfeed.plans.rules import CORRECTED, ESTABLISHED
 from merchfeed.plans.season_load import run_season_load
+from merchfeed.sources.extract import read_extract
+from merchfeed.sources.schemas import STAGING
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables
 from tests.support import bag, write_tables
@@ -163,12 +166,17 @@ def test_a_job_without_a_watermark_fails_without_holding_up_the_other(spark, inp
     assert read_watermark(state.read("run_log"), "articles") == RUN
 
 
-def test_a_season_is_loaded_only_once(spark, quirks_dir, state_dir):
+def test_a_season_load_is_delivered_once_and_as_a_nightly_run_would(
+    spark, quirks_dir, established, state_dir, tmp_path
+):
     first = run_season_load(spark, quirks_dir, state_dir, RUN)
     again = run_season_load(spark, quirks_dir, state_dir, RUN + DAY)
+    (extract,) = extract_new_runs(spark, state_dir, str(tmp_path / "outbox"))
 
-    assert bag(first.read("season_load"), "magtemplates_id") == {(4,): 4}
-    assert again.read("season_load").isEmpty()
+    nightly = established.read("staging").where("magtemplates_id = 4")
+    archived = established.read("archive").where("magtemplates_id = 4")
+    assert bag(read_extract(spark, f"{extract}/records")) == bag(nightly, *STAGING.names) != {}
+    assert bag(again.read("archive")) == bag(archived)
     assert bag(again.read("adoption_ledger")) == bag(first.read("adoption_ledger"))
 
 

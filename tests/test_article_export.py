@@ -3,12 +3,15 @@
 from datetime import timedelta
 from decimal import Decimal
 
-from merchfeed.plans.article_export import prepare_article_export, run_article_export
+from pyspark.sql import functions as F
+
+from merchfeed.plans.article_export import ArticlePlan, prepare_article_export, run_article_export
 from merchfeed.plans.catalog import run_catalog_upsert
 from merchfeed.queries import articles
 from merchfeed.sources.state import State
 from merchfeed.sources.tables import Tables
-from tests.support import bag
+from merchfeed.vocabulary import CODED_ATTRIBUTES
+from tests.support import bag, shuffled_rows
 from tests.workbooks import OLD, RECENT, RUN, WATERMARK
 
 DAY = timedelta(days=1)
@@ -75,3 +78,35 @@ def test_fanout_and_catalog_never_build_the_combinations(spark, input_of):
     assert bag(articles.article_fanout(spark, folder)) == bag([("a", many, many**4, many**2)])
     catalog = articles.marketplace_catalog_upsert(spark, folder)
     assert bag(catalog, "style_lifecycle", "ticket_price") == bag([("stage 0", 0)])
+
+
+def with_every_attribute_value(tables: dict, numbers: list[str], values: int) -> dict:
+    """Give each of the numbered articles so many values of every coded attribute."""
+    coded = [(name, f"{n:04}") for name in CODED_ATTRIBUTES for n in range(values)]
+    codes = [{"src": "cabn", "atinn": name, "atnam": name} for name in CODED_ATTRIBUTES]
+    codes += [
+        {"src": source, "atinn": name, "atzhl": counter, "atwtb": f"{name} {counter}"}
+        for source in ("cawn", "cawnt")
+        for name, counter in coded
+    ]
+    given = [{"objek": one, "atinn": name, "atzhl": n} for one in numbers for name, n in coded]
+    return {**tables, "code_lists": codes, "article_chars": tables["article_chars"] + given}
+
+
+def test_attributes_of_unselected_articles_are_not_even_shuffled(spark, input_of):
+    strangers = [f"unknown {n}" for n in range(1000)]
+    folder = input_of(**with_every_attribute_value(listed(a=(RECENT, 1)), strangers, values=9))
+
+    def export() -> None:
+        assert bag(articles.marketplace_article_export(spark, folder), "article") == bag([("a",)])
+
+    assert shuffled_rows(spark, export) < 1000
+
+
+def test_the_attribute_combinations_of_one_article_are_shared_among_tasks(spark, input_of):
+    folder = input_of(**with_every_attribute_value(listed(a=(RECENT, 1)), ["a"], values=5))
+    rows = ArticlePlan.changed_after(Tables(spark, folder), WATERMARK).unique_rows()
+    by_task = bag(rows.select(F.spark_partition_id()))
+
+    assert by_task.total() == rows.distinct().count() == 5**6
+    assert max(by_task.values()) < 0.25 * 5**6

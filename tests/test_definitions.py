@@ -18,9 +18,10 @@ from merchfeed.queries import (
     streams,
 )
 from merchfeed.sources.tables import Tables
-from tests.support import assert_matches_definition
+from merchfeed.sources.workspace import materialize
+from tests.support import assert_matches_definition, forbidding, shuffled_rows
 from tests.tangled import tangled_tables
-from tests.workbooks import RUN, cell, planning_tables
+from tests.workbooks import OLD, RUN, adopted_row, cell, planning_tables
 
 PACKAGES = (qualification, loads, enrichment, ledger, articles, audits, exports, streams)
 DEFINED = {
@@ -41,12 +42,11 @@ def tangled_checks(request, spark, tangled_dir):
         result = DEFINED[name](spark, tangled_dir)
 
         assert assert_matches_definition(result, name, tangled_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        check_plan(result)
 
     tests = (item for item in request.session.items if "tangled_checks" in item.fixturenames)
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
+    with forbidding(*UNSCALABLE_STEPS) as check_plan, ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in names}
 
 
@@ -55,6 +55,19 @@ def test_on_tangled_tables(tangled_checks, name):
     tangled_checks[name].result()
 
 
+def test_the_plans_of_written_tables_are_checked(spark):
+    with forbidding(*UNSCALABLE_STEPS), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+@pytest.mark.parametrize("name", ["stage_delta", "rows_without_choice", "backfill_choice"])
+def test_a_delta_does_not_shuffle_unchanged_rows(spark, input_of, name):
+    history = [one for book in range(2, 2000) for one in adopted_row(book, 0, "old", changed=OLD)]
+    folder = input_of(**planning_tables(history + adopted_row(1, 0, "changed")))
+
+    assert 0 < shuffled_rows(spark, lambda: DEFINED[name](spark, folder).collect()) < 100
+
+
 @pytest.mark.parametrize(
     "name", ["adoption_staging_run", "marketplace_article_export", "normalize_dates"]
 )

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from merchfeed.operators.counted import expand, once_each, repeat
 from merchfeed.operators.joins import hot_buckets, join_lookup, join_many
+from merchfeed.operators.records import as_records, sent_at
+from merchfeed.operators.staging import backfill_choices
 from merchfeed.queries import audits, qualification
 from merchfeed.session import changed_settings, small_table
-from tests.support import bag
-from tests.workbooks import OLD, adopted_row, cell, planning_tables
+from merchfeed.sources.tables import Tables
+from tests.support import bag, plan_of
+from tests.workbooks import OLD, RUN, adopted_row, cell, planning_tables
 
 ROWS = 6000
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -33,10 +36,6 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, lookup, how):
@@ -61,6 +60,34 @@ def test_a_key_that_is_hot_in_the_lookup_is_shared_among_tasks(spark, skewed, lo
         assert largest_share(shared) < 0.3 < largest_share(plain)
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_key_in_one_input_partition_is_shared_among_tasks(spark, lookup):
+    key = f"greatest(id, {ROWS // 2}) AS key"
+    clustered = spark.range(ROWS, numPartitions=2).selectExpr(key, "id")
+    with changed_settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(join_lookup(clustered, lookup, "key", "left")) < 0.25
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_backfill_of_a_row_with_many_choices_is_shared_among_tasks(spark, input_of):
+    choices = [cell(1, 0, 3, f"choice {n}") for n in range(ROWS)]
+    tables = Tables(spark, input_of(**planning_tables(adopted_row(1, 0, None) + choices)))
+    notes = tables.cells.where("fields_id = 77").join(tables.field_map, "fields_id")
+    with changed_settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "32"}):
+        backfill = backfill_choices(as_records(sent_at(notes, RUN)), tables.cells)
+
+        assert backfill.count() == ROWS
+        assert largest_share(backfill) < 0.25
+
+
+def test_a_join_of_small_tables_is_not_taken_to_be_small(skewed, lookup):
+    def is_hinted(rows) -> bool:
+        return "Hint" in rows._jdf.queryExecution().analyzed().toString()
+
+    assert is_hinted(join_lookup(skewed, lookup, "key"))
+    assert not is_hinted(join_lookup(skewed, lookup.join(skewed, "key"), "key"))
+
+
 def test_only_hot_keys_are_salted(skewed, lookup):
     assert len(hot_buckets(skewed, ["key"])) == 2
     assert hot_buckets(lookup, ["key"]) == {}

@@ -102,6 +102,25 @@ def test_replaced_and_abandoned_parts_are_unused_but_those_under_way_are_not(spa
     assert state.unused_paths() == sorted(abandoned.paths("a") + replaced)
 
 
+def test_the_latest_of_many_versions_is_found(spark, state_dir):
+    for version in range(20):
+        state = State(spark, state_dir)
+        assert state.version == version
+        state.publish()
+
+
+def test_small_parts_are_merged_and_still_found_by_run(spark, state_dir):
+    state, days = State(spark, state_dir), [datetime(2024, 1, day) for day in range(1, 19)]
+    for day in days:
+        state.append("a", spark.range(day.day, day.day + 1, numPartitions=1))
+        state.note_runs("a", [day])
+        state.compact_small_parts("a")
+
+    assert (len(state.paths("a")), state.read("a").count()) == (3, 18)
+    assert [state.read_runs("a", day, day).count() for day in (days[3], days[17])] == [16, 1]
+    assert state.read_runs("a", WATERMARK, WATERMARK).isEmpty()
+
+
 def test_a_workspace_removes_its_own_tables_only(spark):
     def stored(rows) -> bool:
         return Path(rows.inputFiles()[0].removeprefix("file://")).exists()

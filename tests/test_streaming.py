@@ -1,16 +1,20 @@
 """Streaming jobs across batches, late rows and failures."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from merchfeed.plans.adoption_export import run_adoption_export
+from merchfeed.plans.handover import extract_new_runs
+from merchfeed.plans.rules import CORRECTED
 from merchfeed.sources.state import State
 from merchfeed.streaming import adoption, articles, cells
 from merchfeed.streaming.batches import Target, read_feed
 from merchfeed.streaming.running_table import RunningTable
-from tests.support import bag, write_file
+from tests.support import bag, shuffled_rows, write_file
 from tests.workbooks import OLD, RECENT, RUN, adopted_row, cell, entry, planning_tables
 
 MINUTE = timedelta(minutes=1)
@@ -74,7 +78,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, run, crash, publishe
     crash(published, cells.start_cell_upsert, deliver([cell(1, 0, 3, None, RECENT)]))
     state = run(cells.start_cell_upsert, deliver([cell(1, 0, 3, "older, but late", OLD)]))
 
-    assert bag(cells.CURRENT_CELLS.read(state)) == bag([(1, 0, 3, None, OLD, RECENT, 2)])
+    assert bag(state.read(cells.CURRENT_CELLS.name)) == bag([(1, 0, 3, None, OLD, RECENT, 2)])
 
 
 def test_either_feed_may_come_first_even_across_a_crash(deliver, run, crash, input_of):
@@ -89,7 +93,7 @@ def test_either_feed_may_come_first_even_across_a_crash(deliver, run, crash, inp
     crash(True, articles.start_changed_articles, *feeds("a", "b"), folder)
     state = run(articles.start_changed_articles, *feeds("b", "a"), folder)
 
-    assert bag(articles.CHANGED_ARTICLES.read(state)) == bag(
+    assert bag(state.read(articles.CHANGED_ARTICLES.name)) == bag(
         [("a", "article", RECENT), ("b", "article", RECENT)]
     )
 
@@ -103,7 +107,7 @@ def test_a_job_with_an_interval_keeps_running(spark, deliver, state_dir):
     finally:
         job.stop()
 
-    current = cells.CURRENT_CELLS.read(State(spark, state_dir))
+    current = State(spark, state_dir).read(cells.CURRENT_CELLS.name)
     assert bag(current, "fieldvalue", "versions") == bag([("B", 2)])
 
 
@@ -114,8 +118,8 @@ def test_a_late_cell_bridges_two_sessions(deliver, run):
     apart = run(cells.start_edit_sessions, edits(0, 60, 90.5))
     bridged = run(cells.start_edit_sessions, edits(30))
 
-    assert bag(cells.EDIT_SESSIONS.read(apart), "edits") == {(1,): 3}
-    assert bag(cells.EDIT_SESSIONS.read(bridged), "first_edit", "edits") == bag(
+    assert bag(apart.read(cells.EDIT_SESSIONS.name), "edits") == {(1,): 3}
+    assert bag(bridged.read(cells.EDIT_SESSIONS.name), "first_edit", "edits") == bag(
         [(OLD, 3), (OLD + 90.5 * MINUTE, 1)]
     )
 
@@ -135,7 +139,7 @@ def test_announced_choices_enter_the_ledger_once_and_keep_their_flag(deliver, ru
     run(adoption.start_choice_flags, deliver(typed[:1]), folder)
     state = run(adoption.start_choice_flags, deliver(typed[1:]), folder)
 
-    assert bag(adoption.ANNOUNCED_CHOICES.read(state)) == bag(
+    assert bag(state.read(adoption.ANNOUNCED_CHOICES.name)) == bag(
         [(2, "A", "N", RECENT), (2, "B", "N", RECENT)]
     )
     assert ledger_choices(state) == ["A", "B", "given"]
@@ -161,12 +165,95 @@ def test_the_continuous_export_carries_the_ledger_from_batch_to_batch(deliver, r
 
 
 def test_a_running_table_stays_in_few_parts(spark, state_dir):
-    totals = RunningTable("totals", lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    totals = RunningTable("totals", "SELECT id, sum(n) AS n FROM {parts} GROUP BY id")
     state = State(spark, state_dir)
     for batch in range(12):
         totals.upsert(spark.range(batch * 500, 500 + batch * 1000).selectExpr("id", "1L n"), state)
 
     assert len(state.paths("totals")) <= 5
-    assert dict(totals.read(state).collect()) == {
+    assert dict(state.read("totals").collect()) == {
         n: sum(batch * 500 <= n < 500 + batch * 1000 for batch in range(12)) for n in range(11_500)
     }
+
+
+@pytest.mark.parametrize(
+    "start, table, columns, expected",
+    [
+        (cells.start_cell_upsert, "current_cells", ("fieldvalue", "versions"), ("new", 3)),
+        (cells.start_row_states, "row_states", ("row_id", "generic_at"), (0, OLD)),
+        (cells.start_edit_sessions, "edit_sessions", ("first_edit", "edits"), (OLD, 3)),
+    ],
+)
+def test_a_reader_finds_one_current_row_per_key(deliver, run, start, table, columns, expected):
+    for value, minutes in (("old", 1), ("new", 2), ("late", 0)):
+        state = run(start, deliver([cell(1, 0, 6, value, OLD + minutes * MINUTE)]))
+
+    assert len(state.paths(table)) > 1
+    assert bag(state.read(table), *columns) == bag([expected])
+    assert bag(state.spark.sql(state.as_sql(table))) == bag(state.read(table))
+
+
+def test_an_article_that_changes_again_has_one_current_row(deliver, run, input_of):
+    folder = input_of(**planning_tables([]))
+    for listed in (OLD, RUN):
+        listing = {"objek": "a", "atinn": "MARKETPLACE", "atwrt": "0001", "last_update_ts": listed}
+        master = deliver([{"matnr": "a", "last_update_ts": RECENT}], "articles")
+        listings = deliver([listing], "article_chars")
+        state = run(articles.start_changed_articles, master, listings, folder)
+
+    assert bag(state.read("changed_articles")) == bag([("a", "both", RUN)])
+
+
+def test_batches_send_every_change_of_a_single_run_and_no_cell_twice(
+    spark, deliver, run, input_of, tmp_path
+):
+    rows = {(1, 0): "known", (1, 1): "added", (2, 0): "initial"}
+    stored = [one for row, choice in rows.items() for one in adopted_row(*row, choice)]
+    stamps = [cell(*row, 184, "6/20/2024", RECENT) for row in rows]
+    tables = planning_tables(stored + stamps, initial=(2,), adoption_ledger=[entry(1, "known")])
+    folder, outbox = input_of(**tables), str(tmp_path / "outbox")
+    at_once = run_adoption_export(spark, folder, str(tmp_path / "at_once"), RUN, CORRECTED)
+    extracts = []
+    for batch in (stored, stamps, stored + stamps):
+        state = run(adoption.start_adoption_export, deliver(batch), folder)
+        extracts.append(len(extract_new_runs(spark, state.folder, outbox)))
+
+    def cell_records(state: State):
+        sent = state.read("staging").where("sf_fieldname IN ('Generic__c', 'Note__c', 'Stamp__c')")
+        return bag(sent.drop("run_time"))
+
+    assert cell_records(state) == cell_records(at_once)
+    assert ledger_choices(state) == ledger_choices(at_once)
+    later = state.read("staging").where(f"run_time > TIMESTAMP_NTZ '{RUN}'")
+    assert set(bag(later, "magtemplates_id", "row_id")) == {(1, 0)}
+    assert extracts == [1, 1, 0]
+
+
+def test_a_batch_finds_vanished_choices_in_its_workbooks_and_a_sweep_all_others(
+    deliver, run, input_of
+):
+    start = partial(adoption.start_adoption_export, sweep_every=2 * MINUTE)
+    before = [*adopted_row(1, 0, "a"), *adopted_row(2, 0, "b")]
+    retyped = cell(1, 0, 3, "c", RUN)
+    after = input_of(**planning_tables([*adopted_row(1, 0, None), retyped]))
+    first = run(start, deliver(before), input_of(**planning_tables(before)))
+    second = run(start, deliver([retyped]), after)
+    swept = run(start, deliver([retyped]), after)
+
+    assert ledger_choices(second) == ["b", "c"]
+    assert second.paths("adoption_ledger")[:1] == first.paths("adoption_ledger")
+    assert ledger_choices(swept) == ["c"]
+    deleted = swept.read("staging").where("new_add_delete = 'D'")
+    assert bag(deleted, "fieldvalue", "run_time") == bag(
+        [("a", RUN + MINUTE), ("b", RUN + 2 * MINUTE)]
+    )
+
+
+@pytest.mark.parametrize("start", [adoption.start_adoption_export, adoption.start_delta_staging])
+def test_a_batch_does_not_shuffle_the_history(spark, deliver, run, input_of, start):
+    history = [one for book in range(2, 3000) for one in adopted_row(book, 0, f"choice {book}")]
+    late = adopted_row(1, 0, "late", changed=RECENT - MINUTE)
+    folder = input_of(**planning_tables(history + late))
+    run(start, deliver(history), folder)
+
+    assert 0 < shuffled_rows(spark, lambda: run(start, deliver(late), folder)) < 500
