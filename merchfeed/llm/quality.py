@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchfeed.llm.frames import bounded_sample, chunks, map_chunks
-from merchfeed.llm.shingles import BY_SPACE_AND_PUNCTUATION, Ragged, ngrams, tally, words
+from merchfeed.llm.shingles import BY_SPACE_AND_PUNCTUATION, Ragged, ngrams, ranges, tally, words
 from merchfeed.sources.workspace import materialize, workspace
 
 ORDERS = (1, 2)
-# Each order has slots for its hashed n-grams, then slots for the share of them that are repeats.
+# Each order has slots for its hashed n-grams, then one for each tenth of them that are repeats.
 NGRAM_SLOTS, REPEAT_SLOTS = 1 << 18, 10
 BIAS_SLOT = len(ORDERS) * (NGRAM_SLOTS + REPEAT_SLOTS)
 SLOTS = BIAS_SLOT + 1
@@ -158,8 +158,9 @@ def _features(texts: pa.Array) -> list[tuple[Ragged, np.ndarray]]:
         slots, times = tally(Ragged(hashed, grams.counts))
         groups.append((slots, np.sqrt(times / np.repeat(grams.counts, slots.counts))))
         repeats = grams.counts - tally(grams)[0].counts
-        level = repeats * REPEAT_SLOTS // np.maximum(grams.counts, 1)
-        groups.append((Ragged(first + NGRAM_SLOTS + level, ones), ones))
+        tenths = repeats * REPEAT_SLOTS // np.maximum(grams.counts, 1)
+        reached = ranges(ones * (first + NGRAM_SLOTS), tenths)
+        groups.append((Ragged(reached, tenths), np.full(len(reached), REPEAT_SLOTS**-0.5)))
     return groups
 
 
