@@ -115,13 +115,8 @@ class _Outline(HTMLParser):
             self.handle_endtag("a")
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        _, box, is_clutter = self._open[-1]
         words = _attribute_words(dict(attrs)) if attrs else set()
-        in_article = box.article or self._depths.get("main") or words & CONTENT_WORDS
-        is_clutter = is_clutter or tag in CLUTTER_TAGS or "hidden" in words
-        if tag not in HEADINGS and tag != "main":
-            is_header = (tag == "header" or "header" in words) and not in_article
-            is_clutter = is_clutter or is_header or not words.isdisjoint(CLUTTER_WORDS)
+        box, is_clutter = self._open[-1][1], self._is_clutter(tag, words)
         if tag in BLOCKS:
             box = _Box(tag, box, box.article, bool({tag, *words} & CONTENT_WORDS))
             box.article = box.article or (box if tag == "article" else None)
@@ -131,6 +126,17 @@ class _Outline(HTMLParser):
         self._open.append((tag, box, is_clutter))
         self._depths[tag] = self._depths.get(tag, 0) + 1
 
+    def _is_clutter(self, tag: str, words: set[str]) -> bool:
+        """Whether an element that opens here is clutter. `<main>` is not, whatever wraps it."""
+        _, box, in_clutter = self._open[-1]
+        if tag in CLUTTER_TAGS or "hidden" in words:
+            return True
+        if tag == "main" or tag in HEADINGS:
+            return in_clutter and tag != "main"
+        in_article = box.article or self._depths.get("main") or words & CONTENT_WORDS
+        is_page_header = (tag == "header" or "header" in words) and not in_article
+        return in_clutter or is_page_header or not words.isdisjoint(CLUTTER_WORDS)
+
     def handle_endtag(self, tag):
         depth = self._depths.get(tag)
         while depth and self._depths[tag] == depth:
@@ -209,7 +215,8 @@ def _belongs(sibling: _Box, best: _Box) -> bool:
     """Whether a sibling continues the best container. An `<article>` is complete in itself."""
     if best.tag == "article" and sibling.tag not in ("article", "h1"):
         return False
-    if sibling.tag in PARAGRAPHS | TEXT_GROUPS or sibling.holds_article:
+    in_content = sibling.parent is not None and sibling.parent.is_content
+    if in_content or sibling.tag in PARAGRAPHS | TEXT_GROUPS or sibling.holds_article:
         return sibling.link_density < 0.5
     return sibling.tag == best.tag == "section" or sibling.score >= SIBLING_SHARE * best.score
 

@@ -66,7 +66,7 @@ def write_warc(
     response and the others revisit it; a null id comes last. A null payload is empty, a text is
     written in UTF-8, and a long one is segmented. A row without URL gets `about:blank`. Rows equal
     in id, URL and payload make the same record again. Other columns are ignored, and an empty
-    table gives an archive without records.
+    table gives an archive without records. The files are `.warc.gz` in all but their names.
     """
     if not 0 < layout.segment_bytes <= MAX_SEGMENT_BYTES:
         raise ValueError(f"segments hold from 1 to {MAX_SEGMENT_BYTES} bytes")

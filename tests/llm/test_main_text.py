@@ -40,6 +40,10 @@ PAGES = {
     ),
     "layout table": (f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br>{TWO}</table>", f"{ONE}\n{TWO}"),
     "lists": (f"<main><p>{ONE}<ul><li>a<ul><li>b<li>c</ul><li>d</ul></main>", f"{ONE}\na\nb\nc\nd"),
+    "wrapped main": (
+        f"<div class=sidebar-layout><main><div><p>{ONE}<p>{TWO}</div><div>The end.</div></main>",
+        f"{ONE}\n{TWO}\nThe end.",
+    ),
     "wrapping form": (f"<form><div><h1>Title</h1><p>{ONE}</div></form>", f"Title\n{ONE}"),
     "broken markup": ("</div><![odd]><p><b>a</i></p></p><p>b &#" + "9" * 5000 + ";", "a\nb �"),
     "very deep": ("<div>" * 20_000 + ONE, ONE),
