@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of long texts would otherwise cost each Python worker hundreds of MB.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # An export has a few hundred small stages. These keep their generated code between runs in
     # one session, and spare each column expression a stack trace.
     "spark.sql.codegen.cache.maxEntries": "5000",
