@@ -6,40 +6,30 @@ model is written straight from the ranks; nothing is trained.
 """
 
 import struct
-from array import array
 from base64 import b64decode
+from codecs import charmap_decode
 from collections.abc import Mapping
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
 
 from merchfeed.llm.frames import map_chunks, whole_text
-from merchfeed.llm.shingles import Ragged
-
-# Cuts a text into pre-tokens: contractions, words, numbers, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Letters and numbers that came after Unicode 16, which tiktoken therefore takes for other signs.
-NEWER_CHARACTERS = (
-    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D"
-    " 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F"
-    " 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA"
-    " 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24"
-    " 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479"
-    " 3D000-3FC3F"
-)
-# A task remembers the ids of so many pre-tokens, of up to so many characters.
-MEMO_ENTRIES, MEMO_CHARS = 400_000, 48
-
-_NEWER = "[" + regex.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), NEWER_CHARACTERS) + "]"
-_FIRST_CHARACTER = 0x100
-_BYTE_TO_CHARACTER = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
-_CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
+from merchfeed.llm.pre_tokens import character_classes, pre_tokens
+from merchfeed.llm.shingles import Ragged, matrix_rows
+
+# A task remembers the ids of so many bytes of pre-tokens, and encodes so much text at a time.
+REMEMBERED_BYTES, CHUNK_BYTES = 8 << 20, 4 << 20
+PRE_TOKENS_PER_LINE = 32
+
+# The character that stands for each byte. None is ASCII, which leaves that for other uses.
+_CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_CHARACTER_TO_BYTE = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
 # Values of enumerations in sentencepiece's model format.
 _NORMAL_PIECE, _UNKNOWN_PIECE, _CONTROL_PIECE, _BPE_MODEL = 1, 2, 3, 2
 
@@ -85,7 +75,7 @@ def _varint(value: int) -> bytes:
 
 
 def _to_characters(data: bytes) -> str:
-    return data.decode("latin-1").translate(_BYTE_TO_CHARACTER)
+    return charmap_decode(data, "strict", _CHARACTERS)[0]
 
 
 class Tokenizer:
@@ -96,14 +86,14 @@ class Tokenizer:
     of little-endian unsigned 32-bit integers, as data loaders read them.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._codec = _Codec(serialize_model(ranks), pattern)
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._codec = _Codec(serialize_model(ranks), character_classes())
 
     def encode(self, text: Column, packed: bool = False) -> Column:
         """The ids of a text; none for a null or empty one. There are no special tokens."""
         if packed:
-            return map_chunks(whole_text(text), self._codec.encode_packed, "binary")
-        return map_chunks(whole_text(text), self._codec.encode, "array<int>")
+            return map_chunks(whole_text(text), self._codec.encode_packed, "binary", CHUNK_BYTES)
+        return map_chunks(whole_text(text), self._codec.encode, "array<int>", CHUNK_BYTES)
 
     def decode(self, ids: Column, packed: bool = False) -> Column:
         """The bytes that ids stand for; null if they are null or one is not in the vocabulary."""
@@ -114,8 +104,8 @@ class Tokenizer:
 class _Codec:
     """The part of a `Tokenizer` that runs in tasks. It loads the model on first use."""
 
-    def __init__(self, model: bytes, pattern: str):
-        self._model, self._pattern = model, pattern
+    def __init__(self, model: bytes, classes: np.ndarray):
+        self._model, self._classes = model, classes
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -125,10 +115,6 @@ class _Codec:
     def _pieces(self) -> list[str]:
         return self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
 
-    @cached_property
-    def _memo(self) -> "_PreTokenIds":
-        return _PreTokenIds(self._processor, self._pieces)
-
     @cached_property
     def _piece_bytes(self) -> pa.Array:
         return pa.array(
@@ -136,17 +122,40 @@ class _Codec:
             for piece in self._pieces
         )
 
-    def encode_packed(self, texts: pa.Array) -> pa.Array:
-        pattern = self._pattern
-        # Leaving the newer characters out makes matching slow, so it is done only if any occur.
-        if pc.any(pc.match_substring_regex(texts, _NEWER)).as_py():
-            pattern = regex.sub(r"\\p\{[LN]\w?\}", lambda kind: f"[{kind[0]}--{_NEWER}]", pattern)
-        split, ids_of = regex.compile(pattern, regex.V1).findall, self._memo.__getitem__
-        pre_tokens = (split(text, concurrent=False) for text in texts.to_pylist())
-        return pa.array([b"".join(map(ids_of, found)) for found in pre_tokens], pa.binary())
+    @cached_property
+    def _memory(self) -> tuple[pa.Array, pa.ListArray]:
+        """Pre-tokens and their ids. One in the vocabulary is a token, even if no merges make it."""
+        ranks = np.arange(len(self._pieces), dtype=np.int32)
+        return self._piece_bytes, matrix_rows(ranks[:, None])
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return _unpack(self.encode_packed(texts))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        split = pre_tokens(texts, self._classes)
+        distinct = split.values.dictionary_encode()
+        ids = self._ids(distinct.dictionary).take(distinct.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+    def encode_packed(self, texts: pa.Array) -> pa.Array:
+        rows = Ragged.from_arrow(self.encode(texts)).lists()
+        return pa.array([ids.astype("<u4").tobytes() for ids in rows], pa.binary())
+
+    def _ids(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token, merging only those that are not remembered."""
+        known, known_ids = self._memory
+        places = pc.index_in(distinct, known).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, self._merged(new)])
+        if known.nbytes < REMEMBERED_BYTES:
+            self._memory = pa.concat_arrays([known, new]), ids
+        return ids.take(places)
+
+    def _merged(self, new: pa.Array) -> pa.ListArray:
+        # The model does not know the space, so that keeps the pre-tokens of a line apart.
+        lines = batched(map(_to_characters, new.to_pylist()), PRE_TOKENS_PER_LINE)
+        encoded = (self._processor.encode(" ".join([*line, ""])) for line in lines)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        is_end = ids == self._processor.unk_id()
+        return Ragged(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1).to_arrow()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         unknown = len(self._pieces) - 1
@@ -160,24 +169,6 @@ class _Codec:
         return pc.if_else(whole, self.decode(_unpack(pc.if_else(whole, packed, b""))), None)
 
 
-class _PreTokenIds(dict):
-    """The packed ids of pre-tokens, worked out when first asked for."""
-
-    def __init__(self, processor: SentencePieceProcessor, pieces: list[str]):
-        self._merge = processor.encode
-        self._whole = {piece: [rank] for rank, piece in enumerate(pieces)}
-
-    def __missing__(self, pre_token: str) -> bytes:
-        characters = _to_characters(pre_token.encode())
-        # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        ids = array("I", self._whole.get(characters) or self._merge(characters)).tobytes()
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(pre_token) <= MEMO_CHARS:
-            self[pre_token] = ids
-        return ids
-
-
 def _unpack(packed: pa.Array) -> pa.ListArray:
     ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
     return Ragged(ids, pc.binary_length(packed).to_numpy() // ids.itemsize).to_arrow()

@@ -15,24 +15,26 @@ from merchfeed.sources.workspace import materialize
 CHUNK_BYTES = 1 << 19
 
 
-def map_chunks(values: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_chunks(
+    values: Column, function: Callable[[pa.Array], pa.Array], returns: str, size: int = CHUNK_BYTES
+) -> Column:
     """Apply `function` to a column of texts, bytes or arrays, a bounded amount at a time.
 
     A value is never divided, so a task needs memory in proportion to its longest value.
     """
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch)])
+        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, size)])
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, returns)(values)
 
 
-def chunks(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about `CHUNK_BYTES` bytes or elements."""
+def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `size` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy().astype(np.int64) + 256
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
     return (values[start:end] for start, end in pairwise([*firsts, len(values)]))
 
 

@@ -3,16 +3,20 @@
 import os
 import struct
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from merchfeed.llm import corpus, queries
-from merchfeed.llm.byte_bpe import SPLIT_PATTERN, Tokenizer, read_ranks
+from merchfeed.llm.byte_bpe import Tokenizer, read_ranks
+from merchfeed.llm.pre_tokens import SPLIT_PATTERN, character_classes, pre_tokens
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import bag
 
@@ -38,6 +42,13 @@ def ranks():
     return read_ranks(Path(os.environ["TOKENIZER_DIR"], corpus.VOCABULARY_FILE))
 
 
+def test_pre_tokens_are_the_matches_of_the_pattern():
+    texts = ["".join(text) for size in range(6) for text in product("'slreé1. \n", repeat=size)]
+    found = pre_tokens(pa.array(texts), character_classes()).cast(pa.list_(pa.string()))
+
+    assert found.to_pylist() == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+
+
 def test_odd_texts_get_the_ids_of_tiktoken(spark, ranks):
     random = Random(1)
     pieces = [*" \n\t\r\0\x1c\x85\xa0 ﻿▁'aA1é́中😀", "'ll", "  ", "<|endoftext|>", "<unk>"]
