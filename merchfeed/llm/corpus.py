@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from merchfeed.llm.byte_bpe import Tokenizer, read_ranks
 from merchfeed.llm.mixing import Source, Weights
 from merchfeed.llm.quality import QualityModel, fit_quality_model
+from merchfeed.session import SETTINGS
 from merchfeed.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 SURROGATE_KEY_SETTING = "spark.merchfeed.surrogate.secret"
 TRIAL_SURROGATE_KEY = "for trial runs only"
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
@@ -45,10 +46,10 @@ def conformed(rows: DataFrame, table: str) -> DataFrame:
     """The declared columns of a table in their declared types, and no others.
 
     Spark's default for batches sent to Python suits narrow rows; with texts it costs each worker
-    hundreds of MB. So a session that has no limit of its own gets `ARROW_BATCH_BYTES`.
+    hundreds of MB. So a session that has no limit of its own gets the recommended one.
     """
     if rows.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+        rows.sparkSession.conf.set(ARROW_BATCH_SETTING, SETTINGS[ARROW_BATCH_SETTING])
     return rows.select([F.col(name).cast(kind) for name, kind in COLUMNS[table].items()])
 
 
