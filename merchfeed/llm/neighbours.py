@@ -25,8 +25,9 @@ from merchfeed.llm.shingles import matrix_rows, ranges
 from merchfeed.sources.workspace import materialize, workspace
 
 # Probing is cheapest when a table has about as many buckets as its shard has rows.
-SUBSTRINGS, SUBSTRING_BITS = 20, 14
+SUBSTRINGS, SUBSTRING_BITS = 12, 14
 SHARD_ROWS = 1 << SUBSTRING_BITS
+BUCKET_SLOTS = 4
 QUERIES_PER_BLOCK = 16_384
 ROTATION_STEPS = 15
 TRIAL_QUERIES = 256
@@ -83,26 +84,40 @@ class HammingTables:
         self._codes = codes
         self._first_buckets = np.arange(SUBSTRINGS) << SUBSTRING_BITS
         buckets = (codes + self._first_buckets).ravel()
-        self._rows = np.argsort(buckets) // SUBSTRINGS
-        self._counts = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self._starts = np.cumsum(self._counts) - self._counts
+        rows = (np.argsort(buckets) // SUBSTRINGS).astype(np.min_scalar_type(len(codes)))
+        counts = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
+        # A bucket's first rows lie side by side, padded with a row that does not exist, so that
+        # most probes take a single access. Only full buckets are looked up in the sorted rows.
+        self._rows, self._counts, self._starts = rows, counts, np.cumsum(counts) - counts
+        slots = np.arange(BUCKET_SLOTS)
+        self._slots = rows.take(self._starts[:, None] + slots, mode="clip")
+        self._slots[slots >= counts[:, None]] = len(codes)
         flipped = np.bitwise_count(np.arange(1 << SUBSTRING_BITS))
         self._rings = [np.flatnonzero(flipped == bits) for bits in range(SUBSTRING_BITS + 1)]
 
     def nearest(self, code: np.ndarray, wanted: int) -> np.ndarray:
         """All rows within the smallest Hamming radius that holds `wanted`, in ascending order."""
-        distances = np.full(len(self._codes), np.iinfo(np.int16).max, np.int16)
-        seen = np.zeros(len(self._codes), bool)
+        radius, size = SUBSTRINGS * SUBSTRING_BITS, len(self._codes)
+        distances, seen = np.full(size, radius + 1, np.int16), np.zeros(size + 1, bool)
+        at_distance = np.zeros(radius + 1, int)
         for bits, flips in enumerate(self._rings):
-            buckets = ((code + self._first_buckets)[:, None] ^ flips).ravel()
+            # Each table that is probed one bit further widens the searched radius by one.
+            if (tables := radius + 1 - SUBSTRINGS * bits) <= 0:
+                break
             before = seen.copy()
-            seen[self._rows[ranges(self._starts[buckets], self._counts[buckets])]] = True
-            new = np.flatnonzero(seen ^ before)
-            distances[new] = hamming(self._codes.take(new, axis=0), code)
-            certain = distances[distances < SUBSTRINGS * (bits + 1)]
-            if len(certain) >= wanted:
-                return np.flatnonzero(distances <= np.partition(certain, wanted - 1)[wanted - 1])
-        return np.arange(len(self._codes))
+            self._mark(((code + self._first_buckets)[:tables, None] ^ flips).ravel(), seen)
+            new = np.flatnonzero((seen ^ before)[:size])
+            distances[new] = found = hamming(self._codes.take(new, axis=0), code)
+            at_distance += np.bincount(found, minlength=len(at_distance))
+            radius = int(at_distance.cumsum().searchsorted(wanted))
+        return np.flatnonzero(distances <= radius)
+
+    def _mark(self, buckets: np.ndarray, seen: np.ndarray) -> None:
+        """Set `seen` for the rows in some buckets."""
+        slots = self._slots.take(buckets, axis=0)
+        seen[slots.ravel().astype(np.intp)] = True
+        full = buckets[slots[:, -1] < len(self._codes)]
+        seen[self._rows[ranges(self._starts[full], self._counts[full])]] = True
 
 
 def hamming(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -150,7 +165,7 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int,
-        recall: float = 0.98,
+        recall: float = 0.97,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
@@ -165,7 +180,9 @@ class VectorIndex:
         shards = ceil(self.size / SHARD_ROWS) or 1
         cores = queries.sparkSession.sparkContext.defaultParallelism
         blocks = max(ceil(asked.count() / QUERIES_PER_BLOCK), ceil(cores / shards))
-        depth = ceil(self._depth(k, recall) * max(1, self.size / shards / len(self.sample)))
+        # A shard holds about its share of a query's neighbours; twice that leaves room for chance.
+        depth = self._depth(min(k, ceil(2 * k / shards)), recall)
+        depth = max(ceil(depth * max(1, self.size / shards / len(self.sample))), 4 * (k + 1))
 
         def search(rows: pa.Table, block: pa.Table) -> pa.Table:
             return _search_shard(rows, block, k, depth)
@@ -189,11 +206,12 @@ class VectorIndex:
         """How many of the sample's nearest codes hold the share `recall` of its true neighbours."""
         codes, trials = self.coder.encode(self.sample), self.sample[:TRIAL_QUERIES]
         nearer = []
-        for query, code in zip(trials, self.coder.encode(trials, as_queries=True)):
-            distances = hamming(codes, code)
-            best = np.argsort(self.sample @ query)[-k - 1 :]
+        for own, code in enumerate(self.coder.encode(trials, as_queries=True)):
+            distances, scores = hamming(codes, code), self.sample @ trials[own]
+            scores[own] = -np.inf
+            best = np.argsort(scores)[-k:]
             nearer.append(np.searchsorted(np.sort(distances), distances[best]))
-        return max(ceil(np.quantile(nearer, recall)) + 1, 4 * (k + 1))
+        return ceil(np.quantile(nearer, recall)) + 1
 
 
 def _search_shard(rows: pa.Table, queries: pa.Table, k: int, depth: int) -> pa.Table:
