@@ -7,7 +7,8 @@
 3. Candidates are confirmed on their full shingle sets.
 4. Two members of a star can resemble each other although the hub resembles neither. So a star
    whose members are not yet known to be connected is searched exactly, in tiles of bounded size
-   that emit only the links needed to connect them.
+   that emit only the links needed to connect them. A large star is first rid of the members that
+   have too many shingles of their own to resemble any other, as with a shared boilerplate passage.
 5. The classes are the connected components of the confirmed links.
 
 No link is false, and two similar documents end up apart only if they share no band.
@@ -33,7 +34,7 @@ from merchfeed.sources.workspace import materialize, workspace
 MISS_RATE = 1e-5
 # A tile holds two blocks. A block weighs its shingles, plus a fixed amount for each node.
 BLOCK_WEIGHT = 1 << 19
-NODE_WEIGHT = 128
+NODE_WEIGHT = 1024
 
 Signer = Callable[[Ragged], np.ndarray]
 
@@ -61,6 +62,13 @@ class Similarity:
         ratio = Fraction(self.threshold).limit_denominator(10_000)
         return shared * ratio.denominator >= (total - shared) * ratio.numerator
 
+    def may_hold(self, shareable, size, smallest):
+        """Whether a set with `shareable` of its `size` elements in others can be similar to one.
+
+        None of the others has fewer than `smallest` elements.
+        """
+        return self.holds(shareable, size + shareable) & self.holds(shareable, size + smallest)
+
     def band_length(self, signature_length: int) -> int:
         """The longest band that keeps within `MISS_RATE`."""
         lengths = np.arange(1, signature_length + 1)
@@ -156,26 +164,51 @@ def _links_between_members(
     # Nodes with the same label are known to be connected.
     labels = spokes.groupBy("node").agg(F.min("hub").alias("label"))
     members = stars.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    tiles = _blocks(materialize(members)).join(sets, "node").select("*", F.inline("tiles"))
+    members = materialize(members)
+    unsettled = materialize(_unsettled(members))
+    if not (crowded := unsettled.where("fringe_blocks > 1")).isEmpty():
+        members = materialize(_without_loners(members, crowded, sets, similarity))
+        unsettled = materialize(_unsettled(members))
+    tiles = _blocks(members, unsettled).join(sets, "node").select("*", F.inline("tiles"))
     kind = stars.schema["node"].dataType.simpleString()
     grouped = tiles.drop("tiles").groupBy("hub", "low", "high")
     return grouped.applyInArrow(link, f"hub {kind}, node {kind}")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Give the members of stars with several labels a `block`, and the `tiles` that it is in.
-
-    A star's heaviest label is its core. Blocks of the core meet the blocks of the fringe but not
-    each other, so a huge group of near copies with a few strays costs no more than its size.
-    """
-    weights = members.groupBy("hub", "label").agg(
-        F.sum(F.col("size") + NODE_WEIGHT).alias("weight")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The stars with several labels. The heaviest is the `core`, and the others are its fringe."""
+    labels = members.groupBy("hub", "label").agg(
+        F.sum(F.col("size") + NODE_WEIGHT).alias("weight"), F.min("size").alias("smallest")
     )
-    stars = weights.groupBy("hub").agg(
+    stars = labels.groupBy("hub").agg(
         F.max(F.struct("weight", "label"))["label"].alias("core"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("fringe_blocks"),
+        F.min("smallest").alias("smallest"),
     )
+    return stars.where("fringe_blocks > 0")
+
+
+def _without_loners(
+    members: DataFrame, crowded: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Drop from the `crowded` stars the nodes that cannot be similar to any other in them."""
+    marked = join_lookup(members, crowded.select("hub", "smallest"), "hub", "left")
+    crowd = sets.join(marked.where("smallest IS NOT NULL"), "node", "semi")
+    holders = crowd.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    counted = marked.join(unique.groupBy("node").count(), "node", "left")
+    size = F.col("size")
+    viable = similarity.may_hold(size - F.col("count"), size, F.col("smallest"))
+    return counted.where(~viable.eqNullSafe(False)).select(*members.columns)
+
+
+def _blocks(members: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Give the members of unsettled stars a `block`, and the `tiles` that it is in.
+
+    Blocks of the core meet the blocks of the fringe but not each other, so a huge group of near
+    copies with a few strays costs no more than its size.
+    """
     in_core, draw = F.col("label") == F.col("core"), F.xxhash64("node")
     core, fringe = F.col("core_blocks"), F.col("fringe_blocks")
     block = F.when(in_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
@@ -186,8 +219,7 @@ def _blocks(members: DataFrame) -> DataFrame:
             F.least("block", other).alias("low"), F.greatest("block", other).alias("high")
         ),
     )
-    unsettled = join_lookup(members, materialize(stars.where(fringe > 0)), "hub")
-    placed = unsettled.withColumn("block", block)
+    placed = join_lookup(members, unsettled, "hub").withColumn("block", block)
     return placed.select("hub", "node", "label", "block", tiles.alias("tiles"))
 
 
@@ -195,10 +227,9 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Let each node of the lower block be hub in turn, with one link to each label it reaches."""
     sets = Ragged.from_arrow(tile["shingles"].combine_chunks())
     _, codes, occurrences = np.unique(sets.values, return_inverse=True, return_counts=True)
-    # A node with too many shingles of its own cannot be similar to any other in the tile.
     is_common = occurrences[codes] > 1
     at_most = np.add.reduceat(is_common, sets.starts)
-    viable = similarity.holds(at_most, sets.counts + np.maximum(at_most, sets.counts.min()))
+    viable = similarity.may_hold(at_most, sets.counts, sets.counts.min())
     common = Ragged(codes[is_common & viable[sets.owners]], at_most[viable])
     tile, sizes = tile.drop_columns("shingles").filter(viable), sets.counts[viable]
 

@@ -28,6 +28,15 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def classes_from_one_bucket(spark, texts: list[str]) -> dict[int, int]:
+    def same_signature(sets):
+        return np.zeros((len(sets.counts), 1), np.uint64)
+
+    docs = documents(spark, texts).toDF("id", "text")
+    classes = similarity_classes(docs, same_signature, Similarity())
+    return dict(classes.select("id", "component_id").collect())
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text("aAbÉé \t\n\x0b\x00\xa0", max_size=40)), st.integers(1, 5))
 def test_hashed_sets_overlap_exactly_like_sets_of_words(texts, size):
@@ -58,7 +67,7 @@ def test_realistic_documents_match_their_definition(spark, medium_dir):
 
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_loose_group_a_chain_and_odd_texts_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 10_000)
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 30_000)
     base, chain, long = prose(120, 1), prose(700, 2).split(), prose(200_000, 3)
     texts = [edited(base, 1 + seed % 6, seed) for seed in range(250)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 600, 9)]
@@ -77,12 +86,19 @@ def test_members_of_a_star_are_linked_though_its_hub_is_unlike_them(spark):
     texts = [prose(60, seed) for seed in range(20)]
     texts += [f"{text} more" for text in texts[1:]]
 
-    def one_bucket(sets):
-        return np.zeros((len(sets.counts), 1), np.uint64)
+    assert classes_from_one_bucket(spark, texts) == components(texts, 5)
 
-    docs = documents(spark, texts).toDF("id", "text")
-    classes = similarity_classes(docs, one_bucket, Similarity())
-    assert dict(classes.select("id", "component_id").collect()) == components(texts, 5)
+
+def test_a_passage_that_all_share_costs_no_more_than_their_shingles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 5000)
+    passage, size = prose(20, 7), 2000
+    texts = [f"{passage} {n} is the number of this text" for n in range(size)]
+
+    def group() -> None:
+        classes = classes_from_one_bucket(spark, [*texts, f"{texts[9]} too"])
+        assert classes == {n: n for n in range(size)} | {size: 9}
+
+    assert shuffled_rows(spark, group) < 50 * size
 
 
 def test_a_large_group_of_copies_costs_no_more_than_its_size(spark):
