@@ -25,6 +25,8 @@ BIAS_SLOT = len(ORDERS) * (NGRAM_SLOTS + REPEAT_SLOTS)
 SLOTS = BIAS_SLOT + 1
 # The amount of text that one task learns from.
 SHARD_BYTES = 8 << 20
+# Shards report whole multiples of this, so that their sum does not depend on the order of adding.
+STEP_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -113,18 +115,15 @@ def _round(
     def learn(shard: pa.Table) -> pa.Table:
         new_z, new_n = _learn(shard.sort_by("draw"), z.copy(), n.copy(), training)
         slots = np.flatnonzero(new_z != z)
-        return pa.table({"slot": slots, "z": (new_z - z)[slots], "n": (new_n - n)[slots]})
+        steps = np.rint(np.array([new_z - z, new_n - n])[:, slots] / STEP_UNIT).astype(np.int64)
+        return pa.table([slots, *steps], ["slot", "z", "n"])
 
     dealt = examples.withColumn("draw", F.xxhash64("id", F.lit(seed)))
     grouped = dealt.withColumn("shard", F.pmod("draw", F.lit(shards))).groupBy("shard")
-    steps = grouped.applyInArrow(learn, "slot long, z double, n double")
-    # Decimal sums do not depend on the order in which the shards arrive.
-    sums = (F.sum(F.col(name).cast("decimal(28,16)")).cast("double") for name in ("z", "n"))
-    slots, z_steps, n_steps = map(np.asarray, steps.groupBy("slot").agg(*sums).toArrow().columns)
-    return (
-        z + np.bincount(slots, z_steps, SLOTS) / shards,
-        n + np.bincount(slots, n_steps, SLOTS) / shards,
-    )
+    steps = grouped.applyInArrow(learn, "slot long, z long, n long")
+    slots, *sums = map(np.asarray, steps.groupBy("slot").sum("z", "n").toArrow().columns)
+    z_step, n_step = (np.bincount(slots, total, SLOTS) * STEP_UNIT / shards for total in sums)
+    return z + z_step, n + n_step
 
 
 def _learn(
