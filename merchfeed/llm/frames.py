@@ -24,7 +24,10 @@ def map_chunks(
     """
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, size)])
+        results = pa.concat_arrays([function(chunk) for chunk in chunks(batch, size)])
+        # Spark keeps idle workers, which would otherwise hold on to their scratch memory.
+        pa.default_memory_pool().release_unused()
+        return results
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, returns)(values)
