@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchfeed.functions.times import quotient
 from merchfeed.llm import corpus
 from merchfeed.llm.chat import rotate_perspectives
 from merchfeed.llm.corpus import read_table
@@ -17,6 +18,7 @@ from merchfeed.llm.near_dedup import near_duplicate_groups
 from merchfeed.llm.neighbours import VectorIndex
 from merchfeed.llm.pii import replace_personal_data
 from merchfeed.llm.warc import read_warc, resolve_revisits, write_warc
+from merchfeed.operators.counted import COPIES, expand
 from merchfeed.sources.workspace import materialize, new_folder, workspace
 
 
@@ -53,21 +55,30 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, and into which shards."""
+    """How many words the mix takes of each row of documents, and into which shards.
+
+    A row that is there several times is reported as often, each time with its own share.
+    """
     docs = read_table(spark, sf_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     mix = mix_sources(sized, corpus.source_weights, F.col("size"))
     uses = sized.unionByName(mix.rows, allowMissingColumns=True).groupBy(*sized.columns)
-    used = uses.agg(F.count("shard").alias("copies"), F.min("shard").alias("first_shard"))
+    given = F.count_if(F.isnull("shard"))
+    counted = uses.agg(
+        given.alias(COPIES),
+        quotient(F.count("shard"), given).alias("times_taken"),
+        F.min("shard").alias("first_shard"),
+    )
+    used = expand(counted, together="doc_id")
     same_source = used["source"].eqNullSafe(mix.sources["source"])
     return used.join(F.broadcast(mix.sources), same_source).select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * F.col("copies")).alias("taken"),
+        (F.col("size") * F.col("times_taken")).alias("taken"),
         used["source"],
-        "copies",
+        "times_taken",
         "first_shard",
     )
 

@@ -77,6 +77,16 @@ def test_each_realistic_source_comes_within_half_a_document(spark, medium_dir):
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
 
 
+def test_repeated_rows_are_reported_one_by_one(spark, corpus_of):
+    rare = [(1, "a b", None, "rare")] * 2 + [(None, "c", None, "rare")] * 3
+    common = [(n, "d e f g h i j", None, None) for n in range(10, 20)]
+    result = queries.source_mix(spark, corpus_of(documents=rare + common))
+
+    reported = bag(result.where("source = 'rare'"), "doc_id", "size", "source_size", "taken")
+    assert reported == {(1, 2, 7, 6): 2, (None, 1, 7, 3): 3}
+    assert result.agg(F.count("*"), F.sum("size"), F.sum("taken")).first() == (15, 77, 77)
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_nothing_to_mix(spark, corpus_of, docs):
     result = queries.source_mix(spark, corpus_of(documents=docs))
