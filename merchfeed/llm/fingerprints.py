@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from merchfeed.llm.frames import map_chunks, one_per_id
 from merchfeed.llm.linking import Similarity, similarity_classes
 from merchfeed.llm.shingles import Ragged, ngrams, random_bits, words
+from merchfeed.session import changed_settings
 
 _VALUE_BYTES = 4
+# Every step of matching ends in a stored table, after which its shuffle files only take up room.
+_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -76,5 +79,6 @@ def match_fingerprints(
     result, and other columns are ignored. An empty table gives an empty result.
     """
     texts = one_per_id(docs, id_col).select(id_col, text_col).toDF("id", "text")
-    classes = similarity_classes(texts, hasher.signatures, hasher.similarity)
+    with changed_settings(docs.sparkSession, _EARLY_SHUFFLE_CLEANUP):
+        classes = similarity_classes(texts, hasher.signatures, hasher.similarity)
     return classes.toDF(id_col, "n_shingles", "class_id")
