@@ -95,6 +95,14 @@ class Tokenizer:
             return map_chunks(whole_text(text), self._codec.encode_packed, "binary", CHUNK_BYTES)
         return map_chunks(whole_text(text), self._codec.encode, "array<int>", CHUNK_BYTES)
 
+    def encode_checked(self, text: Column) -> Column:
+        """A struct of the `ids` that `encode` gives and `intact`: whether they decode to the text.
+
+        This takes one Python worker for each task, where `encode` and then `decode` take two.
+        """
+        returns = "ids array<int>, intact boolean"
+        return map_chunks(whole_text(text), self._codec.encode_checked, returns, CHUNK_BYTES)
+
     def decode(self, ids: Column, packed: bool = False) -> Column:
         """The bytes that ids stand for; null if they are null or one is not in the vocabulary."""
         decode = self._codec.decode_packed if packed else self._codec.decode
@@ -138,6 +146,11 @@ class _Codec:
         rows = Ragged.from_arrow(self.encode(texts)).lists()
         return pa.array([ids.astype("<u4").tobytes() for ids in rows], pa.binary())
 
+    def encode_checked(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        intact = pc.equal(self.decode(ids), texts.cast(pa.binary())).fill_null(False)
+        return pa.StructArray.from_arrays([ids, intact], ["ids", "intact"])
+
     def _ids(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each pre-token, merging only those that are not remembered."""
         known, known_ids = self._memory

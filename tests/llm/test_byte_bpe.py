@@ -69,6 +69,15 @@ def test_gaps_in_the_ranks_and_tokens_that_no_merge_reaches(spark):
     assert_round_trip(spark, ranks, ["aaab", "abab aaa", "xyz", "xyzz"])
 
 
+def test_checked_ids_take_a_single_python_step(spark, ranks):
+    texts = [None, "", "it's 中😀", prose(100_000, 3)]
+    encoded = Tokenizer(ranks).encode_checked(F.col("text")).alias("encoded")
+    checked = documents(spark, texts).select(encoded).select("encoded.*")
+
+    assert checked._jdf.queryExecution().sparkPlan().toString().count("EvalPython") == 1
+    assert checked.collect() == [(encoding(ranks).encode_ordinary(t or ""), True) for t in texts]
+
+
 def test_unknown_ids_decode_to_null(spark):
     tokenizer = Tokenizer(BYTES | {b"aa": 300})
     ids = [[300, 98], [], None, [299], [-1], [97, None], [10**6]]
