@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchfeed.llm import corpus
-from merchfeed.llm.frames import whole_text
 from merchfeed.llm.mixing import mix_sources, word_count
 from merchfeed.llm.near_dedup import drop_near_duplicates
 from merchfeed.llm.pii import replace_personal_data
@@ -54,16 +53,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its `token_ids`, none for a null text, and say if they decode to the text."""
-    tokenizer = corpus.tokenizer()
-    encoded = _documents(docs).withColumn("token_ids", tokenizer.encode(F.col("text")))
-    intact = tokenizer.decode(F.col("token_ids")) == whole_text("text").cast("binary")
+    tokens = corpus.tokenizer().encode_checked(F.col("text"))
+    encoded = _documents(docs).withColumn("tokens", tokens)
     return encoded.select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        intact.alias("decodes_to_text"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.col("tokens.intact").alias("decodes_to_text"),
     )
 
 
