@@ -200,7 +200,8 @@ def _without_loners(
     counted = marked.join(unique.groupBy("node").count(), "node", "left")
     size = F.col("size")
     viable = similarity.may_hold(size - F.col("count"), size, F.col("smallest"))
-    return counted.where(~viable.eqNullSafe(False)).select(*members.columns)
+    # Shingles were counted in crowded stars only, which says nothing about a node's other stars.
+    return counted.where(F.isnull("smallest") | ~viable.eqNullSafe(False)).select(*members.columns)
 
 
 def _blocks(members: DataFrame, unsettled: DataFrame) -> DataFrame:

@@ -101,6 +101,23 @@ def test_a_passage_that_all_share_costs_no_more_than_their_shingles(spark, monke
     assert shuffled_rows(spark, group) < 50 * size
 
 
+def test_a_loner_in_a_crowded_star_still_meets_its_partner_in_a_small_one(spark):
+    unlike, body, passage = prose(30, 8), prose(404, 9), prose(90, 10)
+    small = [unlike, body, f"{body} {passage}"]
+    crowd = [f"{passage} {prose(40, seed)}" for seed in range(100, 700)]
+    sizes = [len(shingles(text, 5)) for text in small]
+
+    def two_bands(sets):
+        in_crowded, in_small = ~np.isin(sets.counts, sizes[:2]), np.isin(sets.counts, sizes)
+        own = np.add.reduceat(sets.values, sets.starts)
+        return np.column_stack([own * ~in_crowded, own * ~in_small])
+
+    docs = documents(spark, crowd + small).toDF("id", "text")
+    classes = similarity_classes(docs, two_bands, Similarity())
+
+    assert bag(classes.where("id != component_id"), "id", "component_id") == {(602, 601): 1}
+
+
 def test_a_large_group_of_copies_costs_no_more_than_its_size(spark):
     base, size = prose(100, 5), 4000
     docs = documents(spark, [f"{base} {n}" for n in range(size)] + [base] * size)
