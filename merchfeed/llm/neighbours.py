@@ -165,7 +165,7 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int,
-        recall: float = 0.97,
+        recall: float = 0.98,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
@@ -180,8 +180,8 @@ class VectorIndex:
         shards = ceil(self.size / SHARD_ROWS) or 1
         cores = queries.sparkSession.sparkContext.defaultParallelism
         blocks = max(ceil(asked.count() / QUERIES_PER_BLOCK), ceil(cores / shards))
-        # A shard holds about its share of a query's neighbours; twice that leaves room for chance.
-        depth = self._depth(min(k, ceil(2 * k / shards)), recall)
+        # Any one shard may hold all of a query's neighbours, so each is searched for all `k`.
+        depth = self._depth(k, recall)
         depth = max(ceil(depth * max(1, self.size / shards / len(self.sample))), 4 * (k + 1))
 
         def search(rows: pa.Table, block: pa.Table) -> pa.Table:

@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from merchfeed.llm import queries
+from merchfeed.llm import neighbours, queries
+from merchfeed.llm.corpus import read_table
 from merchfeed.llm.neighbours import SUBSTRING_BITS, SUBSTRINGS, HammingTables, VectorIndex
 from merchfeed.session import small_table
 from tests.llm.support import with_clashing_columns
@@ -55,6 +56,20 @@ def test_recall_over_several_shards_with_uneven_norms_and_a_common_direction(spa
     assert recall(found, vectors, 10) >= 0.9
 
 
+@pytest.mark.parametrize("shards, least", [(1, 0.975), (40, 0.99)])
+def test_recall_is_near_its_target_in_one_shard_and_above_it_in_many(
+    spark, corpus_of, monkeypatch, shards, least
+):
+    shard_rows = 2048
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", shard_rows)
+    vectors = np.random.default_rng(2).standard_normal((shards * shard_rows, 64), np.float32)
+    rows = read_table(spark, corpus_of(embeddings=list(enumerate(vectors))), "embeddings")
+    index = VectorIndex.build(rows, sample_size=shard_rows)
+
+    found = index.search(rows.where("vec_id < 300"), k=20)
+    assert recall(found, vectors.astype(float), 20) >= least
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 0.0])]
