@@ -1,6 +1,7 @@
 """Each corpus operator applied to the whole of its table in an input folder."""
 
 from datetime import UTC, datetime
+from math import inf
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,20 +87,24 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe the payload found for each page.
 
-    Identical rows are one page.
+    Identical rows are one page. A record that cannot be restored raises a `ValueError`.
     """
     with workspace(spark) as outside:
         path = new_folder(spark, "warc")
         write_warc(read_table(spark, sf_dir, "pages"), path, datetime.now(UTC))
-        records = read_warc(spark, path).select(
+        # Each record was one value of a row, so none needs to be refused for its size.
+        records = read_warc(spark, path, max_record_bytes=inf).select(
             F.col("page_id").cast("long"),
             F.length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
             "record_type",
             "record_id",
             "refers_to",
+            "problem",
         )
         records = materialize(records.distinct(), outside)
+    if broken := records.where("problem IS NOT NULL").first():
+        raise ValueError(f"cannot restore {broken.record_id or 'an archive'}: {broken.problem}")
     payload = ("payload_bytes", "payload_digest")
     return resolve_revisits(records, "page_id", *payload).select(
         "page_id",

@@ -140,7 +140,7 @@ def _members(row: dict, layout: Layout) -> Iterator[bytes]:
         yield zlib.compress(record, level=1, wbits=31)[:-1]
 
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, max_record_bytes: float = 256 << 20) -> DataFrame:
     """The records of the plain or gzipped archives at `path`, with segments put together.
 
     The columns are `file`, those of `FIELDS` as text, `http_head`, `payload` and `problem`. A
@@ -148,7 +148,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
     `conflicting_segments`, `wrong_length`, `bad_chunks`, or `too_large` if its segments exceed
     `max_record_bytes`. A cut or corrupt file gives the records before the damage and one row with
     the problem `damaged_file`. Segments that are there twice count once. One task reads a file
-    whole, so files must fit in an executor's memory.
+    whole, so files must fit in an executor's memory. So must each record, if `max_record_bytes` is
+    `math.inf`.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     whole = _scan(files, segments=False).drop(*SEGMENT_FIELDS)
@@ -195,7 +196,7 @@ def _scan(files: DataFrame, segments: bool) -> DataFrame:
     return files.mapInArrow(scan, ", ".join(map(" ".join, types.items())))
 
 
-def _reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
+def _reassemble(segments: DataFrame, max_record_bytes: float) -> DataFrame:
     """One row for each origin, with the fields of its first segment and the whole block."""
     segments = segments.withColumns(
         {

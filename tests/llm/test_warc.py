@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import UTC, datetime
+from functools import partial
 from random import Random
 
 import pytest
@@ -110,5 +111,24 @@ def test_odd_pages_and_many_copies_match_their_definition(spark, corpus_of):
     assert_matches_definition(result, "archive_round_trip", folder)
 
 
+def test_pages_over_the_default_limit_of_the_reader_come_back_whole(spark, corpus_of, monkeypatch):
+    monkeypatch.setattr(queries, "read_warc", partial(read_warc, max_record_bytes=1000))
+    long = prose(20_000, 4)
+    folder = corpus_of(pages=[(1, "", long), (2, "", long), (3, "", "short")])
+    result = queries.archive_round_trip(spark, folder)
+
+    assert_matches_definition(result, "archive_round_trip", folder)
+
+
+def test_a_page_that_is_not_restored_fails_the_round_trip(spark, corpus_of, monkeypatch, tmp_path):
+    # An archive made up for the test, deliberately without its last segment.
+    (tmp_path / "cut.warc").write_bytes(segment("endless", 1, b"a"))
+    damaged = read_warc(spark, str(tmp_path))
+    monkeypatch.setattr(queries, "read_warc", lambda *_, **__: damaged)
+
+    with pytest.raises(ValueError, match="endless.*missing_segment"):
+        queries.archive_round_trip(spark, corpus_of(pages=[(1, "", "ab")]))
+
+
 def test_no_pages_make_no_records(spark, corpus_of):
     assert queries.archive_round_trip(spark, corpus_of()).collect() == []
