@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchfeed.functions.text import trimmed
-from merchfeed.operators.joins import join_lookup, union_all, working_set
+from merchfeed.operators.joins import join_by_size, join_lookup, union_all, working_set
 from merchfeed.sources.tables import section
 from merchfeed.vocabulary import (
     FIBER_FIELD_LENGTH,
@@ -63,7 +63,7 @@ def fiber_texts(master: DataFrame) -> DataFrame:
 def choice_fiber_texts(articles: DataFrame, master: DataFrame) -> DataFrame:
     """The `fiber_text` of each planning choice whose own article has one."""
     chosen = choice_articles(articles).select("planning_choice", F.col("article").alias("matnr"))
-    return chosen.join(fiber_texts(master), "matnr").drop("matnr")
+    return join_by_size(chosen, fiber_texts(master), "matnr").drop("matnr")
 
 
 def specifications_of(master: DataFrame, articles: DataFrame) -> DataFrame:

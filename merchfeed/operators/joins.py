@@ -12,7 +12,13 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from merchfeed.operators.sizing import fits_broadcast, is_small, shuffle_partitions
+from merchfeed.operators.sizing import (
+    fits_broadcast,
+    is_small,
+    is_small_unpacked,
+    may_multiply,
+    shuffle_partitions,
+)
 from merchfeed.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -28,6 +34,23 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def join_by_size(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """A join without salts, which is shuffled unless one of its sides `fits_broadcast`.
+
+    Left to itself, Spark goes by the size of the packed files, less the columns that are not read.
+    It would send millions of rows through the driver and hold them in every task.
+    """
+    if fits_broadcast(right, to=left):
+        right = F.broadcast(right)
+    elif how == "inner" and fits_broadcast(left, to=right):
+        left = F.broadcast(left)
+    elif not (is_small_unpacked(left) and is_small_unpacked(right)):
+        right = right.hint("merge")
+    return left.join(right, on, how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -37,33 +60,34 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has few rows for each key.
 
-    A lookup that is known to be small is broadcast. Otherwise the rows of hot keys are salted
+    A lookup that `fits_broadcast` is broadcast. Otherwise the rows of hot keys are salted
     over as many tasks as their share calls for, and only their lookup rows are replicated.
     `how` is inner, left, semi or anti. Hot keys are found by one pass over the key columns of
     `rows`, or of `like`: the table that they stem from, with all or the most telling of the keys.
     Joins that are given the same `like` share that pass.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, to=rows):
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(lookup):
-        # Joins of small tables can be of any size. Adaptive execution measures the lookup, but
-        # meanwhile shuffles `rows`; where that would be costly, storing the lookup measures it.
         if is_small(rows):
-            return rows.join(lookup, keys, how)
-        return join_lookup(rows, materialize(lookup), keys, how, like)
+            return join_by_size(rows, lookup, keys, how)
+        # Joins of small tables can be of any size. Storing the lookup measures it, which may
+        # spare `rows` a costly shuffle.
+        if may_multiply(lookup):
+            return join_lookup(rows, materialize(lookup), keys, how, like)
     if how in ("semi", "anti"):
         lookup = lookup.select(*keys).distinct()
     counted = rows if like is None else like
     telling = [key for key in keys if key in counted.columns]
-    hot = {} if fits_broadcast(rows) else hot_buckets(counted, telling)
+    hot = {} if fits_broadcast(rows, to=lookup) else hot_buckets(counted, telling)
     if not hot:
-        return rows.join(lookup, keys, how)
+        return join_by_size(rows, lookup, keys, how)
     logger.info("salting %d hot buckets of %s up to %d ways", len(hot), keys, max(hot.values()))
     salts = _salts(hot, telling)
     salted = rows.withColumn("_salt", F.pmod(_spread(rows), salts))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return join_by_size(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_many(
@@ -81,7 +105,8 @@ def join_many(
     places, so that it is the lookup's rows that are shared among tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = {} if lookup_like is None or is_small(lookup) else hot_buckets(lookup_like, keys)
+    trusted = lookup_like is None or is_small_unpacked(lookup)
+    hot = {} if trusted or (is_small(lookup) and is_small(rows)) else hot_buckets(lookup_like, keys)
     if not hot:
         return join_lookup(rows, lookup, keys, how, like)
     rows, lookup = materialize(rows), materialize(lookup)
@@ -107,7 +132,7 @@ def narrowed(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     The table is not shuffled as long as the wanted keys are few enough to broadcast.
     """
     keys = wanted.toDF("_key")
-    keys = keys if fits_broadcast(keys) else materialize(keys.distinct())
+    keys = keys if fits_broadcast(keys, to=table) else materialize(keys.distinct())
     return join_lookup(table.withColumn("_key", key), keys, "_key", "semi").drop("_key")
 
 

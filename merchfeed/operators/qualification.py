@@ -39,7 +39,8 @@ def row_facts(cells: DataFrame, workbooks: DataFrame) -> DataFrame:
     has_several = (F.min(style) != F.max(style)) | (F.min(color) != F.max(color))
     placement = workbooks.select(WORKBOOK, "mode", "seasons_id", "brand_id", *SEASON_NAME)
     placement = placement if is_small(cells) else materialize(placement)
-    own = join_lookup(cells, placement, WORKBOOK, "semi") if fits_broadcast(placement) else cells
+    is_cheap = fits_broadcast(placement, to=cells)
+    own = join_lookup(cells, placement, WORKBOOK, "semi") if is_cheap else cells
     facts = own.groupBy(*ROW).agg(
         F.count(value_of(GENERIC_FIELD)).alias("generic_cells"),
         F.bool_or(filled(*STAMP_FIELDS)).alias("stamped"),

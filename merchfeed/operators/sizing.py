@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 
 from merchfeed.sources.workspace import materialize
 
+# Rows take about this many times the room in memory that they take in Parquet.
+UNPACKING_FACTOR = 16
+# Rows that are small only as stored are still worth broadcasting to a table this many times larger.
+LOPSIDED_RATIO = 64
+
 
 def _sql_settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -24,12 +29,31 @@ def is_small(rows: DataFrame) -> bool:
     return largest_input_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are known to be small: their tables are, and no step multiplies them."""
+def is_small_unpacked(rows: DataFrame) -> bool:
+    """Whether every table behind `rows` stays within that threshold once it is read into memory."""
+    unpacked = largest_input_bytes(rows) * UNPACKING_FACTOR
+    return unpacked <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def may_multiply(rows: DataFrame) -> bool:
+    """Whether a join or a generator can make `rows` outgrow their tables."""
     plan = rows._jdf.queryExecution().analyzed()
     steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
     multiplying = (steps.INNER_LIKE_JOIN, steps.OUTER_JOIN, steps.GENERATE)
-    return not any(plan.containsPattern(step()) for step in multiplying) and is_small(rows)
+    return any(plan.containsPattern(step()) for step in multiplying)
+
+
+def fits_broadcast(rows: DataFrame, to: DataFrame) -> bool:
+    """Whether `rows` should pass through the driver to every task that joins them `to` a table.
+
+    They must be known to be small in memory, or else small as stored and a sliver of that table,
+    whose shuffle would cost far more.
+    """
+    if may_multiply(rows) or not is_small(rows):
+        return False
+    if is_small_unpacked(rows):
+        return True
+    return largest_input_bytes(rows) * LOPSIDED_RATIO <= largest_input_bytes(to)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

@@ -82,6 +82,11 @@ def forbidding(*steps: str) -> Iterator[Callable[[DataFrame], None]]:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the session's tasks write to shuffles during `action`."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of each stage that the session runs during `action`."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -96,4 +101,4 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     first = next_stage()
     action()
     known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, next_stage()))
-    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in known)
+    return [context.statusStore().lastStageAttempt(n) for n in known]
