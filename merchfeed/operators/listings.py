@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchfeed.functions.times import timestamp
-from merchfeed.operators.joins import join_lookup
+from merchfeed.operators.joins import join_by_size, join_lookup
 from merchfeed.sources.tables import section
 from merchfeed.vocabulary import (
     ACTIVE_PRICE,
@@ -76,7 +76,7 @@ def selected_articles(
         .agg(F.count("*").alias("listings"), F.count_if(changed("characteristic_ts")).alias("new"))
     )
     selections = F.when(changed("last_update_ts"), F.col("listings")).otherwise(F.col("new"))
-    counted = articles.join(counts, "matnr").withColumn("selections", selections)
+    counted = join_by_size(articles, counts, "matnr").withColumn("selections", selections)
     return counted.where(F.col("selections") > 0).drop("listings", "new")
 
 

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from merchfeed.operators.joins import join_by_size, join_lookup
+from merchfeed.operators.listings import selected_articles
 from merchfeed.queries import exports
 from merchfeed.session import changed_settings
+from merchfeed.sources.tables import Tables
 from tests.support import assert_matches_definition, bag, plan_of, stages_of
 from tests.workbooks import adopted_row, planning_tables
 
@@ -58,3 +60,17 @@ def test_a_far_larger_table_is_not_shuffled_for_such_a_lookup(spark, packed):
 def test_a_restarted_export_keeps_the_master_out_of_the_driver(stages_with_many_approvals):
     stages = stages_with_many_approvals(exports.adoption_run_restart)
     assert max(stage.resultSize() for stage in stages) < MB
+
+
+def test_selecting_articles_does_not_broadcast_their_listings(spark, input_of):
+    numbers = [f"{n:018}" for n in range(20_000)]
+    folder = input_of(
+        articles=[{"matnr": n} for n in numbers],
+        article_chars=[{"objek": n, "atinn": "MARKETPLACE", "atwrt": "0001"} for n in numbers],
+    )
+    tables = Tables(spark, folder)
+    with changed_settings(spark, {THRESHOLD: "512k"}):
+        selected = selected_articles(tables.articles, tables.characteristics, None)
+
+        assert bag(selected, "matnr", "selections") == bag((n, 1) for n in numbers)
+        assert "Broadcast" not in plan_of(selected)
