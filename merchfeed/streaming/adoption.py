@@ -14,7 +14,7 @@ from merchfeed.functions.cells import ROW, WORKBOOK, filled, row_hash
 from merchfeed.functions.times import timestamp
 from merchfeed.operators import ledger
 from merchfeed.operators.dates import rewrite_dates
-from merchfeed.operators.joins import join_flag, join_lookup, narrowed, working_set
+from merchfeed.operators.joins import join_by_size, join_flag, join_lookup, narrowed, working_set
 from merchfeed.operators.records import CONTENT, DATES, sent_at
 from merchfeed.operators.seasons import DELTA, INITIAL, tracked_seasons, tracked_workbooks
 from merchfeed.operators.staging import changed_cells
@@ -156,7 +156,7 @@ def _not_among(history: DataFrame, records: DataFrame, changed: DataFrame) -> Da
     save = F.xxhash64(row_hash(), "modified_date")
     record = F.struct(*DELTA_COLUMNS).alias("record")
     known = working_set(recent, save, changed.select(save)).select(record)
-    return records.select("*", record).join(known, "record", "anti").drop("record")
+    return join_by_size(records.select("*", record), known, "record", "anti").drop("record")
 
 
 def _absent_from(entries: DataFrame, pairs: DataFrame) -> DataFrame:

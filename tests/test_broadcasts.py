@@ -9,8 +9,10 @@ from merchfeed.operators.listings import selected_articles
 from merchfeed.queries import exports
 from merchfeed.session import changed_settings
 from merchfeed.sources.tables import Tables
+from merchfeed.sources.workspace import materialize
+from merchfeed.streaming.adoption import _not_among
 from tests.support import assert_matches_definition, bag, plan_of, stages_of
-from tests.workbooks import adopted_row, planning_tables
+from tests.workbooks import adopted_row, cell, planning_tables
 
 MB = 2**20
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -74,3 +76,14 @@ def test_selecting_articles_does_not_broadcast_their_listings(spark, input_of):
 
         assert bag(selected, "matnr", "selections") == bag((n, 1) for n in numbers)
         assert "Broadcast" not in plan_of(selected)
+
+
+def test_records_that_were_sent_before_are_not_broadcast(spark, input_of):
+    cells = [cell(1, row, 77, "note") for row in range(20_000)]
+    tables = Tables(spark, input_of(**planning_tables(cells)))
+    records = materialize(tables.cells.join(tables.field_map, "fields_id"))
+    with changed_settings(spark, {THRESHOLD: "512k"}):
+        unsent = _not_among(records.where("row_id != 7"), records, tables.cells)
+
+        assert bag(unsent, "row_id") == bag([(7,)])
+        assert "Broadcast" not in plan_of(unsent)
