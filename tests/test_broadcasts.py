@@ -6,7 +6,7 @@ import pytest
 
 from merchfeed.operators.joins import join_by_size, join_lookup
 from merchfeed.operators.listings import selected_articles
-from merchfeed.queries import exports
+from merchfeed.queries import audits, exports
 from merchfeed.session import changed_settings
 from merchfeed.sources.tables import Tables
 from merchfeed.sources.workspace import materialize
@@ -87,3 +87,8 @@ def test_records_that_were_sent_before_are_not_broadcast(spark, input_of):
 
         assert bag(unsent, "row_id") == bag([(7,)])
         assert "Broadcast" not in plan_of(unsent)
+
+
+def test_rule_gaps_do_not_hand_the_whole_master_to_each_task(stages_with_many_approvals):
+    stages = stages_with_many_approvals(audits.qualification_rule_gaps)
+    assert max(stage.resultSize() for stage in stages) < MB
