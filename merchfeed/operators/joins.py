@@ -42,11 +42,13 @@ def join_by_size(
     Left to itself, Spark goes by the size of the packed files, less the columns that are not read.
     It would send millions of rows through the driver and hold them in every task.
     """
+    if is_small_unpacked(left) and is_small_unpacked(right):
+        return left.join(right, on, how)
     if fits_broadcast(right, to=left):
         right = F.broadcast(right)
     elif how == "inner" and fits_broadcast(left, to=right):
         left = F.broadcast(left)
-    elif not (is_small_unpacked(left) and is_small_unpacked(right)):
+    else:
         right = right.hint("merge")
     return left.join(right, on, how)
 
