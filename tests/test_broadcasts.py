@@ -6,7 +6,7 @@ import pytest
 
 from merchfeed.operators.joins import join_by_size, join_lookup
 from merchfeed.operators.listings import selected_articles
-from merchfeed.queries import audits, exports
+from merchfeed.queries import audits, exports, streams
 from merchfeed.session import changed_settings
 from merchfeed.sources.tables import Tables
 from merchfeed.sources.workspace import materialize
@@ -92,3 +92,8 @@ def test_records_that_were_sent_before_are_not_broadcast(spark, input_of):
 def test_rule_gaps_do_not_hand_the_whole_master_to_each_task(stages_with_many_approvals):
     stages = stages_with_many_approvals(audits.qualification_rule_gaps)
     assert max(stage.resultSize() for stage in stages) < MB
+
+
+def test_a_streamed_batch_keeps_the_master_out_of_the_driver(stages_with_many_approvals):
+    stages = stages_with_many_approvals(streams.stream_stage_delta)
+    assert max(stage.resultSize() for stage in stages) < MB
